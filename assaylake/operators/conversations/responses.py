@@ -130,7 +130,7 @@ def _causes(events: DataFrame) -> DataFrame:
     position, opens_text = F.col("position"), F.col("opens_text")
     rules = {
         "created": F.col("opens_turn") & (position == 0),
-        "output_item.added": F.col("opens_call") | opens_text,
+        "output_item.added": (step_is(CALL_CHUNK) & F.col("opens_call")) | opens_text,
         "content_part.added": opens_text,
         "function_call_arguments.delta": step_is(CALL_CHUNK) & (F.col("call.args") != ""),
         "output_text.delta": step_is(TEXT_CHUNK),

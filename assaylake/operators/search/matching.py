@@ -104,7 +104,9 @@ class Matcher:
             rows = rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.greatest(other, F.lit(1)) - 1)))
             tile = [*on, "_query_tiles", "_item_tiles"]
             # A fixed count, because tiles take far longer than their size in bytes suggests.
-            return rows.repartition(SHUFFLE_PARTITIONS.of(spark), *tile).groupBy(*tile)
+            rows = rows.repartition(SHUFFLE_PARTITIONS.of(spark), *tile)
+            # Renaming gives the columns new identities, in case both sides stem from one table.
+            return rows.toDF(*rows.columns).groupBy(*tile)
 
         return (
             tiled(queries, self.query_key, "_query_tiles", "_item_tiles"),

@@ -18,7 +18,7 @@ def duckdb_result(sql: str, data_dir: str) -> pa.Table:
             path = Path(data_dir, f"{table}.parquet")
             if path.exists():
                 connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def stored_rows(data_dir: str, table: str) -> list[dict]:
