@@ -1,14 +1,14 @@
 """Named intermediate results for expressions that work on arrays."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def bind(rows: DataFrame, **expressions: str) -> DataFrame:
-    """Add or replace columns from SQL expressions, each evaluated exactly once per row.
+    """Add or replace columns from SQL expressions, each evaluated at most once per row.
 
-    With `withColumn`, the optimizer may copy an expression into a later filter or into the body of a lambda, where it
-    would run again for every array element. It copies nothing through a generator.
+    The optimizer may copy a plain column's expression into a later filter, or into the body of a lambda, where it would
+    run again for every array element. It leaves alone what looks non-deterministic, hence the always true condition.
     """
-    kept = [f"`{name}`" for name in rows.columns if name not in expressions]
-    fields = ", ".join(f"'{name}', {sql}" for name, sql in expressions.items())
-    return rows.selectExpr(*kept, f"inline(array(named_struct({fields})))")
+    guarded = {name: F.expr(f"if(spark_partition_id() >= 0, {sql}, NULL)") for name, sql in expressions.items()}
+    return rows.withColumns(guarded)

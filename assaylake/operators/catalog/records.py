@@ -13,6 +13,7 @@ from assaylake.operators.chemistry.fingerprint import CircularFingerprint
 from assaylake.operators.chemistry.graph import with_graph
 from assaylake.operators.scaling.blocks import table_running_counts
 from assaylake.operators.search.exact import with_structure_words
+from assaylake.settings import SHUFFLE_PARTITIONS
 from assaylake.sources.schemas import COMPOUND_COLUMNS
 from assaylake.sources.tables import Table
 from assaylake.sources.workspace import materialize
@@ -55,7 +56,9 @@ def catalog_rows(
     words = bits.bitstring_words("bitstring", featurizer.n_bits).alias("words")
     described = materialize(molecules.select(*typed.columns, "valid", "mwt", "logp", "ring_count", words))
     numbered, _ = _number_valid(described.select("record_id", "valid"))
-    return described.join(numbered, "record_id").select(
+    # Packed rows are small. Were their partitions merged by size, a few tasks would be left to write all vectors.
+    dealt = described.repartition(SHUFFLE_PARTITIONS.of(records.sparkSession), "record_id")
+    return dealt.join(numbered.hint("merge"), "record_id").select(
         "*",
         compound_id(F.col("number") + 1).alias("zinc_id"),
         F.lit("clean").alias("reactive"),
@@ -69,7 +72,7 @@ def expand_catalog(records: DataFrame, size: int | Callable[[int], int]) -> Data
 
     `size` may be a function of the number of valid records.
     """
-    screened = materialize(with_graph(records.select("record_id", "smiles"), "record_id").drop("atoms", "bonds"))
+    screened = materialize(with_graph(records.select("record_id", "smiles"), "record_id").drop("atoms"))
     seeds, n_seeds = _number_valid(screened)
     wanted = size(n_seeds) if callable(size) else size
     slots = records.sparkSession.range(wanted if n_seeds else 0).withColumn("number", F.col("id") % max(n_seeds, 1))

@@ -1,12 +1,15 @@
 """Molecular weight, additive logP and ring count."""
 
+import json
+from collections.abc import Iterable
 from dataclasses import dataclass
+from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from assaylake.functions.binding import bind
 from assaylake.operators.chemistry.elements import HYDROGEN_MILLIMASS, MOST_HYDROGENS, SYMBOLS
+from assaylake.operators.chemistry.graph import count_bonds
 
 
 @dataclass(frozen=True)
@@ -34,40 +37,40 @@ class AtomTypes:
             .collect()
         )
         return cls(
-            {element.symbol: element.mass for element in elements},
+            {element.symbol: element.mass for element in sorted(elements, key=lambda element: element.mass)},
             {(element.symbol, t.aromatic, t.n_h): t.increment for element in elements for t in element.types},
         )
 
     def mass_sql(self, atom: str) -> str:
-        cases = {f"'{symbol}'": f"{mass}L" for symbol, mass in sorted(self.masses.items(), key=lambda item: item[1])}
-        return f"{_case(f'{atom}.symbol', cases)} + {HYDROGEN_MILLIMASS} * {atom}.n_h"
+        """An atom's mass with its hydrogens; null for an unknown element."""
+        return f"get({_array(self.masses.values())}, {self._element_sql(atom)}) + {HYDROGEN_MILLIMASS} * {atom}.n_h"
 
     def increment_sql(self, atom: str) -> str:
-        by_symbol: dict[str, dict[str, str]] = {}
-        for (symbol, aromatic, n_h), increment in sorted(self.increments.items()):
-            by_symbol.setdefault(symbol, {})[str(2 * n_h + aromatic)] = f"{increment}L"
-        variant = f"2 * {atom}.n_h + int({atom}.aromatic)"
-        return _case(f"{atom}.symbol", {f"'{symbol}'": _case(variant, cases) for symbol, cases in by_symbol.items()})
+        """An atom's share of logP; null for an unknown type."""
+        n_counts = MOST_HYDROGENS + 1
+        table = _array(map(self.increments.get, product(self.masses, (False, True), range(n_counts))))
+        return f"get({table}, (2 * ({self._element_sql(atom)}) + int({atom}.aromatic)) * {n_counts} + {atom}.n_h)"
 
+    def _element_sql(self, atom: str) -> str:
+        return f"int(array_position(split('{' '.join(self.masses)}', ' '), {atom}.symbol)) - 1"
 
-def _case(subject: str, cases: dict[str, str]) -> str:
-    branches = " ".join(f"WHEN {value} THEN {result}" for value, result in cases.items())
-    return f"CASE {subject} {branches} END" if cases else "bigint(NULL)"
+
+def _array(numbers: Iterable[int | None]) -> str:
+    return f"from_json('{json.dumps(list(numbers))}', 'array<bigint>')"
 
 
 def with_descriptors(molecules: DataFrame, types: AtomTypes) -> DataFrame:
-    """Add `mwt`, `logp` and `ring_count` to rows with `atoms` and `bonds`.
+    """Add `mwt`, `logp` and `ring_count` to rows with `atoms`.
 
     Both sums cover all components and are rounded to two places, halves away from zero. A sum is null if `types`
     lacks one of its terms. Every ring closure adds exactly one independent ring.
     """
 
-    def rounded_sum(term: str) -> str:
-        return f"round(aggregate(atoms, 0L, (total, a) -> total + {term}), -1) / 1000"
+    def rounded_sum(term: str) -> Column:
+        return F.expr(f"round(aggregate(atoms, 0L, (total, a) -> total + {term}), -1) / 1000")
 
-    return bind(
-        molecules,
-        mwt=rounded_sum(types.mass_sql("a")),
-        logp=rounded_sum(types.increment_sql("a")),
-        ring_count="bigint(array_size(array_remove(bonds.is_closure, false)))",
-    )
+    return molecules.withColumns({
+        "mwt": rounded_sum(types.mass_sql("a")),
+        "logp": rounded_sum(types.increment_sql("a")),
+        "ring_count": count_bonds("link.is_closure"),
+    })

@@ -3,14 +3,25 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from assaylake.functions.binding import bind
 from assaylake.functions.bits import N_BITS
+from assaylake.operators.chemistry.graph import bond_key_sql
+
+NO_COVER_SQL = "transform(atoms, a -> array_repeat(0L, 0))"
 
 # The bonds within one more step of each atom, given the bonds `_covered` so far.
-WIDER_COVER_SQL = """
-    transform(atoms, a -> sort_array(array_distinct(concat(
-        a.links.bond, flatten(transform(a.links, link -> _covered[link.other]))))))"""
+WIDER_COVER_SQL = f"""
+    transform(atoms, (a, i) -> sort_array(array_distinct(flatten(
+        transform(a.links, link -> array_append(_covered[link.other], {bond_key_sql("i", "link.other")}))))))"""
+
+# Up to radius 2, degrees tell whether an environment covers new bonds, which saves listing them. At radius 2, an atom
+# at the end of a chain covers just what its neighbour did, and one with only such neighbours just what it did itself.
+_COVERS_NEW_BONDS = {
+    1: "_degrees[i] > 0",
+    2: "_degrees[i] > 1 AND exists(atoms[i].links, link -> _degrees[link.other] > 1)",
+}
 
 
 @dataclass(frozen=True)
@@ -30,7 +41,7 @@ class CircularFingerprint:
         return f"circular-r{self.radius}-{self.n_bits}"
 
     def apply(self, molecules: DataFrame) -> DataFrame:
-        """Replace `atoms` and `bonds` by `n_features` and `bitstring`. Both are null for an invalid structure."""
+        """Replace `atoms` by `n_features` and `bitstring`. Both are null for an invalid structure."""
         positions = bind(
             self.with_features(molecules),
             n_features="array_size(array_distinct(features))",
@@ -38,28 +49,26 @@ class CircularFingerprint:
         )
         runs = "transform(_ones, (p, i) -> repeat('0', p - coalesce(get(_ones, i - 1), -1) - 1) || '1')"
         written = bind(positions, bitstring=f"rpad(array_join({runs}, ''), {self.n_bits}, '0')")
-        kept = (written[name] for name in molecules.columns if name not in ("atoms", "bonds"))
+        kept = (written[name] for name in molecules.columns if name != "atoms")
         return written.select(*kept, "n_features", "bitstring")
 
     def with_features(self, molecules: DataFrame) -> DataFrame:
         """Add `features`, a 64-bit label per environment that covers other bonds than every smaller one."""
-        labels = "transform(atoms, a -> xxhash64(a.symbol, size(a.links), a.n_h, a.charge, a.isotope, a.in_ring))"
-        grown = bind(molecules, _labels=labels, _covered="transform(atoms, a -> array_repeat(0, 0))").selectExpr(
-            "*", "_labels AS features", "array(xxhash64(array_repeat(0, 0))) AS _smaller_covers"
-        )
-        for _ in range(self.radius):
-            grown = bind(
-                grown,
-                _labels="""
-                    zip_with(atoms, _labels, (a, own) -> xxhash64(
-                        own, sort_array(transform(a.links, link -> xxhash64(link.bond_code, _labels[link.other])))))""",
-                _covered=WIDER_COVER_SQL,
-            )
-            covers = "transform(_covered, cover -> xxhash64(cover))"
-            grown = bind(grown, _covers=covers, _repeats=f"array_intersect({covers}, _smaller_covers)")
-            grown = bind(
-                grown,
-                features="concat(features, filter(_labels, (label, i) -> NOT array_contains(_repeats, _covers[i])))",
-                _smaller_covers="concat(_smaller_covers, _covers)",
-            )
+        grown = bind(
+            molecules,
+            _labels="transform(atoms, a -> xxhash64(a.symbol, size(a.links), a.n_h, a.charge, a.isotope, a.in_ring))",
+            _degrees="transform(atoms, a -> size(a.links))",
+        ).withColumn("features", F.col("_labels"))
+        lists_bonds = self.radius > max(_COVERS_NEW_BONDS)
+        if lists_bonds:
+            grown = bind(grown, _covered=NO_COVER_SQL, _smaller="array_repeat(0L, 0)")
+        for radius in range(1, self.radius + 1):
+            # A sum does not depend on the order of the neighbours. The shift leaves it room to grow.
+            neighbours = "(sum, link) -> sum + shiftright(xxhash64(link.bond_code, _labels[link.other]), 16)"
+            grown = bind(grown, _labels=f"transform(atoms, (a, i) -> xxhash64(_labels[i], aggregate(a.links, 0L, {neighbours})))")
+            if lists_bonds:
+                smaller = "concat(_smaller, transform(_covered, cover -> xxhash64(cover)))"
+                grown = bind(grown, _covered=WIDER_COVER_SQL, _smaller=smaller)
+            is_new = _COVERS_NEW_BONDS.get(radius, "NOT array_contains(_smaller, xxhash64(_covered[i]))")
+            grown = bind(grown, features=f"concat(features, filter(_labels, (label, i) -> {is_new}))")
         return grown

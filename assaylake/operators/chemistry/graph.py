@@ -6,7 +6,7 @@ neighbours listed. Rows are shuffled once, before they are exploded; all later s
 is larger than one input row, so repeated structures cause no skew.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from assaylake.functions.binding import bind
@@ -15,7 +15,9 @@ from assaylake.settings import SHUFFLE_PARTITIONS
 
 SINGLE, DOUBLE, TRIPLE, AROMATIC = 1, 2, 3, 4
 
-_BOND = r"[-=#:/\\]"
+_BOND_CODES = {"-": SINGLE, "/": SINGLE, "\\": SINGLE, "=": DOUBLE, "#": TRIPLE, ":": AROMATIC}
+
+_BOND = r"[-/\\=#:]"
 _RING_LABEL = r"(?:[0-9]|%[0-9]{2})"
 _CHIRALITY = r"@(?:@|TH[12]|AL[12]|SP[123]|TB[0-9]{1,2}|OH[0-9]{1,2})?"
 _CHARGE = r"\+\+|--|[+-][0-9]{0,2}"
@@ -29,52 +31,56 @@ _GRAMMAR = rf"\A{_ATOM}(?:{_TOKEN})*+\)*+\z"
 
 
 def with_graph(rows: DataFrame, key: str, smiles: str = "smiles") -> DataFrame:
-    """Add the columns `valid`, `atoms` and `bonds`. The two arrays are null where the structure is invalid.
+    """Add `valid`, and `atoms`, which is null where the structure is invalid.
 
-    * `bonds`: `src`, `dst`, `bond_code`, `is_closure`, `in_ring`.
-    * `atoms`, in written order: `symbol`, `aromatic`, `charge`, `isotope`, `n_h`, `in_ring` and `links`, which holds
-      `bond` (a position in `bonds`), `other` (a position in `atoms`), `bond_code` and `in_ring` per neighbour.
+    Atoms come in written order, with `symbol`, `aromatic`, `charge`, `isotope`, `n_h`, `in_ring` and `links`. A link
+    is a bond seen from one end: the position of the `other` atom, `bond_code`, `is_closure` and `in_ring`.
 
     Aromaticity is taken as written and stereo marks are ignored. `key` deals the rows out to tasks.
     """
     molecules = _gather(_anchor(_tokens(rows, key, smiles)))
-    return _with_atoms(_with_bonds(_with_closures(molecules))).select("source.*", "valid", "atoms", "bonds")
+    return _with_atoms(_with_links(_with_rings(molecules))).select("source.*", "valid", "atoms")
 
 
 def valid_molecules(rows: DataFrame, key: str, smiles: str = "smiles") -> DataFrame:
-    """The rows whose structure is valid, with `atoms` and `bonds`."""
+    """The rows whose structure is valid, with `atoms`."""
     return with_graph(rows, key, smiles).where("valid").drop("valid")
 
 
 def atom_table(molecules: DataFrame, key: str) -> DataFrame:
     """One row per written atom, numbered from 0."""
-    return molecules.select(key, F.posexplode("atoms").alias("atom", "a")).select(
-        key, "atom", "a.symbol", "a.aromatic", "a.charge", "a.isotope", "a.n_h",
-        F.size("a.links").alias("degree"), "a.in_ring",
-    )
+    atoms = molecules.select(key, F.posexplode("atoms").alias("atom", "a"))
+    degree = F.size("a.links").alias("degree")
+    return atoms.select(key, "atom", "a.symbol", "a.aromatic", "a.charge", "a.isotope", "a.n_h", degree, "a.in_ring")
 
 
 def bond_table(molecules: DataFrame, key: str) -> DataFrame:
     """One row per bond, from the lower atom number to the higher."""
-    return molecules.select(key, F.inline("bonds"))
+    ends = molecules.select(key, F.posexplode("atoms.links").alias("src", "links"))
+    return ends.select(key, "src", F.inline("links")).withColumnRenamed("other", "dst").where("src < dst")
+
+
+def count_bonds(condition: str) -> Column:
+    """How many bonds of a molecule meet `condition`, an SQL test on `link`."""
+    return F.expr(f"array_size(filter(flatten(atoms.links), link -> {condition})) div 2")
 
 
-def bond_orders_sql(links: str) -> str:
-    """The summed orders of an atom's bonds, an aromatic bond counting as 1."""
-    return f"aggregate({links}, 0, (total, link) -> total + if(link.bond_code = {AROMATIC}, 1, link.bond_code))"
+def bond_key_sql(one_end: str, other_end: str) -> str:
+    """A number that names the bond between two atom positions, whichever comes first."""
+    return f"shiftleft(bigint(least({one_end}, {other_end})), 32) + greatest({one_end}, {other_end})"
 
 
 def _tokens(rows: DataFrame, key: str, smiles: str) -> DataFrame:
     """One row per token. Text that breaks the grammar gets one row without a token."""
     text = F.col(smiles)
-    well_formed = text.rlike(_GRAMMAR) & (F.regexp_count(text, F.lit(r"\(")) == F.regexp_count(text, F.lit(r"\)")))
+    balanced = F.length(F.replace(text, F.lit("("))) == F.length(F.replace(text, F.lit(")")))
     dealt = rows.withColumn("_shard", F.xxhash64(key)).repartition(SHUFFLE_PARTITIONS.of(rows.sparkSession), "_shard")
     # The molecule number never leaves its task, so it need not be the same when a task is retried.
     numbered = dealt.select(
         F.monotonically_increasing_id().alias("molecule"),
         F.col("_shard").alias("shard"),
         F.struct(*(rows[name] for name in rows.columns)).alias("source"),
-        F.when(well_formed, F.regexp_extract_all(text, F.lit(_TOKEN), 0)).alias("tokens"),
+        F.when(text.rlike(_GRAMMAR) & balanced, F.regexp_extract_all(text, F.lit(_TOKEN), 0)).alias("tokens"),
     )
     return numbered.select("*", F.posexplode_outer("tokens").alias("place", "token")).selectExpr(
         "molecule", "shard", "if(place > 0, NULL, source) AS source", "place", "token"
@@ -85,59 +91,72 @@ def _anchor(tokens: DataFrame) -> DataFrame:
     """Give each token its `component` and its `anchor`, the number of the atom that it hangs on."""
     in_text_order = Window.partitionBy("molecule", "shard").orderBy("place")
     so_far = in_text_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    token = F.col("token")
-    is_atom = ~F.right(token, F.lit(1)).between("0", "9")
-    opens = token.contains("(").cast("int")
-    closes = F.octet_length(token) - F.octet_length(F.replace(token, F.lit(")")))
-    atoms_before = (F.count_if(is_atom).over(so_far) - is_atom.cast("int")).cast("int")
+    tokens = tokens.selectExpr(
+        "*",
+        "ascii(substring(token, -1)) > ascii('9') AS is_atom",
+        "int(contains(token, '(')) AS opens",
+        "octet_length(token) - octet_length(replace(token, ')')) AS closes",
+        "contains(token, '.') AS after_dot",
+    )
+    is_atom, opens, closes = F.col("is_atom"), F.col("opens"), F.col("closes")
+    previous_atom = (F.count_if(is_atom).over(so_far) - is_atom.cast("int") - 1).cast("int")
     placed = tokens.withColumns({
-        "is_atom": is_atom,
-        "component": F.count_if(token.contains(".")).over(so_far),
+        "component": F.count_if("after_dot").over(so_far),
         "level": F.sum(opens - closes).over(so_far) - opens,
-        "adjacent_atom": F.when(F.lag(is_atom).over(in_text_order) & (closes == 0), atoms_before - 1),
+        "adjacent_atom": F.when(F.lag(is_atom).over(in_text_order) & (closes == 0), previous_atom),
     })
     # After a ring label or a closed branch, a token shares its anchor with the token before it on its own level.
     on_level = Window.partitionBy("molecule", "shard", "level").orderBy("place")
     anchor = F.max("adjacent_atom").over(on_level.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return placed.withColumn("anchor", F.when(~token.contains("."), anchor))
+    return placed.withColumn("anchor", F.when(~F.col("after_dot"), anchor))
 
 
 def _gather(tokens: DataFrame) -> DataFrame:
-    """One row per molecule, with its `written` atoms and its ring label `ends`, sorted so that partners are adjacent."""
-    read = tokens.selectExpr(
-        "*",
-        f"""CASE WHEN octet_length(token) > 1 THEN
-                CASE left(trim(LEADING '()' FROM token), 1)
-                    WHEN '=' THEN {DOUBLE} WHEN '#' THEN {TRIPLE} WHEN ':' THEN {AROMATIC}
-                    WHEN '-' THEN {SINGLE} WHEN '/' THEN {SINGLE} WHEN '\\\\' THEN {SINGLE}
-                END
-            END AS mark""",
-        r"if(octet_length(token) = 1, token, trim(LEADING r'().-=#:/\%' FROM token)) AS body",
-    )
-    isotope, element, hydrogens, charge = (f"regexp_extract(body, r'{_BRACKET_ATOM}', {i})" for i in (1, 2, 3, 4))
-    atom = f"""
-        CASE WHEN startswith(body, '[') THEN named_struct(
-            'element', {element},
-            'isotope', int('0' || {isotope}),
-            'charge', CASE {charge} WHEN '' THEN 0 WHEN '+' THEN 1 WHEN '-' THEN -1 WHEN '++' THEN 2 WHEN '--' THEN -2
-                      ELSE int({charge}) END,
-            'stated_h', CASE {hydrogens} WHEN '' THEN 0 WHEN 'H' THEN 1 ELSE int(right({hydrogens}, 1)) END)
-        ELSE named_struct('element', body, 'isotope', 0, 'charge', 0, 'stated_h', NULL) END"""
-    return read.selectExpr(
-        "molecule", "shard", "source",
-        "level >= 0 AND (level = 0 OR NOT contains(token, '.')) AS nested",
-        f"if(is_atom, struct(place, anchor, mark, {atom} AS atom), NULL) AS written",
-        "if(NOT is_atom, struct(component, int(body) AS label, place, anchor, mark), NULL) AS ring_end",
-    ).groupBy("molecule", "shard").agg(
+    """One row per molecule: its `written` atoms, and its ring label `ends`, sorted so that partners are adjacent."""
+    marks = " ".join(f"WHEN r'{mark}' THEN {code}" for mark, code in _BOND_CODES.items())
+    marked = tokens.selectExpr(
+        "*", f"if(octet_length(token) > 1, CASE substring(token, closes + opens + 1, 1) {marks} END, NULL) AS mark"
+    )
+    bare = marked.selectExpr("*", "substring(token, closes + opens + int(after_dot OR mark IS NOT NULL) + 1) AS body")
+    isotope, element, hydrogens, charge = (
+        f"if(startswith(body, '['), regexp_extract(body, r'{_BRACKET_ATOM}', {group}), NULL)" for group in (1, 2, 3, 4)
+    )
+    parts = bare.selectExpr(
+        "*", f"coalesce({element}, body) AS element", f"{hydrogens} AS hydrogens", f"{charge} AS sign"
+    )
+    named = parts.selectExpr("*", "chr(ascii(element) & ~32) || substring(element, 2) AS symbol")
+    lowest, highest = (
+        "CASE symbol " + " ".join(f"WHEN '{symbol}' THEN {pick(options)}" for symbol, options in VALENCES.items()) + " END"
+        for pick in (min, max)
+    )
+    atom = f"""struct(
+        place, anchor, mark, symbol, symbol != element AS aromatic,
+        CASE WHEN sign IS NULL OR sign = '' THEN 0 WHEN sign IN ('+', '++') THEN length(sign)
+             WHEN sign IN ('-', '--') THEN -length(sign) ELSE int(sign) END AS charge,
+        coalesce(int('0' || {isotope}), 0) AS isotope,
+        if(length(hydrogens) = 2, int(substring(hydrogens, 2)), length(hydrogens)) AS stated_h,
+        {lowest} AS lowest_valence, {highest} AS highest_valence)"""
+    ring_end = "struct(component, int(replace(body, '%')) AS label, place, anchor, mark)"
+    read = bind(
+        named,
+        nested="level = 0 OR level > 0 AND NOT after_dot",
+        atom=f"if(is_atom, {atom}, NULL)",
+        ring_end=f"if(NOT is_atom, {ring_end}, NULL)",
+    )
+    return read.groupBy("molecule", "shard").agg(
         F.first("source", ignorenulls=True).alias("source"),
         F.bool_and("nested").alias("nested"),
-        F.sort_array(F.collect_list("written")).alias("written"),
+        F.sort_array(F.collect_list("atom")).alias("written"),
         F.sort_array(F.collect_list("ring_end")).alias("ends"),
     )
 
 
-def _with_closures(molecules: DataFrame) -> DataFrame:
-    """Pair each ring label with its next use. `closures` is null unless the branches and all pairs are sound."""
+def _with_rings(molecules: DataFrame) -> DataFrame:
+    """Pair each ring label with its next use. `closures` is null unless the branches and all pairs are sound.
+
+    The other bonds form a tree. `ring_children` lists the atoms whose bond to their parent lies between the two ends
+    of a closure, and hence on a ring.
+    """
     paired = bind(
         molecules,
         parent="written.anchor",
@@ -149,101 +168,81 @@ def _with_closures(molecules: DataFrame) -> DataFrame:
                        coalesce(a.mark, b.mark) AS mark),
                 NULL))""",
     )
-    return bind(
+    checked = bind(
         paired,
-        closures="""
+        closures=f"""
             if(nested
                 AND forall(closures, c -> c IS NOT NULL AND parent[c.dst] != c.src)
-                AND size(array_distinct(transform(closures, c -> c.src * 4294967296L + c.dst))) = size(closures),
+                AND size(array_distinct(transform(closures, c -> {bond_key_sql("c.src", "c.dst")}))) = size(closures),
                closures, NULL)""",
     )
-
-
-def _with_bonds(molecules: DataFrame) -> DataFrame:
-    """Chain and branch bonds form a tree. Those between the two ends of a closure lie on a ring."""
-    # A parent is always written before its child, so lifting the later end until both ends meet walks that path.
-    walked = bind(
-        molecules,
+    # A parent is always written before its child, so lifting the later end until both ends meet walks the ring.
+    return bind(
+        checked,
         ring_children="""
             flatten(transform(closures, c -> aggregate(
-                sequence(1, c.dst),
+                array_repeat(0, c.dst),
                 struct(c.src AS low, c.dst AS high, array_repeat(0, 0) AS path),
                 (walk, step) -> if(walk.low = walk.high, walk, struct(
                     least(walk.low, parent[walk.high]) AS low,
                     greatest(walk.low, parent[walk.high]) AS high,
-                    concat(walk.path, array(walk.high)) AS path)),
+                    array_append(walk.path, walk.high) AS path)),
                 walk -> walk.path)))""",
-        lower_case="transform(written, w -> ascii(w.atom.element) >= ascii('a'))",
     )
-    return bind(
-        walked,
-        bonds=f"""
-            transform(
-                concat(
-                    filter(transform(written, (w, i) -> struct(
-                        w.anchor AS src, i AS dst, w.mark AS mark, false AS is_closure,
-                        array_contains(ring_children, i) AS in_ring)), b -> b.src IS NOT NULL),
-                    transform(closures, c -> struct(
-                        c.src AS src, c.dst AS dst, c.mark AS mark, true AS is_closure, true AS in_ring))),
-                b -> struct(
-                    b.src AS src, b.dst AS dst,
-                    coalesce(b.mark, if(b.in_ring AND lower_case[b.src] AND lower_case[b.dst], {AROMATIC}, {SINGLE}))
-                        AS bond_code,
-                    b.is_closure AS is_closure, b.in_ring AS in_ring))""",
-    )
-
-
-def with_links(molecules: DataFrame, atoms: str) -> DataFrame:
-    """Add `links`: for each element of `atoms`, its neighbours according to `bonds`."""
-    # Each bond is listed from both ends and sorted by atom, with a divider in front of every atom's entries.
+
+
+def _with_links(molecules: DataFrame) -> DataFrame:
+    """Add `links`, the bonds of each atom.
+
+    Every bond is listed from both of its ends. The list is sorted by atom and cut where the atom changes. An entry is
+    one number, which sorts far faster than a struct: the atom from bit 34 up, the other atom from bit 5, the bond code
+    from bit 2, and the two flags. The first atom of a component has an entry with code 0, so that no atom is left out.
+    """
+
+    def entry(atom: str, other: str, mark: str, is_closure: bool, in_ring: str) -> str:
+        implied = f"if(written[{atom}].aromatic AND written[{other}].aromatic, {AROMATIC}, {SINGLE})"
+        details = f"if({in_ring}, 4 * coalesce({mark}, {implied}) + {2 * is_closure + 1}, 4 * coalesce({mark}, {SINGLE}))"
+        return f"shiftleft(bigint({atom}), 34) | coalesce(shiftleft(bigint({other}), 5) | {details}, 0)"
+
     listed = bind(
         molecules,
-        _entries=f"""
-            sort_array(concat(
-                transform({atoms}, (a, i) -> shiftleft(bigint(i), 32)),
-                transform(bonds, (b, i) -> shiftleft(bigint(b.src), 32) + i + 1),
-                transform(bonds, (b, i) -> shiftleft(bigint(b.dst), 32) + i + 1)))""",
+        entries=f"""concat(
+            transform(closures, c -> {entry("c.dst", "c.src", "c.mark", True, "true")}),
+            transform(written, (w, i) -> {entry("i", "w.anchor", "w.mark", False, "array_contains(ring_children, i)")}))""",
     )
-    divided = bind(
-        listed,
-        _bond_numbers="transform(_entries, entry -> int(entry & 4294967295L) - 1)",
-        _dividers="filter(sequence(0, array_size(_entries)), i -> coalesce(get(_entries, i) & 4294967295L, 0) = 0)",
+    atom, other, details = "shiftright(e, 34)", f"shiftright(e, 5) & {2**29 - 1}", "e & 31"
+    reverse = f"if({details} = 0, e, shiftleft({other}, 34) | shiftleft({atom}, 5) | {details})"
+    ordered = bind(listed, entries=f"sort_array(concat(entries, transform(entries, e -> {reverse})))")
+    cut = bind(
+        ordered,
+        starts="""
+            array_append(array_remove(transform(entries, (e, i) ->
+                if(i > 0 AND shiftright(e ^ entries[i - 1], 34) = 0, -1, i)), -1), size(entries))""",
     )
     return bind(
-        divided,
+        cut,
         links=f"""
-            transform({atoms}, (a, i) -> transform(
-                slice(_bond_numbers, _dividers[i] + 2, _dividers[i + 1] - _dividers[i] - 1),
-                n -> struct(n AS bond, bonds[n].src + bonds[n].dst - i AS other,
-                            bonds[n].bond_code AS bond_code, bonds[n].in_ring AS in_ring)))""",
-    ).drop("_entries", "_bond_numbers", "_dividers")
+            transform(slice(starts, 2, size(written)), (stop, i) -> transform(
+                array_remove(slice(entries, starts[i] + 1, stop - starts[i]), shiftleft(bigint(i), 34)),
+                e -> struct(int({other}) AS other, int(shiftright({details}, 2)) AS bond_code,
+                            e & 2 = 2 AS is_closure, e & 1 = 1 AS in_ring)))""",
+    )
 
 
 def _with_atoms(molecules: DataFrame) -> DataFrame:
     """Fill unbracketed atoms with hydrogens. An atom with more bonds than any valence makes its molecule invalid."""
-    spare = " ".join(
-        f"WHEN w.atom.element IN ('{symbol}', '{symbol.lower()}') AND used <= {valence} THEN {valence} - used"
-        for symbol, valences in VALENCES.items()
-        for valence in valences
-    )
-    filled = bind(
-        with_links(molecules, "written"),
-        spare=f"""
-            zip_with(written, transform(links, own -> {bond_orders_sql('own')}),
-                     (w, used) -> CASE WHEN w.atom.stated_h IS NOT NULL THEN 0 {spare} END)""",
-    )
-    checked = bind(filled, valid="bonds IS NOT NULL AND forall(spare, n -> n IS NOT NULL)")
+    orders = f"(total, code) -> total + if(code = {AROMATIC}, 1, code)"
+    summed = bind(molecules, used=f"transform(links, own -> aggregate(own.bond_code, 0, {orders}))")
+    overfull = "filter(written, (w, i) -> used[i] > w.highest_valence AND w.stated_h IS NULL)"
+    checked = bind(summed, valid=f"used IS NOT NULL AND size({overfull}) = 0")
+    # An element's valences lie two apart.
+    spare = "if(used[i] <= w.lowest_valence, w.lowest_valence - used[i], (w.highest_valence - used[i]) % 2)"
     return bind(
         checked,
-        bonds="if(valid, bonds, NULL)",
-        atoms="""
+        atoms=f"""
             if(valid, transform(written, (w, i) -> struct(
-                if(lower_case[i], upper(left(w.atom.element, 1)) || substring(w.atom.element, 2), w.atom.element)
-                    AS symbol,
-                lower_case[i] AS aromatic,
-                w.atom.charge AS charge,
-                w.atom.isotope AS isotope,
-                coalesce(w.atom.stated_h, greatest(spare[i] - int(lower_case[i]), 0)) AS n_h,
+                w.symbol AS symbol, w.aromatic AS aromatic, w.charge AS charge, w.isotope AS isotope,
+                coalesce(w.stated_h, greatest({spare} - int(w.aromatic), 0)) AS n_h,
                 array_contains(links[i].in_ring, true) AS in_ring,
                 links[i] AS links)), NULL)""",
     )

@@ -112,7 +112,7 @@ _HYDROGEN_TYPE = """CASE
 def with_atom_typed_logp(molecules: DataFrame) -> DataFrame:
     """Add `logp`, and `atom_types` with each heavy atom's `type` and that of its hydrogens.
 
-    `atoms` and `bonds` come back with aromaticity perceived. An element without a published type contributes nothing.
+    `atoms` comes back with aromaticity perceived. An element without a published type contributes nothing.
     """
     letters = bind(
         normalize(fold_hydrogens(molecules, keep_isotopes=False)),

@@ -1,7 +1,10 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020)."""
 
+from collections.abc import Iterator
 from itertools import count
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,11 +18,13 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     graph shrinks by a constant factor per pass whatever its shape, so long chains need logarithmically many passes,
     and no node's neighbours are ever gathered in one place.
     """
-    edges = materialize(edges.select(F.col(left).alias("a"), F.col(right).alias("b")))
+    edges = edges.select(F.col(left).alias("a"), F.col(right).alias("b"))
     renamings = []
     for seed in count():
-        ends = edges.selectExpr("explode(array(a, b)) AS node", "a", "b")
-        lower_end = F.least(*(F.struct(F.xxhash64(end, F.lit(seed)), F.col(end).alias("name")) for end in "ab"))
+        hashes = {f"{end}_hash": F.xxhash64(end, F.lit(seed)) for end in "ab"}
+        edges = materialize(edges.withColumns(hashes).mapInArrow(_as_stars, edges.schema))
+        ends = edges.withColumns(hashes).withColumn("node", F.explode(F.array("a", "b")))
+        lower_end = F.least(*(F.struct(F.col(f"{end}_hash").alias("hash"), F.col(end).alias("name")) for end in "ab"))
         names = materialize(ends.groupBy("node").agg(F.min(lower_end)["name"].alias("name")))
         renamings.append(names)
         renamed = edges.join(names.toDF("a", "x"), "a").join(names.toDF("b", "y"), "b").where("x != y")
@@ -32,3 +37,21 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
         followed = names.join(final.toDF("name", "later"), "name", "left")
         final = followed.select("node", F.coalesce("later", "name").alias("name"))
     return final.toDF("node", "component")
+
+
+def _as_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A map-side combine: tie each node straight to the lowest hash that its own batch of edges connects it to."""
+    for batch in batches:
+        coded = pa.concat_arrays([batch["a"], batch["b"]]).dictionary_encode()
+        codes = coded.indices.to_numpy()
+        hashes = np.empty(len(coded.dictionary), np.int64)
+        hashes[codes] = np.concatenate([batch["a_hash"], batch["b_hash"]])
+        by_hash = np.argsort(hashes)
+        a, b = np.argsort(by_hash)[codes].reshape(2, -1)
+        root = np.arange(len(by_hash))
+        while (root[a] != root[b]).any():
+            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+            while (root != root[root]).any():
+                root = root[root]
+        nodes = coded.dictionary.take(by_hash)
+        yield pa.record_batch({"a": nodes, "b": nodes.take(root)})

@@ -17,6 +17,7 @@ from assaylake.operators.scaling.sizing import oversized_groups
 from assaylake.operators.search.matching import Matcher
 from assaylake.operators.search.metrics import SquaredDistance, Tanimoto
 from assaylake.operators.search.minhash import MinHash
+from assaylake.operators.search.sketch import as_side, may_reach, scored_pairs, with_sketch
 from assaylake.settings import BROADCAST_BYTES, BUCKET_ROWS, SHUFFLE_PARTITIONS
 from assaylake.sources.workspace import materialize
 
@@ -40,25 +41,22 @@ def fingerprint_neighbours(
     def search(points: DataFrame, wanted: int) -> DataFrame:
         spark = points.sparkSession
         layout = MinHash.for_self_join(points.count(), threshold, recall, n_bits)
-        dealt = points.repartition(SHUFFLE_PARTITIONS.of(spark), "id")
-        hashed = materialize(dealt.withColumn("buckets", layout.buckets("point")))
-        members = hashed.select(F.explode("buckets").alias("bucket"), "id", "point")
+        dealt = points.toDF("id", "words").repartition(SHUFFLE_PARTITIONS.of(spark), "id")
+        hashed = materialize(with_sketch(dealt, n_bits).withColumn("buckets", layout.buckets("words")))
+        members = hashed.withColumn("bucket", F.explode("buckets"))
         crowded = oversized_groups(members, ["bucket"], BUCKET_ROWS.of(spark), "_parts")
+
         roomy = members if crowded is None else members.join(crowded, "bucket", "left_anti")
-        found = (
-            roomy.join(roomy.toDF("bucket", "other", "item").hint("shuffle_hash"), "bucket")
-            .where("id != other")
-            .select("id", "other", bits.tanimoto("point", "item", n_bits).alias("score"))
-            .where(F.col("score") >= threshold)
-            .union(points.select("id", "id", F.lit(1.0)))
-        )
+        candidates = as_side(roomy, "a").join(as_side(roomy, "b").hint("shuffle_hash"), "bucket")
+        pairs = scored_pairs(candidates.where(may_reach(threshold) & F.expr("a_id < b_id")), hashed, threshold, n_bits)
+        both_ways = "inline(array(struct(a_id AS id, b_id AS other), struct(b_id AS id, a_id AS other)))"
+        found = pairs.selectExpr(both_ways, "-tanimoto AS cost").union(points.selectExpr("id", "id", "-1D"))
         if crowded is not None:
-            packed = members.join(crowded, "bucket", "left_semi")
+            packed = members.join(crowded, "bucket", "left_semi").select("bucket", "id", "words")
             matcher = Matcher(Tanimoto(n_bits, threshold), "id", "other", ["bucket"])
             best = matcher.shortlist(packed.toDF("bucket", "id", "query"), packed.toDF("bucket", "other", "item"), wanted)
-            found = found.union(best.select("id", "other", "score"))
-        costs = found.select("id", "other", (-F.col("score")).alias("cost")).distinct()
-        return top_k(costs, ["id"], ["cost", "other"], wanted).drop("rank")
+            found = found.union(best.selectExpr("id", "other", "-score")).distinct()
+        return top_k(found, ["id"], ["cost", "other"], wanted).drop("rank")
 
     found = _neighbours_of_all(fingerprints.select("id", F.col("words").alias("point")), k, search)
     return found.select("id", "neighbour_id", "rank", (-F.col("cost")).alias("tanimoto"))

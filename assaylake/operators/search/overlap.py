@@ -21,6 +21,7 @@ from assaylake.functions import bits
 from assaylake.functions.arrays import flat_values, unpack_rows
 from assaylake.operators.scaling.joins import salted_join
 from assaylake.operators.scaling.sizing import oversized_groups
+from assaylake.operators.search.sketch import SKETCH, as_side, may_reach, scored_pairs, with_sketch
 from assaylake.settings import BUCKET_ROWS, SHUFFLE_PARTITIONS
 from assaylake.sources.workspace import materialize
 
@@ -42,7 +43,11 @@ def close_pairs(
         raise ValueError(f"the threshold must lie above 0 and not above 1, got {threshold}")
     ratio = Fraction(math.floor(threshold * 1_000_000), 1_000_000)
     most = BUCKET_ROWS.of(fingerprints.sparkSession)
-    entries = _entries(fingerprints, ratio, across, n_bits)
+    dealt = fingerprints.repartition(SHUFFLE_PARTITIONS.of(fingerprints.sparkSession), "id")
+    ones = _rarest_first("words", _bit_counts(fingerprints, n_bits))
+    listed = materialize(with_sketch(dealt, n_bits).withColumn("ones", ones))
+
+    entries = _entries(listed, ratio, across, n_bits)
     settled, crowded = [], []
     for shared in range(1, _MOST_SHARED_BITS + 1):
         entries = _take_next_bit(entries)
@@ -56,31 +61,27 @@ def close_pairs(
         entries = entries.where(F.col("most_shared") > shared)
 
     larger, smaller = _roles(reduce(DataFrame.unionByName, settled))
-    candidates = larger.join(smaller.hint("shuffle_hash"), "bucket")
+    joins = [larger.join(smaller.hint("shuffle_hash"), "bucket")]
     if crowded:
         larger, smaller = _roles(materialize(reduce(DataFrame.unionByName, crowded)))
-        candidates = candidates.unionByName(salted_join(larger, smaller, ["bucket"], ["b_id"], "inner", BUCKET_ROWS))
-    return _verified(candidates, threshold, across is not None, n_bits)
+        joins.append(salted_join(larger, smaller, ["bucket"], ["b_id"], "inner", BUCKET_ROWS))
+    in_role = F.expr("a_size < b_size OR a_size = b_size AND a_id < b_id")
+    candidates = reduce(DataFrame.unionByName, joins).where(may_reach(threshold) & in_role)
+    pairs = scored_pairs(candidates, listed, threshold, n_bits)
+    if across:
+        pairs = pairs.join(listed.select(F.col("id").alias("b_id"), across), "b_id")
+    b_first = across or "b_id < a_id"
+    return pairs.selectExpr(f"if({b_first}, b_id, a_id) AS left_id", f"if({b_first}, a_id, b_id) AS right_id", "tanimoto")
 
 
-def _entries(fingerprints: DataFrame, ratio: Fraction, across: str | None, n_bits: int) -> DataFrame:
+def _entries(listed: DataFrame, ratio: Fraction, across: str | None, n_bits: int) -> DataFrame:
     """Each fingerprint in its role as the smaller of a pair, and as the larger for every size class it can pair with.
 
     A size class is the floor of the binary logarithm of the smaller fingerprint's number of ones.
     """
     p, q = ratio.numerator, ratio.denominator
-    listed = materialize(
-        fingerprints.select(
-            "id", "words",
-            (F.col(across) if across else F.lit(True)).alias("side"),
-            _rarest_first("words", _bit_counts(fingerprints, n_bits)).alias("ones"),
-        ).repartition(SHUFFLE_PARTITIONS.of(fingerprints.sparkSession), "id")
-    )
-    sized = listed.where("size(ones) > 0").selectExpr(
-        "*",
-        "size(ones) AS size",
-        f"int(size(ones) * {q - p}L div {q + p}) AS slack_if_smaller",
-        f"int(size(ones) * {q - p}L div {q}) AS slack_if_larger",
+    sized = listed.where("size > 0").selectExpr(
+        "*", f"int(size * {q - p}L div {q + p}) AS slack_if_smaller", f"int(size * {q - p}L div {q}) AS slack_if_larger"
     )
     roles = """concat(
         array(struct(true AS smaller, length(bin(size)) - 1 AS size_class, slack_if_smaller AS slack)),
@@ -88,10 +89,10 @@ def _entries(fingerprints: DataFrame, ratio: Fraction, across: str | None, n_bit
                   c -> struct(false AS smaller, c AS size_class, slack_if_larger AS slack)))"""
     limits = ", ".join(str(_most_shared_bits(size_class, ratio)) for size_class in range(n_bits.bit_length()))
     return sized.selectExpr("*", f"inline({roles})").selectExpr(
-        "id", "words", "side", "size", "smaller", "slack",
+        "id", *SKETCH, "smaller", "slack",
         f"slice(ones, 1, slack + {_MOST_SHARED_BITS}) AS ones",
         "0 AS passed",
-        f"xxhash64(size_class, {'side = smaller' if across else 'true'}) AS bucket",
+        f"xxhash64(size_class, {f'{across} = smaller' if across else 'true'}) AS bucket",
         f"array({limits})[size_class] AS most_shared",
     )
 
@@ -115,22 +116,7 @@ def _take_next_bit(entries: DataFrame) -> DataFrame:
 
 
 def _roles(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
-    def side(condition: str, prefix: str) -> DataFrame:
-        named = (F.col(name).alias(f"{prefix}_{name}") for name in ("id", "words", "side", "size"))
-        return entries.where(condition).select("bucket", *named)
-
-    return side("NOT smaller", "b"), side("smaller", "a")
-
-
-def _verified(candidates: DataFrame, threshold: float, sided: bool, n_bits: int) -> DataFrame:
-    in_role = F.expr("a_size < b_size OR (a_size = b_size AND a_id < b_id)")
-    # The same test as on the score itself, loosened against rounding, at half the cost.
-    near = bits.hamming("a_words", "b_words", n_bits) <= F.expr("a_size + b_size") * (2 / (1 + threshold) - 1 + 1e-9)
-    close = candidates.where(in_role & near).withColumn("tanimoto", bits.tanimoto("a_words", "b_words", n_bits))
-    a_first = "a_side" if sided else "a_id < b_id"
-    return close.where(F.col("tanimoto") >= threshold).selectExpr(
-        f"if({a_first}, a_id, b_id) AS left_id", f"if({a_first}, b_id, a_id) AS right_id", "tanimoto"
-    ).distinct()
+    return as_side(entries.where("NOT smaller"), "b"), as_side(entries.where("smaller"), "a")
 
 
 def _bit_counts(fingerprints: DataFrame, n_bits: int) -> np.ndarray:

@@ -1,0 +1,45 @@
+"""Weeding out candidate pairs with short stand-ins for their fingerprints (Sandes, Teodoro and Melo, 2020).
+
+A sketch is a fingerprint folded to four words by exclusive or. Folding can hide a differing bit but never invent one,
+so two sketches that are too far apart rule their pair out. Bucket joins shuffle and compare only sketches, and whole
+fingerprints are fetched for the few pairs that pass.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from assaylake.functions import bits
+from assaylake.functions.binding import bind
+
+_FOLDS = [f"fold{i}" for i in range(4)]
+SKETCH = ["size", *_FOLDS]
+
+
+def with_sketch(fingerprints: DataFrame, n_bits: int) -> DataFrame:
+    """Add the columns `SKETCH` to rows with `words`."""
+    words = [f"words[{i}]" for i in range(bits.n_words(n_bits))]
+    folds = {name: F.expr(" ^ ".join(words[i :: len(_FOLDS)]) or "0L") for i, name in enumerate(_FOLDS)}
+    return fingerprints.withColumns({"size": bits.popcount("words", n_bits), **folds})
+
+
+def as_side(members: DataFrame, side: str) -> DataFrame:
+    """Bucket members as side `a` or `b` of a join on `bucket`."""
+    return members.select("bucket", *(F.col(name).alias(f"{side}_{name}") for name in ("id", *SKETCH)))
+
+
+def may_reach(threshold: float) -> Column:
+    """False only if the Tanimoto score of sides `a` and `b` is surely below `threshold`."""
+    distance = F.expr(" + ".join(f"bit_count(a_{name} ^ b_{name})" for name in _FOLDS))
+    return distance <= F.expr("a_size + b_size") * ((1 - threshold) / (1 + threshold) + 1e-9)
+
+
+def scored_pairs(candidates: DataFrame, sketched: DataFrame, threshold: float, n_bits: int) -> DataFrame:
+    """The distinct candidates `(a_id, b_id)` whose true `tanimoto` reaches `threshold`."""
+    whole = sketched.select("id", "words", "size")
+    joined = candidates.select("a_id", "b_id").distinct()
+    for side in "ab":
+        joined = joined.join(whole.toDF(f"{side}_id", f"{side}_words", f"{side}_size"), f"{side}_id")
+    measured = joined.withColumn("apart", bits.hamming("a_words", "b_words", n_bits))
+    # Counted in a step of its own, lest the filter's copy of the count make the join too long to be compiled.
+    scored = bind(measured, tanimoto="(a_size + b_size - apart) / (a_size + b_size + apart)")
+    return scored.where(F.col("tanimoto") >= threshold).select("a_id", "b_id", "tanimoto")

@@ -50,7 +50,7 @@ def circular_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_aromaticity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid structure after aromaticity perception, with a fingerprint that is the same for all its spellings."""
-    aromatic_bonds = F.size(F.filter("bonds", lambda bond: bond["bond_code"] == graph.AROMATIC))
+    aromatic_bonds = graph.count_bonds(f"link.bond_code = {graph.AROMATIC}")
     written = _molecules(spark, data_dir).withColumn("n_written_aromatic_bonds", aromatic_bonds)
     perceived = aromaticity.normalize(written).withColumns({
         "n_aromatic_bonds": aromatic_bonds,

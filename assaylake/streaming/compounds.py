@@ -37,7 +37,7 @@ def take_in_structures(
 
     def handle(batch: DataFrame, tag: str) -> None:
         molecules = featurizer.apply(with_descriptors(with_graph(batch, "record_id"), types))
-        described = materialize(molecules.drop("atoms", "bonds"))
+        described = materialize(molecules.drop("atoms"))
         accepted.append(described.where("valid").drop("valid"), tag)
         error = invalid_smiles_message("smiles").alias("error")
         quarantine.append(described.where("NOT valid").select(*batch.columns, error), tag)

@@ -99,7 +99,7 @@ def test_known_molecules(spark, small_data):
     types = AtomTypes.load(read_table(spark, small_data, "atom_types"))
     described = with_descriptors(graph.with_graph(structures(spark, [row[0] for row in KNOWN]), "record_id"), types)
     hydrogens = "aggregate(atoms.n_h, 0, (a, b) -> a + b)"
-    assert_same_rows(described.selectExpr("smiles", "size(atoms)", "size(bonds)", "ring_count", hydrogens, "mwt"), KNOWN)
+    assert_same_rows(described.selectExpr("smiles", "size(atoms)", "size(flatten(atoms.links)) div 2", "ring_count", hydrogens, "mwt"), KNOWN)
 
 
 def test_descriptors_are_exact_decimal_sums(spark, parsed, expected, small_data):
