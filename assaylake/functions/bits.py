@@ -6,7 +6,7 @@
   and are the only form that is shuffled or compared.
 
 Each expression is written once as SQL text over a column name. That text also defines the SQL function of the same
-name, so both always agree. Loops over words are unrolled, because lambdas would fall out of code generation.
+name, so both always agree. The scores unroll their loop over words, because lambdas fall out of code generation.
 """
 
 import numpy as np
@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, FloatType, LongType
+from pyspark.sql.types import ArrayType, FloatType, IntegerType, LongType
 
 from assaylake.functions.arrays import flat_values, from_matrix, pack_rows, unpack_rows
 
@@ -48,9 +48,9 @@ def from_bitstring_sql(text: str, n_bits: int = N_BITS) -> str:
 
 
 def bitstring_words_sql(text: str, n_bits: int = N_BITS) -> str:
-    pieces = (f"substring({text}, {i * WORD_BITS + 1}, {WORD_BITS})" for i in range(n_words(n_bits)))
-    words = ", ".join(f"cast(conv({piece}, 2, -10) AS bigint)" for piece in pieces)
-    return f"CASE WHEN {is_bitstring_sql(text, n_bits)} THEN array({words}) END"
+    n_words(n_bits)
+    words = f"transform(regexp_extract_all({text}, '.{{{WORD_BITS}}}', 0), piece -> bigint(conv(piece, 2, -10)))"
+    return f"CASE WHEN {is_bitstring_sql(text, n_bits)} THEN {words} END"
 
 
 def _ones(word: str, n_bits: int) -> str:
@@ -142,6 +142,19 @@ def words_vector(words: str, n_bits: int = N_BITS) -> Column:
     return F.arrow_udf(unpack, ArrayType(FloatType()))(words)
 
 
+def set_bits(words: str, n_bits: int = N_BITS, order: np.ndarray | None = None) -> Column:
+    """The positions of the ones in non-null words, ascending. With `order`, bit `order[i]` counts as position `i`."""
+    width = n_words(n_bits)
+
+    def positions(packed: pa.Array) -> pa.Array:
+        ones = unpack_rows(flat_values(packed).reshape(-1, width)).view(bool)
+        ones = ones if order is None else ones.take(order, axis=1)
+        offsets = np.concatenate([[0], ones.sum(axis=1).cumsum()])
+        return pa.ListArray.from_arrays(offsets.astype(np.int32), (np.flatnonzero(ones) % n_bits).astype(np.int32))
+
+    return F.arrow_udf(positions, ArrayType(IntegerType()))(words)
+
+
 def vector_ones(vector: str) -> Column:
     """How many values of any vector equal 1."""
     return F.expr(f"array_size({vector}) - array_size(array_remove({vector}, 1F))")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assaylake.functions.text import has_text
-from assaylake.operators.scaling.blocks import BLOCK, Blocks, cut_by_position
+from assaylake.operators.scaling.blocks import Blocks, cut_by_position
 
 # What an event amounts to. Calls take precedence over text, in chunks as in finished messages.
 OTHER = 0
@@ -22,13 +22,16 @@ TOOL_RESULT = 6
 CHUNKS = (EMPTY_CHUNK, TEXT_CHUNK, CALL_CHUNK)
 FULL_FINALS = (TEXT_FINAL, CALL_FINAL)
 
+# What a message says, whoever sent it.
+PAYLOAD = ("content", "calls", "blocks", "tool_call_id")
+
 
 def step_is(*steps: int) -> Column:
     return F.col("step").isin(*steps)
 
 
-def ordered_events(events: DataFrame, keep: Column | None = None) -> tuple[DataFrame, Blocks]:
-    """The distinct events that satisfy `keep`, with their `step` and `n_calls`, and how they are cut into blocks."""
+def ordered_events(events: DataFrame, keep: Column, *columns: str) -> tuple[DataFrame, Blocks]:
+    """The distinct events that satisfy `keep`, with `step`, `n_calls` and `columns`, and how they were cut up."""
     n_calls = F.coalesce(F.array_size("calls"), F.lit(0))
 
     def by_payload(with_calls: int, with_text: int, without: int) -> Column:
@@ -40,9 +43,8 @@ def ordered_events(events: DataFrame, keep: Column | None = None) -> tuple[DataF
         .when(F.col("kind") == "tool_result", TOOL_RESULT)
         .otherwise(OTHER)
     )
-    steps = events.withColumns({"step": step, "n_calls": n_calls})
-    steps, blocks = cut_by_position(steps if keep is None else steps.where(keep), ["request_id"], "seq")
-    return steps.dropDuplicates(["request_id", BLOCK, "seq"]), blocks
+    steps = events.withColumns({"step": step, "n_calls": n_calls}).where(keep)
+    return cut_by_position(steps.select("request_id", "seq", "step", "n_calls", *columns), ["request_id"], "seq")
 
 
 def is_message() -> Column:

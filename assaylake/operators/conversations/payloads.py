@@ -48,7 +48,7 @@ def sanitized_blocks(events: DataFrame) -> DataFrame:
 
 def replace_placeholder_ids(events: DataFrame, requests: DataFrame) -> DataFrame:
     """Put the request's real response id in place of every placeholder in `meta_json`, leaving all else as written."""
-    steps, blocks = ordered_events(events, F.col("meta_json").isNotNull())
+    steps, blocks = ordered_events(events, F.col("meta_json").isNotNull(), "meta_json")
     known = blocks.join(steps, per_request(requests, "response_id"), "left")
     text = F.col("meta_json")
     known = known.withColumn("is_json", json.is_json(text))

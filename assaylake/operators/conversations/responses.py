@@ -10,6 +10,7 @@ from assaylake.operators.conversations.events import (
     CALL_FINAL,
     FULL_FINALS,
     OTHER,
+    PAYLOAD,
     TEXT_CHUNK,
     TEXT_FINAL,
     TOOL_RESULT,
@@ -71,13 +72,13 @@ def _item_fields() -> list[Column]:
 
 def number_output_items(events: DataFrame) -> DataFrame:
     """The output index of every streamed or finished call and text."""
-    items = _with_output_index(*ordered_events(events, step_is(TEXT_CHUNK, CALL_CHUNK, *FULL_FINALS)))
+    items = _with_output_index(*ordered_events(events, step_is(TEXT_CHUNK, CALL_CHUNK, *FULL_FINALS), "calls"))
     return items.select("request_id", *_PLACE, _item_type().alias("item_type"), "output_index")
 
 
 def reconcile_tool_calls(events: DataFrame) -> DataFrame:
     """Each finished call beside the streamed one in its slot, and whether their ids agree."""
-    items = _with_output_index(*ordered_events(events, step_is(CALL_CHUNK, *FULL_FINALS)))
+    items = _with_output_index(*ordered_events(events, step_is(CALL_CHUNK, *FULL_FINALS), "calls"))
     return items.where(step_is(CALL_FINAL)).selectExpr(
         "request_id", *_PLACE, "call.id AS call_id", "call.name", "call.args", "first_mention.seq AS streamed_seq",
         "if(opens_call, NULL, coalesce(streamed_id.value, '') = coalesce(call.id, '')) AS same_call", "output_index",
@@ -86,7 +87,7 @@ def reconcile_tool_calls(events: DataFrame) -> DataFrame:
 
 def collect_responses(requests: DataFrame, events: DataFrame) -> DataFrame:
     """The finished items of each successful request, one row each and in order, with the request's user."""
-    steps, blocks = ordered_events(events, is_message() & ~step_is(OTHER))
+    steps, blocks = ordered_events(events, is_message() & ~step_is(OTHER), *PAYLOAD)
     users = per_request(requests.where("error_text IS NULL"), null_if_empty(user_id()).alias("user_id"))
     items = blocks.running(with_calls(blocks.join(steps, users), CALL_FINAL), _PLACE, sums={"n_before": F.lit(1)})
     return items.select("request_id", F.col("n_before").alias("position"), *_item_fields(), "user_id")
@@ -125,7 +126,7 @@ def response_events(events: DataFrame) -> DataFrame:
 
 def _causes(events: DataFrame) -> DataFrame:
     """Each logged event or call with the response events that it `emits`, and how many were emitted before."""
-    steps, blocks = ordered_events(events, ~step_is(OTHER) | F.col("ends_update"))
+    steps, blocks = ordered_events(events, ~step_is(OTHER) | F.col("ends_update"), "ends_update", *PAYLOAD)
     items = _with_output_index(with_turns(steps, blocks), blocks)
     position, opens_text = F.col("position"), F.col("opens_text")
     rules = {

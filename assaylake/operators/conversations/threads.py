@@ -3,12 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from assaylake.operators.conversations.events import is_message
+from assaylake.operators.conversations.events import PAYLOAD, is_message
 from assaylake.operators.conversations.requests import given_thread_id, per_request
 from assaylake.operators.scaling.blocks import cut_by_position, cut_by_range
 from assaylake.sources.workspace import materialize
 
 MESSAGE_KEY = ["thread", "slot"]
+EVENT_COLUMNS = ["request_id", "seq", "kind", "message_id", *PAYLOAD]
 HISTORY_COLUMNS = ["first_request_id", "thread_id", "position", "message_id", "role", "content", "n_calls", "request_id"]
 
 _VERSION_COLUMNS = ["request_id", "role", "content", "n_calls", "calls", "blocks", "tool_call_id"]
@@ -31,8 +32,7 @@ def sent_messages(requests: DataFrame) -> DataFrame:
 
 def received_messages(events: DataFrame, requests: DataFrame) -> DataFrame:
     """The finals and tool results of distinct requests with a `thread`, as message versions."""
-    messages, blocks = cut_by_position(events.where(is_message()), ["request_id"], "seq")
-    messages = messages.dropDuplicates(["request_id", "seq"])
+    messages, blocks = cut_by_position(events.where(is_message()).select(*EVENT_COLUMNS), ["request_id"], "seq")
     from_model = F.col("kind") == "final"
     calls = F.when(from_model, F.col("calls"))
     threaded = blocks.join(messages, requests.select("request_id", "thread", "received_at")).withColumns({

@@ -7,6 +7,7 @@ from assaylake.functions import bits, json
 from assaylake.functions.time import epoch_micros
 from assaylake.operators.conversations.events import (
     CALL_FINAL,
+    PAYLOAD,
     TOOL_RESULT,
     is_message,
     ordered_events,
@@ -35,7 +36,7 @@ def calls_any(*tools: str) -> Column:
 
 def _exchanges(events: DataFrame) -> tuple[DataFrame, Blocks]:
     """A row per finished call and per result. Both carry the `call_id` that ties them together."""
-    steps, blocks = ordered_events(events, is_message() & step_is(CALL_FINAL, TOOL_RESULT))
+    steps, blocks = ordered_events(events, is_message() & step_is(CALL_FINAL, TOOL_RESULT), "ts", *PAYLOAD)
     call_id = F.when(step_is(TOOL_RESULT), F.col("tool_call_id")).otherwise(F.col("call.id"))
     return with_calls(steps, CALL_FINAL).withColumn("call_id", call_id), blocks
 

@@ -70,7 +70,7 @@ def stated_by_fragment(field: str) -> Column:
 
 def segment_turns(events: DataFrame) -> DataFrame:
     """One row per turn, with its span and size. `last_seq` is null for a turn that never closed."""
-    steps = with_turns(*ordered_events(events, step_is(*CHUNKS, *FULL_FINALS) | F.col("ends_update")))
+    steps = with_turns(*ordered_events(events, step_is(*CHUNKS, *FULL_FINALS) | F.col("ends_update"), "ends_update"))
     n_items = F.when(step_is(*FULL_FINALS), F.greatest("n_calls", F.lit(1))).otherwise(0)
     turns = steps.groupBy("request_id", "turn").agg(
         F.min(F.when(step_is(*CHUNKS, *FULL_FINALS), F.col("seq"))).alias("first_seq"),
@@ -83,7 +83,8 @@ def segment_turns(events: DataFrame) -> DataFrame:
 
 def assemble_text(events: DataFrame) -> DataFrame:
     """Each streamed text put together, and whether the final that ended it, if any, says the same."""
-    steps = with_turns(*ordered_events(events, step_is(TEXT_CHUNK, *FULL_FINALS) | F.col("ends_update")))
+    bears_on_text = step_is(TEXT_CHUNK, *FULL_FINALS) | F.col("ends_update")
+    steps = with_turns(*ordered_events(events, bears_on_text, "ends_update", "content"))
     texts = _concatenate(
         steps.where(step_is(TEXT_CHUNK, TEXT_FINAL)),
         ["request_id", "text_number"],
@@ -100,9 +101,9 @@ def assemble_text(events: DataFrame) -> DataFrame:
 
 def assemble_tool_calls(events: DataFrame) -> DataFrame:
     """Each streamed call put together: its first non-empty id and name, and all its argument pieces in order."""
-    fragments = with_call_slots(*ordered_events(events, step_is(CALL_CHUNK, CALL_FINAL))).where(step_is(CALL_CHUNK))
+    mentions = with_call_slots(*ordered_events(events, step_is(CALL_CHUNK, CALL_FINAL), "calls"))
     calls = _concatenate(
-        fragments,
+        mentions.where(step_is(CALL_CHUNK)),
         ["request_id", "epoch", "slot"],
         piece=F.struct("seq", "position", F.col("call.args").alias("text")),
         firsts={"first_seq": F.col("seq"), "id": stated_by_fragment("id"), "name": stated_by_fragment("name")},

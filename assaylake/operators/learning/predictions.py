@@ -2,8 +2,7 @@
 
 from pyspark.ml import Estimator, Pipeline
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
-from pyspark.ml.feature import CountVectorizer, HashingTF, IndexToString, StringIndexer
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import CountVectorizer, CountVectorizerModel, HashingTF, IndexToString, StringIndexer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +11,7 @@ from assaylake.functions import bits
 from assaylake.functions.text import terms
 from assaylake.operators.chemistry.graph import valid_molecules
 from assaylake.operators.conversations.requests import questions
+from assaylake.operators.search.exact import packed_compounds
 from assaylake.sources.workspace import materialize
 
 NO_TOOL = "none"
@@ -42,14 +42,18 @@ def predict_logp(records: DataFrame) -> DataFrame:
 
 def predict_reactivity(compounds: DataFrame) -> DataFrame:
     """Learn the class `reactive` from the fingerprint's bits, by logistic regression."""
-    rows = compounds.where(bits.is_bit_vector("ecfp")).select(
-        "zinc_id",
-        _split("reactive", F.col("zinc_id").rlike(r"[05]\z")),
-        F.col("reactive").alias("label"),
-        array_to_vector("ecfp").alias("features"),
+    rows = materialize(
+        packed_compounds(compounds, "zinc_id", "reactive").select(
+            "zinc_id",
+            _split("reactive", F.col("zinc_id").rlike(r"[05]\z")),
+            F.col("reactive").alias("label"),
+            bits.set_bits("words").cast("array<string>").alias("ones"),
+        )
     )
-    classifier = LogisticRegression(regParam=0.005, elasticNetParam=1.0, maxIter=25)
-    return _classify(rows, classifier).select("zinc_id", "split", "predicted")
+    sparse = CountVectorizerModel.from_vocabulary(list(map(str, range(bits.N_BITS))), "ones", "features")
+    # Few bits matter, which the lasso penalty lets the model find among a thousand.
+    classifier = LogisticRegression(regParam=0.01, elasticNetParam=1.0, maxIter=20)
+    return _classify(sparse.transform(rows), classifier).select("zinc_id", "split", "predicted")
 
 
 def learn_tool_routing(requests: DataFrame, events: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ A plain window sends a whole group to one task. Here a group is cut into consecu
 each block, and what the earlier blocks add up to is carried in from a table with one row per block.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
@@ -17,6 +17,9 @@ from assaylake.sources.workspace import materialize
 
 BLOCK = "_block"
 
+# The block number of all groups that are small enough to stay in one piece.
+_WHOLE = -(2**63)
+
 
 def _add(left: Column, right: Column) -> Column:
     return F.coalesce(left, F.lit(0)) + F.coalesce(right, F.lit(0))
@@ -26,8 +29,8 @@ def _add(left: Column, right: Column) -> Column:
 class Blocks:
     """How the groups of a table were cut. The table's rows carry their block number in the column `BLOCK`.
 
-    `keys` must not be null; wrap nullable keys in a struct. `split` lists the blocks of the groups that have more than
-    one, and is None if there is no such group.
+    `keys` must not be null; wrap nullable keys in a struct. `split` lists the blocks of the groups that were cut up,
+    and is None if none had to be.
     """
 
     keys: list[str]
@@ -61,8 +64,9 @@ class Blocks:
         block = [*self.keys, BLOCK, *within]
         carry = None
         if self.split is not None:
+            # The optimizer pushes this filter down to the cut, so this pass reads only the rows of split groups.
             totals = (
-                rows.join(self.split, [*self.keys, BLOCK], "left_semi")
+                rows.where(F.col(BLOCK) != _WHOLE)
                 .groupBy(*block)
                 .agg(*(aggregate(value).alias(f"_total_{name}") for name, aggregate, _, value in wanted))
             )
@@ -86,20 +90,18 @@ class Blocks:
         """Attach one row per group to `rows`. It is copied to each block, so a large group stays spread out."""
         if self.split is None:
             return rows.join(per_group, self.keys, how)
-        per_block = per_group.join(self.split, self.keys, "left").fillna({BLOCK: 0})
+        per_block = per_group.join(self.split, self.keys, "left").withColumn(BLOCK, F.coalesce(BLOCK, F.lit(_WHOLE)))
         return rows.join(per_block, [*self.keys, BLOCK], how)
 
 
 def cut_by_position(rows: DataFrame, keys: Sequence[str], position: str) -> tuple[DataFrame, Blocks]:
-    """Cut groups whose rows are numbered from about 0 by `position`. Needs no shuffle of its own."""
+    """Cut groups whose rows are numbered from about 0 by `position`. Of rows at the same position, one is kept."""
     keys = list(keys)
     size = BLOCK_ROWS.of(rows.sparkSession)
-    rows = rows.withColumn(BLOCK, F.expr(f"`{position}` div {size}"))
-    beyond = rows.where(~F.col(position).between(1 - size, size - 1))
-    if beyond.select(position).isEmpty():
-        return rows, Blocks(keys, None)
-    numbers = F.explode(F.array(F.lit(0), F.col(BLOCK))).alias(BLOCK)
-    return rows, Blocks(keys, side_table(beyond.select(*keys, numbers).distinct()))
+    beyond_one_block = rows.where(~F.col(position).between(1 - size, size - 1)).select(*keys)
+    large = None if beyond_one_block.isEmpty() else side_table(beyond_one_block.distinct())
+    number = F.expr(f"`{position}` div {size}")
+    return _cut(rows.dropDuplicates([*keys, position]), keys, large, lambda part: materialize(part.withColumn(BLOCK, number)))
 
 
 def cut_by_range(
@@ -112,12 +114,18 @@ def cut_by_range(
     keys = list(keys)
     spark = rows.sparkSession
     large = oversized_groups(rows if sized_like is None else sized_like, keys, BLOCK_ROWS.of(spark), "_parts")
-    whole = rows.withColumn(BLOCK, F.lit(0))
+    return _cut(rows, keys, large, lambda part: _range_blocks(part, [*keys, *order]))
+
+
+def _cut(
+    rows: DataFrame, keys: list[str], large: DataFrame | None, in_blocks: Callable[[DataFrame], DataFrame]
+) -> tuple[DataFrame, Blocks]:
+    whole = rows.withColumn(BLOCK, F.lit(_WHOLE))
     if large is None:
         return whole, Blocks(keys, None)
-    ranged = _range_blocks(rows.join(large, keys, "left_semi"), [*keys, *order])
-    split = side_table(ranged.select(*keys, BLOCK).distinct())
-    return whole.join(large, keys, "left_anti").unionByName(ranged), Blocks(keys, split)
+    split = in_blocks(rows.join(large, keys, "left_semi"))
+    blocks = Blocks(keys, split.select(*keys, BLOCK).distinct())
+    return whole.join(large, keys, "left_anti").unionByName(split), blocks
 
 
 def running_counts(

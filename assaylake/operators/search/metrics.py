@@ -149,34 +149,43 @@ class Cosine(Metric):
 
 
 class TermProduct(Metric):
-    """Dot product between lists of `(term, weight)` with positive weights. Pairs that share no term do not match."""
+    """Dot product between lists of `(term, weight)` with positive weights. Pairs that share no term do not match.
+
+    The few terms that most items hold would make up most of the postings, so they go through a matrix product instead.
+    """
+
+    N_DENSE_TERMS = 128
 
     def against(self, items: pa.Array) -> Scorer:
-        entries = pc.list_flatten(items)
-        coded = entries.field("term").dictionary_encode()
-        codes = coded.indices.to_numpy()
-        by_term = np.argsort(codes, kind="stable")
-        holders = pc.list_parent_indices(items).to_numpy()[by_term]
-        weights = entries.field("weight").to_numpy()[by_term]
-        n_holders = np.bincount(codes, minlength=len(coded.dictionary) + 1)
+        coded = pc.list_flatten(items).field("term").dictionary_encode()
+        by_frequency = np.argsort(-np.bincount(coded.indices.to_numpy()), kind="stable")
+        code_of = {term: code for code, term in enumerate(coded.dictionary.take(by_frequency).to_pylist())}
+        item_matrix, holders, codes, weights = self._split(items, np.argsort(by_frequency)[coded.indices.to_numpy()])
+        postings = np.argsort(codes, kind="stable")
+        holders, weights = holders[postings], weights[postings]
+        n_holders = np.bincount(codes, minlength=len(code_of) + 1)
         starts = np.cumsum(n_holders) - n_holders
 
         def score(queries: pa.Array) -> np.ndarray:
-            asked = pc.list_flatten(queries)
-            term_codes = pc.index_in(asked.field("term"), coded.dictionary).fill_null(len(coded.dictionary)).to_numpy()
-            term_weights = asked.field("weight").to_numpy()
-            bounds = np.cumsum([0, *pc.list_value_length(queries).fill_null(0).to_numpy()])
-            scores = np.empty((len(queries), len(items)))
-            for row in range(len(queries)):
-                own = slice(bounds[row], bounds[row + 1])
-                sizes = n_holders[term_codes[own]]
-                postings = np.arange(sizes.sum()) + np.repeat(starts[term_codes[own]] - np.cumsum(sizes) + sizes, sizes)
-                products = weights[postings] * np.repeat(term_weights[own], sizes)
-                scores[row] = np.bincount(holders[postings], products, len(items))
+            known = [code_of.get(term, len(code_of)) for term in pc.list_flatten(queries).field("term").to_pylist()]
+            query_matrix, askers, asked, asked_weights = self._split(queries, np.array(known, np.int64))
+            sizes = n_holders[asked]
+            hits = np.arange(sizes.sum()) + np.repeat(starts[asked] - np.cumsum(sizes) + sizes, sizes)
+            cells = np.repeat(askers * len(items), sizes) + holders[hits]
+            scores = query_matrix @ item_matrix.T
+            scores += np.bincount(cells, np.repeat(asked_weights, sizes) * weights[hits], scores.size).reshape(scores.shape)
             return np.where(scores > 0, scores, np.nan)
 
         return score
 
+    def _split(self, lists: pa.Array, codes: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The weights of the dense terms as a matrix, and the row, code and weight of each other entry."""
+        rows, weights = pc.list_parent_indices(lists).to_numpy(), pc.list_flatten(lists).field("weight").to_numpy()
+        dense = codes < self.N_DENSE_TERMS
+        matrix = np.zeros((len(lists), self.N_DENSE_TERMS))
+        matrix[rows[dense], codes[dense]] = weights[dense]
+        return matrix, rows[~dense], codes[~dense], weights[~dense]
+
 
 @dataclass(frozen=True)
 class AsOf(Metric):

@@ -13,9 +13,8 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType
 
 from assaylake.functions import bits
 from assaylake.functions.arrays import flat_values, unpack_rows
@@ -44,8 +43,8 @@ def close_pairs(
     ratio = Fraction(math.floor(threshold * 1_000_000), 1_000_000)
     most = BUCKET_ROWS.of(fingerprints.sparkSession)
     dealt = fingerprints.repartition(SHUFFLE_PARTITIONS.of(fingerprints.sparkSession), "id")
-    ones = _rarest_first("words", _bit_counts(fingerprints, n_bits))
-    listed = materialize(with_sketch(dealt, n_bits).withColumn("ones", ones))
+    rarest_first = np.argsort(_bit_counts(fingerprints, n_bits), kind="stable")
+    listed = materialize(with_sketch(dealt, n_bits).withColumn("ones", bits.set_bits("words", n_bits, rarest_first)))
 
     entries = _entries(listed, ratio, across, n_bits)
     settled, crowded = [], []
@@ -133,16 +132,3 @@ def _bit_counts(fingerprints: DataFrame, n_bits: int) -> np.ndarray:
     for bit, n in fingerprints.select("words").mapInArrow(count, "bit long, n long").groupBy("bit").sum("n").collect():
         counts[bit] = n
     return counts
-
-
-def _rarest_first(words: str, counts: np.ndarray) -> Column:
-    """The set bits of a fingerprint, each named by its place in the order from rarest to most common."""
-    order = np.argsort(counts, kind="stable")
-    width = bits.n_words(len(counts))
-
-    def ranks(packed: pa.Array) -> pa.Array:
-        ones = unpack_rows(flat_values(packed).reshape(-1, width)).take(order, axis=1).view(bool)
-        offsets = np.concatenate([[0], ones.sum(axis=1).cumsum()])
-        return pa.ListArray.from_arrays(offsets.astype(np.int32), (np.flatnonzero(ones) % len(order)).astype(np.int32))
-
-    return F.arrow_udf(ranks, ArrayType(IntegerType()))(words)

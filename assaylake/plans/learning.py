@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from assaylake.operators.learning import predictions
-from assaylake.sources.inputs import read_table, spread
+from assaylake.sources.inputs import read_table
 
 
 def predict_logp(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -13,7 +13,7 @@ def predict_logp(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_reactivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """A reactivity class for every compound with a fingerprint, learned from the rated ones."""
-    return predictions.predict_reactivity(spread(read_table(spark, data_dir, "compounds"), "zinc_id"))
+    return predictions.predict_reactivity(read_table(spark, data_dir, "compounds"))
 
 
 def learn_tool_routing(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from assaylake.operators.conversations.events import PAYLOAD
 from assaylake.operators.conversations.responses import response_events
 from assaylake.operators.scaling.joins import match_keys
 from assaylake.operators.scaling.sizing import side_table
 from assaylake.sources.tables import RevisedTable, Warehouse
 from assaylake.streaming.runner import for_each_batch
 
-_EVENT_COLUMNS = ["request_id", "seq", "kind", "ends_update", "content", "blocks", "calls", "tool_call_id"]
+_EVENT_COLUMNS = ["request_id", "seq", "kind", "ends_update", *PAYLOAD]
 
 
 class ResponseLog:

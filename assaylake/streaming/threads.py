@@ -11,7 +11,6 @@ from assaylake.sources.tables import RevisedTable, Warehouse
 from assaylake.sources.workspace import materialize
 from assaylake.streaming.runner import for_each_batch
 
-_EVENT_COLUMNS = ["request_id", "seq", "kind", "message_id", "content", "calls", "blocks", "tool_call_id"]
 _REQUEST_COLUMNS = ["request_id", "thread", "received_at"]
 
 
@@ -29,7 +28,7 @@ class ThreadHistory:
 
     def follow(self, requests: DataFrame, events: DataFrame, checkpoint: str, every: str | None = None) -> StreamingQuery:
         arrivals = requests.select("request_id", threads.thread_key(), "received_at", "input_items").unionByName(
-            events.where(is_message()).select(*_EVENT_COLUMNS), allowMissingColumns=True
+            events.where(is_message()).select(*threads.EVENT_COLUMNS), allowMissingColumns=True
         )
         return for_each_batch(arrivals.dropDuplicates(["request_id", "seq"]), self._merge, checkpoint, every)
 
@@ -41,7 +40,7 @@ class ThreadHistory:
     def _merge(self, batch: DataFrame, tag: str) -> None:
         batch = materialize(batch)
         new_requests = batch.where("seq IS NULL").select(*_REQUEST_COLUMNS, "input_items")
-        new_events = batch.where("seq IS NOT NULL").select(*_EVENT_COLUMNS)
+        new_events = batch.where("seq IS NOT NULL").select(*threads.EVENT_COLUMNS)
         known = new_requests.select(*_REQUEST_COLUMNS)
         if self.requests.exists():
             known = known.unionByName(self.requests.read())
@@ -55,7 +54,7 @@ class ThreadHistory:
             versions = versions.unionByName(self.messages.read_matching(versions, threads.MESSAGE_KEY).drop("revision"))
 
         cut, blocks = cut_by_position(new_events, ["request_id"], "seq")
-        early = blocks.join(cut, known, "left").where(F.col("thread").isNull()).select(*_EVENT_COLUMNS)
+        early = blocks.join(cut, known, "left").where(F.col("thread").isNull()).select(*threads.EVENT_COLUMNS)
 
         # Each write reads only itself and tables that are written after it, so a replay sees them unchanged.
         self.messages.put(threads.merge_versions(versions), tag)
