@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from assaylake.functions import bits, json
 from assaylake.functions.identity import compound_id
 from assaylake.functions.text import has_text
-from assaylake.operators.chemistry.descriptors import AtomTypes, with_descriptors
-from assaylake.operators.chemistry.fingerprint import CircularFingerprint
+from assaylake.operators.chemistry.fingerprint import DEFAULT_FINGERPRINT, CircularFingerprint
 from assaylake.operators.chemistry.graph import with_graph
+from assaylake.operators.chemistry.recipe import Recipe
 from assaylake.operators.scaling.blocks import table_running_counts
+from assaylake.operators.scaling.sizing import deal
 from assaylake.operators.search.exact import with_structure_words
-from assaylake.settings import SHUFFLE_PARTITIONS
 from assaylake.sources.schemas import COMPOUND_COLUMNS
 from assaylake.sources.tables import Table
 from assaylake.sources.workspace import materialize
@@ -42,28 +42,23 @@ def ingest_records(records: DataFrame, table: Table, quarantine: Table) -> None:
     table.replace(typed.select("record_id", "smiles", "supplier", "sps", "fraction_csp3", "status"))
 
 
-def with_ecfp(rows: DataFrame, key: str, featurizer: CircularFingerprint = CircularFingerprint()) -> DataFrame:
+def with_ecfp(rows: DataFrame, key: str, featurizer: CircularFingerprint = DEFAULT_FINGERPRINT) -> DataFrame:
     """Add `ecfp`, the fingerprint of `smiles` as floats, which is null for an invalid structure."""
     return with_structure_words(rows, key, featurizer).select(*rows.columns, _ecfp(featurizer))
 
 
-def catalog_rows(
-    records: DataFrame, atom_types: DataFrame, featurizer: CircularFingerprint = CircularFingerprint()
-) -> DataFrame:
+def catalog_rows(records: DataFrame, recipe: Recipe) -> DataFrame:
     """A compound for every record with a valid structure: id, tranche, descriptors, properties and fingerprint."""
     typed = with_properties(records).select("record_id", "smiles", "sps", "fraction_csp3")
-    molecules = featurizer.apply(with_descriptors(with_graph(typed, "record_id"), AtomTypes.load(atom_types)))
-    words = bits.bitstring_words("bitstring", featurizer.n_bits).alias("words")
-    described = materialize(molecules.select(*typed.columns, "valid", "mwt", "logp", "ring_count", words))
+    words = bits.bitstring_words("bitstring", recipe.featurizer.n_bits)
+    described = materialize(recipe.describe(typed, "record_id").withColumn("words", words).drop("bitstring"))
     numbered, _ = _number_valid(described.select("record_id", "valid"))
-    # Packed rows are small. Were their partitions merged by size, a few tasks would be left to write all vectors.
-    dealt = described.repartition(SHUFFLE_PARTITIONS.of(records.sparkSession), "record_id")
-    return dealt.join(numbered.hint("merge"), "record_id").select(
+    return deal(described, "record_id").join(numbered.hint("merge"), "record_id").select(
         "*",
         compound_id(F.col("number") + 1).alias("zinc_id"),
         F.lit("clean").alias("reactive"),
         F.lit("for-sale").alias("purchasable"),
-        _ecfp(featurizer),
+        _ecfp(recipe.featurizer),
     ).select("record_id", *COMPOUND_COLUMNS)
 
 

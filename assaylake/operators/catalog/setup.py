@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from assaylake.operators.catalog.index import SearchIndex
 from assaylake.operators.catalog.store import Catalog, backfill_fingerprints, setup_action
-from assaylake.operators.chemistry.fingerprint import CircularFingerprint
+from assaylake.operators.chemistry.recipe import Recipe
 from assaylake.sources.tables import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -18,11 +18,11 @@ ASPIRIN = "CC(=O)Oc1ccccc1C(=O)O"
 def setup_and_verify(
     warehouse: Warehouse,
     source: str,
-    atom_types: DataFrame,
+    recipe: Recipe,
     table_name: str,
     index_name: str,
+    file_format: str = "parquet",
     test_structure: str = ASPIRIN,
-    featurizer: CircularFingerprint = CircularFingerprint(),
 ) -> DataFrame:
     """Build or backfill the catalog, index it, and search the index for `test_structure`.
 
@@ -33,9 +33,9 @@ def setup_and_verify(
     action = setup_action(catalog)
     logger.info("catalog %s: %s", table_name, action)
     if action == "build":
-        catalog.build(source, atom_types, featurizer=featurizer)
+        catalog.build(source, recipe, file_format)
     elif action == "backfill":
-        backfill_fingerprints(catalog, "zinc_id", featurizer)
+        backfill_fingerprints(catalog, "zinc_id", recipe.featurizer)
     catalog.enable_change_feed()
 
     compounds = catalog.read()
@@ -45,7 +45,7 @@ def setup_and_verify(
     if not status.ready:
         logger.warning("index %s is behind its catalog: %s", index_name, status.asDict())
 
-    hits = index.search_structures(test_structure, exhaustive=True, featurizer=featurizer)
+    hits = index.search_structures(test_structure, exhaustive=True, featurizer=recipe.featurizer)
     return hits.drop("query_id").withColumns({
         "catalog_rows": F.lit(compounds.count()).cast("long"),
         "index_rows": F.lit(status.index_rows).cast("long"),

@@ -72,3 +72,6 @@ class CircularFingerprint:
             is_new = _COVERS_NEW_BONDS.get(radius, "NOT array_contains(_smaller, xxhash64(_covered[i]))")
             grown = bind(grown, features=f"concat(features, filter(_labels, (label, i) -> {is_new}))")
         return grown
+
+
+DEFAULT_FINGERPRINT = CircularFingerprint()

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from assaylake.functions.binding import bind
 from assaylake.operators.chemistry.elements import AROMATIC_SYMBOLS, SYMBOLS, VALENCES
-from assaylake.settings import SHUFFLE_PARTITIONS
+from assaylake.operators.scaling.sizing import deal
 
 SINGLE, DOUBLE, TRIPLE, AROMATIC = 1, 2, 3, 4
 
@@ -74,7 +74,7 @@ def _tokens(rows: DataFrame, key: str, smiles: str) -> DataFrame:
     """One row per token. Text that breaks the grammar gets one row without a token."""
     text = F.col(smiles)
     balanced = F.length(F.replace(text, F.lit("("))) == F.length(F.replace(text, F.lit(")")))
-    dealt = rows.withColumn("_shard", F.xxhash64(key)).repartition(SHUFFLE_PARTITIONS.of(rows.sparkSession), "_shard")
+    dealt = deal(rows.withColumn("_shard", F.xxhash64(key)), "_shard")
     # The molecule number never leaves its task, so it need not be the same when a task is retried.
     numbered = dealt.select(
         F.monotonically_increasing_id().alias("molecule"),

@@ -112,10 +112,10 @@ _HYDROGEN_TYPE = """CASE
 def with_atom_typed_logp(molecules: DataFrame) -> DataFrame:
     """Add `logp`, and `atom_types` with each heavy atom's `type` and that of its hydrogens.
 
-    `atoms` comes back with aromaticity perceived. An element without a published type contributes nothing.
+    Aromaticity is perceived first, so spelling does not matter. An element without a published type adds nothing.
     """
     letters = bind(
-        normalize(fold_hydrogens(molecules, keep_isotopes=False)),
+        normalize(fold_hydrogens(molecules.selectExpr("*", "atoms AS _as_written"), keep_isotopes=False)),
         _letters="""transform(atoms, a -> CASE
             WHEN a.aromatic THEN CASE a.symbol WHEN 'C' THEN 'c' WHEN 'N' THEN 'n' WHEN 'S' THEN 's' ELSE 'a' END
             WHEN a.symbol IN ('C', 'N', 'O', 'P', 'S', 'F', 'I') THEN a.symbol
@@ -138,4 +138,4 @@ def with_atom_typed_logp(molecules: DataFrame) -> DataFrame:
     table = "map(" + ", ".join(f"'{name}', {round(value * 100_000)}L" for name, value in CONTRIBUTIONS.items()) + ")"
     term = f"coalesce({table}[t.type], 0) + t.n_h * coalesce({table}[t.h_type], 0)"
     summed = bind(typed, logp=f"aggregate(atom_types, 0L, (total, t) -> total + {term}) / 100000")
-    return summed.drop("_letters", "_around")
+    return summed.withColumn("atoms", summed["_as_written"]).drop("_as_written", "_letters", "_around")

@@ -4,9 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assaylake.functions import json
-from assaylake.functions.identity import PLACEHOLDER_PREFIX
+from assaylake.functions.identity import PLACEHOLDER_PREFIX, replace_placeholders
 from assaylake.operators.conversations.events import ordered_events, per_event
 from assaylake.operators.conversations.requests import per_request
+from assaylake.operators.scaling.joins import salted_join
 
 
 def _sanitized(blocks: Column) -> Column:
@@ -63,3 +64,13 @@ def replace_placeholder_ids(events: DataFrame, requests: DataFrame) -> DataFrame
     )
     response_ref = F.when(F.col("is_json") & json.opens_object(text), json.as_string(json.member(text, "response", "id")))
     return replaced.withColumn("response_ref", response_ref).drop("is_json")
+
+
+def with_real_response_ids(response_events: DataFrame, requests: DataFrame) -> DataFrame:
+    """Response events as they go out to clients: with the request's real id for each placeholder in any column."""
+    real_ids = per_request(requests, F.col("response_id").alias("_real_id"))
+    known = salted_join(response_events, real_ids, ["request_id"], ["out_seq"], "left")
+    return known.select(*(
+        replace_placeholders(F.col(field.name), field.dataType, F.col("_real_id")).alias(field.name)
+        for field in response_events.schema
+    ))

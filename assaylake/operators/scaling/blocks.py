@@ -11,8 +11,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from assaylake.operators.scaling.sizing import oversized_groups, side_table
-from assaylake.settings import BLOCK_ROWS, SHUFFLE_PARTITIONS
+from assaylake.operators.scaling.sizing import oversized_groups, side_table, task_count
+from assaylake.settings import BLOCK_ROWS
 from assaylake.sources.workspace import materialize
 
 BLOCK = "_block"
@@ -150,7 +150,7 @@ def table_running_counts(
     values = {name: F.coalesce(value.cast("long"), F.lit(0)) for name, value in counts.items()}
     per_block = ranged.groupBy(BLOCK).agg(*(F.sum(value).alias(name) for name, value in values.items()))
     sums = {row[BLOCK]: row for row in per_block.collect()}
-    blocks = range(SHUFFLE_PARTITIONS.of(rows.sparkSession))
+    blocks = range(max(sums, default=0) + 1)
     earlier_rows = Window.partitionBy(BLOCK).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     columns, totals = {}, {}
     for name, value in values.items():
@@ -162,5 +162,5 @@ def table_running_counts(
 
 def _range_blocks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     # Range boundaries come from a random sample. Materializing fixes them, so every later pass sees the same blocks.
-    ranged = rows.repartitionByRange(SHUFFLE_PARTITIONS.of(rows.sparkSession), *order)
+    ranged = rows.repartitionByRange(task_count(rows), *order)
     return materialize(ranged.withColumn(BLOCK, F.spark_partition_id()))

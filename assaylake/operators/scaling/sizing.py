@@ -1,4 +1,4 @@
-"""Size checks that stand in front of every broadcast."""
+"""Size checks that stand in front of every broadcast, and task counts that follow the size of the data."""
 
 from collections.abc import Sequence
 
@@ -6,9 +6,26 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from assaylake.settings import BROADCAST_BYTES, BROADCAST_ROWS
+from assaylake.settings import BROADCAST_BYTES, BROADCAST_ROWS, SHUFFLE_PARTITIONS
 from assaylake.sources.workspace import materialize
 
+# Input bytes that are worth a task of heavy work while cores are idle, and once all are busy.
+_BYTES_PER_IDLE_CORE = 4 * 1024
+_BYTES_PER_TASK = 1024 * 1024
+
+
+def task_count(rows: DataFrame) -> int:
+    """How many tasks should do heavy work on `rows`, by Spark's estimate of their size."""
+    spark = rows.sparkSession
+    size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    wanted = max(min(spark.sparkContext.defaultParallelism, size // _BYTES_PER_IDLE_CORE), size // _BYTES_PER_TASK, 2)
+    return min(wanted, SHUFFLE_PARTITIONS.of(spark))
+
+
+def deal(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition rows that take far more work than their bytes suggest, which adaptive execution would bunch up."""
+    return rows.repartition(task_count(rows), *keys)
+
 
 def side_table(rows: DataFrame) -> DataFrame | None:
     """Compute a usually small join side once: None if empty, marked for broadcast if it measures small enough.

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assaylake.functions import bits
-from assaylake.operators.chemistry.fingerprint import CircularFingerprint
+from assaylake.operators.chemistry.fingerprint import DEFAULT_FINGERPRINT, CircularFingerprint
 from assaylake.operators.chemistry.graph import with_graph
 from assaylake.operators.chemistry.screening import invalid_smiles_message
 from assaylake.operators.scaling.joins import salted_join
@@ -76,7 +76,7 @@ def search_by_structure(
     compounds: DataFrame,
     num_results: int = DEFAULT_RESULTS,
     score: str = "distance",
-    featurizer: CircularFingerprint = CircularFingerprint(),
+    featurizer: CircularFingerprint = DEFAULT_FINGERPRINT,
 ) -> DataFrame:
     """Search for one SMILES, or for a table of `query_id`, `smiles` and `num_results`.
 

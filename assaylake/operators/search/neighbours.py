@@ -13,12 +13,12 @@ from assaylake.functions import bits
 from assaylake.functions.arrays import flat_values, from_matrix, to_matrix
 from assaylake.operators.scaling.groups import top_k
 from assaylake.operators.scaling.joins import salted_join
-from assaylake.operators.scaling.sizing import oversized_groups
+from assaylake.operators.scaling.sizing import deal, oversized_groups
 from assaylake.operators.search.matching import Matcher
 from assaylake.operators.search.metrics import SquaredDistance, Tanimoto
 from assaylake.operators.search.minhash import MinHash
 from assaylake.operators.search.sketch import as_side, may_reach, scored_pairs, with_sketch
-from assaylake.settings import BROADCAST_BYTES, BUCKET_ROWS, SHUFFLE_PARTITIONS
+from assaylake.settings import BROADCAST_BYTES, BUCKET_ROWS
 from assaylake.sources.workspace import materialize
 
 # Takes distinct points `(id, point)` and a number k. Gives each point's k nearest, itself among them, as
@@ -41,7 +41,7 @@ def fingerprint_neighbours(
     def search(points: DataFrame, wanted: int) -> DataFrame:
         spark = points.sparkSession
         layout = MinHash.for_self_join(points.count(), threshold, recall, n_bits)
-        dealt = points.toDF("id", "words").repartition(SHUFFLE_PARTITIONS.of(spark), "id")
+        dealt = deal(points.toDF("id", "words"), "id")
         hashed = materialize(with_sketch(dealt, n_bits).withColumn("buckets", layout.buckets("words")))
         members = hashed.withColumn("bucket", F.explode("buckets"))
         crowded = oversized_groups(members, ["bucket"], BUCKET_ROWS.of(spark), "_parts")

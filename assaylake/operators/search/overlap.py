@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 from assaylake.functions import bits
 from assaylake.functions.arrays import flat_values, unpack_rows
 from assaylake.operators.scaling.joins import salted_join
-from assaylake.operators.scaling.sizing import oversized_groups
+from assaylake.operators.scaling.sizing import deal, oversized_groups
 from assaylake.operators.search.sketch import SKETCH, as_side, may_reach, scored_pairs, with_sketch
-from assaylake.settings import BUCKET_ROWS, SHUFFLE_PARTITIONS
+from assaylake.settings import BUCKET_ROWS
 from assaylake.sources.workspace import materialize
 
 # Splitting stops before one fingerprint could be copied to more buckets than this, or after this many shared bits.
@@ -42,7 +42,7 @@ def close_pairs(
         raise ValueError(f"the threshold must lie above 0 and not above 1, got {threshold}")
     ratio = Fraction(math.floor(threshold * 1_000_000), 1_000_000)
     most = BUCKET_ROWS.of(fingerprints.sparkSession)
-    dealt = fingerprints.repartition(SHUFFLE_PARTITIONS.of(fingerprints.sparkSession), "id")
+    dealt = deal(fingerprints, "id")
     rarest_first = np.argsort(_bit_counts(fingerprints, n_bits), kind="stable")
     listed = materialize(with_sketch(dealt, n_bits).withColumn("ones", bits.set_bits("words", n_bits, rarest_first)))
 

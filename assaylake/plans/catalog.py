@@ -8,6 +8,7 @@ from assaylake.functions.registry import register_functions
 from assaylake.operators.catalog import profile, records, store
 from assaylake.operators.catalog.index import SearchIndex
 from assaylake.operators.catalog.setup import setup_and_verify
+from assaylake.operators.chemistry.recipe import Recipe
 from assaylake.sources.inputs import read_checked, read_table, spread, stream_table, table_path
 from assaylake.sources.schemas import COMPOUND_COLUMNS, COMPOUND_SCALARS
 from assaylake.sources.tables import Warehouse
@@ -30,6 +31,10 @@ def compound_index(tables: Warehouse, data_dir: str) -> SearchIndex:
     return index
 
 
+def _recipe(spark: SparkSession, data_dir: str) -> Recipe:
+    return Recipe(read_table(spark, data_dir, "atom_types"))
+
+
 def _merged_catalog(tables: Warehouse, data_dir: str) -> store.Catalog:
     """The delivered compounds, stored on first use, with all delivered changes merged in."""
     catalog = store.Catalog(tables, COMPOUND_CATALOG)
@@ -54,15 +59,15 @@ def ingest_records(spark: SparkSession, data_dir: str, *, warehouse: str | None
 def catalog_build(spark: SparkSession, data_dir: str, *, warehouse: str | None = None) -> DataFrame:
     """Turn the structure records into a stored catalog, unless there is one."""
     catalog = store.Catalog(Warehouse(spark, warehouse), BUILT_CATALOG)
-    catalog.build(table_path(data_dir, "raw_structures"), read_table(spark, data_dir, "atom_types"))
+    catalog.build(table_path(data_dir, "raw_structures"), _recipe(spark, data_dir))
     packed = catalog.read().withColumn("words", bits.vector_words("ecfp"))
     return packed.select("record_id", *COMPOUND_SCALARS, bits.words_bitstring("words").alias("bitstring"))
 
 
 def catalog_setup_and_verify(spark: SparkSession, data_dir: str, *, warehouse: str | None = None) -> DataFrame:
     """Build the catalog and its index, check that they agree, and search the index for aspirin."""
-    source, atom_types = table_path(data_dir, "raw_structures"), read_table(spark, data_dir, "atom_types")
-    return setup_and_verify(Warehouse(spark, warehouse), source, atom_types, BUILT_CATALOG, BUILT_INDEX)
+    source = table_path(data_dir, "raw_structures")
+    return setup_and_verify(Warehouse(spark, warehouse), source, _recipe(spark, data_dir), BUILT_CATALOG, BUILT_INDEX)
 
 
 def expand_catalog(spark: SparkSession, data_dir: str, *, growth: float = 12.5) -> DataFrame:
@@ -108,8 +113,8 @@ def stream_structure_intake(spark: SparkSession, data_dir: str, *, warehouse: st
     """Screen, describe and fingerprint the pending records, and show where each one went."""
     tables = Warehouse(spark, warehouse)
     accepted, rejected = tables.table("intake"), tables.table("intake_quarantine")
-    arriving, atom_types = stream_table(spark, data_dir, "raw_structures"), read_table(spark, data_dir, "atom_types")
-    take_in_structures(arriving, atom_types, accepted, rejected, tables.stream_checkpoint("intake")).awaitTermination()
+    arriving, checkpoint = stream_table(spark, data_dir, "raw_structures"), tables.stream_checkpoint("intake")
+    take_in_structures(arriving, _recipe(spark, data_dir), accepted, rejected, checkpoint).awaitTermination()
     both = accepted.read().withColumn("destination", F.lit("accepted")).unionByName(
         rejected.read().withColumn("destination", F.lit("rejected")), allowMissingColumns=True
     )

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from assaylake.functions import models
 from assaylake.operators.chemistry import aromaticity, graph, screening
 from assaylake.operators.chemistry.descriptors import AtomTypes, with_descriptors
+from assaylake.operators.chemistry.druglikeness import RULE_OF_FIVE, with_drug_likeness
 from assaylake.operators.chemistry.fingerprint import CircularFingerprint
 from assaylake.operators.chemistry.logp import with_atom_typed_logp
 from assaylake.operators.chemistry.morgan import MorganFingerprint
@@ -70,6 +71,13 @@ def atom_typed_logp(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_atom_typed_logp(_molecules(spark, data_dir)).select("record_id", "smiles", "logp")
 
 
+def drug_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each valid structure passes the rule of five, and its share of saturated carbons."""
+    types = AtomTypes.load(read_table(spark, data_dir, "atom_types"))
+    rated = with_drug_likeness(_molecules(spark, data_dir), types)
+    return rated.select("record_id", *RULE_OF_FIVE, "n_violations", "drug_like", "fraction_csp3")
+
+
 def character_counts(smiles: str | None) -> list[float] | None:
     """A minimal featurizer: a text's length, its letters C and its branches."""
     if smiles is None or smiles.count("(") != smiles.count(")"):

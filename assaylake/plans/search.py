@@ -33,6 +33,11 @@ def indexed_search(spark: SparkSession, data_dir: str, *, warehouse: str | None
     return index.search_bitstrings(read_table(spark, data_dir, "search_queries"))
 
 
+def index_recall(spark: SparkSession, data_dir: str, *, warehouse: str | None = None) -> DataFrame:
+    """What share of the standing searches' true neighbours the index finds, by their distance."""
+    return compound_index(Warehouse(spark, warehouse), data_dir).recall(read_table(spark, data_dir, "search_queries"))
+
+
 def pair_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How alike each trial's drug and its comparator are."""
     pair = ["zinc_id", "comparator_zinc_id"]

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from assaylake.operators.scaling.groups import latest
 from assaylake.operators.scaling.joins import match_keys
+from assaylake.operators.scaling.sizing import side_table
 from assaylake.settings import PENDING_BATCHES
 from assaylake.sources.files import Folder
 from assaylake.sources.workspace import scratch_folder
@@ -125,6 +126,10 @@ class Table:
         if not self.has_tag(tag):
             self._publish(rows, CHANGES, tag)
 
+    def compact(self) -> None:
+        """Fold the appended rows into a new snapshot."""
+        self.replace(self.read())
+
     def _existing_versions(self) -> list[Version]:
         versions = self.current_versions()
         if not versions:
@@ -187,7 +192,9 @@ class KeyedTable(Table):
 
     def read_matching(self, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
         """The winning rows whose key columns `on` occur in `wanted`. Other rows are dropped before resolving."""
-        return latest(match_keys(super().read(), wanted, on), self.keys, self.order)
+        keys = side_table(wanted.select(*on).distinct())
+        stored = super().read()
+        return stored.limit(0) if keys is None else latest(match_keys(stored, keys, on), self.keys, self.order)
 
 
 class RevisedTable(KeyedTable):

@@ -4,6 +4,7 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,7 +15,10 @@ def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may fall back on a temporary one."""
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_SETTING, None)
-    if context.getCheckpointDir() is None:
+    in_use = context.getCheckpointDir()
+    if configured and urlsplit(configured).path.strip("./") not in (in_use or ""):
+        context.setCheckpointDir(configured)
+    elif in_use is None:
         context.setCheckpointDir(configured or _temporary_folder(context.master))
     return configured or context.getCheckpointDir()
 

@@ -6,16 +6,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from assaylake.functions import bits
 from assaylake.operators.catalog.index import SearchIndex
-from assaylake.operators.chemistry.descriptors import AtomTypes, with_descriptors
-from assaylake.operators.chemistry.fingerprint import CircularFingerprint
-from assaylake.operators.chemistry.graph import with_graph
+from assaylake.operators.chemistry.recipe import Recipe
 from assaylake.operators.chemistry.screening import invalid_smiles_message
 from assaylake.operators.search.exact import packed_compounds
 from assaylake.operators.search.matching import Matcher
 from assaylake.operators.search.metrics import Tanimoto
 from assaylake.sources.tables import Table
 from assaylake.sources.workspace import materialize
-from assaylake.streaming.runner import for_each_batch
+from assaylake.streaming.runner import for_each_batch, for_each_stateful_batch
 
 
 def sync_index(changes: DataFrame, index: SearchIndex, checkpoint: str, every: str | None = None) -> StreamingQuery:
@@ -24,20 +22,12 @@ def sync_index(changes: DataFrame, index: SearchIndex, checkpoint: str, every: s
 
 
 def take_in_structures(
-    records: DataFrame,
-    atom_types: DataFrame,
-    accepted: Table,
-    quarantine: Table,
-    checkpoint: str,
-    every: str | None = None,
-    featurizer: CircularFingerprint = CircularFingerprint(),
+    records: DataFrame, recipe: Recipe, accepted: Table, quarantine: Table, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
     """Append valid records with descriptors and fingerprint to `accepted`, and the others to `quarantine`."""
-    types = AtomTypes.load(atom_types)
 
     def handle(batch: DataFrame, tag: str) -> None:
-        molecules = featurizer.apply(with_descriptors(with_graph(batch, "record_id"), types))
-        described = materialize(molecules.drop("atoms"))
+        described = materialize(recipe.describe(batch, "record_id"))
         accepted.append(described.where("valid").drop("valid"), tag)
         error = invalid_smiles_message("smiles").alias("error")
         quarantine.append(described.where("NOT valid").select(*batch.columns, error), tag)
@@ -59,7 +49,7 @@ def watch_for_similar(
     arrivals = packed_compounds(changes.where("change_type != 'delete'"), "change_id", "zinc_id", "commit_version")
 
     def handle(batch: DataFrame, tag: str) -> None:
-        found = matcher.all(standing, materialize(batch).withColumnRenamed("words", "item"))
+        found = matcher.all(standing, batch.withColumnRenamed("words", "item"))
         matches.append(found.withColumn("tanimoto", F.col("score")).drop("score"), tag)
 
-    return for_each_batch(arrivals.dropDuplicates(["change_id"]), handle, checkpoint, every)
+    return for_each_stateful_batch(arrivals.dropDuplicates(["change_id"]), handle, checkpoint, every)

@@ -10,7 +10,7 @@ from assaylake.operators.conversations.requests import outcome
 from assaylake.operators.scaling.groups import top_k
 from assaylake.sources.tables import RevisedTable, Warehouse
 from assaylake.sources.workspace import materialize
-from assaylake.streaming.runner import for_each_batch
+from assaylake.streaming.runner import for_each_stateful_batch
 
 _TRIAL_MONTH = ["trial_id", "month_start"]
 
@@ -28,7 +28,7 @@ class ErrorCounts:
             F.count_if(F.col("outcome") != "ok").alias("n_failed"),
             F.count_if(F.col("outcome") == "unavailable").alias("n_unavailable"),
         )
-        return for_each_batch(counts, lambda hours, tag: self.hours.put(materialize(hours), tag), checkpoint, every, "update")
+        return for_each_stateful_batch(counts, self.hours.put, checkpoint, every, "update")
 
     def read(self) -> DataFrame:
         return self.hours.read().drop("revision")
@@ -49,14 +49,14 @@ class SafetyAlerts:
         severe = reports.where(is_severe()).select("report_id", "trial_id", "grade", "reported_at")
 
         def handle(batch: DataFrame, tag: str) -> None:
-            tallies = materialize(self._tallies_with(materialize(batch)))
+            tallies = materialize(self._tallies_with(batch))
             alerts = tallies.where(F.col("n_severe") >= self.least_reports).join(trials, "trial_id", "left")
             raised_at = F.array_max("earliest").alias("raised_at")
             # The tallies are what a replay starts from, so they are written last.
             self.outbox.put(alerts.select(*_TRIAL_MONTH, "n_severe", "n_fatal", raised_at, "drug", "sponsor"), tag)
             self.tallies.put(tallies, tag)
 
-        return for_each_batch(severe.dropDuplicates(["report_id"]), handle, checkpoint, every)
+        return for_each_stateful_batch(severe.dropDuplicates(["report_id"]), handle, checkpoint, every)
 
     def read(self) -> DataFrame:
         return self.outbox.read().drop("revision")

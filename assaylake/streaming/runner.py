@@ -5,13 +5,15 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from assaylake.sources.workspace import materialize
+
+_ADAPTIVE = "spark.sql.adaptive.enabled"
+
+Handler = Callable[[DataFrame, str], None]
+
 
 def for_each_batch(
-    stream: DataFrame,
-    handle: Callable[[DataFrame, str], None],
-    checkpoint: str,
-    every: str | None = None,
-    output_mode: str = "append",
+    stream: DataFrame, handle: Handler, checkpoint: str, every: str | None = None, output_mode: str = "append"
 ) -> StreamingQuery:
     """Call `handle(batch, tag)` for each micro-batch.
 
@@ -25,3 +27,25 @@ def for_each_batch(
 
     writer = stream.writeStream.foreachBatch(tagged).outputMode(output_mode).option("checkpointLocation", checkpoint)
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
+
+
+def for_each_stateful_batch(
+    stream: DataFrame, handle: Handler, checkpoint: str, every: str | None = None, output_mode: str = "append"
+) -> StreamingQuery:
+    """`for_each_batch` for a stream that deduplicates or aggregates.
+
+    Its state advances only if each batch is computed once and in full, even when the handler has nothing to write.
+    Spark turns adaptive execution off for that part; the handler's own joins get it back.
+    """
+    adaptive = stream.sparkSession.conf.get(_ADAPTIVE)
+
+    def settled(batch: DataFrame, tag: str) -> None:
+        rows, conf = materialize(batch), batch.sparkSession.conf
+        for_state = conf.get(_ADAPTIVE)
+        conf.set(_ADAPTIVE, adaptive)
+        try:
+            handle(rows, tag)
+        finally:
+            conf.set(_ADAPTIVE, for_state)
+
+    return for_each_batch(stream, settled, checkpoint, every, output_mode)

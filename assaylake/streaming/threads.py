@@ -9,7 +9,7 @@ from assaylake.operators.conversations.events import is_message
 from assaylake.operators.scaling.blocks import cut_by_position
 from assaylake.sources.tables import RevisedTable, Warehouse
 from assaylake.sources.workspace import materialize
-from assaylake.streaming.runner import for_each_batch
+from assaylake.streaming.runner import for_each_stateful_batch
 
 _REQUEST_COLUMNS = ["request_id", "thread", "received_at"]
 
@@ -30,7 +30,7 @@ class ThreadHistory:
         arrivals = requests.select("request_id", threads.thread_key(), "received_at", "input_items").unionByName(
             events.where(is_message()).select(*threads.EVENT_COLUMNS), allowMissingColumns=True
         )
-        return for_each_batch(arrivals.dropDuplicates(["request_id", "seq"]), self._merge, checkpoint, every)
+        return for_each_stateful_batch(arrivals.dropDuplicates(["request_id", "seq"]), self._merge, checkpoint, every)
 
     def read(self) -> DataFrame:
         """The histories. Positions are counted on reading, because one late message would shift all that follow."""
@@ -38,7 +38,6 @@ class ThreadHistory:
         return numbered.select(*threads.HISTORY_COLUMNS, "n_versions", "calls", "blocks", "tool_call_id")
 
     def _merge(self, batch: DataFrame, tag: str) -> None:
-        batch = materialize(batch)
         new_requests = batch.where("seq IS NULL").select(*_REQUEST_COLUMNS, "input_items")
         new_events = batch.where("seq IS NOT NULL").select(*threads.EVENT_COLUMNS)
         known = new_requests.select(*_REQUEST_COLUMNS)

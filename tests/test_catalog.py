@@ -1,3 +1,5 @@
+import math
+from collections import defaultdict
 from pathlib import Path
 
 import pytest
@@ -7,6 +9,7 @@ from assaylake.operators.catalog import records, store
 from assaylake.operators.catalog.index import FeaturizerMismatchError, SearchIndex
 from assaylake.operators.catalog.setup import ASPIRIN, setup_and_verify
 from assaylake.operators.chemistry.morgan import MorganFingerprint
+from assaylake.operators.chemistry.recipe import Recipe
 from assaylake.operators.search.exact import search_by_structure
 from assaylake.plans import catalog, chemistry, search
 from assaylake.sources.inputs import read_table
@@ -157,6 +160,14 @@ class TestSearchIndex:
         assert_same_rows(search.indexed_search(spark, medium_data, warehouse=warehouse.root), hits)
         assert files_of(warehouse) == before
 
+    def test_recall_report_counts_what_both_searches_return(self, spark, small_data):
+        found = {(hit.query_id, hit.zinc_id) for hit in search.indexed_search(spark, small_data).collect()}
+        bands = defaultdict(list)
+        for hit in search.search_by_bitstring(spark, small_data).where("rank > 0").collect():
+            bands[math.ceil(hit.distance / 10) * 10].append((hit.query_id, hit.zinc_id) in found)
+        expected = [(band, len(hits), sum(hits), sum(hits) / len(hits)) for band, hits in bands.items()]
+        assert_same_rows(search.index_recall(spark, small_data), expected)
+
     def test_fingerprints_of_different_featurizers_never_meet(self, spark, warehouse):
         bare = frame(spark, "compounds", [compound("a", None, smiles="Oc1ccccc1")]).drop("ecfp")
         index = SearchIndex(warehouse, "index")
@@ -193,6 +204,6 @@ class TestSetup:
         seeds = structures(spark, [ASPIRIN, *(f"{'C' * n}O" for n in range(1, 20))])
         bare = frame(spark, "compounds", []).unionByName(records.expand_catalog(seeds, 250), allowMissingColumns=True)
         warehouse.table("catalog").replace(bare.drop("ecfp"))
-        hits = setup_and_verify(warehouse, "unused", frame(spark, "atom_types", []), "catalog", "index")
+        hits = setup_and_verify(warehouse, "unused", Recipe(frame(spark, "atom_types", [])), "catalog", "index")
         numbers = hits.select("rank", F.right("zinc_id", F.lit(12)).cast("int"), "distance", "ready")
         assert_same_rows(numbers, [(rank, 20 * rank - 19, 0, True) for rank in range(1, 6)])

@@ -2,9 +2,12 @@
 
 from assaylake.operators.chemistry import graph
 from assaylake.operators.chemistry.aromaticity import fold_hydrogens, normalize
+from assaylake.operators.chemistry.descriptors import AtomTypes
+from assaylake.operators.chemistry.druglikeness import with_drug_likeness
 from assaylake.operators.chemistry.fingerprint import CircularFingerprint
 from assaylake.operators.chemistry.logp import with_atom_typed_logp
 from assaylake.operators.chemistry.morgan import MorganFingerprint
+from assaylake.sources.inputs import read_table
 from tests.comparison import assert_same_rows
 from tests.rows import bitstring, structures
 
@@ -101,3 +104,12 @@ def test_morgan_bits_of_aspirin_and_of_what_cannot_be_encoded(spark):
 
 def test_logp_of_common_molecules(spark):
     assert_same_rows(with_atom_typed_logp(molecules(spark, LOGP)).select("smiles", "logp"), LOGP.items())
+
+
+def test_drug_likeness(spark, small_data):
+    types = AtomTypes.load(read_table(spark, small_data, "atom_types"))
+    rated = with_drug_likeness(molecules(spark, ["CC(=O)Oc1ccccc1C(=O)O[H]", "C" * 40, "O", "[Pt]"]), types)
+    assert_same_rows(
+        rated.select("record_id", "n_donors", "n_acceptors", "n_violations", "drug_like", "fraction_csp3"),
+        [(0, 1, 4, 0, True, 1 / 9), (1, 0, 0, 2, False, 1.0), (2, 2, 1, 0, True, 0.0), (3, 0, 0, None, None, 0.0)],
+    )
