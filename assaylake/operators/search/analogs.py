@@ -13,7 +13,7 @@ from assaylake.operators.scaling.joins import salted_join
 from assaylake.operators.search.exact import packed_compounds
 from assaylake.operators.search.metrics import Tanimoto
 from assaylake.operators.search.neighbours import fingerprint_neighbours
-from assaylake.operators.search.overlap import close_pairs
+from assaylake.operators.search.overlap import close_pairs, connecting_pairs
 from assaylake.settings import TILE_ROWS
 from assaylake.sources.workspace import materialize
 
@@ -46,7 +46,7 @@ def compound_families(compounds: DataFrame, threshold: float = CLOSE_ANALOG) ->
     """Each compound's family: all that chains of close analogs connect it to, named by the smallest id."""
     packed = materialize(comparable_compounds(compounds))
     groups = _distinct_fingerprints(packed)
-    components = connected_components(close_pairs(groups, threshold), "left_id", "right_id").toDF("id", "component")
+    components = connected_components(connecting_pairs(groups, threshold), "a_id", "b_id").toDF("id", "component")
     placed = materialize(groups.join(components, "id", "left").withColumn("component", F.coalesce("component", "id")))
     families = placed.groupBy("component").agg(F.min("id").alias("family_id"), F.sum("copies").alias("family_size"))
     per_fingerprint = salted_join(placed, families, ["component"], ["id"]).select("words", "family_id", "family_size")

@@ -47,8 +47,9 @@ def fingerprint_neighbours(
         crowded = oversized_groups(members, ["bucket"], BUCKET_ROWS.of(spark), "_parts")
 
         roomy = members if crowded is None else members.join(crowded, "bucket", "left_anti")
-        candidates = as_side(roomy, "a").join(as_side(roomy, "b").hint("shuffle_hash"), "bucket")
-        pairs = scored_pairs(candidates.where(may_reach(threshold) & F.expr("a_id < b_id")), hashed, threshold, n_bits)
+        met = as_side(roomy, "a").join(as_side(roomy, "b").hint("merge"), "bucket")
+        candidates = met.where(may_reach(threshold) & F.expr("a_id < b_id")).select("a_id", "b_id").distinct()
+        pairs = scored_pairs(candidates, hashed, threshold, n_bits)
         both_ways = "inline(array(struct(a_id AS id, b_id AS other), struct(b_id AS id, a_id AS other)))"
         found = pairs.selectExpr(both_ways, "-tanimoto AS cost").union(points.selectExpr("id", "id", "-1D"))
         if crowded is not None:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from assaylake.functions import bits
 from assaylake.functions.arrays import flat_values, unpack_rows
 from assaylake.operators.scaling.joins import salted_join
-from assaylake.operators.scaling.sizing import deal, oversized_groups
+from assaylake.operators.scaling.sizing import deal, oversized_groups, side_table
 from assaylake.operators.search.sketch import SKETCH, as_side, may_reach, scored_pairs, with_sketch
 from assaylake.settings import BUCKET_ROWS
 from assaylake.sources.workspace import materialize
@@ -38,46 +38,87 @@ def close_pairs(
     If `across` names a boolean column, only pairs of a true row, on the left, and a false row are sought. Collapse
     equal fingerprints beforehand, and materialize the input: it is read twice.
     """
-    if not 0 < threshold <= 1:
-        raise ValueError(f"the threshold must lie above 0 and not above 1, got {threshold}")
-    ratio = Fraction(math.floor(threshold * 1_000_000), 1_000_000)
-    most = BUCKET_ROWS.of(fingerprints.sparkSession)
-    dealt = deal(fingerprints, "id")
-    rarest_first = np.argsort(_bit_counts(fingerprints, n_bits), kind="stable")
-    listed = materialize(with_sketch(dealt, n_bits).withColumn("ones", bits.set_bits("words", n_bits, rarest_first)))
+    listed = _rarest_bits_first(fingerprints, n_bits)
+    roomy, crowded = _split_crowded_buckets(_entries(listed, threshold, across, n_bits))
+    candidates = _candidates(roomy, [] if crowded is None else [(crowded, crowded)], threshold)
+    pairs = scored_pairs(candidates, listed, threshold, n_bits)
+    if across:
+        pairs = pairs.join(listed.select(F.col("id").alias("b_id"), across), "b_id")
+    swap = across or "b_id < a_id"
+    return pairs.selectExpr(f"if({swap}, b_id, a_id) AS left_id", f"if({swap}, a_id, b_id) AS right_id", "tanimoto")
+
+
+def connecting_pairs(fingerprints: DataFrame, threshold: float, n_bits: int = bits.N_BITS) -> DataFrame:
+    """Enough close pairs `(a_id, b_id)` to connect whatever all close pairs connect.
+
+    A crowd of analogs has a huge number of pairs. So its members are first compared with one of them, the hub, and
+    those that are close to it need not be compared with each other.
+    """
+    listed = _rarest_bits_first(fingerprints, n_bits)
+    roomy, crowded = _split_crowded_buckets(_entries(listed, threshold, None, n_bits))
+    if crowded is None:
+        return scored_pairs(_candidates(roomy, [], threshold), listed, threshold, n_bits)
+    crowded = crowded.join(side_table(crowded.groupBy("bucket").agg(F.min("id").alias("hub"))), "bucket")
+    to_hubs = crowded.selectExpr("hub AS a_id", "id AS b_id").distinct()
+    spokes = materialize(scored_pairs(to_hubs, listed, threshold, n_bits))
+    crowded = materialize(crowded.join(spokes.toDF("hub", "id", "to_hub"), ["hub", "id"], "left"))
+    near, far = crowded.where("to_hub IS NOT NULL"), crowded.where("to_hub IS NULL")
+    candidates = _candidates(roomy, [(far, crowded), (near, far)], threshold)
+    return scored_pairs(candidates, listed, threshold, n_bits).union(spokes)
+
+
+def _rarest_bits_first(fingerprints: DataFrame, n_bits: int) -> DataFrame:
+    """Add the sketch and `ones`, the set bits named by their place in the order from rarest to most common."""
+    ones = bits.set_bits("words", n_bits, np.argsort(_bit_counts(fingerprints, n_bits), kind="stable"))
+    return materialize(with_sketch(deal(fingerprints, "id"), n_bits).withColumn("ones", ones))
+
 
-    entries = _entries(listed, ratio, across, n_bits)
-    settled, crowded = [], []
+def _candidates(roomy: DataFrame, crowded: list[tuple[DataFrame, DataFrame]], threshold: float) -> DataFrame:
+    """The pairs that meet in a bucket and may be close. `crowded` lists where to take the larger and smaller from."""
+
+    def larger(entries: DataFrame) -> DataFrame:
+        return as_side(entries.where("NOT smaller"), "b", "skipped")
+
+    def smaller(entries: DataFrame) -> DataFrame:
+        return as_side(entries.where("smaller"), "a", "skipped")
+
+    met = larger(roomy).join(smaller(roomy).hint("merge"), "bucket")
+    for one, other in crowded:
+        met = met.unionByName(salted_join(larger(one), smaller(other), ["bucket"], ["b_id"], "inner", BUCKET_ROWS))
+    in_role = F.expr("a_size < b_size OR a_size = b_size AND a_id < b_id")
+    # A close pair meets in many buckets, but in only one did neither skip a bit that they share.
+    first_meeting = ~F.arrays_overlap("a_skipped", "b_skipped")
+    return met.where(may_reach(threshold) & in_role & first_meeting).select("a_id", "b_id").distinct()
+
+
+def _split_crowded_buckets(entries: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """The entries that end up in small buckets, and those in crowded ones that are not worth splitting further."""
+    most = BUCKET_ROWS.of(entries.sparkSession)
+    roomy, crowded = [], []
     for shared in range(1, _MOST_SHARED_BITS + 1):
         entries = _take_next_bit(entries)
-        oversized = oversized_groups(entries, ["bucket"], most, "_parts")
+        oversized = oversized_groups(entries, ["bucket"], most, "parts")
         if oversized is None:
-            settled.append(entries)
+            roomy.append(entries)
             break
-        settled.append(entries.join(oversized, "bucket", "left_anti"))
-        entries = entries.join(oversized, "bucket", "left_semi")
-        crowded.append(entries.where(F.col("most_shared") <= shared))
-        entries = entries.where(F.col("most_shared") > shared)
-
-    larger, smaller = _roles(reduce(DataFrame.unionByName, settled))
-    joins = [larger.join(smaller.hint("shuffle_hash"), "bucket")]
-    if crowded:
-        larger, smaller = _roles(materialize(reduce(DataFrame.unionByName, crowded)))
-        joins.append(salted_join(larger, smaller, ["bucket"], ["b_id"], "inner", BUCKET_ROWS))
-    in_role = F.expr("a_size < b_size OR a_size = b_size AND a_id < b_id")
-    candidates = reduce(DataFrame.unionByName, joins).where(may_reach(threshold) & in_role)
-    pairs = scored_pairs(candidates, listed, threshold, n_bits)
-    if across:
-        pairs = pairs.join(listed.select(F.col("id").alias("b_id"), across), "b_id")
-    b_first = across or "b_id < a_id"
-    return pairs.selectExpr(f"if({b_first}, b_id, a_id) AS left_id", f"if({b_first}, a_id, b_id) AS right_id", "tanimoto")
+        roomy.append(entries.join(oversized, "bucket", "left_anti"))
+        # A bucket that the last split did not even halve holds close analogs, and no further bit would part them.
+        promising = F.expr(f"most_shared > {shared} AND coalesce(2 * parts <= parent_parts, true)")
+        sized = entries.join(oversized, "bucket")
+        crowded.append(sized.where(~promising))
+        entries = sized.where(promising).withColumn("parent_parts", F.col("parts")).drop("parts")
+    remaining = materialize(reduce(DataFrame.unionByName, crowded)) if crowded else None
+    return reduce(DataFrame.unionByName, roomy), None if remaining is None or remaining.isEmpty() else remaining
 
 
-def _entries(listed: DataFrame, ratio: Fraction, across: str | None, n_bits: int) -> DataFrame:
+def _entries(listed: DataFrame, threshold: float, across: str | None, n_bits: int) -> DataFrame:
     """Each fingerprint in its role as the smaller of a pair, and as the larger for every size class it can pair with.
 
     A size class is the floor of the binary logarithm of the smaller fingerprint's number of ones.
     """
+    if not 0 < threshold <= 1:
+        raise ValueError(f"the threshold must lie above 0 and not above 1, got {threshold}")
+    ratio = Fraction(math.floor(threshold * 1_000_000), 1_000_000)
     p, q = ratio.numerator, ratio.denominator
     sized = listed.where("size > 0").selectExpr(
         "*", f"int(size * {q - p}L div {q + p}) AS slack_if_smaller", f"int(size * {q - p}L div {q}) AS slack_if_larger"
@@ -90,7 +131,8 @@ def _entries(listed: DataFrame, ratio: Fraction, across: str | None, n_bits: int
     return sized.selectExpr("*", f"inline({roles})").selectExpr(
         "id", *SKETCH, "smaller", "slack",
         f"slice(ones, 1, slack + {_MOST_SHARED_BITS}) AS ones",
-        "0 AS passed",
+        "array_repeat(0, 0) AS skipped",
+        "int(NULL) AS parent_parts",
         f"xxhash64(size_class, {f'{across} = smaller' if across else 'true'}) AS bucket",
         f"array({limits})[size_class] AS most_shared",
     )
@@ -106,16 +148,16 @@ def _most_shared_bits(size_class: int, ratio: Fraction) -> int:
 
 def _take_next_bit(entries: DataFrame) -> DataFrame:
     """Copy each entry to the sub-bucket of every bit that could be the next shared one."""
-    reachable = F.posexplode(F.slice("ones", F.col("passed") + 1, F.col("slack") + 1)).alias("_skipped", "_bit")
-    return entries.select("*", reachable).withColumns({
-        "bucket": F.xxhash64("bucket", "_bit"),
-        "passed": F.col("passed") + F.col("_skipped") + 1,
-        "slack": F.col("slack") - F.col("_skipped"),
-    }).drop("_skipped", "_bit")
+    return entries.selectExpr("*", "posexplode(slice(ones, 1, slack + 1)) AS (n_skipped, bit)").withColumns({
+        "bucket": F.xxhash64("bucket", "bit"),
+        "slack": F.expr("slack - n_skipped"),
+        "skipped": F.expr("concat(skipped, slice(ones, 1, n_skipped))"),
+        "ones": F.expr("slice(ones, n_skipped + 2, size(ones))"),
+    }).drop("n_skipped", "bit")
 
 
 def _roles(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
-    return as_side(entries.where("NOT smaller"), "b"), as_side(entries.where("smaller"), "a")
+    return as_side(entries.where("NOT smaller"), "b", "skipped"), as_side(entries.where("smaller"), "a", "skipped")
 
 
 def _bit_counts(fingerprints: DataFrame, n_bits: int) -> np.ndarray:

@@ -22,9 +22,9 @@ def with_sketch(fingerprints: DataFrame, n_bits: int) -> DataFrame:
     return fingerprints.withColumns({"size": bits.popcount("words", n_bits), **folds})
 
 
-def as_side(members: DataFrame, side: str) -> DataFrame:
+def as_side(members: DataFrame, side: str, *columns: str) -> DataFrame:
     """Bucket members as side `a` or `b` of a join on `bucket`."""
-    return members.select("bucket", *(F.col(name).alias(f"{side}_{name}") for name in ("id", *SKETCH)))
+    return members.select("bucket", *(F.col(name).alias(f"{side}_{name}") for name in ("id", *SKETCH, *columns)))
 
 
 def may_reach(threshold: float) -> Column:
@@ -34,9 +34,9 @@ def may_reach(threshold: float) -> Column:
 
 
 def scored_pairs(candidates: DataFrame, sketched: DataFrame, threshold: float, n_bits: int) -> DataFrame:
-    """The distinct candidates `(a_id, b_id)` whose true `tanimoto` reaches `threshold`."""
+    """The candidates `(a_id, b_id)` whose true `tanimoto` reaches `threshold`."""
     whole = sketched.select("id", "words", "size")
-    joined = candidates.select("a_id", "b_id").distinct()
+    joined = candidates
     for side in "ab":
         joined = joined.join(whole.toDF(f"{side}_id", f"{side}_words", f"{side}_size"), f"{side}_id")
     measured = joined.withColumn("apart", bits.hamming("a_words", "b_words", n_bits))

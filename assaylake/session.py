@@ -11,6 +11,8 @@ RECOMMENDED = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.checkpoint.compress": "true",
+    # One job generates more classes than the default cache holds, and each evicted class has to warm up again.
+    "spark.sql.codegen.cache.maxEntries": "4000",
     # Streams accept rows however late they are, so their state must not be limited by the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
