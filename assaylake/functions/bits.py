@@ -82,8 +82,8 @@ def is_bitstring(text: str, n_bits: int = N_BITS) -> Column:
 
 def bitstring_error(text: str, n_bits: int = N_BITS) -> Column:
     """Why a non-null text is no bitstring; null if it is one."""
-    message = F.concat(F.lit(f"Invalid bitstring: expected {n_bits} chars of 0/1, got "), F.length(text), F.lit(" chars"))
-    return F.when(~is_bitstring(text, n_bits), message)
+    expected = F.lit(f"Invalid bitstring: expected {n_bits} chars of 0/1, got ")
+    return F.when(~is_bitstring(text, n_bits), F.concat(expected, F.length(text), F.lit(" chars")))
 
 
 def is_bit_vector(vector: str, n_bits: int = N_BITS) -> Column:

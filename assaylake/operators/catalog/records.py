@@ -20,9 +20,6 @@ from assaylake.sources.workspace import materialize
 
 N_TRANCHES = 5
 
-# The entry in the metadata of an `ecfp` column that names the featurizer which filled it.
-FEATURIZER = "featurizer"
-
 
 def with_properties(records: DataFrame) -> DataFrame:
     """Add `sps` and `fraction_csp3` from `props_json`, and its `status`: `ok`, `missing` or `malformed`."""
@@ -32,7 +29,8 @@ def with_properties(records: DataFrame) -> DataFrame:
     def number(name: str) -> Column:
         return F.when(F.col("status") == "ok", json.as_number(json.member(text, name)))
 
-    return records.withColumn("status", status).withColumns({"sps": number("SPS"), "fraction_csp3": number("FractionCSP3")})
+    properties = {"sps": number("SPS"), "fraction_csp3": number("FractionCSP3")}
+    return records.withColumn("status", status).withColumns(properties)
 
 
 def ingest_records(records: DataFrame, table: Table, quarantine: Table) -> None:
@@ -86,4 +84,6 @@ def _number_valid(screened: DataFrame) -> tuple[DataFrame, int]:
 
 
 def _ecfp(featurizer: CircularFingerprint) -> Column:
-    return bits.words_vector("words", featurizer.n_bits).alias("ecfp", metadata={FEATURIZER: featurizer.name})
+    """`words` as a vector column whose metadata names its featurizer. Parquet keeps that, and an index reads it."""
+    origin = {"featurizer": featurizer.name, "n_bits": featurizer.n_bits}
+    return bits.words_vector("words", featurizer.n_bits).alias("ecfp", metadata=origin)

@@ -65,7 +65,8 @@ class CircularFingerprint:
         for radius in range(1, self.radius + 1):
             # A sum does not depend on the order of the neighbours. The shift leaves it room to grow.
             neighbours = "(sum, link) -> sum + shiftright(xxhash64(link.bond_code, _labels[link.other]), 16)"
-            grown = bind(grown, _labels=f"transform(atoms, (a, i) -> xxhash64(_labels[i], aggregate(a.links, 0L, {neighbours})))")
+            label = f"xxhash64(_labels[i], aggregate(a.links, 0L, {neighbours}))"
+            grown = bind(grown, _labels=f"transform(atoms, (a, i) -> {label})")
             if lists_bonds:
                 smaller = "concat(_smaller, transform(_covered, cover -> xxhash64(cover)))"
                 grown = bind(grown, _covered=WIDER_COVER_SQL, _smaller=smaller)

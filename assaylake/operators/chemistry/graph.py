@@ -38,7 +38,7 @@ def with_graph(rows: DataFrame, key: str, smiles: str = "smiles") -> DataFrame:
 
     Aromaticity is taken as written and stereo marks are ignored. `key` deals the rows out to tasks.
     """
-    molecules = _gather(_anchor(_tokens(rows, key, smiles)))
+    molecules = _gather(_decode(_anchor(_tokens(rows, key, smiles))))
     return _with_atoms(_with_links(_with_rings(molecules))).select("source.*", "valid", "atoms")
 
 
@@ -111,39 +111,51 @@ def _anchor(tokens: DataFrame) -> DataFrame:
     return placed.withColumn("anchor", F.when(~F.col("after_dot"), anchor))
 
 
+def _decode(tokens: DataFrame) -> DataFrame:
+    """Read each token's bond `mark`, and its atom or ring label. `stated_h` is null unless the atom is bracketed."""
+
+    def bracketed(group: int) -> str:
+        return f"if(startswith(body, '['), regexp_extract(body, r'{_BRACKET_ATOM}', {group}), NULL)"
+
+    mark = _look_up("substring(token, closes + opens + 1, 1)", _BOND_CODES)
+    lowest, highest = ({symbol: pick(options) for symbol, options in VALENCES.items()} for pick in (min, max))
+    return tokens.selectExpr(
+        "*",
+        f"if(octet_length(token) > 1, {mark}, NULL) AS mark",
+        "substring(token, closes + opens + int(after_dot OR mark IS NOT NULL) + 1) AS body",
+    ).selectExpr(
+        "*",
+        f"coalesce(int('0' || {bracketed(1)}), 0) AS isotope",
+        f"coalesce({bracketed(2)}, body) AS element",
+        f"{bracketed(3)} AS hydrogens",
+        f"coalesce({bracketed(4)}, '') AS signs",
+    ).selectExpr(
+        "*",
+        "if(is_atom, NULL, int(replace(body, '%'))) AS label",
+        "ascii(element) >= ascii('a') AS aromatic",
+        "if(aromatic, chr(ascii(element) - 32) || substring(element, 2), element) AS symbol",
+        "if(length(hydrogens) = 2, int(substring(hydrogens, 2)), length(hydrogens)) AS stated_h",
+        """CASE WHEN signs IN ('', '+', '++') THEN length(signs)
+                WHEN signs IN ('-', '--') THEN -length(signs) ELSE int(signs) END AS charge""",
+        f"{_look_up('symbol', lowest)} AS lowest_valence",
+        f"{_look_up('symbol', highest)} AS highest_valence",
+    )
+
+
+def _look_up(text: str, table: dict[str, int]) -> str:
+    return f"get(array{tuple(table.values())}, find_in_set({text}, r'{','.join(table)}') - 1)"
+
+
 def _gather(tokens: DataFrame) -> DataFrame:
     """One row per molecule: its `written` atoms, and its ring label `ends`, sorted so that partners are adjacent."""
-    marks = " ".join(f"WHEN r'{mark}' THEN {code}" for mark, code in _BOND_CODES.items())
-    marked = tokens.selectExpr(
-        "*", f"if(octet_length(token) > 1, CASE substring(token, closes + opens + 1, 1) {marks} END, NULL) AS mark"
-    )
-    bare = marked.selectExpr("*", "substring(token, closes + opens + int(after_dot OR mark IS NOT NULL) + 1) AS body")
-    isotope, element, hydrogens, charge = (
-        f"if(startswith(body, '['), regexp_extract(body, r'{_BRACKET_ATOM}', {group}), NULL)" for group in (1, 2, 3, 4)
-    )
-    parts = bare.selectExpr(
-        "*", f"coalesce({element}, body) AS element", f"{hydrogens} AS hydrogens", f"{charge} AS sign"
-    )
-    named = parts.selectExpr("*", "chr(ascii(element) & ~32) || substring(element, 2) AS symbol")
-    lowest, highest = (
-        "CASE symbol " + " ".join(f"WHEN '{symbol}' THEN {pick(options)}" for symbol, options in VALENCES.items()) + " END"
-        for pick in (min, max)
-    )
-    atom = f"""struct(
-        place, anchor, mark, symbol, symbol != element AS aromatic,
-        CASE WHEN sign IS NULL OR sign = '' THEN 0 WHEN sign IN ('+', '++') THEN length(sign)
-             WHEN sign IN ('-', '--') THEN -length(sign) ELSE int(sign) END AS charge,
-        coalesce(int('0' || {isotope}), 0) AS isotope,
-        if(length(hydrogens) = 2, int(substring(hydrogens, 2)), length(hydrogens)) AS stated_h,
-        {lowest} AS lowest_valence, {highest} AS highest_valence)"""
-    ring_end = "struct(component, int(replace(body, '%')) AS label, place, anchor, mark)"
-    read = bind(
-        named,
+    atom = "struct(place, anchor, mark, symbol, aromatic, charge, isotope, stated_h, lowest_valence, highest_valence)"
+    sorted_out = bind(
+        tokens,
         nested="level = 0 OR level > 0 AND NOT after_dot",
         atom=f"if(is_atom, {atom}, NULL)",
-        ring_end=f"if(NOT is_atom, {ring_end}, NULL)",
+        ring_end="if(NOT is_atom, struct(component, label, place, anchor, mark), NULL)",
     )
-    return read.groupBy("molecule", "shard").agg(
+    return sorted_out.groupBy("molecule", "shard").agg(
         F.first("source", ignorenulls=True).alias("source"),
         F.bool_and("nested").alias("nested"),
         F.sort_array(F.collect_list("atom")).alias("written"),
@@ -199,17 +211,15 @@ def _with_links(molecules: DataFrame) -> DataFrame:
     from bit 2, and the two flags. The first atom of a component has an entry with code 0, so that no atom is left out.
     """
 
-    def entry(atom: str, other: str, mark: str, is_closure: bool, in_ring: str) -> str:
+    def entry(atom: str, other: str, mark: str, is_closure: int, in_ring: str) -> str:
         implied = f"if(written[{atom}].aromatic AND written[{other}].aromatic, {AROMATIC}, {SINGLE})"
-        details = f"if({in_ring}, 4 * coalesce({mark}, {implied}) + {2 * is_closure + 1}, 4 * coalesce({mark}, {SINGLE}))"
-        return f"shiftleft(bigint({atom}), 34) | coalesce(shiftleft(bigint({other}), 5) | {details}, 0)"
+        kind = f"if({in_ring}, 4 * coalesce({mark}, {implied}) + 1, 4 * coalesce({mark}, {SINGLE})) + {2 * is_closure}"
+        return f"shiftleft(bigint({atom}), 34) | coalesce(shiftleft(bigint({other}), 5) | ({kind}), 0)"
 
-    listed = bind(
-        molecules,
-        entries=f"""concat(
-            transform(closures, c -> {entry("c.dst", "c.src", "c.mark", True, "true")}),
-            transform(written, (w, i) -> {entry("i", "w.anchor", "w.mark", False, "array_contains(ring_children, i)")}))""",
-    )
+    closure = entry("c.dst", "c.src", "c.mark", is_closure=1, in_ring="true")
+    to_parent = entry("i", "w.anchor", "w.mark", is_closure=0, in_ring="array_contains(ring_children, i)")
+    once = f"concat(transform(closures, c -> {closure}), transform(written, (w, i) -> {to_parent}))"
+    listed = bind(molecules, entries=once)
     atom, other, details = "shiftright(e, 34)", f"shiftright(e, 5) & {2**29 - 1}", "e & 31"
     reverse = f"if({details} = 0, e, shiftleft({other}, 34) | shiftleft({atom}, 5) | {details})"
     ordered = bind(listed, entries=f"sort_array(concat(entries, transform(entries, e -> {reverse})))")

@@ -130,10 +130,8 @@ def with_atom_typed_logp(molecules: DataFrame) -> DataFrame:
         a.symbol AS symbol, a.aromatic AS aromatic, a.charge AS charge, a.n_h AS n_h, size(a.links) AS degree,
         around AS around, exists(a.links, link -> atoms[link.other].aromatic) AS by_aromatic,
         if(size(a.links) = 1, _around[a.links[0].other], '') AS beyond))"""
-    typed = bind(
-        surroundings,
-        atom_types=f"transform({described}, a -> struct({_ATOM_TYPE} AS type, {_HYDROGEN_TYPE} AS h_type, a.n_h AS n_h))",
-    )
+    types = f"struct({_ATOM_TYPE} AS type, {_HYDROGEN_TYPE} AS h_type, a.n_h AS n_h)"
+    typed = bind(surroundings, atom_types=f"transform({described}, a -> {types})")
     # Summed in whole hundred-thousandths, so the order of the atoms cannot matter.
     table = "map(" + ", ".join(f"'{name}', {round(value * 100_000)}L" for name, value in CONTRIBUTIONS.items()) + ")"
     term = f"coalesce({table}[t.type], 0) + t.n_h * coalesce({table}[t.h_type], 0)"

@@ -62,7 +62,8 @@ def replace_placeholder_ids(events: DataFrame, requests: DataFrame) -> DataFrame
         F.when(applies, F.regexp_count(text, placeholder)).otherwise(0).alias("n_replaced"),
         "is_json",
     )
-    response_ref = F.when(F.col("is_json") & json.opens_object(text), json.as_string(json.member(text, "response", "id")))
+    named = json.as_string(json.member(text, "response", "id"))
+    response_ref = F.when(F.col("is_json") & json.opens_object(text), named)
     return replaced.withColumn("response_ref", response_ref).drop("is_json")
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assaylake.functions.identity import PLACEHOLDER_PREFIX
+from assaylake.functions.ordered import collect_in_order
 from assaylake.functions.text import null_if_empty
 from assaylake.operators.conversations.events import (
     CALL_CHUNK,
@@ -67,7 +68,8 @@ def _item_fields() -> list[Column]:
         .when(step_is(TOOL_RESULT), tool_output())
     )
     call_id = F.when(step_is(TOOL_RESULT), F.col("tool_call_id")).otherwise(F.col("call.id"))
-    return [_item_type().alias("item_type"), call_id.alias("call_id"), F.col("call.name").alias("name"), body.alias("body")]
+    fields = {"item_type": _item_type(), "call_id": call_id, "name": F.col("call.name"), "body": body}
+    return [value.alias(name) for name, value in fields.items()]
 
 
 def number_output_items(events: DataFrame) -> DataFrame:
@@ -117,7 +119,7 @@ def response_events(events: DataFrame) -> DataFrame:
         F.when(about_item & ~event.endswith(".delta"), F.col("item")).alias("item"),
         F.when(event == "completed", F.col("resume_index")).alias("resume_index"),
     )
-    finished = F.sort_array(F.collect_list(F.struct("n_before", "item")))["item"]
+    finished = collect_in_order("item", "n_before")
     outputs = causes.where(step_is(*FULL_FINALS)).groupBy("request_id", "turn").agg(finished.alias("output"))
     completes = F.col("event_type") == "response.completed"
     completed = rows.where(completes).join(outputs, ["request_id", "turn"])

@@ -10,7 +10,9 @@ from assaylake.sources.workspace import materialize
 
 MESSAGE_KEY = ["thread", "slot"]
 EVENT_COLUMNS = ["request_id", "seq", "kind", "message_id", *PAYLOAD]
-HISTORY_COLUMNS = ["first_request_id", "thread_id", "position", "message_id", "role", "content", "n_calls", "request_id"]
+HISTORY_COLUMNS = [
+    "first_request_id", "thread_id", "position", "message_id", "role", "content", "n_calls", "request_id"
+]
 
 _VERSION_COLUMNS = ["request_id", "role", "content", "n_calls", "calls", "blocks", "tool_call_id"]
 _SENT, _RECEIVED = 0, 1
@@ -19,13 +21,21 @@ _SENT, _RECEIVED = 0, 1
 def thread_key() -> Column:
     """What identifies a request's thread: the id that it names, or else the request itself."""
     given = given_thread_id()
-    return F.struct(given.alias("id"), F.when(given.isNull(), F.col("request_id")).alias("lone_request")).alias("thread")
+    lone_request = F.when(given.isNull(), F.col("request_id"))
+    return F.struct(given.alias("id"), lone_request.alias("lone_request")).alias("thread")
 
 
 def sent_messages(requests: DataFrame) -> DataFrame:
     """The input items of distinct requests with a `thread`, as message versions."""
     items = requests.select("*", F.posexplode("input_items").alias("seq", "item")).selectExpr(
-        "thread", "received_at", "request_id", "seq", "item.id AS message_id", "item.role", "item.content", "0 AS n_calls"
+        "thread",
+        "received_at",
+        "request_id",
+        "seq",
+        "item.id AS message_id",
+        "item.role",
+        "item.content",
+        "0 AS n_calls",
     )
     return _as_versions(items, _SENT)
 
@@ -45,7 +55,7 @@ def received_messages(events: DataFrame, requests: DataFrame) -> DataFrame:
 
 def _as_versions(messages: DataFrame, direction: int) -> DataFrame:
     """Give each message its place in the thread, and its `slot`: its id or, lacking one, that place."""
-    place = F.struct("received_at", "request_id", F.lit(direction).alias("direction"), F.col("seq").cast("long").alias("seq"))
+    place = F.expr(f"struct(received_at, request_id, {direction} AS direction, bigint(seq) AS seq)")
     return messages.select(
         "thread",
         F.struct("message_id", F.when(F.col("message_id").isNull(), place).alias("place")).alias("slot"),
@@ -109,4 +119,6 @@ def _merged(requests: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def _threads(requests: DataFrame) -> DataFrame:
-    return requests.groupBy("thread").agg(F.min("request_id").alias("first_request_id"), F.count("*").alias("n_requests"))
+    return requests.groupBy("thread").agg(
+        F.min("request_id").alias("first_request_id"), F.count("*").alias("n_requests")
+    )

@@ -62,9 +62,8 @@ def tool_usage(events: DataFrame) -> DataFrame:
     exchanges = exchanges.withColumn("micros", epoch_micros("ts"))
     result = F.when(step_is(TOOL_RESULT) & F.col("call_id").isNotNull(), F.struct("seq", "micros"))
     followed = blocks.running(exchanges, _PLACE, within=["call_id"], minima={"answer": result}, backward=True)
-    calls = materialize(
-        followed.where(step_is(CALL_FINAL)).selectExpr("call.name", "request_id", "(answer.micros - micros) / 1000 AS wait")
-    )
+    wait = "(answer.micros - micros) / 1000 AS wait"
+    calls = materialize(followed.where(step_is(CALL_FINAL)).selectExpr("call.name", "request_id", wait))
     counts = calls.groupBy("name").agg(
         F.count("*").alias("n_calls"),
         F.count_distinct("request_id").alias("n_requests"),
@@ -79,7 +78,10 @@ def returned_fingerprints(events: DataFrame) -> DataFrame:
     """The tool results that are bitstrings, as vectors."""
     results = per_event(events.where((F.col("kind") == "tool_result") & bits.is_bitstring("content")), "content")
     return results.select(
-        "request_id", "seq", bits.from_bitstring("content").alias("ecfp"), bits.bitstring_ones("content").alias("on_bits")
+        "request_id",
+        "seq",
+        bits.from_bitstring("content").alias("ecfp"),
+        bits.bitstring_ones("content").alias("on_bits"),
     )
 
 
@@ -106,11 +108,9 @@ def search_chain_audit(events: DataFrame) -> DataFrame:
     exchanges, blocks = _exchanges(events)
     exchanges = _with_answered_call(exchanges, blocks, "name")
     is_source = step_is(TOOL_RESULT) & (F.col("answered.name") == FINGERPRINT_TOOL) & bits.is_bitstring("content")
-    sourced = blocks.running(
-        exchanges.where(is_source | (F.col("call.name") == SEARCH_TOOL)),
-        _PLACE,
-        maxima={"source": F.when(step_is(TOOL_RESULT), F.struct("seq", bits.bitstring_words("content").alias("words")))},
-    )
+    chain = exchanges.where(is_source | (F.col("call.name") == SEARCH_TOOL))
+    source = F.when(step_is(TOOL_RESULT), F.struct("seq", bits.bitstring_words("content").alias("words")))
+    sourced = blocks.running(chain, _PLACE, maxima={"source": source})
     searches = _searches(sourced).withColumn("words", bits.bitstring_words("argument"))
     verdict = (
         F.when(F.col("argument").isNull(), "no_argument")

@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from assaylake.functions.ordered import join_in_order
 from assaylake.functions.text import has_text
 from assaylake.operators.conversations.events import (
     CALL_CHUNK,
@@ -88,7 +89,8 @@ def assemble_text(events: DataFrame) -> DataFrame:
     texts = _concatenate(
         steps.where(step_is(TEXT_CHUNK, TEXT_FINAL)),
         ["request_id", "text_number"],
-        piece=F.when(step_is(TEXT_CHUNK), F.struct("seq", F.col("content").alias("text"))),
+        piece=F.when(step_is(TEXT_CHUNK), F.col("content")),
+        order=["seq"],
         firsts={
             "first_seq": F.when(step_is(TEXT_CHUNK), F.col("seq")),
             "final": F.when(step_is(TEXT_FINAL), F.struct("seq", "content")),
@@ -105,7 +107,8 @@ def assemble_tool_calls(events: DataFrame) -> DataFrame:
     calls = _concatenate(
         mentions.where(step_is(CALL_CHUNK)),
         ["request_id", "epoch", "slot"],
-        piece=F.struct("seq", "position", F.col("call.args").alias("text")),
+        piece=F.coalesce("call.args", F.lit("")),
+        order=["seq", "position"],
         firsts={"first_seq": F.col("seq"), "id": stated_by_fragment("id"), "name": stated_by_fragment("name")},
     )
     return calls.selectExpr(
@@ -114,18 +117,20 @@ def assemble_tool_calls(events: DataFrame) -> DataFrame:
     )
 
 
-def _concatenate(rows: DataFrame, keys: Sequence[str], piece: Column, firsts: Mapping[str, Column]) -> DataFrame:
-    """Per key, the `text` of all pieces in their sort order, `n_pieces`, and the minimum of each of `firsts`.
+def _concatenate(
+    rows: DataFrame, keys: Sequence[str], piece: Column, order: Sequence[str], firsts: Mapping[str, Column]
+) -> DataFrame:
+    """Per key, the `text` of all non-null pieces in `order`, `n_pieces`, and the minimum of each of `firsts`.
 
     Pieces are joined block by block first, so the last step gathers no more than the one text that it returns.
     """
-
-    def in_order(part: Column) -> Column:
-        return F.array_join(F.sort_array(F.collect_list(part))["text"], "").alias("text")
-
     per_block = rows.groupBy(*keys, BLOCK).agg(
-        in_order(piece), F.count(piece).alias("n_pieces"), *(F.min(value).alias(name) for name, value in firsts.items())
+        join_in_order(piece, "", *order).alias("text"),
+        F.count(piece).alias("n_pieces"),
+        *(F.min(value).alias(name) for name, value in firsts.items()),
     )
     return per_block.groupBy(*keys).agg(
-        in_order(F.struct(BLOCK, "text")), F.sum("n_pieces").alias("n_pieces"), *(F.min(name).alias(name) for name in firsts)
+        join_in_order("text", "", BLOCK).alias("text"),
+        F.sum("n_pieces").alias("n_pieces"),
+        *(F.min(name).alias(name) for name in firsts),
     )

@@ -64,11 +64,11 @@ def learn_tool_routing(requests: DataFrame, events: DataFrame) -> DataFrame:
         .agg(F.min_by(F.col("calls")[0]["name"], "seq").alias("label"))
     )
     labelled = questions(requests).join(first_tools, "request_id", "left").fillna({"label": NO_TOOL})
-    rows = materialize(
-        labelled.select("request_id", "label", _split("label", F.col("request_id") % 5 == 0), terms("question").alias("terms"))
-    )
+    split = _split("label", F.col("request_id") % 5 == 0)
+    rows = materialize(labelled.select("request_id", "label", split, terms("question").alias("terms")))
     words = HashingTF(inputCol="terms", outputCol="features", numFeatures=1 << 12, binary=True)
-    return _classify(words.transform(rows), NaiveBayes(smoothing=0.3)).select("request_id", "label", "split", "predicted")
+    routed = _classify(words.transform(rows), NaiveBayes(smoothing=0.3))
+    return routed.select("request_id", "label", "split", "predicted")
 
 
 def _classify(rows: DataFrame, classifier: Estimator) -> DataFrame:
@@ -78,4 +78,5 @@ def _classify(rows: DataFrame, classifier: Estimator) -> DataFrame:
     if len(classes.labels) < 2:
         return rows.withColumn("predicted", F.lit(next(iter(classes.labels), None)).cast("string"))
     model = classifier.setLabelCol("target").fit(classes.transform(train))
-    return IndexToString(inputCol="prediction", outputCol="predicted", labels=classes.labels).transform(model.transform(rows))
+    names = IndexToString(inputCol="prediction", outputCol="predicted", labels=classes.labels)
+    return names.transform(model.transform(rows))

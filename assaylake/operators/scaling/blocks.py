@@ -1,14 +1,16 @@
 """Running aggregates over ordered groups of any size.
 
-A plain window sends a whole group to one task. Here a group is cut into consecutive blocks, the window runs inside
-each block, and what the earlier blocks add up to is carried in from a table with one row per block.
+A plain window sends a whole group to one task. Here a large group is cut into consecutive blocks, the window runs
+inside each block, and what the earlier blocks add up to is carried in from a table with one row per block. Groups of
+ordinary size stay whole and take no part in that extra pass.
 """
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from assaylake.operators.scaling.sizing import oversized_groups, side_table, task_count
@@ -17,17 +19,26 @@ from assaylake.sources.workspace import materialize
 
 BLOCK = "_block"
 
-# The block number of all groups that are small enough to stay in one piece.
+# The block number of all groups that stay in one piece.
 _WHOLE = -(2**63)
 
 
-def _add(left: Column, right: Column) -> Column:
-    return F.coalesce(left, F.lit(0)) + F.coalesce(right, F.lit(0))
+class _Running(NamedTuple):
+    """A running aggregate: how its values are aggregated, and how two partial results are combined."""
+
+    name: str
+    value: Column
+    aggregate: Callable[[Column], Column]
+    combine: Callable[[Column, Column], Column]
+
+    @property
+    def carried(self) -> str:
+        return f"_carried_{self.name}"
 
 
 @dataclass(frozen=True)
 class Blocks:
-    """How the groups of a table were cut. The table's rows carry their block number in the column `BLOCK`.
+    """How the groups of a table were cut. The table's rows hold their block number in the column `BLOCK`.
 
     `keys` must not be null; wrap nullable keys in a struct. `split` lists the blocks of the groups that were cut up,
     and is None if none had to be.
@@ -49,42 +60,25 @@ class Blocks:
     ) -> DataFrame:
         """Add aggregates over all strictly earlier rows of the group, or with `backward` over all later ones.
 
-        `within` narrows the group further. Sums start at 0; maxima and minima start at null and skip nulls.
+        `within` narrows the group further; where one of its columns is null, the results mean nothing. Sums start
+        at 0. Maxima and minima start at null and skip nulls.
         """
         wanted = [
-            *((name, F.sum, _add, value.cast("long")) for name, value in (sums or {}).items()),
-            *((name, F.max, F.greatest, value) for name, value in (maxima or {}).items()),
-            *((name, F.min, F.least, value) for name, value in (minima or {}).items()),
+            *(_Running(name, value.cast("long"), F.sum, _add) for name, value in (sums or {}).items()),
+            *(_Running(name, value, F.max, F.greatest) for name, value in (maxima or {}).items()),
+            *(_Running(name, value, F.min, F.least) for name, value in (minima or {}).items()),
         ]
+        block = [*self.keys, BLOCK, *within]
+        carry = None if self.split is None else _carry(rows, [*self.keys, *within], wanted, backward)
+        if carry is not None:
+            rows = rows.join(carry, block, "left")
 
-        def preceding(partition: Sequence[str], by: Sequence[str]):
-            ordering = [F.desc(name) if backward else F.asc(name) for name in by]
-            return Window.partitionBy(*partition).orderBy(*ordering).rowsBetween(Window.unboundedPreceding, -1)
+        def result(running: _Running) -> Column:
+            in_block = running.aggregate(running.value).over(_earlier(block, order, backward))
+            return running.combine(in_block, F.lit(None) if carry is None else F.col(running.carried))
 
-        block = [*self.keys, BLOCK, *within]
-        carry = None
-        if self.split is not None:
-            # The optimizer pushes this filter down to the cut, so this pass reads only the rows of split groups.
-            totals = (
-                rows.where(F.col(BLOCK) != _WHOLE)
-                .groupBy(*block)
-                .agg(*(aggregate(value).alias(f"_total_{name}") for name, aggregate, _, value in wanted))
-            )
-            earlier_blocks = preceding([*self.keys, *within], [BLOCK])
-            carried = [
-                aggregate(f"_total_{name}").over(earlier_blocks).alias(f"_carry_{name}")
-                for name, aggregate, _, _ in wanted
-            ]
-            carry = side_table(totals.select(*block, *carried).dropna("all", subset=[f"_carry_{w[0]}" for w in wanted]))
-
-        earlier_rows = preceding(block, order)
-        results = {
-            name: combine(aggregate(value).over(earlier_rows), F.lit(None) if carry is None else F.col(f"_carry_{name}"))
-            for name, aggregate, combine, value in wanted
-        }
-        if carry is None:
-            return rows.withColumns(results)
-        return rows.join(carry, block, "left").withColumns(results).drop(*(f"_carry_{name}" for name in results))
+        results = rows.withColumns({running.name: result(running) for running in wanted})
+        return results.drop(*(running.carried for running in wanted))
 
     def join(self, rows: DataFrame, per_group: DataFrame, how: str = "inner") -> DataFrame:
         """Attach one row per group to `rows`. It is copied to each block, so a large group stays spread out."""
@@ -96,49 +90,33 @@ class Blocks:
 
 def cut_by_position(rows: DataFrame, keys: Sequence[str], position: str) -> tuple[DataFrame, Blocks]:
     """Cut groups whose rows are numbered from about 0 by `position`. Of rows at the same position, one is kept."""
-    keys = list(keys)
     size = BLOCK_ROWS.of(rows.sparkSession)
     beyond_one_block = rows.where(~F.col(position).between(1 - size, size - 1)).select(*keys)
     large = None if beyond_one_block.isEmpty() else side_table(beyond_one_block.distinct())
-    number = F.expr(f"`{position}` div {size}")
-    return _cut(rows.dropDuplicates([*keys, position]), keys, large, lambda part: materialize(part.withColumn(BLOCK, number)))
+
+    def in_blocks(part: DataFrame) -> DataFrame:
+        return materialize(part.withColumn(BLOCK, F.expr(f"`{position}` div {size}")))
+
+    return _cut(rows.dropDuplicates([*keys, position]), list(keys), large, in_blocks)
 
 
 def cut_by_range(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], sized_like: DataFrame | None = None
 ) -> tuple[DataFrame, Blocks]:
-    """Cut groups that are ordered by arbitrary columns. Only oversized groups are range-partitioned.
+    """Cut groups that are ordered by arbitrary columns.
 
     Group sizes are counted on `sized_like`, if given: a cheaper table with at least as many rows in every group.
     """
-    keys = list(keys)
-    spark = rows.sparkSession
-    large = oversized_groups(rows if sized_like is None else sized_like, keys, BLOCK_ROWS.of(spark), "_parts")
-    return _cut(rows, keys, large, lambda part: _range_blocks(part, [*keys, *order]))
-
-
-def _cut(
-    rows: DataFrame, keys: list[str], large: DataFrame | None, in_blocks: Callable[[DataFrame], DataFrame]
-) -> tuple[DataFrame, Blocks]:
-    whole = rows.withColumn(BLOCK, F.lit(_WHOLE))
-    if large is None:
-        return whole, Blocks(keys, None)
-    split = in_blocks(rows.join(large, keys, "left_semi"))
-    blocks = Blocks(keys, split.select(*keys, BLOCK).distinct())
-    return whole.join(large, keys, "left_anti").unionByName(split), blocks
+    counted = rows if sized_like is None else sized_like
+    large = oversized_groups(counted, keys, BLOCK_ROWS.of(rows.sparkSession), "_parts")
+    return _cut(rows, list(keys), large, lambda part: _range_blocks(part, [*keys, *order]))
 
 
 def running_counts(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    counts: Mapping[str, Column],
-    sized_like: DataFrame | None = None,
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], counts: Mapping[str, Column]
 ) -> DataFrame:
     """Sum each of `counts` over the earlier rows of the group. Keys may be null."""
-    group = F.struct(*keys)
-    sizes = None if sized_like is None else sized_like.select(group.alias("_group"))
-    rows, blocks = cut_by_range(rows.withColumn("_group", group), ["_group"], order, sizes)
+    rows, blocks = cut_by_range(rows.withColumn("_group", F.struct(*keys)), ["_group"], order)
     return blocks.running(rows, order, sums=counts).drop("_group", BLOCK)
 
 
@@ -150,17 +128,45 @@ def table_running_counts(
     values = {name: F.coalesce(value.cast("long"), F.lit(0)) for name, value in counts.items()}
     per_block = ranged.groupBy(BLOCK).agg(*(F.sum(value).alias(name) for name, value in values.items()))
     sums = {row[BLOCK]: row for row in per_block.collect()}
-    blocks = range(max(sums, default=0) + 1)
-    earlier_rows = Window.partitionBy(BLOCK).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     columns, totals = {}, {}
     for name, value in values.items():
-        *starts, totals[name] = accumulate((sums[block][name] if block in sums else 0 for block in blocks), initial=0)
+        in_order = (sums[block][name] if block in sums else 0 for block in range(max(sums, default=0) + 1))
+        *starts, totals[name] = accumulate(in_order, initial=0)
         start = F.expr(f"array({', '.join(f'{n}L' for n in starts)})[{BLOCK}]")
-        columns[name] = _add(start, F.sum(value).over(earlier_rows))
+        columns[name] = _add(start, F.sum(value).over(_earlier([BLOCK], order)))
     return ranged.withColumns(columns).drop(BLOCK), totals
 
 
+def _cut(
+    rows: DataFrame, keys: list[str], large: DataFrame | None, in_blocks: Callable[[DataFrame], DataFrame]
+) -> tuple[DataFrame, Blocks]:
+    whole = rows.withColumn(BLOCK, F.lit(_WHOLE))
+    if large is None:
+        return whole, Blocks(keys, None)
+    split = in_blocks(rows.join(large, keys, "left_semi"))
+    blocks = Blocks(keys, split.select(*keys, BLOCK).distinct())
+    return whole.join(large, keys, "left_anti").unionByName(split), blocks
+
+
 def _range_blocks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     # Range boundaries come from a random sample. Materializing fixes them, so every later pass sees the same blocks.
-    ranged = rows.repartitionByRange(task_count(rows), *order)
-    return materialize(ranged.withColumn(BLOCK, F.spark_partition_id()))
+    return materialize(rows.repartitionByRange(task_count(rows), *order).withColumn(BLOCK, F.spark_partition_id()))
+
+
+def _carry(rows: DataFrame, group: list[str], wanted: list[_Running], backward: bool) -> DataFrame | None:
+    """For each block, what the earlier blocks of its group amount to."""
+    # The optimizer pushes this filter down to the cut, so only the rows of split groups are read.
+    split = rows.where(F.col(BLOCK) != _WHOLE)
+    totals = split.groupBy(*group, BLOCK).agg(*(r.aggregate(r.value).alias(r.carried) for r in wanted))
+    earlier_blocks = _earlier(group, [BLOCK], backward)
+    carried = totals.withColumns({r.carried: r.aggregate(F.col(r.carried)).over(earlier_blocks) for r in wanted})
+    return side_table(carried.dropna("all", subset=[r.carried for r in wanted]))
+
+
+def _earlier(partition: Sequence[str], order: Sequence[str], backward: bool = False) -> WindowSpec:
+    ordering = map(F.desc if backward else F.asc, order)
+    return Window.partitionBy(*partition).orderBy(*ordering).rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _add(left: Column, right: Column) -> Column:
+    return F.coalesce(left, F.lit(0)) + F.coalesce(right, F.lit(0))

@@ -27,7 +27,8 @@ def comparable_compounds(compounds: DataFrame, *columns: str) -> DataFrame:
 
 def _distinct_fingerprints(packed: DataFrame, *also_by: str) -> DataFrame:
     """One row per fingerprint, named by its smallest compound, so that copies never multiply pairs."""
-    return materialize(packed.groupBy("words", *also_by).agg(F.min("zinc_id").alias("id"), F.count("*").alias("copies")))
+    groups = packed.groupBy("words", *also_by).agg(F.min("zinc_id").alias("id"), F.count("*").alias("copies"))
+    return materialize(groups)
 
 
 def similar_pairs(compounds: DataFrame, threshold: float = CLOSE_ANALOG) -> DataFrame:

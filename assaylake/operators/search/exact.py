@@ -33,7 +33,7 @@ def packed_compounds(compounds: DataFrame, *columns: str, n_bits: int = bits.N_B
     return compounds.select(*columns, bits.vector_words("ecfp", n_bits).alias("words")).where("words IS NOT NULL")
 
 
-def with_structure_words(rows: DataFrame, key: str, featurizer: CircularFingerprint) -> DataFrame:
+def with_structure_words(rows: DataFrame, key: str, featurizer: CircularFingerprint = DEFAULT_FINGERPRINT) -> DataFrame:
     """Add `words`, the packed fingerprint of `smiles`, which is null for an invalid structure."""
     fingerprinted = featurizer.apply(with_graph(rows, key))
     return fingerprinted.select(*rows.columns, bits.bitstring_words("bitstring", featurizer.n_bits).alias("words"))

@@ -172,8 +172,9 @@ class TermProduct(Metric):
             sizes = n_holders[asked]
             hits = np.arange(sizes.sum()) + np.repeat(starts[asked] - np.cumsum(sizes) + sizes, sizes)
             cells = np.repeat(askers * len(items), sizes) + holders[hits]
+            products = np.repeat(asked_weights, sizes) * weights[hits]
             scores = query_matrix @ item_matrix.T
-            scores += np.bincount(cells, np.repeat(asked_weights, sizes) * weights[hits], scores.size).reshape(scores.shape)
+            scores += np.bincount(cells, products, scores.size).reshape(scores.shape)
             return np.where(scores > 0, scores, np.nan)
 
         return score

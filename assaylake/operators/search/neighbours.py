@@ -55,7 +55,8 @@ def fingerprint_neighbours(
         if crowded is not None:
             packed = members.join(crowded, "bucket", "left_semi").select("bucket", "id", "words")
             matcher = Matcher(Tanimoto(n_bits, threshold), "id", "other", ["bucket"])
-            best = matcher.shortlist(packed.toDF("bucket", "id", "query"), packed.toDF("bucket", "other", "item"), wanted)
+            queries, items = packed.toDF("bucket", "id", "query"), packed.toDF("bucket", "other", "item")
+            best = matcher.shortlist(queries, items, wanted)
             found = found.union(best.selectExpr("id", "other", "-score")).distinct()
         return top_k(found, ["id"], ["cost", "other"], wanted).drop("rank")
 
@@ -87,7 +88,8 @@ def vector_neighbours(vectors: DataFrame, dimensions: int, k: int = 5, recall: f
 
         probes = materialize(queries.withColumn("cells", nearest_cells("query", n_probes)))
         probes = probes.select("id", "query", F.explode("cells").alias("cell"))
-        found = materialize(Matcher(SquaredDistance(), "id", "other", ["cell"]).best(probes, items, wanted).drop("cell"))
+        within_cells = Matcher(SquaredDistance(), "id", "other", ["cell"])
+        found = materialize(within_cells.best(probes, items, wanted).drop("cell"))
         # An outlier's cells may hold too few points. Those few queries are answered exactly.
         short = materialize(found.groupBy("id").count().where(F.col("count") < min(wanted, n_points)))
         if not short.isEmpty():
@@ -109,9 +111,8 @@ def _neighbours_of_all(rows: DataFrame, k: int, search: Search) -> DataFrame:
     if k < 1:
         raise ValueError(f"k must be at least 1, got {k}")
     rows = materialize(rows)
-    points = materialize(
-        top_k(rows, ["point"], ["id"], k + 1).groupBy("point").agg(F.min("id").alias("id"), F.collect_list("id").alias("ids"))
-    )
+    firsts = top_k(rows, ["point"], ["id"], k + 1)
+    points = materialize(firsts.groupBy("point").agg(F.min("id").alias("id"), F.collect_list("id").alias("ids")))
     copies = points.select(F.col("id").alias("other"), F.explode("ids").alias("neighbour_id"))
     near = search(points.select("id", "point"), k + 1).join(copies, "other")
     lists = near.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("cost", "neighbour_id"))).alias("near"))

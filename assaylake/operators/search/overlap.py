@@ -156,10 +156,6 @@ def _take_next_bit(entries: DataFrame) -> DataFrame:
     }).drop("n_skipped", "bit")
 
 
-def _roles(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
-    return as_side(entries.where("NOT smaller"), "b", "skipped"), as_side(entries.where("smaller"), "a", "skipped")
-
-
 def _bit_counts(fingerprints: DataFrame, n_bits: int) -> np.ndarray:
     """In how many fingerprints each bit is set."""
     width = bits.n_words(n_bits)

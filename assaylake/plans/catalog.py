@@ -9,7 +9,7 @@ from assaylake.operators.catalog import profile, records, store
 from assaylake.operators.catalog.index import SearchIndex
 from assaylake.operators.catalog.setup import setup_and_verify
 from assaylake.operators.chemistry.recipe import Recipe
-from assaylake.sources.inputs import read_checked, read_table, spread, stream_table, table_path
+from assaylake.sources.inputs import read_checked, read_table, read_tables, spread, stream_table, table_path
 from assaylake.sources.schemas import COMPOUND_COLUMNS, COMPOUND_SCALARS
 from assaylake.sources.tables import Warehouse
 from assaylake.streaming.compounds import sync_index, take_in_structures
@@ -45,7 +45,7 @@ def _merged_catalog(tables: Warehouse, data_dir: str) -> store.Catalog:
 
 
 def _changed_compounds(spark: SparkSession, data_dir: str) -> DataFrame:
-    return store.apply_changes(read_table(spark, data_dir, "compounds"), read_table(spark, data_dir, "compound_changes"))
+    return store.apply_changes(*read_tables(spark, data_dir, "compounds", "compound_changes"))
 
 
 def ingest_records(spark: SparkSession, data_dir: str, *, warehouse: str | None = None) -> DataFrame:
@@ -135,7 +135,9 @@ def catalog_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_bitstrings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every compound's fingerprint as text; null where the stored vector is unusable."""
     packed = read_table(spark, data_dir, "compounds").select("zinc_id", bits.vector_words("ecfp").alias("words"))
-    return packed.select("zinc_id", bits.words_bitstring("words").alias("bitstring"), bits.popcount("words").alias("on_bits"))
+    return packed.select(
+        "zinc_id", bits.words_bitstring("words").alias("bitstring"), bits.popcount("words").alias("on_bits")
+    )
 
 
 SCORE_CHANGES_SQL = """
@@ -155,5 +157,5 @@ SCORE_CHANGES_SQL = """
 def score_changes_in_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each change moves its compound's fingerprint, asked in plain SQL through the registered functions."""
     register_functions(spark)
-    changes, compounds = read_table(spark, data_dir, "compound_changes"), read_table(spark, data_dir, "compounds")
+    changes, compounds = read_tables(spark, data_dir, "compound_changes", "compounds")
     return spark.sql(SCORE_CHANGES_SQL, changes=changes, compounds=compounds)

@@ -133,5 +133,6 @@ def stream_error_counts(spark: SparkSession, data_dir: str, *, warehouse: str |
     """Requests, failures and storage outages per hour, after working off the pending requests."""
     tables = Warehouse(spark, warehouse)
     counts = ErrorCounts(tables, "error_counts")
-    counts.follow(stream_table(spark, data_dir, "agent_requests"), tables.stream_checkpoint("error_counts")).awaitTermination()
+    arriving = stream_table(spark, data_dir, "agent_requests")
+    counts.follow(arriving, tables.stream_checkpoint("error_counts")).awaitTermination()
     return counts.read()

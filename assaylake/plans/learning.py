@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from assaylake.operators.learning import predictions
-from assaylake.sources.inputs import read_table
+from assaylake.sources.inputs import read_table, read_tables
 
 
 def predict_logp(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,5 +18,4 @@ def predict_reactivity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def learn_tool_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every question, the tool that it went to first and the tool that a model of past routing expects."""
-    logs = read_table(spark, data_dir, "agent_requests"), read_table(spark, data_dir, "agent_events")
-    return predictions.learn_tool_routing(*logs)
+    return predictions.learn_tool_routing(*read_tables(spark, data_dir, "agent_requests", "agent_events"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from assaylake.functions.models import Encoder
 from assaylake.operators.memory import embedding, retrieval, writes
-from assaylake.sources.inputs import read_table, stream_table
+from assaylake.sources.inputs import read_table, read_tables, stream_table
 from assaylake.sources.tables import Warehouse
 from assaylake.streaming.memory import keep_memories
 
@@ -38,7 +38,8 @@ def stream_memory_state(spark: SparkSession, data_dir: str, *, warehouse: str |
     """The state of every memory, deleted ones included, after working off the pending writes."""
     tables = Warehouse(spark, warehouse)
     store = writes.MemoryStore(tables, MEMORY_TABLE)
-    keep_memories(stream_table(spark, data_dir, "memory_ops"), store, tables.stream_checkpoint(MEMORY_TABLE)).awaitTermination()
+    arriving = stream_table(spark, data_dir, "memory_ops")
+    keep_memories(arriving, store, tables.stream_checkpoint(MEMORY_TABLE)).awaitTermination()
     return store.state.read().drop("embedding")
 
 
@@ -74,5 +75,4 @@ def embed_with_model(
 
 def memory_from_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users' memories rebuilt from the tool calls in their conversations."""
-    logs = read_table(spark, data_dir, "agent_requests"), read_table(spark, data_dir, "agent_events")
-    return writes.memories_from_conversations(*logs)
+    return writes.memories_from_conversations(*read_tables(spark, data_dir, "agent_requests", "agent_events"))

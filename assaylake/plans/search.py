@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from assaylake.operators.search import analogs, exact, neighbours, passages
 from assaylake.plans.catalog import compound_index
-from assaylake.sources.inputs import read_table, spread, stream_table
+from assaylake.sources.inputs import read_table, read_tables, spread, stream_table
 from assaylake.sources.tables import Warehouse
 from assaylake.streaming.compounds import watch_for_similar
 
@@ -13,17 +13,17 @@ EMBEDDING_DIMENSIONS = 64
 
 def search_by_structure(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nearest compounds for each query structure: from text to fingerprint to neighbours."""
-    return exact.search_by_structure(read_table(spark, data_dir, "search_queries"), read_table(spark, data_dir, "compounds"))
+    return exact.search_by_structure(*read_tables(spark, data_dir, "search_queries", "compounds"))
 
 
 def search_by_bitstring(spark: SparkSession, data_dir: str) -> DataFrame:
     """The compounds with the fewest differing bits for each query fingerprint."""
-    return exact.search_by_bitstring(read_table(spark, data_dir, "search_queries"), read_table(spark, data_dir, "compounds"))
+    return exact.search_by_bitstring(*read_tables(spark, data_dir, "search_queries", "compounds"))
 
 
 def tanimoto_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """The compounds of highest Tanimoto score for each valid query fingerprint."""
-    queries, compounds = read_table(spark, data_dir, "search_queries"), read_table(spark, data_dir, "compounds")
+    queries, compounds = read_tables(spark, data_dir, "search_queries", "compounds")
     return exact.search_by_bitstring(queries, compounds, score="tanimoto").where("rank > 0").drop("error")
 
 
@@ -72,8 +72,8 @@ def diverse_compounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similarity_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five near neighbours for every vector of the table `embeddings`."""
-    found = neighbours.vector_neighbours(read_table(spark, data_dir, "embeddings").toDF("id", "vector"), EMBEDDING_DIMENSIONS)
-    return found.withColumnRenamed("id", "vec_id")
+    vectors = read_table(spark, data_dir, "embeddings").toDF("id", "vector")
+    return neighbours.vector_neighbours(vectors, EMBEDDING_DIMENSIONS).withColumnRenamed("id", "vec_id")
 
 
 def passage_search(spark: SparkSession, data_dir: str) -> DataFrame:

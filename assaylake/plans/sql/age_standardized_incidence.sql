@@ -1,6 +1,7 @@
 -- uses: cases_per_cell
 WITH weights AS (
-    SELECT age_band, sum(people) / sum(sum(people)) OVER () AS weight FROM populations WHERE people > 0 GROUP BY age_band
+    SELECT age_band, sum(people) / sum(sum(people)) OVER () AS weight
+    FROM populations WHERE people > 0 GROUP BY age_band
 ), bands AS (
     SELECT country, cancer_type, age_band, sum(n) AS n, sum(people) AS people FROM cases_per_cell GROUP BY ALL
 )

@@ -3,7 +3,8 @@ WITH writes AS (
     SELECT *, replace(user_id, '.', '-') AS namespace,
            if(json_type(parsed, '$.memory_key') = 'VARCHAR', parsed ->> '$.memory_key', NULL) AS memory_key,
            if(json_type(parsed, '$.memory_data_json') = 'VARCHAR', parsed ->> '$.memory_data_json', NULL) AS value_json
-    FROM (SELECT *, if(json_valid(args), args, NULL) AS parsed FROM finished_calls) JOIN request_intake USING (request_id)
+    FROM (SELECT *, if(json_valid(args), args, NULL) AS parsed FROM finished_calls)
+    JOIN request_intake USING (request_id)
     WHERE has_memory
 ), deciding AS (
     SELECT DISTINCT ON (namespace, memory_key) *

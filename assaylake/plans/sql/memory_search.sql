@@ -7,7 +7,8 @@ WITH scored AS (
     FROM distinct_ops q JOIN memory_store_merge m USING (namespace) JOIN distinct_ops s ON s.op_id = m.op_id
     WHERE q.op = 'get'
 )
-SELECT op_id, (row_number() OVER (PARTITION BY op_id ORDER BY round(score, 9) DESC NULLS LAST, memory_key))::INT AS rank,
+SELECT op_id, (row_number() OVER (PARTITION BY op_id ORDER BY round(score, 9) DESC NULLS LAST, memory_key))::INT
+    AS rank,
        memory_key, value_json, score
 FROM scored
 QUALIFY rank <= 5

@@ -1,6 +1,7 @@
 -- uses: distinct_events, finished_calls
 WITH waits AS (
-    SELECT DISTINCT ON (c.request_id, c.seq, position) name, c.request_id, (epoch_us(r.ts) - epoch_us(c.ts)) / 1000 AS wait
+    SELECT DISTINCT ON (c.request_id, c.seq, position) name, c.request_id,
+           (epoch_us(r.ts) - epoch_us(c.ts)) / 1000 AS wait
     FROM finished_calls c
     LEFT JOIN (FROM distinct_events WHERE kind = 'tool_result') r
         ON r.request_id = c.request_id AND tool_call_id = c.id AND r.seq > c.seq

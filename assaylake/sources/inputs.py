@@ -25,6 +25,10 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[table]).parquet(table_path(data_dir, table))
 
 
+def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:
+    return [read_table(spark, data_dir, table) for table in tables]
+
+
 def read_checked(spark: SparkSession, path: str, table: str, file_format: str = "parquet") -> DataFrame:
     """Read files of any format under the schema of `table`, failing if they lack one of its columns.
 

@@ -22,7 +22,9 @@ class ErrorCounts:
         self.hours = RevisedTable(warehouse, name, ["hour_start"])
 
     def follow(self, requests: DataFrame, checkpoint: str, every: str | None = None) -> StreamingQuery:
-        outcomes = requests.select("request_id", hour_start("received_at").alias("hour_start"), outcome().alias("outcome"))
+        outcomes = requests.select(
+            "request_id", hour_start("received_at").alias("hour_start"), outcome().alias("outcome")
+        )
         counts = outcomes.dropDuplicates(["request_id"]).groupBy("hour_start").agg(
             F.count("*").alias("n_requests"),
             F.count_if(F.col("outcome") != "ok").alias("n_failed"),
@@ -45,7 +47,9 @@ class SafetyAlerts:
         self.tallies = RevisedTable(warehouse, f"{name}_tallies", _TRIAL_MONTH)
         self.least_reports = least_reports
 
-    def follow(self, reports: DataFrame, trials: DataFrame, checkpoint: str, every: str | None = None) -> StreamingQuery:
+    def follow(
+        self, reports: DataFrame, trials: DataFrame, checkpoint: str, every: str | None = None
+    ) -> StreamingQuery:
         severe = reports.where(is_severe()).select("report_id", "trial_id", "grade", "reported_at")
 
         def handle(batch: DataFrame, tag: str) -> None:
@@ -72,6 +76,8 @@ class SafetyAlerts:
         )
         if self.tallies.exists():
             parts = parts.unionByName(self.tallies.read_matching(parts, _TRIAL_MONTH).drop("revision"))
-        counts = parts.groupBy(*_TRIAL_MONTH).agg(F.sum("n_severe").alias("n_severe"), F.sum("n_fatal").alias("n_fatal"))
+        counts = parts.groupBy(*_TRIAL_MONTH).agg(
+            F.sum("n_severe").alias("n_severe"), F.sum("n_fatal").alias("n_fatal")
+        )
         times = top_k(parts.withColumn("time", F.explode("earliest")), _TRIAL_MONTH, ["time"], self.least_reports)
         return counts.join(times.groupBy(*_TRIAL_MONTH).agg(F.collect_list("time").alias("earliest")), _TRIAL_MONTH)

@@ -46,8 +46,8 @@ class ResponseLog:
         logged = self.log.read_matching(touched, ["request_id"]).where(in_range)
         starts = side_table(_resume_points(touched, logged))
 
-        unsettled = self.inbox.read().where(in_range).join(starts, "request_id").where("start IS NULL OR seq > start.seq")
-        tail = response_events(unsettled.drop("start"))
+        received = self.inbox.read().where(in_range).join(starts, "request_id")
+        tail = response_events(received.where("start IS NULL OR seq > start.seq"))
         shifts = {"out_seq": "n_events", "turn": "n_turns", "output_index": "n_items", "resume_index": "n_items"}
         shifted = tail.join(starts, "request_id").withColumns(
             {name: F.col(name) + F.coalesce(F.col("start")[count], F.lit(0)) for name, count in shifts.items()}
@@ -59,5 +59,5 @@ def _resume_points(touched: DataFrame, logged: DataFrame) -> DataFrame:
     """Per touched request, as `start`, the last cleanly completed turn before its new rows; null if there is none."""
     clean = logged.where("resume_index IS NOT NULL").join(touched, "request_id").where("seq < first_new")
     start = "struct(seq, out_seq + 1 AS n_events, turn + 1 AS n_turns, resume_index AS n_items) AS start"
-    candidates = clean.selectExpr("request_id", start).unionByName(touched.select("request_id"), allowMissingColumns=True)
+    candidates = clean.selectExpr("request_id", start).union(touched.selectExpr("request_id", "NULL"))
     return candidates.groupBy("request_id").agg(F.max("start").alias("start"))

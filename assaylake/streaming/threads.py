@@ -26,7 +26,9 @@ class ThreadHistory:
         self.requests = warehouse.table(f"{name}_requests")
         self.early_events = warehouse.table(f"{name}_early_events")
 
-    def follow(self, requests: DataFrame, events: DataFrame, checkpoint: str, every: str | None = None) -> StreamingQuery:
+    def follow(
+        self, requests: DataFrame, events: DataFrame, checkpoint: str, every: str | None = None
+    ) -> StreamingQuery:
         arrivals = requests.select("request_id", threads.thread_key(), "received_at", "input_items").unionByName(
             events.where(is_message()).select(*threads.EVENT_COLUMNS), allowMissingColumns=True
         )

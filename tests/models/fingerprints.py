@@ -32,5 +32,7 @@ def awkward_catalog(seed: int = 0) -> list[dict]:
     sets += [sets[150]] * 100 + [set(), set(), None]
     rng.shuffle(sets)
     states = ["for-sale", "for-sale", "withdrawn", "on-demand", None]
-    catalog = [compound(f"Z{i:04d}", ones, smiles=f"s{i}", purchasable=rng.choice(states)) for i, ones in enumerate(sets)]
+    catalog = [
+        compound(f"Z{i:04d}", ones, smiles=f"s{i}", purchasable=rng.choice(states)) for i, ones in enumerate(sets)
+    ]
     return [*catalog, {"zinc_id": "short", "ecfp": [1.0]}, {"zinc_id": "two", "ecfp": [2.0] * 1024}]

@@ -6,7 +6,9 @@ from dataclasses import dataclass, field
 from assaylake.operators.chemistry.elements import AROMATIC_SYMBOLS, SYMBOLS, VALENCES
 
 MARKS = {"-": 1, "/": 1, "\\": 1, "=": 2, "#": 3, ":": 4}
-BRACKET = re.compile(r"\[(\d*)([A-Za-z][a-z]?)(?:@(?:@|[A-Z]{2}\d+)?)?(H\d?)?(\+\+|--|[+-]\d{0,2})?(?::\d+)?\]", re.ASCII)
+BRACKET = re.compile(
+    r"\[(\d*)([A-Za-z][a-z]?)(?:@(?:@|[A-Z]{2}\d+)?)?(H\d?)?(\+\+|--|[+-]\d{0,2})?(?::\d+)?\]", re.ASCII
+)
 
 
 class Invalid(Exception):
@@ -120,7 +122,12 @@ def features(molecule: Molecule, radius: int = 2) -> set:
     inner_atoms = [{i} for i in range(len(environments))]
     for _ in range(radius):
         environments = [
-            (own, tuple(sorted((molecule.bonds[pair]["bond_code"], environments[other]) for other, pair in links.items())))
+            (
+                own,
+                tuple(
+                    sorted((molecule.bonds[pair]["bond_code"], environments[other]) for other, pair in links.items())
+                ),
+            )
             for own, links in zip(environments, molecule.links, strict=True)
         ]
         covers = [frozenset(pair for i in inner for pair in molecule.links[i].values()) for inner in inner_atoms]

@@ -55,7 +55,9 @@ def compound(zinc_id: str, ones: Iterable[int] | None, **values) -> dict:
 
 
 def change(change_id: int, version: int, change_type: str, zinc_id: str, ones=None, **values) -> dict:
-    header = {"change_id": change_id, "commit_version": version, "committed_at": at(version), "change_type": change_type}
+    header = {
+        "change_id": change_id, "commit_version": version, "committed_at": at(version), "change_type": change_type
+    }
     return {**header, **compound(zinc_id, ones, **values)}
 
 

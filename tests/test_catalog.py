@@ -32,7 +32,15 @@ def valid_in_order(data_dir: str) -> list[tuple]:
 
 
 def test_malformed_properties_go_to_the_quarantine(spark, warehouse):
-    texts = [None, "", " ", '[{"SPS": 1}]', '{"SPS": 0.5', '{"SPS": "0.5", "FractionCSP3": 1}', '{"sps": 1, "SPS": 2, "SPS": 3}']
+    texts = [
+        None,
+        "",
+        " ",
+        '[{"SPS": 1}]',
+        '{"SPS": 0.5',
+        '{"SPS": "0.5", "FractionCSP3": 1}',
+        '{"sps": 1, "SPS": 2, "SPS": 3}',
+    ]
     table, quarantine = warehouse.table("typed"), warehouse.table("quarantine")
     rows = frame(spark, "raw_structures", [{"record_id": i, "props_json": text} for i, text in enumerate(texts)])
     records.ingest_records(rows, table, quarantine)
@@ -43,8 +51,12 @@ def test_malformed_properties_go_to_the_quarantine(spark, warehouse):
 
 def test_building_numbers_valid_records_and_happens_once(spark, small_data, warehouse):
     built = catalog.catalog_build(spark, small_data, warehouse=warehouse.root)
-    expected = [(f"ZINC{n:012d}", *record, "clean", "for-sale") for n, record in enumerate(valid_in_order(small_data), 1)]
-    assert_same_rows(built.select("zinc_id", "record_id", "smiles", "tranche_name", "reactive", "purchasable"), expected)
+    expected = [
+        (f"ZINC{n:012d}", *record, "clean", "for-sale") for n, record in enumerate(valid_in_order(small_data), 1)
+    ]
+    assert_same_rows(
+        built.select("zinc_id", "record_id", "smiles", "tranche_name", "reactive", "purchasable"), expected
+    )
     parts = (
         chemistry.molecular_descriptors(spark, small_data)
         .join(chemistry.circular_fingerprint(spark, small_data).drop("n_features"), "record_id")
@@ -69,7 +81,9 @@ def test_probing_says_what_to_do_and_changes_nothing(spark, warehouse):
     tables["full"].replace(frame(spark, "compounds", []))
     tables["bare"].replace(structures(spark, ["C", None]))
     before = files_of(warehouse)
-    expected = [("full", True, 0, True, "keep"), ("bare", True, 2, False, "backfill"), ("absent", False, None, None, "build")]
+    expected = [
+        ("full", True, 0, True, "keep"), ("bare", True, 2, False, "backfill"), ("absent", False, None, None, "build")
+    ]
     assert_same_rows(store.probe_tables(tables), expected)
     assert files_of(warehouse) == before
 
@@ -109,7 +123,9 @@ def test_profile_estimates_are_close(spark, medium_data):
         members = [c for c in compounds if c["tranche_name"] == row.tranche_name]
         assert row.n_searchable == sum(len(c["ecfp"] or []) == 1024 and set(c["ecfp"]) <= {0, 1} for c in members)
         assert row.n_structures == pytest.approx(len({c["smiles"] for c in members} - {None}), rel=0.03)
-        for column, share, estimate in (("mwt", 0.5, row.mwt_p50), ("mwt", 0.95, row.mwt_p95), ("logp", 0.5, row.logp_p50)):
+        for column, share, estimate in (
+            ("mwt", 0.5, row.mwt_p50), ("mwt", 0.95, row.mwt_p95), ("logp", 0.5, row.logp_p50)
+        ):
             values = sorted(c[column] for c in members if c[column] is not None)
             assert any(value == estimate and abs(i - share * len(values)) <= 1 for i, value in enumerate(values, 1))
 
@@ -117,7 +133,12 @@ def test_profile_estimates_are_close(spark, medium_data):
 class TestSearchIndex:
     def test_unusable_vectors_are_reported_and_an_existing_index_is_left_alone(self, spark, warehouse):
         index = SearchIndex(warehouse, "index")
-        rows = [compound("a", []), compound("b", None), {"zinc_id": "c", "ecfp": [1.0]}, {"zinc_id": "d", "ecfp": [2.0] * 1024}]
+        rows = [
+            compound("a", []),
+            compound("b", None),
+            {"zinc_id": "c", "ecfp": [1.0]},
+            {"zinc_id": "d", "ecfp": [2.0] * 1024},
+        ]
         assert index.create(frame(spark, "compounds", rows))
         assert not index.create(frame(spark, "compounds", [compound("other", [1])]))
         assert_same_rows(index.read().select("zinc_id"), [("a",)])
@@ -134,8 +155,12 @@ class TestSearchIndex:
 
     def test_searches_and_status_follow_changes(self, spark, warehouse):
         here, there = range(50), range(500, 550)
-        compounds = frame(spark, "compounds", [compound("gone", here), compound("moved", here), compound("tiny", [900])])
-        changes = [change(1, 1, "delete", "gone"), change(2, 1, "update", "moved", there), change(3, 1, "insert", "new", here)]
+        compounds = frame(
+            spark, "compounds", [compound("gone", here), compound("moved", here), compound("tiny", [900])]
+        )
+        changes = [
+            change(1, 1, "delete", "gone"), change(2, 1, "update", "moved", there), change(3, 1, "insert", "new", here)
+        ]
         changes = frame(spark, "compound_changes", changes)
         index = SearchIndex(warehouse, "index")
         index.create(compounds)

@@ -20,9 +20,13 @@ def test_run_writes_the_result(spark, small_data, tmp_path):
 
 
 def test_set_up_a_catalog_with_toolkit_values_and_search_it(spark, small_data, tmp_path):
-    deliver(tmp_path, "raw_structures", [{"record_id": i, "smiles": s} for i, s in enumerate(["CCO", "?", "Oc1ccccc1"])])
+    deliver(
+        tmp_path, "raw_structures", [{"record_id": i, "smiles": s} for i, s in enumerate(["CCO", "?", "Oc1ccccc1"])]
+    )
     index = ["--warehouse", str(tmp_path / "tables"), "--featurizer", "morgan"]
-    sources = ["--records", str(tmp_path / "raw_structures.parquet"), "--atom-types", f"{small_data}/atom_types.parquet"]
+    sources = [
+        "--records", str(tmp_path / "raw_structures.parquet"), "--atom-types", f"{small_data}/atom_types.parquet"
+    ]
     with pytest.raises(SystemExit, match="no index"):
         main(["search", *index, "--smiles", "C"])
     main(["setup", *index, *sources, "--published-logp"])

@@ -27,13 +27,51 @@ KNOWN = [
 ]
 VALID = [
     "C", "c", "[H][H]", "[2H]O[2H]", "C%10CC%10", "C%01CC1", "C0CC0", "C1CC1C1CC1", "C=1CCC1", "C=1CCC=1", "C/1CCC-1",
-    "C(C)(C)(C)C", "C(C)1CC1", "C(=O)", "C(C(C(C)))C", "F/C=C\\F", "c1:c:c:c:s:1", "[C](C)(C)(C)(C)C", "[Zn+2]", "[Fe++]",
+    "C(C)(C)(C)C",
+    "C(C)1CC1",
+    "C(=O)",
+    "C(C(C(C)))C",
+    "F/C=C\\F",
+    "c1:c:c:c:s:1",
+    "[C](C)(C)(C)(C)C",
+    "[Zn+2]",
+    "[Fe++]",
     "[13CH3:7][O-]", "c1cc[se]c1", "S(=O)(=O)(O)O", "c1ccccc1c1ccccc1", "C(CC1)C1", "C1(CC2)CC2C1", "C" * 2000,
 ]
 INVALID = [
-    None, "", " C", "C ", "C\n", "Ç", "xyz", "*", "[*]", "[Xq]", "[]", "[C", "C]", "H", "Na", "cl", "C1CC", "C(C", "C)C(C",
+    None,
+    "",
+    " C",
+    "C ",
+    "C\n",
+    "Ç",
+    "xyz",
+    "*",
+    "[*]",
+    "[Xq]",
+    "[]",
+    "[C",
+    "C]",
+    "H",
+    "Na",
+    "cl",
+    "C1CC",
+    "C(C",
+    "C)C(C",
     "C()", "C((C))", "(C)", "C(=)", "C(1)CC1", "=C", "C=", "C==C", "C=(C)", "C$C", "C11", "C1C1", "C12CC12", "C=1CCC#1",
-    "C1.C1", "C(C.C)", "C(.C)", ".C", "C.", "C..C", "C.=C", "1C1", "C%1CC%1", "C(C)(C)(C)(C)C", "CN(=O)=O", "O=O=O", "FF=C",
+    "C1.C1",
+    "C(C.C)",
+    "C(.C)",
+    ".C",
+    "C.",
+    "C..C",
+    "C.=C",
+    "1C1",
+    "C%1CC%1",
+    "C(C)(C)(C)(C)C",
+    "CN(=O)=O",
+    "O=O=O",
+    "FF=C",
 ]
 
 
@@ -99,7 +137,12 @@ def test_known_molecules(spark, small_data):
     types = AtomTypes.load(read_table(spark, small_data, "atom_types"))
     described = with_descriptors(graph.with_graph(structures(spark, [row[0] for row in KNOWN]), "record_id"), types)
     hydrogens = "aggregate(atoms.n_h, 0, (a, b) -> a + b)"
-    assert_same_rows(described.selectExpr("smiles", "size(atoms)", "size(flatten(atoms.links)) div 2", "ring_count", hydrogens, "mwt"), KNOWN)
+    assert_same_rows(
+        described.selectExpr(
+            "smiles", "size(atoms)", "size(flatten(atoms.links)) div 2", "ring_count", hydrogens, "mwt"
+        ),
+        KNOWN,
+    )
 
 
 def test_descriptors_are_exact_decimal_sums(spark, parsed, expected, small_data):
@@ -108,7 +151,9 @@ def test_descriptors_are_exact_decimal_sums(spark, parsed, expected, small_data)
     increments = {(row["symbol"], row["aromatic"], row["n_h"]): row["logp_increment"] for row in table}
 
     def total(values: list) -> float | None:
-        return None if None in values else float(sum(map(Decimal, map(str, values))).quantize(Decimal("0.01"), ROUND_HALF_UP))
+        return None if None in values else float(
+            sum(map(Decimal, map(str, values))).quantize(Decimal("0.01"), ROUND_HALF_UP)
+        )
 
     rows = [
         (

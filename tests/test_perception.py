@@ -97,7 +97,32 @@ def test_morgan_identifiers_of_ethanol_and_benzene(spark):
 
 
 def test_morgan_bits_of_aspirin_and_of_what_cannot_be_encoded(spark):
-    ones = [11, 23, 33, 64, 175, 356, 386, 389, 423, 444, 456, 592, 650, 695, 705, 726, 751, 807, 849, 893, 909, 946, 967, 1017]
+    ones = [
+        11,
+        23,
+        33,
+        64,
+        175,
+        356,
+        386,
+        389,
+        423,
+        444,
+        456,
+        592,
+        650,
+        695,
+        705,
+        726,
+        751,
+        807,
+        849,
+        893,
+        909,
+        946,
+        967,
+        1017,
+    ]
     found = MorganFingerprint().apply(molecules(spark, ["CC(=O)Oc1ccccc1C(=O)O", "C1CC", "C[99Tc]"]))
     assert_same_rows(found.select("record_id", "bitstring"), [(0, bitstring(ones)), (1, None), (2, None)])
 

@@ -36,7 +36,9 @@ def test_indexed_search_hands_its_buckets_to_the_reader(spark, small_data):
 
 
 def test_tool_jobs_skip_chunks_in_the_scan(spark, small_data):
-    assert "PushedFilters: [In(kind, [final,tool_result])" in plan_of(conversations.pair_tool_results(spark, small_data))
+    assert "PushedFilters: [In(kind, [final,tool_result])" in plan_of(
+        conversations.pair_tool_results(spark, small_data)
+    )
 
 
 def test_top_lists_are_cut_before_the_shuffle(spark, small_data):

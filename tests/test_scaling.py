@@ -32,20 +32,34 @@ def skewed(spark):
 @pytest.mark.parametrize("backward", [False, True])
 @pytest.mark.parametrize("by_range", [False, True])
 def test_running_aggregates_equal_a_plain_window(skewed, by_range, backward):
-    rows, blocks = cut_by_range(skewed, ["key"], ["position"]) if by_range else cut_by_position(skewed, ["key"], "position")
+    rows, blocks = cut_by_range(
+        skewed, ["key"], ["position"]
+    ) if by_range else cut_by_position(skewed, ["key"], "position")
     value = F.col("value")
     actual = blocks.running(
-        rows, ["position"], within=["part"], sums={"s": value}, maxima={"hi": value}, minima={"lo": value}, backward=backward
+        rows,
+        ["position"],
+        within=["part"],
+        sums={"s": value},
+        maxima={"hi": value},
+        minima={"lo": value},
+        backward=backward,
     )
     order = F.desc("position") if backward else F.asc("position")
     plain = Window.partitionBy("key", "part").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    expected = {"s": F.zeroifnull(F.sum(value).over(plain)).cast("long"), "hi": F.max(value).over(plain), "lo": F.min(value).over(plain)}
+    expected = {
+        "s": F.zeroifnull(F.sum(value).over(plain)).cast("long"),
+        "hi": F.max(value).over(plain),
+        "lo": F.min(value).over(plain),
+    }
     assert_same_rows(actual.select(*skewed.columns, *expected), skewed.withColumns(expected))
 
 
 def test_a_hot_group_really_is_split(spark, skewed):
     with configured(spark, SPLIT_GROUPS):
-        for (rows, _), most in ((cut_by_position(skewed, ["key"], "position"), 13), (cut_by_range(skewed, ["key"], ["position"]), 100)):
+        for (rows, _), most in (
+            (cut_by_position(skewed, ["key"], "position"), 13), (cut_by_range(skewed, ["key"], ["position"]), 100)
+        ):
             assert rows.groupBy("key", BLOCK).count().agg(F.max("count")).first()[0] <= most
 
 
@@ -84,7 +98,9 @@ def test_top_k_is_the_same_beyond_the_reach_of_partial_ranking(spark, skewed):
 
 
 def test_grid_has_every_combination_once(spark):
-    assert_same_rows(grid(spark.range(3).toDF("a"), spark.range(40).toDF("b")), [(a, b) for a in range(3) for b in range(40)])
+    assert_same_rows(
+        grid(spark.range(3).toDF("a"), spark.range(40).toDF("b")), [(a, b) for a in range(3) for b in range(40)]
+    )
 
 
 @pytest.mark.parametrize("limit", [settings.BROADCAST_ROWS, settings.BROADCAST_BYTES])
@@ -107,5 +123,7 @@ def test_components_of_a_long_chain_a_star_and_a_clique(spark, batch):
     with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch, settings.BLOCK_ROWS.key: batch}):
         for node, component in connected_components(edges, "a", "b").collect():
             members[component].add(node)
-    assert sorted(members.values(), key=min) == [set(range(401)), set(range(1000, 1300)), set(range(2000, 2012)), {5000}]
+    assert sorted(members.values(), key=min) == [
+        set(range(401)), set(range(1000, 1300)), set(range(2000, 2012)), {5000}
+    ]
     assert all(name in nodes for name, nodes in members.items())

@@ -26,7 +26,9 @@ def catalog(spark):
     return frame(spark, "compounds", CATALOG)
 
 
-@pytest.mark.parametrize("limits", [{}, {"spark.sql.execution.arrow.maxRecordsPerBatch": 9}, {**SPLIT_GROUPS, **NO_BROADCAST}])
+@pytest.mark.parametrize(
+    "limits", [{}, {"spark.sql.execution.arrow.maxRecordsPerBatch": 9}, {**SPLIT_GROUPS, **NO_BROADCAST}]
+)
 def test_exact_search_with_ties_and_odd_queries(spark, catalog, limits):
     sets = {c["zinc_id"]: set(np.flatnonzero(c["ecfp"])) for c in CATALOG if c["zinc_id"][0] == "Z" and c["ecfp"]}
     asked = [(sets[name], k) for name, k in zip(IDS, [None, 1, 0, -1, 120, 5000] * 4, strict=False)] + [(set(), 3)]
@@ -43,31 +45,47 @@ def test_exact_search_with_ties_and_odd_queries(spark, catalog, limits):
         assert_same_rows(hits.select("query_id", "rank", "zinc_id", "distance", "error"), expected)
 
 
-@pytest.mark.parametrize(("score", "best"), [("distance", ("a", 3)), ("tanimoto", ("b", 0.5)), ("cosine", ("b", 0.5**0.5))])
+@pytest.mark.parametrize(
+    ("score", "best"), [("distance", ("a", 3)), ("tanimoto", ("b", 0.5)), ("cosine", ("b", 0.5**0.5))]
+)
 def test_one_bitstring_under_each_score(spark, score, best):
     compounds = frame(spark, "compounds", [compound("a", [0]), compound("b", range(8))])
-    assert_same_rows(exact.search_by_bitstring(bitstring(range(4)), compounds, 1, score).select("zinc_id", score), [best])
+    assert_same_rows(
+        exact.search_by_bitstring(bitstring(range(4)), compounds, 1, score).select("zinc_id", score), [best]
+    )
 
 
 def test_one_structure_finds_its_other_spellings_first(spark):
-    smiles = {"d": "OC(=O)c1ccccc1OC(C)=O", "c": "CC(=O)Oc2ccccc2C(=O)O", "b": "OC(=O)c1ccccc1O", "a": "CCCC", "bad": "C1CC"}
+    smiles = {
+        "d": "OC(=O)c1ccccc1OC(C)=O", "c": "CC(=O)Oc2ccccc2C(=O)O", "b": "OC(=O)c1ccccc1O", "a": "CCCC", "bad": "C1CC"
+    }
     compounds = frame(spark, "compounds", [compound(name, [1], smiles=text) for name, text in smiles.items()])
     hits = exact.search_by_structure("CC(=O)Oc1ccccc1C(=O)O", compounds).selectExpr("rank", "zinc_id", "distance = 0")
     assert_same_rows(hits, [(1, "c", True), (2, "d", True), (3, "b", False), (4, "a", False)])
-    assert_same_rows(exact.search_by_structure("it's {x}", compounds).select("error"), [("Error: Invalid SMILES string: it's {x}",)])
+    assert_same_rows(
+        exact.search_by_structure("it's {x}", compounds).select("error"), [("Error: Invalid SMILES string: it's {x}",)]
+    )
 
 
 def test_structure_search_equals_sorting_all_compounds(spark, small_data):
     queries = [q for q in stored_rows(small_data, "search_queries") if q["smiles"] is not None]
     compounds = stored_rows(small_data, "compounds")
-    fingerprints = CircularFingerprint().apply(with_graph(structures(spark, [r["smiles"] for r in queries + compounds]), "record_id"))
+    fingerprints = CircularFingerprint().apply(
+        with_graph(structures(spark, [r["smiles"] for r in queries + compounds]), "record_id")
+    )
     number = {row.smiles: int(row.bitstring, 2) for row in fingerprints.where("valid").collect()}
     expected = [(q["query_id"], 0, None, None) for q in queries if q["smiles"] not in number]
     for q in (q for q in queries if q["smiles"] in number):
-        ranked = sorted(((number[q["smiles"]] ^ number[c["smiles"]]).bit_count(), c["zinc_id"]) for c in compounds if c["smiles"] in number)
+        ranked = sorted(
+            ((number[q["smiles"]] ^ number[c["smiles"]]).bit_count(), c["zinc_id"])
+            for c in compounds
+            if c["smiles"] in number
+        )
         k = 5 if q["num_results"] is None else max(q["num_results"], 0)
         expected += [(q["query_id"], rank, name, distance) for rank, (distance, name) in enumerate(ranked[:k], 1)]
-    assert_same_rows(search.search_by_structure(spark, small_data).select("query_id", "rank", "zinc_id", "distance"), expected)
+    assert_same_rows(
+        search.search_by_structure(spark, small_data).select("query_id", "rank", "zinc_id", "distance"), expected
+    )
 
 
 @pytest.mark.usefixtures("either_limits")
@@ -92,7 +110,14 @@ class TestAgainstComparingAllPairs:
     def test_purchasable_analogs(self, catalog):
         offers = np.where([c["purchasable"] == "for-sale" for c in COMPARABLE], SCORES, 0)
         expected = [
-            (c["zinc_id"], *((IDS[row.argmax()], COMPARABLE[row.argmax()]["smiles"], row.max()) if row.max() >= 0.8 else [None] * 3))
+            (
+                c["zinc_id"],
+                *(
+                    (
+                        IDS[row.argmax()], COMPARABLE[row.argmax()]["smiles"], row.max()
+                    ) if row.max() >= 0.8 else [None] * 3
+                ),
+            )
             for c, row in zip(COMPARABLE, offers, strict=True) if c["purchasable"] == "withdrawn"
         ]
         assert_same_rows(analogs.purchasable_analogs(catalog), expected)
@@ -127,7 +152,9 @@ def assert_good_neighbours(rows: list, compounds: list[dict]) -> None:
 
 
 def test_neighbours_of_the_delivered_catalog(spark, medium_data):
-    assert_good_neighbours(search.compound_neighbours(spark, medium_data).collect(), comparable(stored_rows(medium_data, "compounds")))
+    assert_good_neighbours(
+        search.compound_neighbours(spark, medium_data).collect(), comparable(stored_rows(medium_data, "compounds"))
+    )
 
 
 def test_diverse_picks_of_the_delivered_catalog(spark, medium_data):
@@ -146,7 +173,9 @@ def assert_near_vectors(rows: list, vectors: dict[int, list], recall: float) ->
     matrix, k = np.array(list(points.values())), min(5, len(points) - 1)
     lists, n_good = defaultdict(list), 0
     for name, neighbour, rank, distance in rows:
-        assert name != neighbour and distance == pytest.approx(np.square(points[name] - points[neighbour]).sum(), rel=1e-12)
+        assert name != neighbour and distance == pytest.approx(
+            np.square(points[name] - points[neighbour]).sum(), rel=1e-12
+        )
         n_good += distance <= np.sort(np.square(matrix - points[name]).sum(axis=1))[k] + 1e-12
         lists[name].append((distance, neighbour, rank))
     assert lists.keys() == points.keys()

@@ -17,7 +17,9 @@ def test_records_are_the_same_in_every_format(spark, medium_data, tmp_path, file
     records = read_table(spark, medium_data, "raw_structures")
     options = {**(CSV_OPTIONS if file_format == "csv" else {}), "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
     options |= {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-    records.selectExpr("1 AS extra", *reversed(records.columns)).write.save(str(tmp_path / "whole"), file_format, **options)
+    records.selectExpr("1 AS extra", *reversed(records.columns)).write.save(
+        str(tmp_path / "whole"), file_format, **options
+    )
     records.drop("smiles").write.save(str(tmp_path / "partial"), file_format, **options)
     assert_same_rows(read_checked(spark, str(tmp_path / "whole"), "raw_structures", file_format), records)
     with pytest.raises(MissingColumnsError, match="smiles"):
