@@ -5,18 +5,19 @@ import inspect
 import logging
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from assaylake.jobs import all_jobs
-from assaylake.operators.catalog.index import SearchIndex
+from assaylake.operators.catalog.index import FeaturizerMismatchError, SearchIndex
 from assaylake.operators.catalog.setup import setup_and_verify
 from assaylake.operators.chemistry.fingerprint import CircularFingerprint
 from assaylake.operators.chemistry.morgan import MorganFingerprint
 from assaylake.operators.chemistry.recipe import Recipe
-from assaylake.operators.search.exact import DEFAULT_RESULTS
+from assaylake.operators.search.exact import DEFAULT_RESULTS, SCORES
 from assaylake.plans.catalog import BUILT_CATALOG, BUILT_INDEX
 from assaylake.session import get_session
-from assaylake.sources.inputs import read_checked
+from assaylake.sources.inputs import MissingColumnsError, read_checked
 from assaylake.sources.tables import Warehouse
 
 FEATURIZERS = {"circular": CircularFingerprint(), "morgan": MorganFingerprint()}
@@ -30,11 +31,14 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("assaylake").setLevel(logging.INFO)
-    result = options.action(get_session(options.master), options)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show(truncate=60)
+    try:
+        result = options.action(get_session(options.master), options)
+        if options.output:
+            result.write.parquet(options.output)
+        else:
+            result.show(truncate=60)
+    except (AnalysisException, FeaturizerMismatchError, MissingColumnsError) as error:
+        raise SystemExit(f"error: {error}") from error
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -57,9 +61,10 @@ def _search(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     index = SearchIndex(Warehouse(spark, options.warehouse), options.index)
     if not index.exists():
         raise SystemExit(f"there is no index {options.index} in {options.warehouse}")
+    how = options.results, options.score, options.exhaustive
     if options.bitstring is not None:
-        return index.search_bitstrings(options.bitstring, options.results, options.exhaustive)
-    return index.search_structures(options.smiles, options.results, options.exhaustive, FEATURIZERS[options.featurizer])
+        return index.search_bitstrings(options.bitstring, *how)
+    return index.search_structures(options.smiles, *how, FEATURIZERS[options.featurizer])
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -94,6 +99,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--smiles")
     query.add_argument("--bitstring")
     search.add_argument("--results", type=int, default=DEFAULT_RESULTS)
+    search.add_argument("--score", choices=SCORES, default="distance")
     search.add_argument("--exhaustive", action="store_true", help="score every compound, not only likely neighbours")
     search.set_defaults(action=_search)
     return parser

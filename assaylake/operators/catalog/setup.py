@@ -31,7 +31,7 @@ def setup_and_verify(
     """
     catalog = Catalog(warehouse, table_name)
     action = setup_action(catalog)
-    logger.info("catalog %s: %s", table_name, action)
+    logger.info("table %s: %s", table_name, action)
     if action == "build":
         catalog.build(source, recipe, file_format)
     elif action == "backfill":
@@ -46,7 +46,7 @@ def setup_and_verify(
         logger.warning("index %s is behind its catalog: %s", index_name, status.asDict())
 
     hits = index.search_structures(test_structure, exhaustive=True, featurizer=recipe.featurizer)
-    return hits.drop("query_id").withColumns({
+    return hits.drop("query_id", "error").withColumns({
         "catalog_rows": F.lit(compounds.count()).cast("long"),
         "index_rows": F.lit(status.index_rows).cast("long"),
         "ready": F.lit(status.ready),

@@ -1,6 +1,9 @@
 """Exact nearest compounds for query fingerprints or query structures, and scores for given pairs."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assaylake.functions import bits
@@ -9,22 +12,54 @@ from assaylake.operators.chemistry.graph import with_graph
 from assaylake.operators.chemistry.screening import invalid_smiles_message
 from assaylake.operators.scaling.joins import salted_join
 from assaylake.operators.search.matching import Matcher
-from assaylake.operators.search.metrics import BitCosine, Hamming, Tanimoto
+from assaylake.operators.search.metrics import BitCosine, BitMetric, Hamming, Tanimoto
 from assaylake.sources.workspace import materialize
 
 DEFAULT_RESULTS = 5
 HIT_COLUMNS = ["zinc_id", "smiles", "mwt", "logp", "purchasable"]
 
-# Each way of scoring, under the name of the result column that shows it.
-SCORES = {"distance": Hamming, "tanimoto": Tanimoto, "cosine": BitCosine}
+
+class Score(NamedTuple):
+    """One way to compare fingerprints, as a kernel for scans and as an expression for given pairs."""
+
+    kernel: type[BitMetric]
+    expression: Callable[[str, str, int], Column]
+    lower_is_closer: bool
+
+
+# Under the name of the result column that shows them.
+SCORES = {
+    "distance": Score(Hamming, bits.hamming, True),
+    "tanimoto": Score(Tanimoto, bits.tanimoto, False),
+    "cosine": Score(BitCosine, bits.cosine, False),
+}
+
+
+def bitstring_queries(spark: SparkSession, queries: DataFrame | str, num_results: int, n_bits: int) -> DataFrame:
+    """One bitstring or a table of them as `(query_id, k, words, error)`, with either `words` or `error` null."""
+    return _asked(spark, queries, "bitstring", num_results).select(
+        "query_id",
+        "k",
+        bits.bitstring_words("bitstring", n_bits).alias("words"),
+        bits.bitstring_error("bitstring", n_bits).alias("error"),
+    )
 
 
-def as_queries(spark: SparkSession, queries: DataFrame | str, column: str, num_results: int) -> DataFrame:
-    """One query or a table of them as `query_id`, `column` and `k`. Rows with null in `column` ask nothing."""
+def structure_queries(
+    spark: SparkSession, queries: DataFrame | str, num_results: int, featurizer: CircularFingerprint
+) -> DataFrame:
+    """One SMILES or a table of them as `(query_id, k, words, error)`, with either `words` or `error` null."""
+    fingerprinted = with_structure_words(_asked(spark, queries, "smiles", num_results), "query_id", featurizer)
+    error = F.when(F.col("words").isNull(), invalid_smiles_message("smiles"))
+    return materialize(fingerprinted.select("query_id", "k", "words", error.alias("error")))
+
+
+def _asked(spark: SparkSession, queries: DataFrame | str, column: str, num_results: int) -> DataFrame:
+    """Rows with null in `column` ask nothing. Those without their own `num_results` get the default."""
     if isinstance(queries, str):
         queries = spark.sql(f"SELECT 0L AS query_id, :text AS {column}", {"text": queries})
-    asked = F.col("num_results") if "num_results" in queries.columns else F.lit(None)
-    k = F.coalesce(asked, F.lit(num_results)).alias("k")
+    own = F.col("num_results") if "num_results" in queries.columns else F.lit(None)
+    k = F.coalesce(own, F.lit(num_results)).alias("k")
     return queries.where(F.col(column).isNotNull()).select("query_id", column, k)
 
 
@@ -45,7 +80,7 @@ def nearest_compounds(
     """For queries `(query_id, words, k)`, the `k` best rows of a catalog with `words`. Ties go to the smaller id."""
     if score not in SCORES:
         raise ValueError(f"score must be one of {list(SCORES)}, got {score!r}")
-    hits = Matcher(SCORES[score](n_bits), "query_id", "zinc_id").best(
+    hits = Matcher(SCORES[score].kernel(n_bits), "query_id", "zinc_id").best(
         queries.where("words IS NOT NULL").select("query_id", "k", F.col("words").alias("query")),
         catalog.where("words IS NOT NULL").select(*HIT_COLUMNS, F.col("words").alias("item")),
         "k",
@@ -65,10 +100,9 @@ def search_by_bitstring(
 
     A malformed query gets one row of rank 0 with an `error`, and does not disturb the others.
     """
-    queries = as_queries(compounds.sparkSession, queries, "bitstring", num_results)
-    queries = queries.withColumn("words", bits.bitstring_words("bitstring", n_bits))
-    hits = nearest_compounds(queries, packed_compounds(compounds, *HIT_COLUMNS, n_bits=n_bits), score, n_bits)
-    return _with_rejects(hits, queries.withColumn("error", bits.bitstring_error("bitstring", n_bits)))
+    queries = bitstring_queries(compounds.sparkSession, queries, num_results, n_bits)
+    catalog = packed_compounds(compounds, *HIT_COLUMNS, n_bits=n_bits)
+    return with_rejects(nearest_compounds(queries, catalog, score, n_bits), queries)
 
 
 def search_by_structure(
@@ -83,15 +117,13 @@ def search_by_structure(
     Queries and compounds both go through `featurizer`. A stored `ecfp` may stem from another one and is ignored. An
     invalid query gets one row of rank 0 with an `error`; invalid compounds are skipped.
     """
-    queries = as_queries(compounds.sparkSession, queries, "smiles", num_results)
-    queries = materialize(with_structure_words(queries, "query_id", featurizer))
+    queries = structure_queries(compounds.sparkSession, queries, num_results, featurizer)
     catalog = with_structure_words(compounds.select(*HIT_COLUMNS), "zinc_id", featurizer)
-    hits = nearest_compounds(queries, catalog, score, featurizer.n_bits)
-    error = F.when(F.col("words").isNull(), invalid_smiles_message("smiles"))
-    return _with_rejects(hits, queries.withColumn("error", error))
+    return with_rejects(nearest_compounds(queries, catalog, score, featurizer.n_bits), queries)
 
 
-def _with_rejects(hits: DataFrame, queries: DataFrame) -> DataFrame:
+def with_rejects(hits: DataFrame, queries: DataFrame) -> DataFrame:
+    """Add a row of rank 0 for each query that has an `error`."""
     rejects = queries.where("error IS NOT NULL").select("query_id", F.lit(0).alias("rank"), "error")
     return hits.unionByName(rejects, allowMissingColumns=True)
 

@@ -30,7 +30,7 @@ def tanimoto_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
 def indexed_search(spark: SparkSession, data_dir: str, *, warehouse: str | None = None) -> DataFrame:
     """The close neighbours of each query fingerprint, looked up in the stored index."""
     index = compound_index(Warehouse(spark, warehouse), data_dir)
-    return index.search_bitstrings(read_table(spark, data_dir, "search_queries"))
+    return index.search_bitstrings(read_table(spark, data_dir, "search_queries")).where("rank > 0").drop("error")
 
 
 def index_recall(spark: SparkSession, data_dir: str, *, warehouse: str | None = None) -> DataFrame:

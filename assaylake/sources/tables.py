@@ -16,6 +16,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from assaylake.operators.scaling.groups import latest
 from assaylake.operators.scaling.joins import match_keys
@@ -97,6 +98,18 @@ class Table:
     def read(self) -> DataFrame:
         return self._scan(self._existing_versions())
 
+    def read_matching(self, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
+        """The rows whose columns `on` occur in `wanted`, which is usually small. The table is then not shuffled."""
+        stored = self._scan(self._existing_versions())
+        keys = side_table(wanted.select(*on).distinct())
+        if keys is None:
+            return stored.limit(0)
+        if isinstance(keys.schema[0].dataType, LongType):
+            # Numeric ids tend to grow with time, so their range lets the scan skip most files.
+            first = F.col(on[0])
+            stored = stored.where(first.isNull() | first.between(*keys.agg(F.min(first), F.max(first)).first()))
+        return match_keys(stored, keys, on)
+
     def read_last_write(self) -> DataFrame:
         return self._scan(self._existing_versions()[-1:])
 
@@ -126,6 +139,9 @@ class Table:
         if not self.has_tag(tag):
             self._publish(rows, CHANGES, tag)
 
+    def needs_compaction(self) -> bool:
+        return len(self.current_versions()) > PENDING_BATCHES.of(self.spark)
+
     def compact(self) -> None:
         """Fold the appended rows into a new snapshot."""
         self.replace(self.read())
@@ -169,12 +185,13 @@ class KeyedTable(Table):
     def append(self, rows: DataFrame, tag: str | None = None) -> None:
         """Merge in rows that hold each key at most once."""
         super().append(rows, tag)
-        if len(self.current_versions()) > PENDING_BATCHES.of(self.spark):
+        if self.needs_compaction():
             self.compact()
 
     def compact(self) -> None:
-        """Fold the pending changes into a new snapshot."""
-        self.replace(self.winners().sortWithinPartitions(*self.keys))
+        """Fold the pending changes into a new snapshot, if there are any."""
+        if len(self.current_versions()) > 1:
+            self.replace(self.winners().sortWithinPartitions(*self.keys))
 
     def read(self) -> DataFrame:
         return self.winners()
@@ -192,9 +209,7 @@ class KeyedTable(Table):
 
     def read_matching(self, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
         """The winning rows whose key columns `on` occur in `wanted`. Other rows are dropped before resolving."""
-        keys = side_table(wanted.select(*on).distinct())
-        stored = super().read()
-        return stored.limit(0) if keys is None else latest(match_keys(stored, keys, on), self.keys, self.order)
+        return latest(super().read_matching(wanted, on), self.keys, self.order)
 
 
 class RevisedTable(KeyedTable):

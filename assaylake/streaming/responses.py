@@ -41,12 +41,10 @@ class ResponseLog:
         touched = side_table(batch.groupBy("request_id").agg(F.min("seq").alias("first_new")))
         if touched is None or self.log.has_tag(tag):
             return
-        # Request ids grow with time, so this range lets the scans skip most files of both tables.
-        in_range = F.col("request_id").between(*touched.agg(F.min("request_id"), F.max("request_id")).first())
-        logged = self.log.read_matching(touched, ["request_id"]).where(in_range)
+        logged = self.log.read_matching(touched, ["request_id"])
         starts = side_table(_resume_points(touched, logged))
 
-        received = self.inbox.read().where(in_range).join(starts, "request_id")
+        received = self.inbox.read_matching(touched, ["request_id"]).join(starts, "request_id")
         tail = response_events(received.where("start IS NULL OR seq > start.seq"))
         shifts = {"out_seq": "n_events", "turn": "n_turns", "output_index": "n_items", "resume_index": "n_items"}
         shifted = tail.join(starts, "request_id").withColumns(

@@ -44,12 +44,13 @@ class ThreadHistory:
         new_events = batch.where("seq IS NOT NULL").select(*threads.EVENT_COLUMNS)
         known = new_requests.select(*_REQUEST_COLUMNS)
         if self.requests.exists():
-            known = known.unionByName(self.requests.read())
+            known = materialize(known.unionByName(self.requests.read_matching(new_events, ["request_id"])))
 
         versions = threads.received_messages(new_events, known)
         versions = versions.unionByName(threads.sent_messages(new_requests), allowMissingColumns=True)
         if self.early_events.exists():
-            versions = versions.unionByName(threads.received_messages(self.early_events.read(), new_requests))
+            waiting = self.early_events.read_matching(new_requests, ["request_id"])
+            versions = versions.unionByName(threads.received_messages(waiting, new_requests))
         if self.messages.exists():
             versions = materialize(versions)
             versions = versions.unionByName(self.messages.read_matching(versions, threads.MESSAGE_KEY).drop("revision"))

@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from assaylake import settings
 from assaylake.operators.catalog import records, store
 from assaylake.operators.catalog.index import FeaturizerMismatchError, SearchIndex
 from assaylake.operators.catalog.setup import ASPIRIN, setup_and_verify
@@ -170,7 +171,10 @@ class TestSearchIndex:
         queries = frame(spark, "query_id bigint, bitstring string", enumerate(map(bitstring, (here, there, [901], []))))
         expected = [(0, "new", 0), (1, "moved", 0), (2, "tiny", 2), (3, "tiny", 1)]
         assert_same_rows(index.search_bitstrings(queries, 1).select("query_id", "zinc_id", "distance"), expected)
-        index.compact()
+        with configured(spark, {settings.PENDING_BATCHES.key: 2}):
+            index.apply(changes)
+        assert len(index.postings.current_versions()) == len(index.entries.current_versions()) == 1
+        assert index.postings.read().where("zinc_id = 'gone'").isEmpty()
         assert_same_rows(index.search_bitstrings(queries, 1).select("query_id", "zinc_id", "distance"), expected)
 
     @pytest.mark.parametrize("limits", [{}, NO_BROADCAST])

@@ -19,7 +19,7 @@ def test_run_writes_the_result(spark, small_data, tmp_path):
         main(["run", "trials_by_phase", "--data", small_data, "--warehouse", str(tmp_path)])
 
 
-def test_set_up_a_catalog_with_toolkit_values_and_search_it(spark, small_data, tmp_path):
+def test_set_up_a_catalog_with_toolkit_values_and_search_it(spark, small_data, tmp_path, capsys):
     deliver(
         tmp_path, "raw_structures", [{"record_id": i, "smiles": s} for i, s in enumerate(["CCO", "?", "Oc1ccccc1"])]
     )
@@ -30,6 +30,24 @@ def test_set_up_a_catalog_with_toolkit_values_and_search_it(spark, small_data, t
     with pytest.raises(SystemExit, match="no index"):
         main(["search", *index, "--smiles", "C"])
     main(["setup", *index, *sources, "--published-logp"])
-    main(["search", *index, "--smiles", "C1=CC=CC=C1O", "--results", "1", "--output", str(tmp_path / "hits")])
-    expected = [(0, 1, "ZINC000000000002", "Oc1ccccc1", 94.11, 1.3922, "for-sale", 0)]
+    main(
+        [
+            "search",
+            *index,
+            "--smiles",
+            "C1=CC=CC=C1O",
+            "--results",
+            "1",
+            "--score",
+            "tanimoto",
+            "--output",
+            str(tmp_path / "hits"),
+        ]
+    )
+    expected = [(0, 1, "ZINC000000000002", "Oc1ccccc1", 94.11, 1.3922, "for-sale", 1.0, None)]
     assert_same_rows(spark.read.parquet(str(tmp_path / "hits")), expected)
+
+    main(["search", *index, "--smiles", "C1CC"])
+    assert "Error: Invalid SMILES string: C1CC" in capsys.readouterr().out
+    with pytest.raises(SystemExit, match="holds 'morgan-r2-1024'"):
+        main(["search", *index, "--featurizer", "circular", "--smiles", "C"])
