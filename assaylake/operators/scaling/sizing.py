@@ -1,10 +1,11 @@
 """Size checks that stand in front of every broadcast, and task counts that follow the size of the data."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from assaylake.settings import BROADCAST_BYTES, BROADCAST_ROWS, SHUFFLE_PARTITIONS
 from assaylake.sources.workspace import materialize
@@ -39,12 +40,17 @@ def side_table(rows: DataFrame) -> DataFrame | None:
     return F.broadcast(rows) if fits else rows
 
 
-def fetch_if_small(rows: DataFrame, row_bytes: int | None = None) -> pa.Table | None:
-    """`rows` as an Arrow table if they may be broadcast, else None. A known `row_bytes` saves measuring them first."""
-    if row_bytes is None:
+def fetch_if_small(rows: DataFrame, column_bytes: Mapping[str, int | None] | None = None) -> pa.Table | None:
+    """`rows` as an Arrow table if they may be broadcast, else None.
+
+    If `column_bytes` gives the size of every column that is not a number, the rows need not be measured first.
+    """
+    known = column_bytes or {}
+    sizes = [8 if isinstance(field.dataType, NumericType) else known.get(field.name) for field in rows.schema]
+    if None in sizes:
         _, fits = _measure(rows)
         return rows.toArrow() if fits else None
-    most = min(BROADCAST_ROWS.of(rows.sparkSession), BROADCAST_BYTES.of(rows.sparkSession) // row_bytes)
+    most = min(BROADCAST_ROWS.of(rows.sparkSession), BROADCAST_BYTES.of(rows.sparkSession) // sum(sizes))
     fetched = rows.limit(most + 1).toArrow()
     return fetched if fetched.num_rows <= most else None
 

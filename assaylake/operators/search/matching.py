@@ -11,7 +11,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
@@ -58,12 +58,7 @@ class Matcher:
         return self._candidates(queries, items, self._fetch(queries)).drop("_merit")
 
     def _fetch(self, queries: DataFrame) -> pa.Table | None:
-        if self.on:
-            return None
-        fixed = self.metric.query_bytes()
-        if fixed is not None and all(kind in ("int", "bigint") for name, kind in queries.dtypes if name != "query"):
-            return fetch_if_small(queries, fixed + 8 * len(queries.columns))
-        return fetch_if_small(queries)
+        return None if self.on else fetch_if_small(queries, {"query": self.metric.query_bytes()})
 
     def _candidates(self, queries: DataFrame, items: DataFrame, fetched: pa.Table | None) -> DataFrame:
         of_query = [field for field in queries.schema if field.name != "query"]
@@ -89,29 +84,28 @@ class Matcher:
         on = list(self.on)
         sides = queries.select(*on, F.lit(True).alias("_asks")).union(items.select(*on, F.lit(False)))
         counts = sides.groupBy(*on).agg(
-            F.ceil(F.count_if("_asks") / TILE_ROWS.of(spark)).cast("int").alias("_query_tiles"),
-            F.ceil(F.count_if(~F.col("_asks")) / TILE_ROWS.of(spark)).cast("int").alias("_item_tiles"),
+            F.ceil(F.count_if("_asks") / TILE_ROWS.of(spark)).cast("int").alias("_n_query_tiles"),
+            F.ceil(F.count_if(~F.col("_asks")) / TILE_ROWS.of(spark)).cast("int").alias("_n_item_tiles"),
         )
-        large = side_table(counts.where("_query_tiles > 1 OR _item_tiles > 1")) if on else None
-        constant = {"_query_tiles": 1, "_item_tiles": 1} if on else counts.first().asDict()
+        large = side_table(counts.where("_n_query_tiles > 1 OR _n_item_tiles > 1")) if on else None
+        uniform = {"_n_query_tiles": 1, "_n_item_tiles": 1} if on else counts.first().asDict()
+        tile = [*on, "_query_tile", "_item_tile"]
+
+        def n_tiles(side: str) -> Column:
+            name = f"_n_{side}_tiles"
+            return F.greatest(F.lit(uniform[name]) if large is None else F.col(name), F.lit(1))
 
         def tiled(rows: DataFrame, key: str, own: str, other: str) -> GroupedData:
-            if large is None:
-                rows = rows.withColumns({name: F.lit(value) for name, value in constant.items()})
-            else:
-                rows = rows.join(large, on, "left")
-            rows = rows.withColumn(own, F.pmod(F.hash(key), F.greatest(own, F.lit(1))))
-            rows = rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.greatest(other, F.lit(1)) - 1)))
-            tile = [*on, "_query_tiles", "_item_tiles"]
+            rows = (rows if large is None else rows.join(large, on, "left")).withColumns({
+                f"_{own}_tile": F.pmod(F.hash(key), n_tiles(own)),
+                f"_{other}_tile": F.explode(F.sequence(F.lit(0), n_tiles(other) - 1)),
+            })
             # A fixed count, because tiles take far longer than their size in bytes suggests.
             rows = rows.repartition(SHUFFLE_PARTITIONS.of(spark), *tile)
             # Renaming gives the columns new identities, in case both sides stem from one table.
             return rows.toDF(*rows.columns).groupBy(*tile)
 
-        return (
-            tiled(queries, self.query_key, "_query_tiles", "_item_tiles"),
-            tiled(items, self.item_key, "_item_tiles", "_query_tiles"),
-        )
+        return tiled(queries, self.query_key, "query", "item"), tiled(items, self.item_key, "item", "query")
 
 
 @dataclass(frozen=True)

@@ -46,6 +46,8 @@ class Warehouse:
         """Open the tables under `root`, or start an empty warehouse in the shared scratch folder."""
         self.spark = spark
         self.root = (root or scratch_folder(spark)).rstrip("/")
+        if re.search(r"[*?\[\]{}]", self.root):
+            raise ValueError(f"Spark would take this folder for a pattern and not find its tables: {self.root}")
 
     def path_of(self, name: str) -> str:
         if not re.fullmatch(r"[A-Za-z][A-Za-z0-9_]*", name):

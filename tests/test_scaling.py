@@ -108,9 +108,9 @@ def test_nothing_beyond_a_limit_is_broadcast(spark, skewed, limit):
     def hinted() -> bool:
         return "broadcast" in side_table(skewed)._jdf.queryExecution().analyzed().toString()
 
-    assert hinted() and fetch_if_small(skewed).num_rows == fetch_if_small(skewed, 30).num_rows == 500
+    assert hinted() and fetch_if_small(skewed).num_rows == fetch_if_small(skewed, {"part": 1}).num_rows == 500
     with configured(spark, {limit.key: 499}):
-        assert not hinted() and fetch_if_small(skewed) is None and fetch_if_small(skewed, 30) is None
+        assert not hinted() and fetch_if_small(skewed) is None and fetch_if_small(skewed, {"part": 1}) is None
 
 
 @pytest.mark.parametrize("batch", [5, 10_000])

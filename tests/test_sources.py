@@ -6,7 +6,7 @@ from pyspark.errors import PySparkException
 from assaylake import settings
 from assaylake.sources import workspace
 from assaylake.sources.inputs import CSV_OPTIONS, MissingColumnsError, read_checked, read_table
-from assaylake.sources.tables import KeyedTable, RevisedTable, TableNotFoundError
+from assaylake.sources.tables import KeyedTable, RevisedTable, TableNotFoundError, Warehouse
 from tests.comparison import assert_same_rows
 from tests.conftest import configured
 from tests.rows import frame
@@ -82,6 +82,11 @@ def test_table_names_cannot_leave_the_warehouse(warehouse):
         warehouse.table("../elsewhere")
 
 
+def test_a_warehouse_cannot_lie_where_its_tables_would_seem_missing(spark, tmp_path):
+    with pytest.raises(ValueError, match="pattern"):
+        Warehouse(spark, str(tmp_path / "tables[1]"))
+
+
 def test_intermediate_results_go_to_the_configured_shared_folder(spark):
     shared = Path(spark.conf.get(workspace.CHECKPOINT_SETTING))
     before = set(shared.glob("*/rdd-*"))
