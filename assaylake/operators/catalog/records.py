@@ -9,7 +9,7 @@ from assaylake.functions import bits, json
 from assaylake.functions.identity import compound_id
 from assaylake.functions.text import has_text
 from assaylake.operators.chemistry.fingerprint import DEFAULT_FINGERPRINT, CircularFingerprint
-from assaylake.operators.chemistry.graph import with_graph
+from assaylake.operators.chemistry.graph import once_per_structure
 from assaylake.operators.chemistry.recipe import Recipe
 from assaylake.operators.scaling.blocks import table_running_counts
 from assaylake.operators.scaling.sizing import deal
@@ -42,7 +42,8 @@ def ingest_records(records: DataFrame, table: Table, quarantine: Table) -> None:
 
 def with_ecfp(rows: DataFrame, key: str, featurizer: CircularFingerprint = DEFAULT_FINGERPRINT) -> DataFrame:
     """Add `ecfp`, the fingerprint of `smiles` as floats, which is null for an invalid structure."""
-    return with_structure_words(rows, key, featurizer).select(*rows.columns, _ecfp(featurizer))
+    packed = with_structure_words(rows, key, featurizer)
+    return deal(packed, key, sized_like=rows).select(*rows.columns, _ecfp(featurizer))
 
 
 def catalog_rows(records: DataFrame, recipe: Recipe) -> DataFrame:
@@ -51,7 +52,7 @@ def catalog_rows(records: DataFrame, recipe: Recipe) -> DataFrame:
     words = bits.bitstring_words("bitstring", recipe.featurizer.n_bits)
     described = materialize(recipe.describe(typed, "record_id").withColumn("words", words).drop("bitstring"))
     numbered, _ = _number_valid(described.select("record_id", "valid"))
-    return deal(described, "record_id").join(numbered.hint("merge"), "record_id").select(
+    return deal(described, "record_id", sized_like=records).join(numbered.hint("merge"), "record_id").select(
         "*",
         compound_id(F.col("number") + 1).alias("zinc_id"),
         F.lit("clean").alias("reactive"),
@@ -65,7 +66,7 @@ def expand_catalog(records: DataFrame, size: int | Callable[[int], int]) -> Data
 
     `size` may be a function of the number of valid records.
     """
-    screened = materialize(with_graph(records.select("record_id", "smiles"), "record_id").drop("atoms"))
+    screened = materialize(once_per_structure(records.select("record_id", "smiles"), "record_id"))
     seeds, n_seeds = _number_valid(screened)
     wanted = size(n_seeds) if callable(size) else size
     slots = records.sparkSession.range(wanted if n_seeds else 0).withColumn("number", F.col("id") % max(n_seeds, 1))

@@ -6,11 +6,14 @@ neighbours listed. Rows are shuffled once, before they are exploded; all later s
 is larger than one input row, so repeated structures cause no skew.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from assaylake.functions.binding import bind
 from assaylake.operators.chemistry.elements import AROMATIC_SYMBOLS, SYMBOLS, VALENCES
+from assaylake.operators.scaling.joins import salted_join
 from assaylake.operators.scaling.sizing import deal
 
 SINGLE, DOUBLE, TRIPLE, AROMATIC = 1, 2, 3, 4
@@ -42,9 +45,17 @@ def with_graph(rows: DataFrame, key: str, smiles: str = "smiles") -> DataFrame:
     return _with_atoms(_with_links(_with_rings(molecules))).select("source.*", "valid", "atoms")
 
 
-def valid_molecules(rows: DataFrame, key: str, smiles: str = "smiles") -> DataFrame:
-    """The rows whose structure is valid, with `atoms`."""
-    return with_graph(rows, key, smiles).where("valid").drop("valid")
+def once_per_structure(
+    rows: DataFrame, key: str, describe: Callable[[DataFrame], DataFrame] | None = None, smiles: str = "smiles"
+) -> DataFrame:
+    """Add `valid` and the columns that `describe` derives from `atoms`, working on each distinct text only once.
+
+    Reading a structure costs far more than shuffling it, and one structure may fill a large share of a table.
+    """
+    molecules = with_graph(rows.select(smiles).distinct(), smiles, smiles)
+    described = (describe(molecules) if describe else molecules).drop("atoms")
+    joined = salted_join(rows, described, [smiles], [key], "left").fillna({"valid": False})
+    return joined.select(*rows.columns, *described.drop(smiles).columns)
 
 
 def atom_table(molecules: DataFrame, key: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from assaylake.operators.chemistry.descriptors import AtomTypes, with_descriptors
 from assaylake.operators.chemistry.fingerprint import DEFAULT_FINGERPRINT, CircularFingerprint
-from assaylake.operators.chemistry.graph import with_graph
+from assaylake.operators.chemistry.graph import once_per_structure
 from assaylake.operators.chemistry.logp import with_atom_typed_logp
 
 
@@ -20,7 +20,10 @@ class Recipe:
 
     def describe(self, rows: DataFrame, key: str) -> DataFrame:
         """Add `valid`, `mwt`, `logp`, `ring_count`, `n_features` and `bitstring` to rows with `smiles`."""
-        molecules = with_descriptors(with_graph(rows, key), AtomTypes.load(self.atom_types))
+        return once_per_structure(rows, key, self._describe_molecules)
+
+    def _describe_molecules(self, molecules: DataFrame) -> DataFrame:
+        molecules = with_descriptors(molecules, AtomTypes.load(self.atom_types))
         if self.published_logp:
             molecules = with_atom_typed_logp(molecules).drop("atom_types")
         return self.featurizer.apply(molecules)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from assaylake.functions import bits
 from assaylake.functions.text import terms
-from assaylake.operators.chemistry.graph import valid_molecules
+from assaylake.operators.chemistry.graph import once_per_structure
 from assaylake.operators.conversations.requests import questions
 from assaylake.operators.search.exact import packed_compounds
 from assaylake.sources.workspace import materialize
@@ -23,15 +23,11 @@ def _split(label: str, held_out: Column) -> Column:
 
 def predict_logp(records: DataFrame) -> DataFrame:
     """Learn `logp_measured` as a sum of one contribution per atom type, by ridge regression on the type counts."""
-    molecules = valid_molecules(records.select("record_id", "smiles", "logp_measured"), "record_id")
-    rows = materialize(
-        molecules.select(
-            "record_id",
-            _split("logp_measured", F.col("record_id") % 5 == 0),
-            F.col("logp_measured").alias("label"),
-            F.expr("transform(atoms, a -> concat_ws(' ', a.symbol, a.aromatic, a.n_h, a.charge))").alias("types"),
-        )
-    )
+    types = F.expr("transform(atoms, a -> concat_ws(' ', a.symbol, int(a.aromatic), a.n_h, a.charge))")
+    split = _split("logp_measured", F.col("record_id") % 5 == 0)
+    labelled = records.select("record_id", "smiles", split, F.col("logp_measured").alias("label"))
+    typed = once_per_structure(labelled, "record_id", lambda molecules: molecules.withColumn("types", types))
+    rows = materialize(typed.where("valid"))
     train = rows.where("split = 'train'")
     if train.isEmpty():
         return rows.select("record_id", "split", F.lit(None).cast("double").alias("predicted"))

@@ -23,11 +23,12 @@ def salted_join(
 
     The rows of a hot key are dealt over salts by the hash of `spread_by`, and only that key's lookup rows are copied.
     Finding hot keys costs one pass over the key columns of `facts`, so materialize `facts` if they are costly.
+    `lookup` is never broadcast: it is not measured, and Spark's estimate of derived tables can be far too low.
     """
     on = list(on)
     hot = oversized_groups(facts, on, rows_per_salt.of(facts.sparkSession), "_salts")
     if hot is None:
-        return facts.join(lookup, on, how)
+        return facts.join(lookup.hint("merge"), on, how)
     hot = hot.select(F.struct(*on).alias("_key"), "_salts")
     salts = F.coalesce("_salts", F.lit(1))
 
@@ -36,7 +37,7 @@ def salted_join(
 
     facts = with_salts(facts).select(*facts.columns, F.pmod(F.hash(*spread_by), salts).alias("_salt"))
     lookup = with_salts(lookup).select(*lookup.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt"))
-    return facts.join(lookup, [*on, "_salt"], how).drop("_salt")
+    return facts.join(lookup.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
 def match_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "left_semi") -> DataFrame:

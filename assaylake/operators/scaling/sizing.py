@@ -23,9 +23,12 @@ def task_count(rows: DataFrame) -> int:
     return min(wanted, SHUFFLE_PARTITIONS.of(spark))
 
 
-def deal(rows: DataFrame, *keys: str) -> DataFrame:
-    """Partition rows that take far more work than their bytes suggest, which adaptive execution would bunch up."""
-    return rows.repartition(task_count(rows), *keys)
+def deal(rows: DataFrame, *keys: str, sized_like: DataFrame | None = None) -> DataFrame:
+    """Partition rows that take far more work than their bytes suggest, which adaptive execution would bunch up.
+
+    Spark overestimates the result of a join. `sized_like` names a table to judge by instead.
+    """
+    return rows.repartition(task_count(rows if sized_like is None else sized_like), *keys)
 
 
 def side_table(rows: DataFrame) -> DataFrame | None:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from assaylake.functions import bits
 from assaylake.operators.chemistry.fingerprint import DEFAULT_FINGERPRINT, CircularFingerprint
-from assaylake.operators.chemistry.graph import with_graph
+from assaylake.operators.chemistry.graph import once_per_structure
 from assaylake.operators.chemistry.screening import invalid_smiles_message
 from assaylake.operators.scaling.joins import salted_join
 from assaylake.operators.search.matching import Matcher
@@ -70,8 +70,8 @@ def packed_compounds(compounds: DataFrame, *columns: str, n_bits: int = bits.N_B
 
 def with_structure_words(rows: DataFrame, key: str, featurizer: CircularFingerprint = DEFAULT_FINGERPRINT) -> DataFrame:
     """Add `words`, the packed fingerprint of `smiles`, which is null for an invalid structure."""
-    fingerprinted = featurizer.apply(with_graph(rows, key))
-    return fingerprinted.select(*rows.columns, bits.bitstring_words("bitstring", featurizer.n_bits).alias("words"))
+    words = bits.bitstring_words("bitstring", featurizer.n_bits).alias("words")
+    return once_per_structure(rows, key, lambda m: featurizer.apply(m).select("smiles", "valid", words)).drop("valid")
 
 
 def nearest_compounds(

@@ -144,7 +144,8 @@ SCORE_CHANGES_SQL = """
     WITH changed AS (
         SELECT DISTINCT change_id, zinc_id, to_bitstring(ecfp) AS bitstring FROM {changes} WHERE change_type != 'delete'
     ), paired AS (
-        SELECT change_id, zinc_id, bitstring, to_bitstring(ecfp) AS stored FROM changed JOIN {compounds} USING (zinc_id)
+        SELECT /*+ MERGE(changed) */ change_id, zinc_id, bitstring, to_bitstring(ecfp) AS stored
+        FROM changed JOIN {compounds} USING (zinc_id)
     ), packed AS (
         SELECT *, pack_bitstring(bitstring) AS new, pack_bitstring(stored) AS old FROM paired
     )

@@ -1,5 +1,7 @@
 """Jobs on suppliers' structures: validity, atoms and bonds, descriptors and fingerprints."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,11 @@ def _structures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _molecules(spark: SparkSession, data_dir: str) -> DataFrame:
-    return graph.valid_molecules(_structures(spark, data_dir), "record_id")
+    return graph.with_graph(_structures(spark, data_dir), "record_id")
+
+
+def _described(spark: SparkSession, data_dir: str, describe: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    return graph.once_per_structure(_structures(spark, data_dir), "record_id", describe)
 
 
 def screen_structures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,41 +46,42 @@ def structure_bonds(spark: SparkSession, data_dir: str) -> DataFrame:
 def molecular_descriptors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Molecular weight, additive logP and ring count of every valid structure."""
     types = AtomTypes.load(read_table(spark, data_dir, "atom_types"))
-    return with_descriptors(_molecules(spark, data_dir), types).select("record_id", "mwt", "logp", "ring_count")
+    described = _described(spark, data_dir, lambda molecules: with_descriptors(molecules, types))
+    return described.where("valid").select("record_id", "mwt", "logp", "ring_count")
 
 
 def circular_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 1,024-bit fingerprint of radius 2 of every record; null for invalid structures."""
-    molecules = graph.with_graph(_structures(spark, data_dir), "record_id")
-    return CircularFingerprint().apply(molecules).select("record_id", "n_features", "bitstring")
+    return _described(spark, data_dir, CircularFingerprint().apply).select("record_id", "n_features", "bitstring")
 
 
 def normalize_aromaticity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid structure after aromaticity perception, with a fingerprint that is the same for all its spellings."""
     aromatic_bonds = graph.count_bonds(f"link.bond_code = {graph.AROMATIC}")
-    written = _molecules(spark, data_dir).withColumn("n_written_aromatic_bonds", aromatic_bonds)
-    perceived = aromaticity.normalize(written).withColumns({
-        "n_aromatic_bonds": aromatic_bonds,
-        "n_aromatic_atoms": F.size(F.filter("atoms", lambda atom: atom["aromatic"])),
-    })
-    return CircularFingerprint().apply(perceived)
+    aromatic_atoms = F.array_size(F.filter("atoms", lambda atom: atom["aromatic"]))
+
+    def describe(molecules: DataFrame) -> DataFrame:
+        perceived = aromaticity.normalize(molecules.withColumn("n_written_aromatic_bonds", aromatic_bonds))
+        counted = perceived.withColumns({"n_aromatic_bonds": aromatic_bonds, "n_aromatic_atoms": aromatic_atoms})
+        return CircularFingerprint().apply(counted)
+
+    return _described(spark, data_dir, describe).where("valid").drop("valid")
 
 
 def toolkit_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record's Morgan fingerprint with RDKit's bit positions; null for invalid structures."""
-    molecules = graph.with_graph(_structures(spark, data_dir), "record_id")
-    return MorganFingerprint().apply(molecules).select("record_id", "n_features", "bitstring")
+    return _described(spark, data_dir, MorganFingerprint().apply).select("record_id", "n_features", "bitstring")
 
 
 def atom_typed_logp(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Wildman-Crippen logP of every valid structure."""
-    return with_atom_typed_logp(_molecules(spark, data_dir)).select("record_id", "smiles", "logp")
+    return _described(spark, data_dir, with_atom_typed_logp).where("valid").select("record_id", "smiles", "logp")
 
 
 def drug_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each valid structure passes the rule of five, and its share of saturated carbons."""
     types = AtomTypes.load(read_table(spark, data_dir, "atom_types"))
-    rated = with_drug_likeness(_molecules(spark, data_dir), types)
+    rated = _described(spark, data_dir, lambda molecules: with_drug_likeness(molecules, types)).where("valid")
     return rated.select("record_id", *RULE_OF_FIVE, "n_violations", "drug_like", "fraction_csp3")
 
 

@@ -19,9 +19,14 @@ def test_no_job_ends_in_a_cross_join_or_row_at_a_time_python(spark, small_data,
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
 
 
-def test_fingerprints_take_one_shuffle_and_no_python(spark, small_data):
+def test_tokens_are_never_shuffled(spark, small_data):
+    plan = plan_of(chemistry.structure_atoms(spark, small_data))
+    assert plan.count("Exchange") == 1 and plan.index("posexplode(tokens") < plan.index("Exchange")
+
+
+def test_fingerprints_read_each_structure_once_and_without_python(spark, small_data):
     plan = plan_of(chemistry.circular_fingerprint(spark, small_data))
-    assert plan.count("Exchange") == 1 and "Python" not in plan
+    assert plan.count("posexplode(tokens") == 1 and "Python" not in plan
     assert "ReadSchema: struct<record_id:bigint,smiles:string>" in plan
 
 
