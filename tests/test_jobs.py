@@ -1,6 +1,7 @@
 """Every ready-made job: against its SQL where it has one, and on empty tables."""
 
 import os
+import re
 from importlib.resources import files
 
 import pytest
@@ -8,7 +9,7 @@ import pytest
 from assaylake.jobs import all_jobs
 from assaylake.plans.sql import sql_for
 from assaylake.sources.schemas import SCHEMAS
-from tests.comparison import assert_same_rows, duckdb_result
+from tests.comparison import assert_same_rows, duckdb_result, plan_of
 from tests.conftest import NO_BROADCAST, SPLIT_GROUPS, configured
 from tests.rows import deliver
 
@@ -42,5 +43,7 @@ def test_job_equals_its_sql_when_everything_counts_as_large(spark, small_data, n
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_job_copes_with_empty_tables(spark, empty_data, name):
-    assert len(JOBS[name](spark, empty_data).collect()) == (name == "index_status")
+def test_job_copes_with_empty_tables_and_plans_no_cross_join(spark, empty_data, name):
+    result = JOBS[name](spark, empty_data)
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan_of(result))
+    assert len(result.collect()) == (name == "index_status")

@@ -2,21 +2,8 @@
 
 import re
 
-import pytest
-from pyspark.sql import DataFrame
-
-from assaylake.jobs import all_jobs
 from assaylake.plans import chemistry, clinical, conversations, search
-
-
-def plan_of(result: DataFrame) -> str:
-    return result._jdf.queryExecution().executedPlan().toString()
-
-
-@pytest.mark.parametrize("name", all_jobs())
-def test_no_job_ends_in_a_cross_join_or_row_at_a_time_python(spark, small_data, name):
-    plan = plan_of(all_jobs()[name](spark, small_data))
-    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
+from tests.comparison import plan_of
 
 
 def test_tokens_are_never_shuffled(spark, small_data):
