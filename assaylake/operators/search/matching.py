@@ -17,7 +17,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from assaylake.operators.scaling.groups import top_k
 from assaylake.operators.scaling.sizing import fetch_if_small, side_table
-from assaylake.operators.search.metrics import Metric
+from assaylake.operators.search.metrics import Metric, Pairs
 from assaylake.settings import SHUFFLE_PARTITIONS, TILE_ROWS
 
 # The size of one score matrix. It fits the processor's cache.
@@ -45,9 +45,9 @@ class Matcher:
             deepest = k
         else:
             deepest = queries.agg(F.max("_k")).first()[0] if fetched is None else pc.max(fetched["_k"]).as_py()
-        order = [-F.col("_merit"), self.item_key]
+        order = ["_cost", self.item_key]
         ranked = top_k(self._candidates(queries, items, fetched), [self.query_key], order, deepest or 0)
-        return ranked.where("rank <= _k").drop("_k", "_merit")
+        return ranked.where("rank <= _k").drop("_k", "_cost")
 
     def shortlist(self, queries: DataFrame, items: DataFrame, k: int) -> DataFrame:
         """An unranked superset of each query's `k` best items in each of its groups."""
@@ -55,7 +55,7 @@ class Matcher:
 
     def all(self, queries: DataFrame, items: DataFrame) -> DataFrame:
         """Every pair that the metric lets match."""
-        return self._candidates(queries, items, self._fetch(queries)).drop("_merit")
+        return self._candidates(queries, items, self._fetch(queries)).drop("_cost")
 
     def _fetch(self, queries: DataFrame) -> pa.Table | None:
         return None if self.on else fetch_if_small(queries, {"query": self.metric.query_bytes()})
@@ -63,7 +63,7 @@ class Matcher:
     def _candidates(self, queries: DataFrame, items: DataFrame, fetched: pa.Table | None) -> DataFrame:
         of_query = [field for field in queries.schema if field.name != "query"]
         of_item = [field for field in items.schema if field.name not in ("item", *self.on)]
-        scores = [StructField(name, DoubleType()) for name in ("score", "_merit")]
+        scores = [StructField(name, DoubleType()) for name in ("score", "_cost")]
         schema = StructType([StructField(field.name, field.dataType) for field in of_query + of_item] + scores)
         kernel = _Kernel(self.metric, self.item_key, [f.name for f in of_query], [f.name for f in of_item])
         if fetched is None:
@@ -133,25 +133,27 @@ class _Kernel:
             part = queries.slice(start, step)
             asked = part["query"].combine_chunks()
             scores = score(asked)
-            chosen = ~np.isnan(scores)
             if "_k" in part.column_names:
-                chosen &= _leaders(np.where(chosen, self.metric.merit(scores), -np.inf), part["_k"].to_numpy())
-            pairs = np.nonzero(chosen)
+                pairs = _cheapest(self.metric.cost(scores), part["_k"].to_numpy())
+            else:
+                pairs = np.nonzero(~np.isnan(scores))
             yield self._rows(part, items, pairs, self.metric.refine(asked, held, pairs, scores[pairs]))
 
-    def _rows(self, queries: pa.Table, items: pa.Table, pairs: tuple[np.ndarray, ...], scores: np.ndarray) -> pa.Table:
+    def _rows(self, queries: pa.Table, items: pa.Table, pairs: Pairs, scores: np.ndarray) -> pa.Table:
         left = queries.select(self.query_columns).take(pairs[0])
         right = items.select(self.item_columns).take(pairs[1])
-        names = [*self.query_columns, *self.item_columns, "score", "_merit"]
-        return pa.table([*left.columns, *right.columns, scores, self.metric.merit(scores)], names=names)
+        names = [*self.query_columns, *self.item_columns, "score", "_cost"]
+        return pa.table([*left.columns, *right.columns, scores, self.metric.cost(scores)], names=names)
 
 
-def _leaders(merit: np.ndarray, k: np.ndarray) -> np.ndarray:
-    """Mark the `k[row]` highest cells of each row. Among equals, the leftmost win."""
-    k = np.minimum(k, merit.shape[1])[:, None]
+def _cheapest(costs: np.ndarray, k: np.ndarray) -> Pairs:
+    """The `k[row]` lowest cells of each row, never a NaN. Among equals, the leftmost win."""
+    k = np.minimum(k, costs.shape[1])
     deepest = int(k.max())
-    highest = np.sort(np.partition(merit, -deepest, axis=1)[:, -deepest:], axis=1)
-    cutoff = np.take_along_axis(highest, deepest - k, axis=1)
-    tied = merit == cutoff
-    places_left = k - (highest > cutoff).sum(axis=1, keepdims=True)
-    return (merit > cutoff) | (tied & (tied.cumsum(axis=1, dtype=np.int32) <= places_left))
+    lowest = np.sort(np.partition(costs, deepest - 1, axis=1)[:, :deepest], axis=1)
+    cutoff = np.nan_to_num(lowest[np.arange(len(k)), k - 1], nan=np.inf)
+    rows, columns = np.divmod(np.flatnonzero(costs <= cutoff[:, None]), costs.shape[1])
+    # The rows are in order already, so this sort only moves columns within their row.
+    columns = columns[np.lexsort((costs[rows, columns], rows))]
+    within_k = np.arange(len(rows)) - np.searchsorted(rows, rows) < k[rows]
+    return rows[within_k], columns[within_k]

@@ -17,6 +17,9 @@ from assaylake.functions.bits import N_BITS
 # Maps a block of queries to a matrix with a row per query and a column per item. NaN marks a pair that cannot match.
 Scorer = Callable[[pa.Array], np.ndarray]
 
+# Cells of such a matrix, as query positions and item positions.
+Pairs = tuple[np.ndarray, np.ndarray]
+
 # Scores that agree to this many decimals are tied, so the order of floating-point additions cannot decide a rank.
 TIE_DECIMALS = 9
 
@@ -28,12 +31,12 @@ class Metric(ABC):
     def against(self, items: pa.Array) -> Scorer:
         """Prepare a block of items once, for any number of query blocks."""
 
-    def merit(self, scores: np.ndarray) -> np.ndarray:
-        """Scores as they are ranked: higher is better."""
-        return np.round(scores, TIE_DECIMALS)
+    def cost(self, scores: np.ndarray) -> np.ndarray:
+        """Scores as they are ranked: lower is better."""
+        return -np.round(scores, TIE_DECIMALS)
 
-    def refine(self, queries: pa.Array, items: pa.Array, pairs: tuple[np.ndarray, ...], scores: np.ndarray):
-        """The scores to report for the chosen `pairs`, given as query positions and item positions."""
+    def refine(self, queries: pa.Array, items: pa.Array, pairs: Pairs, scores: np.ndarray) -> np.ndarray:
+        """The scores to report for the chosen `pairs`."""
         return scores
 
     def query_bytes(self) -> int | None:
@@ -70,11 +73,11 @@ class BitMetric(Metric):
 
 @dataclass(frozen=True)
 class Hamming(BitMetric):
-    def from_counts(self, both, in_query, in_item):
+    def from_counts(self, both: np.ndarray, in_query: np.ndarray, in_item: np.ndarray) -> np.ndarray:
         return (in_query + in_item - 2 * both).astype(np.float64)
 
-    def merit(self, scores):
-        return -scores
+    def cost(self, scores: np.ndarray) -> np.ndarray:
+        return scores
 
 
 @dataclass(frozen=True)
@@ -83,14 +86,14 @@ class Tanimoto(BitMetric):
 
     at_least: float = 0.0
 
-    def from_counts(self, both, in_query, in_item):
+    def from_counts(self, both: np.ndarray, in_query: np.ndarray, in_item: np.ndarray) -> np.ndarray:
         scores = both / np.maximum(in_query + in_item - both, 1)
         return np.where(scores >= self.at_least, scores, np.nan)
 
 
 @dataclass(frozen=True)
 class BitCosine(BitMetric):
-    def from_counts(self, both, in_query, in_item):
+    def from_counts(self, both: np.ndarray, in_query: np.ndarray, in_item: np.ndarray) -> np.ndarray:
         return both / np.sqrt(np.maximum(in_query * in_item, 1))
 
 
@@ -109,10 +112,10 @@ class SquaredDistance(Metric):
 
         return score
 
-    def merit(self, scores):
-        return -scores
+    def cost(self, scores: np.ndarray) -> np.ndarray:
+        return scores
 
-    def refine(self, queries, items, pairs, scores):
+    def refine(self, queries: pa.Array, items: pa.Array, pairs: Pairs, scores: np.ndarray) -> np.ndarray:
         return np.square(to_matrix(queries)[pairs[0]].astype(np.float64) - to_matrix(items)[pairs[1]]).sum(axis=1)
 
 
@@ -204,5 +207,5 @@ class AsOf(Metric):
 
         return score
 
-    def merit(self, scores):
-        return self.inner.merit(scores)
+    def cost(self, scores: np.ndarray) -> np.ndarray:
+        return self.inner.cost(scores)

@@ -63,11 +63,12 @@ class Warehouse:
 
 
 class Table:
-    """A table that is replaced whole or appended to."""
+    """A table that is replaced whole or appended to. `auto_compact` suits one that is read after every append."""
 
-    def __init__(self, warehouse: Warehouse, name: str):
+    def __init__(self, warehouse: Warehouse, name: str, auto_compact: bool = False):
         self.spark = warehouse.spark
         self.name = name
+        self.auto_compact = auto_compact
         self.folder = Folder(self.spark, warehouse.path_of(name))
 
     def versions(self) -> list[Version]:
@@ -87,7 +88,7 @@ class Table:
         return versions[start:]
 
     def superseded_paths(self) -> list[str]:
-        """Folders that new readers no longer need, for a retention policy to expire."""
+        """Folders that a snapshot has absorbed. Expire them once no query or stream can lag that far behind."""
         current = set(self.current_versions())
         return [version.path for version in self.versions() if version not in current]
 
@@ -140,6 +141,8 @@ class Table:
         """Add rows, creating the table if need be. A write under a `tag` that was used before is skipped."""
         if not self.has_tag(tag):
             self._publish(rows, CHANGES, tag)
+        if self.auto_compact and self.needs_compaction():
+            self.compact()
 
     def needs_compaction(self) -> bool:
         return len(self.current_versions()) > PENDING_BATCHES.of(self.spark)
@@ -176,20 +179,14 @@ class KeyedTable(Table):
     """
 
     def __init__(self, warehouse: Warehouse, name: str, keys: Sequence[str], order: Sequence[str]):
-        super().__init__(warehouse, name)
+        super().__init__(warehouse, name, auto_compact=True)
         self.keys = list(keys)
         self.order = list(order)
 
     def upsert(self, rows: DataFrame, tag: str | None = None) -> None:
-        """Merge in rows among which a key may occur several times."""
+        """Merge in rows among which a key may occur several times. If none does, `append` saves a shuffle."""
         self.append(latest(rows, self.keys, self.order), tag)
 
-    def append(self, rows: DataFrame, tag: str | None = None) -> None:
-        """Merge in rows that hold each key at most once."""
-        super().append(rows, tag)
-        if self.needs_compaction():
-            self.compact()
-
     def compact(self) -> None:
         """Fold the pending changes into a new snapshot, if there are any."""
         if len(self.current_versions()) > 1:

@@ -8,7 +8,7 @@ from assaylake.operators.conversations.events import PAYLOAD
 from assaylake.operators.conversations.responses import response_events
 from assaylake.operators.scaling.joins import match_keys
 from assaylake.operators.scaling.sizing import side_table
-from assaylake.sources.tables import RevisedTable, Warehouse
+from assaylake.sources.tables import RevisedTable, Table, Warehouse
 from assaylake.streaming.runner import for_each_batch
 
 _EVENT_COLUMNS = ["request_id", "seq", "kind", "ends_update", *PAYLOAD]
@@ -25,7 +25,7 @@ class ResponseLog:
 
     def __init__(self, warehouse: Warehouse, name: str):
         self.log = RevisedTable(warehouse, name, ["request_id", "out_seq"])
-        self.inbox = warehouse.table(f"{name}_inbox")
+        self.inbox = Table(warehouse, f"{name}_inbox", auto_compact=True)
 
     def follow(self, events: DataFrame, checkpoint: str, every: str | None = None) -> StreamingQuery:
         return for_each_batch(events.select(*_EVENT_COLUMNS), self._extend, checkpoint, every)

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from assaylake.operators.conversations import threads
 from assaylake.operators.conversations.events import is_message
 from assaylake.operators.scaling.blocks import cut_by_position
-from assaylake.sources.tables import RevisedTable, Warehouse
+from assaylake.sources.tables import RevisedTable, Table, Warehouse
 from assaylake.sources.workspace import materialize
 from assaylake.streaming.runner import for_each_stateful_batch
 
@@ -23,8 +23,8 @@ class ThreadHistory:
 
     def __init__(self, warehouse: Warehouse, name: str):
         self.messages = RevisedTable(warehouse, name, threads.MESSAGE_KEY)
-        self.requests = warehouse.table(f"{name}_requests")
-        self.early_events = warehouse.table(f"{name}_early_events")
+        self.requests = Table(warehouse, f"{name}_requests", auto_compact=True)
+        self.early_events = Table(warehouse, f"{name}_early_events", auto_compact=True)
 
     def follow(
         self, requests: DataFrame, events: DataFrame, checkpoint: str, every: str | None = None

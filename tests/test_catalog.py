@@ -33,6 +33,7 @@ def valid_in_order(data_dir: str) -> list[tuple]:
 
 
 def test_malformed_properties_go_to_the_quarantine(spark, warehouse):
+    # Properties made up for the test, some of them deliberately malformed.
     texts = [
         None,
         "",

@@ -38,6 +38,7 @@ VALID = [
     "[Fe++]",
     "[13CH3:7][O-]", "c1cc[se]c1", "S(=O)(=O)(O)O", "c1ccccc1c1ccccc1", "C(CC1)C1", "C1(CC2)CC2C1", "C" * 2000,
 ]
+# Deliberately broken for the test, each in another way.
 INVALID = [
     None,
     "",
