@@ -22,6 +22,9 @@ BLOCK = "_block"
 # The block number of all groups that stay in one piece.
 _WHOLE = -(2**63)
 
+# Up to this many blocks, one task gets through a group sooner than the extra passes would.
+_BLOCKS_KEPT_WHOLE = 5
+
 
 class _Running(NamedTuple):
     """A running aggregate: how its values are aggregated, and how two partial results are combined."""
@@ -91,8 +94,8 @@ class Blocks:
 def cut_by_position(rows: DataFrame, keys: Sequence[str], position: str) -> tuple[DataFrame, Blocks]:
     """Cut groups whose rows are numbered from about 0 by `position`. Of rows at the same position, one is kept."""
     size = BLOCK_ROWS.of(rows.sparkSession)
-    beyond_one_block = rows.where(~F.col(position).between(1 - size, size - 1)).select(*keys)
-    large = None if beyond_one_block.isEmpty() else side_table(beyond_one_block.distinct())
+    far_out = rows.where(~F.col(position).between(0, _BLOCKS_KEPT_WHOLE * size)).select(*keys)
+    large = None if far_out.isEmpty() else side_table(far_out.distinct())
 
     def in_blocks(part: DataFrame) -> DataFrame:
         return materialize(part.withColumn(BLOCK, F.expr(f"`{position}` div {size}")))
@@ -108,7 +111,7 @@ def cut_by_range(
     Group sizes are counted on `sized_like`, if given: a cheaper table with at least as many rows in every group.
     """
     counted = rows if sized_like is None else sized_like
-    large = oversized_groups(counted, keys, BLOCK_ROWS.of(rows.sparkSession), "_parts")
+    large = oversized_groups(counted, keys, _BLOCKS_KEPT_WHOLE * BLOCK_ROWS.of(rows.sparkSession), "_parts")
     return _cut(rows, list(keys), large, lambda part: _range_blocks(part, [*keys, *order]))
 
 

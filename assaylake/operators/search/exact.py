@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from assaylake.functions import bits
 from assaylake.operators.chemistry.fingerprint import DEFAULT_FINGERPRINT, CircularFingerprint
-from assaylake.operators.chemistry.graph import once_per_structure
+from assaylake.operators.chemistry.graph import once_per_structure, with_graph
 from assaylake.operators.chemistry.screening import invalid_smiles_message
 from assaylake.operators.scaling.joins import salted_join
 from assaylake.operators.search.matching import Matcher
@@ -49,9 +49,12 @@ def structure_queries(
     spark: SparkSession, queries: DataFrame | str, num_results: int, featurizer: CircularFingerprint
 ) -> DataFrame:
     """One SMILES or a table of them as `(query_id, k, words, error)`, with either `words` or `error` null."""
-    fingerprinted = with_structure_words(_asked(spark, queries, "smiles", num_results), "query_id", featurizer)
-    error = F.when(F.col("words").isNull(), invalid_smiles_message("smiles"))
-    return materialize(fingerprinted.select("query_id", "k", "words", error.alias("error")))
+    fingerprinted = featurizer.apply(with_graph(_asked(spark, queries, "smiles", num_results), "query_id"))
+    words = bits.bitstring_words("bitstring", featurizer.n_bits)
+    error = F.when(~F.col("valid"), invalid_smiles_message("smiles")).when(
+        F.col("bitstring").isNull(), F.concat(F.lit(f"Error: {featurizer.name} cannot encode "), "smiles")
+    )
+    return materialize(fingerprinted.select("query_id", "k", words.alias("words"), error.alias("error")))
 
 
 def _asked(spark: SparkSession, queries: DataFrame | str, column: str, num_results: int) -> DataFrame:

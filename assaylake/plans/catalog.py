@@ -9,6 +9,7 @@ from assaylake.operators.catalog import profile, records, store
 from assaylake.operators.catalog.index import SearchIndex
 from assaylake.operators.catalog.setup import setup_and_verify
 from assaylake.operators.chemistry.recipe import Recipe
+from assaylake.settings import SHUFFLE_PARTITIONS
 from assaylake.sources.inputs import read_checked, read_table, read_tables, spread, stream_table, table_path
 from assaylake.sources.schemas import COMPOUND_COLUMNS, COMPOUND_SCALARS
 from assaylake.sources.tables import Warehouse
@@ -140,14 +141,18 @@ def export_bitstrings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# The salt spreads the changes of a much-edited compound over all tasks.
 SCORE_CHANGES_SQL = """
-    WITH changed AS (
-        SELECT DISTINCT change_id, zinc_id, to_bitstring(ecfp) AS bitstring FROM {changes} WHERE change_type != 'delete'
-    ), paired AS (
-        SELECT /*+ MERGE(changed) */ change_id, zinc_id, bitstring, to_bitstring(ecfp) AS stored
-        FROM changed JOIN {compounds} USING (zinc_id)
+    WITH upserts AS (
+        SELECT *, pmod(hash(change_id), {salts}) AS salt FROM {changes} WHERE change_type != 'delete'
+    ), changed AS (
+        SELECT DISTINCT change_id, zinc_id, salt, to_bitstring(ecfp) AS bitstring FROM upserts
+    ), stored AS (
+        SELECT /*+ MERGE(wanted) */ zinc_id, salt, to_bitstring(ecfp) AS stored_bitstring
+        FROM (SELECT DISTINCT zinc_id, salt FROM upserts) AS wanted JOIN {compounds} USING (zinc_id)
     ), packed AS (
-        SELECT *, pack_bitstring(bitstring) AS new, pack_bitstring(stored) AS old FROM paired
+        SELECT /*+ MERGE(stored) */ *, pack_bitstring(bitstring) AS new, pack_bitstring(stored_bitstring) AS old
+        FROM changed JOIN stored USING (zinc_id, salt)
     )
     SELECT change_id, zinc_id, bitstring, is_bitstring(bitstring) AS usable,
            bit_hamming(new, old) AS hamming, bit_tanimoto(new, old) AS tanimoto
@@ -159,4 +164,4 @@ def score_changes_in_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each change moves its compound's fingerprint, asked in plain SQL through the registered functions."""
     register_functions(spark)
     changes, compounds = read_tables(spark, data_dir, "compound_changes", "compounds")
-    return spark.sql(SCORE_CHANGES_SQL, changes=changes, compounds=compounds)
+    return spark.sql(SCORE_CHANGES_SQL, changes=changes, compounds=compounds, salts=SHUFFLE_PARTITIONS.of(spark))

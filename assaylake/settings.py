@@ -1,4 +1,4 @@
-"""Size limits that decide how work is divided. They change plans, never results."""
+"""Size limits that decide how work is divided. They change plans, never the result of an exact job."""
 
 from dataclasses import dataclass
 
@@ -19,7 +19,7 @@ class Limit:
         return value
 
 
-# A group with more rows than this is split before it meets a window or a join.
+# The size of the parts into which a large group is split before it meets a window or a join.
 BLOCK_ROWS = Limit("spark.assaylake.blockRows", 50_000)
 
 # Most queries, and most items, that one task scores against each other at a time.

@@ -2,8 +2,11 @@
 
 import re
 
+from assaylake.operators.search.exact import search_by_structure
 from assaylake.plans import chemistry, clinical, conversations, search
+from assaylake.sources.inputs import read_table
 from tests.comparison import plan_of
+from tests.conftest import SPLIT_GROUPS, configured
 
 
 def test_tokens_are_never_shuffled(spark, small_data):
@@ -36,3 +39,14 @@ def test_tool_jobs_skip_chunks_in_the_scan(spark, small_data):
 def test_top_lists_are_cut_before_the_shuffle(spark, small_data):
     plan = plan_of(clinical.latest_trials(spark, small_data))
     assert re.search(r"(?s)Exchange.*WindowGroupLimit.*Partial", plan) and "EqualTo(phase,III)" in plan
+
+
+def test_a_single_structure_is_searched_without_a_nested_loop(spark, small_data):
+    plan = plan_of(search_by_structure("CCO", read_table(spark, small_data, "compounds")))
+    assert "NestedLoop" not in plan and "MapInArrow" in plan
+
+
+def test_a_runaway_request_is_windowed_block_by_block(spark, small_data):
+    with configured(spark, SPLIT_GROUPS):
+        windows = re.findall(r"Window \[.*", plan_of(conversations.segment_turns(spark, small_data)))
+    assert windows and all("_block" in window for window in windows)
