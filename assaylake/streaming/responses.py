@@ -9,9 +9,11 @@ from assaylake.operators.conversations.responses import response_events
 from assaylake.operators.scaling.joins import match_keys
 from assaylake.operators.scaling.sizing import side_table
 from assaylake.sources.tables import RevisedTable, Table, Warehouse
+from assaylake.sources.workspace import materialize
 from assaylake.streaming.runner import for_each_batch
 
 _EVENT_COLUMNS = ["request_id", "seq", "kind", "ends_update", *PAYLOAD]
+_AFTER_START = "start IS NULL OR seq > start.seq"
 
 
 class ResponseLog:
@@ -20,7 +22,7 @@ class ResponseLog:
     Lost rows leave gaps in `seq` that never fill, so nothing is held back to wait for one. Each batch extends its
     requests from their last completed turn, and writes only events that the log does not hold yet. If a row arrives
     after later ones of its request were logged, the events that it displaces are written again under a higher
-    `revision`. More input never means fewer events, so none has to be withdrawn.
+    `revision`. Should that leave fewer events than before, rows without an `event_type` withdraw the rest.
     """
 
     def __init__(self, warehouse: Warehouse, name: str):
@@ -31,7 +33,7 @@ class ResponseLog:
         return for_each_batch(events.select(*_EVENT_COLUMNS), self._extend, checkpoint, every)
 
     def read(self) -> DataFrame:
-        return self.log.read()
+        return self.log.read().where("event_type IS NOT NULL")
 
     def _extend(self, batch: DataFrame, tag: str) -> None:
         self.inbox.append(batch, tag)
@@ -41,16 +43,19 @@ class ResponseLog:
         touched = side_table(batch.groupBy("request_id").agg(F.min("seq").alias("first_new")))
         if touched is None or self.log.has_tag(tag):
             return
-        logged = self.log.read_matching(touched, ["request_id"])
+        logged = self.log.read_matching(touched, ["request_id"]).where("event_type IS NOT NULL")
         starts = side_table(_resume_points(touched, logged))
 
         received = self.inbox.read_matching(touched, ["request_id"]).join(starts, "request_id")
-        tail = response_events(received.where("start IS NULL OR seq > start.seq"))
+        tail = response_events(received.where(_AFTER_START))
         shifts = {"out_seq": "n_events", "turn": "n_turns", "output_index": "n_items", "resume_index": "n_items"}
         shifted = tail.join(starts, "request_id").withColumns(
             {name: F.col(name) + F.coalesce(F.col("start")[count], F.lit(0)) for name, count in shifts.items()}
         )
-        self.log.put(match_keys(shifted.drop("start"), logged, tail.columns, "left_anti"), tag)
+        old_tail = materialize(logged.join(starts, "request_id").where(_AFTER_START))
+        changed = match_keys(shifted.drop("start"), old_tail, tail.columns, "left_anti")
+        withdrawn = old_tail.join(shifted, self.log.keys, "left_anti").select(*self.log.keys)
+        self.log.put(changed.unionByName(withdrawn, allowMissingColumns=True), tag)
 
 
 def _resume_points(touched: DataFrame, logged: DataFrame) -> DataFrame:
