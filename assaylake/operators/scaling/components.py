@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from assaylake.settings import BLOCK_ROWS
 from assaylake.sources.workspace import materialize
 
 
@@ -16,12 +17,16 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
 
     In each pass every node takes the name of its neighbour with the lowest hash, and nodes of equal name merge. The
     graph shrinks by a constant factor per pass whatever its shape, so long chains need logarithmically many passes,
-    and no node's neighbours are ever gathered in one place.
+    and no node's neighbours are ever gathered in one place. Once no more than one block of edges is left, the
+    map-side combine alone finishes it.
     """
-    edges = edges.select(F.col(left).alias("a"), F.col(right).alias("b"))
+    most = BLOCK_ROWS.of(edges.sparkSession)
+    edges = materialize(edges.select(F.col(left).alias("a"), F.col(right).alias("b")))
     renamings = []
     for seed in count():
         hashes = {f"{end}_hash": F.xxhash64(end, F.lit(seed)) for end in "ab"}
+        if edges.count() <= most:
+            break
         edges = materialize(edges.withColumns(hashes).mapInArrow(_as_stars, edges.schema))
         ends = edges.withColumns(hashes).withColumn("node", F.explode(F.array("a", "b")))
         lower_end = F.least(*(F.struct(F.col(f"{end}_hash").alias("hash"), F.col(end).alias("name")) for end in "ab"))
@@ -29,16 +34,19 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
         renamings.append(names)
         renamed = edges.join(names.toDF("a", "x"), "a").join(names.toDF("b", "y"), "b").where("x != y")
         edges = materialize(renamed.selectExpr("least(x, y) AS a", "greatest(x, y) AS b").distinct())
-        if edges.isEmpty():
-            break
 
-    final = renamings.pop()
+    final = edges.withColumns(hashes).coalesce(1).mapInArrow(_as_final_stars, edges.schema).toDF("node", "name")
     for names in reversed(renamings):
         followed = names.join(final.toDF("name", "later"), "name", "left")
         final = followed.select("node", F.coalesce("later", "name").alias("name"))
     return final.toDF("node", "component")
 
 
+def _as_final_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if block := list(batches):
+        yield from _as_stars(iter([pa.concat_batches(block)]))
+
+
 def _as_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A map-side combine: tie each node straight to the lowest hash that its own batch of edges connects it to."""
     for batch in batches:

@@ -7,8 +7,9 @@ from operator import and_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from assaylake.operators.scaling.sizing import oversized_groups
+from assaylake.operators.scaling.sizing import may_broadcast, oversized_groups
 from assaylake.settings import BLOCK_ROWS, Limit
+from assaylake.sources.workspace import materialize
 
 
 def salted_join(
@@ -40,6 +41,16 @@ def salted_join(
     return facts.join(lookup.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
+def lookup_join(
+    facts: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """`salted_join` for a `lookup` that is often small. It is computed once, and broadcast if it measures so."""
+    lookup = materialize(lookup)
+    if may_broadcast(lookup):
+        return facts.join(F.broadcast(lookup), list(on), how)
+    return salted_join(facts, lookup, on, spread_by, how)
+
+
 def match_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "left_semi") -> DataFrame:
     """The rows whose keys occur in `other`, or with `left_anti` do not. Null equals null."""
     wanted = other.select(*(F.col(key).alias(f"_wanted_{key}") for key in keys))

@@ -43,6 +43,11 @@ def side_table(rows: DataFrame) -> DataFrame | None:
     return F.broadcast(rows) if fits else rows
 
 
+def may_broadcast(rows: DataFrame) -> bool:
+    """Measure `rows`, which should be materialized, against the broadcast limits."""
+    return _measure(rows)[1]
+
+
 def fetch_if_small(rows: DataFrame, column_bytes: Mapping[str, int | None] | None = None) -> pa.Table | None:
     """`rows` as an Arrow table if they may be broadcast, else None.
 

@@ -20,6 +20,10 @@ class Folder:
     def is_folder(self) -> bool:
         return self._fs.isDirectory(self._to_path(self.path))
 
+    def size(self) -> int:
+        """The bytes of all files below this folder."""
+        return self._fs.getContentSummary(self._to_path(self.path)).getLength()
+
     def has(self, name: str) -> bool:
         return self._fs.exists(self._child(name))
 

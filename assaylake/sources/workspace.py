@@ -8,8 +8,13 @@ from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
+from assaylake.sources.files import Folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Stored bytes that are worth a task of their own once all cores are busy.
+_LEAST_TASK_BYTES = 4 * 1024 * 1024
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may fall back on a temporary one."""
@@ -37,6 +42,12 @@ def scratch_folder(spark: SparkSession) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into the shared folder and cut their lineage."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute `rows` once into the shared folder and cut their lineage. Many tiny partitions are read back as fewer."""
+    spark = rows.sparkSession
+    shared_folder(spark)
+    stored, cores = rows.checkpoint(), spark.sparkContext.defaultParallelism
+    files = stored._jdf.queryExecution().logical().rdd()
+    if files.getNumPartitions() <= cores:
+        return stored
+    worthwhile = max(cores, Folder(spark, files.getCheckpointFile().get()).size() // _LEAST_TASK_BYTES)
+    return stored.coalesce(worthwhile) if worthwhile < files.getNumPartitions() else stored
