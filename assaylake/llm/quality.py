@@ -31,7 +31,7 @@ FEATURES = (
 ACCEPT_SCORE = 0.7
 
 # Merits are counted in steps of this size. Features are bounded, so the number of steps does not grow with the corpus.
-_MERIT_STEP = 1 / 128
+_MERIT_STEP = 1 / 4096
 
 _CLAUSE_MARKS = ".,;:?"
 

@@ -112,5 +112,5 @@ def _schedule_table(groups: DataFrame, shards: int) -> DataFrame:
             yield {"group_size": size, "turns": list(zip(given, stops))}
             rank = stops[-1]
 
-    parts = (pa.RecordBatch.from_pylist(list(part), _SCHEDULE) for part in batched(entries(), 10_000))
-    return groups.sparkSession.createDataFrame(pa.Table.from_batches(parts, _SCHEDULE))
+    parts = (pa.Table.from_pylist(list(part), _SCHEDULE) for part in batched(entries(), 10_000))
+    return groups.sparkSession.createDataFrame(pa.concat_tables([_SCHEDULE.empty_table(), *parts]))
