@@ -17,7 +17,7 @@ from assaylake.llm.buffers import Ragged, bounds_of, text_chunks
 from assaylake.llm.hashing import RollingHash
 from assaylake.llm.resemblance import Resemblance
 from assaylake.llm.words import distinct_shingles, find_words, shingle_sets, word_hashes
-from assaylake.operators.scaling.joins import salted_join
+from assaylake.operators.scaling.joins import lookup_join
 from assaylake.settings import BUCKET_ROWS
 from assaylake.sources.workspace import materialize
 
@@ -31,35 +31,34 @@ _MATRIX_COLUMNS = 2048
 def links_within_crowds(members: DataFrame, texts: DataFrame, resemblance: Resemblance) -> DataFrame | None:
     """Enough links `(a, b)` between components to join all that have resembling members in one crowd.
 
-    `members` is `(crowd, node, component)` and `texts` is `(node, text)`. None means that there is no such link.
+    `members` is `(crowd, node, component)` and `texts` is `(node, text)`. None means that no pair needs comparing.
     """
     members = _in_mixed_crowds(members)
     if members.isEmpty():
         return None
-    members = _in_mixed_crowds(members.join(_possible_ends(members, texts, resemblance), "node"))
+    members = _in_mixed_crowds(lookup_join(members, _possible_ends(members, texts, resemblance), ["node"], ["crowd"]))
     if members.isEmpty():
         return None
 
     def compare(tile: pa.Table) -> pa.Table:
         return _compare_tile(tile, resemblance)
 
-    tiles = _tiled(members).join(texts.hint("merge"), "node").withColumn("partner", F.explode("partners")).select(
+    placed = lookup_join(texts, _tiled(members), ["node"], ["node"]).withColumn("partner", F.explode("partners"))
+    tiles = placed.select(
         "crowd", F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high"),
         "block", "component", "text",
     )
-    links = materialize(tiles.groupBy("crowd", "low", "high").applyInArrow(compare, "a long, b long").distinct())
-    return None if links.isEmpty() else links
+    return tiles.groupBy("crowd", "low", "high").applyInArrow(compare, "a long, b long")
 
 
 def _in_mixed_crowds(members: DataFrame) -> DataFrame:
-    members = materialize(members)
     crowds = members.groupBy("crowd").agg((F.min("component") != F.max("component")).alias("mixed"))
-    return materialize(salted_join(members, crowds.where("mixed").drop("mixed"), ["crowd"], ["node"]))
+    return materialize(lookup_join(members, crowds.where("mixed").drop("mixed"), ["crowd"], ["node"]))
 
 
 def _possible_ends(members: DataFrame, texts: DataFrame, resemblance: Resemblance) -> DataFrame:
     """`(node, weight)` of the members that share enough of their shingles with other components to have a link."""
-    nodes = members.select("node", "component").distinct().join(texts.hint("merge"), "node")
+    nodes = lookup_join(texts, members.select("node", "component").distinct(), ["node"], ["node"])
     weighed = nodes.withColumn("weight", F.ceil(F.octet_length("text") / _BYTES_PER_ROW))
     sets = materialize(weighed.mapInArrow(
         partial(_shingled, size=resemblance.shingle_words), "node long, component long, weight long, shingles array<long>"
@@ -68,7 +67,7 @@ def _possible_ends(members: DataFrame, texts: DataFrame, resemblance: Resemblanc
         "node", "component", "weight", F.size("shingles").cast("long").alias("size"), F.explode("shingles").alias("shingle")
     )
     holders = shingles.groupBy("shingle").agg((F.min("component") != F.max("component")).alias("several"))
-    bridging = salted_join(shingles, holders.where("several"), ["shingle"], ["node"])
+    bridging = lookup_join(shingles, holders.where("several").drop("several"), ["shingle"], ["node"])
     counts = bridging.groupBy("node", "weight", "size").count()
     return counts.where(resemblance.reached(F.col("count"), F.col("size"))).select("node", "weight")
 
@@ -93,7 +92,7 @@ def _tiled(members: DataFrame) -> DataFrame:
     )
     inside, lot = F.col("component") == F.col("largest"), F.xxhash64("node")
     inner, outer = F.col("inner_blocks"), F.col("outer_blocks")
-    return salted_join(members, layouts, ["crowd"], ["node"]).select(
+    return lookup_join(members, layouts, ["crowd"], ["node"]).select(
         "crowd", "node", "component",
         F.when(inside, outer + F.pmod(lot, inner)).otherwise(F.pmod(lot, outer)).alias("block"),
         F.sequence(F.lit(0), F.when(inside, outer).otherwise(outer + inner) - 1).alias("partners"),

@@ -25,7 +25,7 @@ from assaylake.llm.resemblance import Resemblance
 from assaylake.llm.words import distinct_shingles, find_words, word_hashes
 from assaylake.operators.scaling.components import connected_components
 from assaylake.operators.scaling.groups import top_k
-from assaylake.operators.scaling.joins import salted_join
+from assaylake.operators.scaling.joins import lookup_join
 from assaylake.operators.scaling.sizing import side_table
 from assaylake.sources.workspace import materialize
 
@@ -87,16 +87,17 @@ def _grouped(documents: DataFrame, resemblance: Resemblance, miss_chance: float,
     signed = materialize(texts.mapInArrow(sign, schema).withColumn("node", F.monotonically_increasing_id()))
 
     seniority = F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", "key_tag")
-    sets = materialize(top_k(signed.where("n_shingles > 0"), ["digest"], [seniority, "node"], 1).drop("rank"))
-    components = _components(sets, texts, resemblance)
-
-    members = sets.select("node", "digest", seniority.alias("leader"))
-    if components is not None:
-        linked = materialize(members.join(components, "node"))
-        eldest = linked.groupBy("component").agg(F.min("leader").alias("leader"))
-        led = salted_join(linked.drop("leader"), eldest, ["component"], ["node"]).drop("component")
-        members = members.join(linked.select("node"), "node", "left_anti").unionByName(led)
-    answers = salted_join(signed.drop("regions", "paths"), members.drop("node"), ["digest"], ["node"], "left")
+    eldest_copy = F.min(F.struct(seniority.alias("leader"), "node", *KEY, "n_shingles", "regions", "paths"))
+    merged = signed.where("n_shingles > 0").groupBy("digest").agg(F.count("*").alias("copies"), eldest_copy.alias("eldest"))
+    sets = materialize(merged.select("digest", "copies", "eldest.*"))
+
+    labelled = lookup_join(sets, _components(sets, texts, resemblance), ["node"], ["node"], "left")
+    grouped = labelled.where("copies > 1 OR component IS NOT NULL").select(
+        "node", "digest", "leader", F.coalesce("component", "node").alias("component")
+    )
+    leaders = grouped.groupBy("component").agg(F.min("leader").alias("leader"))
+    led = lookup_join(grouped.drop("leader"), leaders, ["component"], ["node"]).select("digest", "leader")
+    answers = lookup_join(signed.drop("regions", "paths"), led, ["digest"], ["node"], "left")
     leader = F.coalesce("leader", seniority)
     return answers.select(
         *KEY, "doc_id", "n_shingles", leader["doc_id"].alias("component_id"), (leader == seniority).alias("kept")
@@ -135,39 +136,41 @@ def _min_hashes(shingles: Ragged, factors: np.ndarray) -> np.ndarray:
     return minima
 
 
-def _components(sets: DataFrame, texts: DataFrame, resemblance: Resemblance) -> DataFrame | None:
-    """`(node, component)` for at least the sets that have a link. None if there is no set."""
+def _components(sets: DataFrame, texts: DataFrame, resemblance: Resemblance) -> DataFrame:
+    """`(node, component)` for at least the sets that have a link. A component is named after one of its nodes."""
     leaves = sets.select("node", "n_shingles", F.inline(F.arrays_zip("regions", "paths")).alias("region", "path"))
     order = ["region", "path", "node"]
     forest = leaves.repartitionByRange(*order).sortWithinPartitions(*order)
     neighbours = materialize(forest.mapInArrow(
         partial(_find_neighbours, resemblance=resemblance), "node long, other long, crowd long, depth int"
     ))
-    involved = neighbours.select(F.explode(F.array("node", "other")).alias("node")).distinct()
+    involved = side_table(neighbours.select(F.explode(F.array_compact(F.array("node", "other"))).alias("node")).distinct())
+    if involved is None:
+        return sets.select("node", F.col("node").alias("component"))
     wanted = side_table(sets.select(*KEY, "node").join(involved, "node"))
-    if wanted is None:
-        return None
     texts = materialize(texts.join(wanted, KEY).select("node", "text").dropDuplicates(["node"]))
 
-    proposed = neighbours.where("other IS NOT NULL")
-    depths = proposed.where("crowd IS NOT NULL").groupBy("node", "other").agg(F.sum("depth").alias("depth"))
-    deepest = top_k(depths, ["node"], [-F.col("depth"), F.xxhash64("node", "other")], _DEEPEST_NEIGHBOURS)
-    candidates = proposed.where("crowd IS NULL").select("node", "other").unionByName(deepest.select("node", "other"))
-    pairs = candidates.selectExpr("least(node, other) AS a", "greatest(node, other) AS b").distinct()
-    with_texts = pairs.join(texts.toDF("a", "a_text").hint("merge"), "a").join(texts.toDF("b", "b_text").hint("merge"), "b")
-    links = resemblance.confirm(with_texts)
-
-    labelled = wanted.select("node").withColumn("component", F.col("node"))
-    components = materialize(_merged(labelled, links))
-    crowds = neighbours.where("crowd IS NOT NULL").select("crowd", "node").join(components, "node")
+    links = resemblance.confirm(_candidates(neighbours), texts)
+    components = _merged(sets.join(involved, "node").select("node", F.col("node").alias("component")), links)
+    crowds = lookup_join(neighbours.where("crowd IS NOT NULL").select("crowd", "node"), components, ["node"], ["crowd"])
     bridges = links_within_crowds(crowds, texts, resemblance)
     return components if bridges is None else _merged(components, bridges)
 
 
+def _candidates(neighbours: DataFrame) -> DataFrame:
+    """The distinct pairs `(a, b)` of the sparse regions, and each set with its deepest neighbours in crowded ones."""
+    proposed = neighbours.where("other IS NOT NULL")
+    in_crowds = proposed.where("crowd IS NOT NULL").repartition("node")
+    depths = in_crowds.groupBy("node", "other").agg(F.sum("depth").alias("depth"))
+    deepest = top_k(depths, ["node"], [-F.col("depth"), F.xxhash64("node", "other")], _DEEPEST_NEIGHBOURS)
+    pairs = proposed.where("crowd IS NULL").select("node", "other").unionByName(deepest.select("node", "other"))
+    return pairs.selectExpr("least(node, other) AS a", "greatest(node, other) AS b").distinct()
+
+
 def _merged(components: DataFrame, links: DataFrame) -> DataFrame:
     """Relabel `(node, component)` after joining the components `a` and `b` of each link."""
     renamed = connected_components(links, "a", "b").toDF("component", "merged")
-    followed = salted_join(components, renamed, ["component"], ["node"], "left")
+    followed = lookup_join(components, renamed, ["component"], ["node"], "left")
     return followed.select("node", F.coalesce("merged", "component").alias("component"))
 
 

@@ -7,10 +7,12 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from assaylake.llm.buffers import text_chunks
 from assaylake.llm.hashing import RollingHash
 from assaylake.llm.words import shingle_sets
+from assaylake.operators.scaling.joins import lookup_join
 
 
 @dataclass(frozen=True)
@@ -31,8 +33,8 @@ class Resemblance:
     def sizes_allow(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         return self.reached(np.minimum(left, right), np.maximum(left, right))
 
-    def confirm(self, pairs: DataFrame) -> DataFrame:
-        """`(a, b)` of the pairs whose `a_text` and `b_text` resemble each other."""
+    def confirm(self, pairs: DataFrame, texts: DataFrame) -> DataFrame:
+        """Those pairs of nodes `(a, b)` whose texts, given as `(node, text)`, resemble each other."""
 
         def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             hasher = RollingHash()
@@ -45,4 +47,6 @@ class Resemblance:
                         alike.append(self.reached(shared, len(left) + len(right) - shared))
                 yield batch.select(["a", "b"]).filter(pa.array(alike, pa.bool_()))
 
-        return pairs.mapInArrow(compare, "a long, b long")
+        ends = lookup_join(texts, pairs.withColumn("node", F.explode(F.array("a", "b"))), ["node"], ["node"])
+        both_texts = (F.max(F.when(F.col("node") == F.col(end), F.col("text"))).alias(f"{end}_text") for end in "ab")
+        return ends.groupBy("a", "b").agg(*both_texts).mapInArrow(compare, "a long, b long")
