@@ -1,9 +1,9 @@
 """Main text of web pages, by a suffix array over each host's token streams.
 
-A page is a stream of tokens, one for each block of text with its tag. The suffixes of all of a host's streams are sorted
-by Spark, so a large host spreads over as many tasks as it needs. Neighbours in that order that come from distinct pages
-and agree on at least `min_chars` characters are a long repeat. What such repeats cover is boilerplate, unless it stands
-among the page's unique runs, as a quotation does.
+A page is a stream of tokens, one for each block of text with its tag. The suffixes of all of a host's streams are
+sorted by Spark, so a large host spreads over as many tasks as it needs. Neighbours in that order that come from
+distinct pages and agree on at least `min_chars` characters are a long repeat. What such repeats cover is boilerplate,
+unless it stands among the page's unique runs, as a quotation does.
 """
 
 import json
@@ -39,12 +39,12 @@ def extract_main_text(pages: DataFrame, min_chars: int = 32, use_markup: bool =
     """`(page_id, url, text, repeated_chars, marked_chars)` for each row of `(page_id, url, html)`.
 
     `text` is the article's blocks in page order, joined by blank lines. `repeated_chars` counts what the suffix array
-    removed. Repetition cannot expose reader comments, or anything on a host's only page, so a check of the markup follows
-    and removes `marked_chars`. With `use_markup` off, element names and classes carry no meaning.
+    removed. Repetition cannot expose reader comments, or anything on a host's only page, so a check of the markup
+    follows and removes `marked_chars`. With `use_markup` off, element names and classes carry no meaning.
 
-    Null html gives an empty text. Pages without a host in their url are one host. Rows equal in all three columns are one
-    page and get the same answer. An article that appears under several ids is kept in each. Ids may be null or shared,
-    and other columns are ignored.
+    Null html gives an empty text. Pages without a host in their url are one host. Rows equal in all three columns are
+    one page and get the same answer. An article that appears under several ids is kept in each. Ids may be null or
+    shared, and other columns are ignored.
     """
     rows = pages.select(*row_key("page_id", "url", "html"), F.col("page_id").cast("long"), "url", "html")
     rows = rows.withColumn("html", F.make_valid_utf8(F.coalesce("html", F.lit(""))))
@@ -60,10 +60,12 @@ def extract_main_text(pages: DataFrame, min_chars: int = 32, use_markup: bool =
 
     # Reading the pages again costs less than storing their blocks, which are compressed for their one shuffle.
     packed = rows.mapInArrow(
-        partial(_packed_blocks, use_markup=use_markup), "key_id long, key_tag int, page_id long, url string, blocks binary"
+        partial(_packed_blocks, use_markup=use_markup),
+        "key_id long, key_tag int, page_id long, url string, blocks binary",
     )
     return packed.join(host_sizes.hint("merge"), KEY).join(repeats.hint("merge"), KEY, "left").mapInArrow(
-        _main_texts, "page_id long, url string, text string, repeated_chars long, marked_chars long"
+        partial(_main_texts, use_markup=use_markup),
+        "page_id long, url string, text string, repeated_chars long, marked_chars long",
     )
 
 
@@ -94,7 +96,9 @@ def _token_streams(batches: Iterator[pa.RecordBatch], min_chars: int, use_markup
 
 def _repeats(streams: DataFrame) -> DataFrame:
     """The suffixes that begin with a long repeat, with the number of distinct `pages` that it is on."""
-    suffixes = streams.mapInArrow(_suffixes, "key_id long, key_tag int, host long, prefix binary, start int, new boolean")
+    suffixes = streams.mapInArrow(
+        _suffixes, "key_id long, key_tag int, host long, prefix binary, start int, new boolean"
+    )
     order = ["host", "prefix", *KEY, "start"]
     suffix_array = suffixes.repartitionByRange(*order).sortWithinPartitions(*order)
     intervals = materialize(suffix_array.mapInArrow(
@@ -155,11 +159,11 @@ def _packed_blocks(batches: Iterator[pa.RecordBatch], use_markup: bool) -> Itera
         yield batch.append_column("blocks", pa.array(packed, pa.binary()))
 
 
-def _main_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _main_texts(batches: Iterator[pa.RecordBatch], use_markup: bool) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows, _ in text_chunks(batch["blocks"]):
             pages = zip(*(batch[name][rows].to_pylist() for name in ("blocks", "repeats", "host_pages")))
-            texts, repeated, marked = zip(*(_main_text(*page) for page in pages))
+            texts, repeated, marked = zip(*(_main_text(*page, use_markup) for page in pages))
             yield pa.record_batch({
                 **{name: batch[name][rows] for name in ("page_id", "url")},
                 "text": pa.array(texts, pa.string()),
@@ -168,7 +172,7 @@ def _main_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             })
 
 
-def _main_text(packed: bytes, repeats: list[dict] | None, host_pages: int) -> tuple[str, int, int]:
+def _main_text(packed: bytes, repeats: list[dict] | None, host_pages: int, use_markup: bool) -> tuple[str, int, int]:
     blocks = [Block(*fields) for fields in json.loads(zlib.decompress(packed))]
     coverage = [1] * (len(blocks) + 2)
     for repeat in repeats or ():
@@ -194,10 +198,21 @@ def _main_text(packed: bytes, repeats: list[dict] | None, host_pages: int) -> tu
         block for block, pages in covered
         if pages <= copies or block.container in with_unique_run and not in_template(block, pages)
     ]
-    kept = [
-        block.text for block in uncovered
-        if not block.furniture
-        and (block.article == article if article else block.container == main or 2 * block.link_chars < len(block.text))
-    ]
+    kept = [block.text for block in (_within_article(uncovered, main, article) if use_markup else uncovered)]
     all_chars, uncovered_chars = (sum(len(block.text) for block in part) for part in (blocks, uncovered))
     return "\n\n".join(kept), all_chars - uncovered_chars, uncovered_chars - sum(map(len, kept))
+
+
+def _within_article(blocks: list[Block], main: int | None, article: int) -> list[Block]:
+    """The check of the markup. An article that no element declares runs from its title to the end of `main`."""
+    blocks = [block for block in blocks if not block.furniture]
+    body = [place for place, block in enumerate(blocks) if block.container == main]
+    if article or not body:
+        return [block for block in blocks if block.article == article]
+    title = max((place for place, block in enumerate(blocks[: body[0] + 1]) if block.tag == "h1"), default=body[0])
+    span = blocks[title : body[-1] + 1]
+    return [
+        block
+        for block in span
+        if block.container == main or block.tag == "h1" or 2 * block.link_chars < len(block.text)
+    ]

@@ -61,10 +61,12 @@ def _possible_ends(members: DataFrame, texts: DataFrame, resemblance: Resemblanc
     nodes = lookup_join(texts, members.select("node", "component").distinct(), ["node"], ["node"])
     weighed = nodes.withColumn("weight", F.ceil(F.octet_length("text") / _BYTES_PER_ROW))
     sets = materialize(weighed.mapInArrow(
-        partial(_shingled, size=resemblance.shingle_words), "node long, component long, weight long, shingles array<long>"
+        partial(_shingled, size=resemblance.shingle_words),
+        "node long, component long, weight long, shingles array<long>",
     ))
     shingles = sets.select(
-        "node", "component", "weight", F.size("shingles").cast("long").alias("size"), F.explode("shingles").alias("shingle")
+        "node", "component", "weight", F.size("shingles").cast("long").alias("size"),
+        F.explode("shingles").alias("shingle"),
     )
     holders = shingles.groupBy("shingle").agg((F.min("component") != F.max("component")).alias("several"))
     bridging = lookup_join(shingles, holders.where("several").drop("several"), ["shingle"], ["node"])

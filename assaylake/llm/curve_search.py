@@ -40,13 +40,13 @@ def nearest_neighbours(
 ) -> DataFrame:
     """`(query_id, rank, vec_id, score)`: each query's `k` nearest items found, by Euclidean distance in doubles.
 
-    Both tables are `(vec_id, embedding)`. Ties go to the smaller id, and an item with the query's own id is no candidate.
-    The curves are fitted on at most `sample_items` items. Unless `reach` is given, it is the least at which the windows of
-    at most `sample_queries` queries hold the share `recall` of their true neighbours, found by brute force. On vectors
-    without any structure that is a large part of the table.
+    Both tables are `(vec_id, embedding)`. Ties go to the smaller id, and an item with the query's own id is no
+    candidate. The curves are fitted on at most `sample_items` items. Unless `reach` is given, it is the least at which
+    the windows of at most `sample_queries` queries hold the share `recall` of their true neighbours, found by brute
+    force. On vectors without any structure that is a large part of the table.
 
-    Rows take no part if their id is null, or their vector is null, zero, holds a null or non-finite value, or has not the
-    items' commonest length. Of rows that share an id, the smallest vector counts. Other columns are ignored.
+    Rows take no part if their id is null, or their vector is null, zero, holds a null or non-finite value, or has not
+    the items' commonest length. Of rows that share an id, the smallest vector counts. Other columns are ignored.
     """
     if min(k, curves, cell_rows) < 1 or not 0 < recall <= 1:
         raise ValueError("k, curves and cell_rows must be at least 1, and recall above 0 and up to 1")
@@ -130,8 +130,9 @@ def _tiles(places: DataFrame, points: DataFrame, n_items: int, reach: int, cell_
     if busy is None:
         return tiles.withColumn("part", F.lit(0))
     parts = F.coalesce("parts", F.lit(1))
-    own_parts = F.when(F.col("asks"), F.array(F.pmod(F.hash("vec_id"), parts))).otherwise(F.sequence(F.lit(0), parts - 1))
-    return tiles.join(busy, ["curve", "cell"], "left").withColumn("part", F.explode(own_parts))
+    one, every = F.array(F.pmod(F.hash("vec_id"), parts)), F.sequence(F.lit(0), parts - 1)
+    part = F.explode(F.when(F.col("asks"), one).otherwise(every))
+    return tiles.join(busy, ["curve", "cell"], "left").withColumn("part", part)
 
 
 def _nearest(queries: pa.Table, items: pa.Table, k: int, width: int) -> pa.Table:

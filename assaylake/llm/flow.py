@@ -23,12 +23,14 @@ def capped_shares(budget: float, weights: Mapping[Source, float], caps: Mapping[
     return shares
 
 
-def min_cost_flow(sizes: Mapping[Pattern, int], quotas: Mapping[Source, int], max_passes: int) -> dict[Pattern, Counter]:
+def min_cost_flow(
+    sizes: Mapping[Pattern, int], quotas: Mapping[Source, int], max_passes: int
+) -> dict[Pattern, Counter]:
     """The words that each pattern gives to each of its sources: as much of the quotas as possible, at the least cost.
 
-    A pattern supplies up to `max_passes` times its size, at a unit cost that rises with the share already taken. Passing
-    words on to a source is free. The shortest augmenting path therefore always starts on the cheapest open step of
-    supply, so the steps are opened in order of cost and each is used up as far as any path allows.
+    A pattern supplies up to `max_passes` times its size, at a unit cost that rises with the share already taken.
+    Passing words on to a source is free. The shortest augmenting path therefore always starts on the cheapest open step
+    of supply, so the steps are opened in order of cost and each is used up as far as any path allows.
     """
     flows = {pattern: Counter() for pattern in sizes}
     suppliers = defaultdict(list)

@@ -111,7 +111,7 @@ class _Reader:
             return
 
         _, container, article, furniture, muted = self._stack[-1]
-        values = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())} if attributes else {}
+        values = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}
         marked = self._use_markup and self._is_furniture(tag, values)
         if is_block:
             declares = self._use_markup and (tag in ("article", "main") or values.get("role") == "main")
@@ -141,7 +141,9 @@ class _Reader:
         names = " ".join([values[name] for name in ("class", "id", "role") if name in values]).split()
         if not names or tag in ("html", "body", "main"):
             return False
-        words = {word for name in names if not name.startswith(("has-", "no-", "with-")) for word in re.split("[-_]", name)}
+        words = {
+            word for name in names if not name.startswith(("has-", "no-", "with-")) for word in re.split("[-_]", name)
+        }
         return not words.isdisjoint(_FURNITURE_WORDS) or "header" in words and outside_article
 
     def _push(self, element: _Element) -> None:

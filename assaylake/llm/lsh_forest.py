@@ -39,6 +39,8 @@ _SPARSE_MEMBERS = 6
 # How many of its deepest neighbours in crowded regions a set is tried against before the exact search.
 _DEEPEST_NEIGHBOURS = 3
 
+_SIGNED = "key_id long, key_tag int, doc_id long, n_shingles long, digest binary, regions array<long>, paths array<int>"
+
 
 def tree_count(threshold: float, miss_chance: float) -> int:
     """So many trees that a pair right at the threshold shares no region with at most `miss_chance`."""
@@ -81,14 +83,16 @@ def drop_near_duplicates(
 
 def _grouped(documents: DataFrame, resemblance: Resemblance, miss_chance: float, seed: int) -> DataFrame:
     texts = documents.select(*row_key("doc_id", "text"), F.col("doc_id").cast("long"), "text")
-    sign = partial(_sign, size=resemblance.shingle_words, trees=tree_count(resemblance.threshold, miss_chance), seed=seed)
-    schema = "key_id long, key_tag int, doc_id long, n_shingles long, digest binary, regions array<long>, paths array<int>"
+    trees = tree_count(resemblance.threshold, miss_chance)
+    sign = partial(_sign, size=resemblance.shingle_words, trees=trees, seed=seed)
     # Materializing fixes the node numbers.
-    signed = materialize(texts.mapInArrow(sign, schema).withColumn("node", F.monotonically_increasing_id()))
+    signed = materialize(texts.mapInArrow(sign, _SIGNED).withColumn("node", F.monotonically_increasing_id()))
 
     seniority = F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", "key_tag")
     eldest_copy = F.min(F.struct(seniority.alias("leader"), "node", *KEY, "n_shingles", "regions", "paths"))
-    merged = signed.where("n_shingles > 0").groupBy("digest").agg(F.count("*").alias("copies"), eldest_copy.alias("eldest"))
+    merged = signed.where("n_shingles > 0").groupBy("digest").agg(
+        F.count("*").alias("copies"), eldest_copy.alias("eldest")
+    )
     sets = materialize(merged.select("digest", "copies", "eldest.*"))
 
     labelled = lookup_join(sets, _components(sets, texts, resemblance), ["node"], ["node"], "left")
@@ -106,7 +110,8 @@ def _grouped(documents: DataFrame, resemblance: Resemblance, miss_chance: float,
 
 def _sign(batches: Iterator[pa.RecordBatch], size: int, trees: int, seed: int) -> Iterator[pa.RecordBatch]:
     hasher = RollingHash()
-    factors = np.random.default_rng(seed).integers(2**32, size=trees * (REGION_DEPTH + _PATH_DEPTH), dtype=np.uint32) | 1
+    permutations = trees * (REGION_DEPTH + _PATH_DEPTH)
+    factors = np.random.default_rng(seed).integers(2**32, size=permutations, dtype=np.uint32) | 1
     for batch in batches:
         for rows, chunk in text_chunks(batch["text"]):
             shingles = distinct_shingles(word_hashes(chunk, find_words(chunk), hasher), size)
@@ -132,7 +137,9 @@ def _min_hashes(shingles: Ragged, factors: np.ndarray) -> np.ndarray:
     values, starts = shingles.values.astype(np.uint32), shingles.bounds[filled]
     minima, permuted = np.zeros((len(factors), len(shingles.lengths)), np.uint32), np.empty_like(values)
     if len(filled):
-        minima[:, filled] = [np.minimum.reduceat(np.multiply(values, factor, out=permuted), starts) for factor in factors]
+        minima[:, filled] = [
+            np.minimum.reduceat(np.multiply(values, factor, out=permuted), starts) for factor in factors
+        ]
     return minima
 
 
@@ -144,7 +151,9 @@ def _components(sets: DataFrame, texts: DataFrame, resemblance: Resemblance) ->
     neighbours = materialize(forest.mapInArrow(
         partial(_find_neighbours, resemblance=resemblance), "node long, other long, crowd long, depth int"
     ))
-    involved = side_table(neighbours.select(F.explode(F.array_compact(F.array("node", "other"))).alias("node")).distinct())
+    involved = side_table(
+        neighbours.select(F.explode(F.array_compact(F.array("node", "other"))).alias("node")).distinct()
+    )
     if involved is None:
         return sets.select("node", F.col("node").alias("component"))
     wanted = side_table(sets.select(*KEY, "node").join(involved, "node"))

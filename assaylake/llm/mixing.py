@@ -54,16 +54,20 @@ def mix_sources(
     multiple of its source's size and the excess goes to the others. Sources that overlap may still fall short together.
     Documents are taken whole, which puts a source off its flow by at most one document per pattern.
 
-    Null is a source like any other, and a null array means that source. Documents without words or with an empty array are
-    never taken. Rows equal in all three columns each count and share one fate. Ids may be null or shared. The result
-    depends on the seed and not on the partitioning. More patterns than `spark.assaylake.broadcastRows` are an error.
+    Null is a source like any other, and a null array means that source. Documents without words or with an empty array
+    are never taken. Rows equal in all three columns each count and share one fate. Ids may be null or shared. The
+    result depends on the seed and not on the partitioning. More patterns than `spark.assaylake.broadcastRows` are an
+    error.
     """
     if max_passes < 1 or budget_share < 0:
         raise ValueError("max_passes must be at least 1, and budget_share at least 0")
     spark = documents.sparkSession
     sources = _pattern(documents)
     measured = documents.select(
-        *row_key("doc_id", "text", F.to_json(sources)), "doc_id", sources.alias("sources"), word_count("text").alias("size")
+        *row_key("doc_id", "text", F.to_json(sources)),
+        "doc_id",
+        sources.alias("sources"),
+        word_count("text").alias("size"),
     )
     measured = materialize(measured.groupBy(measured.columns).agg(F.count("*").alias("rows")))
     words = F.col("size") * F.col("rows")
@@ -89,10 +93,7 @@ def mix_sources(
     placed, _ = table_running_counts(shuffled, ["sources", "lot", *KEY], {"before": words})
     # A copy goes to the stretch in which its middle lies.
     middle = F.col("before") - F.col("origin") + F.shiftright(words, 1)
-    owners = (
-        F.slice(F.filter("stretches", _ends_after(middle + lap * F.col("tape")))["source"], 1, F.least("size", F.lit(1)))
-        for lap in range(max_passes)
-    )
+    owners = (_source_at(middle + lap * F.col("tape")) for lap in range(max_passes))
     picks = placed.join(F.broadcast(tapes), "sources").select(*measured.columns, F.concat(*owners).alias("drawn_for"))
     summary = [(source, size, targets[source]) for source, size in source_sizes.items()]
     return Mix(
@@ -102,8 +103,10 @@ def mix_sources(
     )
 
 
-def _ends_after(position: Column) -> Callable[[Column], Column]:
-    return lambda stretch: stretch["stop"] > position
+def _source_at(position: Column) -> Column:
+    """An array of the one source whose stretch holds `position`. It is empty past the last, or without words."""
+    ahead = F.filter("stretches", lambda stretch: (stretch["stop"] > position) & (F.col("size") > 0))
+    return F.slice(ahead["source"], 1, 1)
 
 
 def _pattern(documents: DataFrame) -> Column:

@@ -1,7 +1,7 @@
 """Best-fit decreasing packing into training sequences of several permitted lengths.
 
-Pieces are dealt at random into lots of bounded size, and each lot is packed by one task. A lot holds thousands of pieces
-with the corpus's own mix of lengths, so packing the lots apart wastes next to nothing.
+Pieces are dealt at random into lots of bounded size, and each lot is packed by one task. A lot holds thousands of
+pieces with the corpus's own mix of lengths, so packing the lots apart wastes next to nothing.
 """
 
 import math
@@ -31,9 +31,9 @@ def sequence_costs(lengths: Sequence[int], overhead: float = 64, attention_span:
 def best_fit(lengths: Sequence[int], costs: Mapping[int, float]) -> tuple[list[int], list[int], list[int]]:
     """Pack ascending `lengths`, longest first. Returns each piece's bin and offset, and each bin's capacity.
 
-    A piece goes to the open bin, of any size, that it leaves the least room in. If none has room, it opens the size with
-    the least cost per token that the remaining pieces could put into it. In the end each bin shrinks to the cheapest
-    size that holds its contents.
+    A piece goes to the open bin, of any size, that it leaves the least room in. If none has room, it opens the size
+    with the least cost per token that the remaining pieces could put into it. In the end each bin shrinks to the
+    cheapest size that holds its contents.
     """
     volume = list(accumulate(lengths, initial=0))
     bins, offsets, fills, rooms = [0] * len(lengths), [0] * len(lengths), [], []
@@ -59,9 +59,10 @@ def best_fit(lengths: Sequence[int], costs: Mapping[int, float]) -> tuple[list[i
 def pack_pieces(pieces: DataFrame, costs: Mapping[int, float], lots: int, identity: Sequence[str]) -> DataFrame:
     """Add `sequence_id`, its `capacity` and the piece's `offset` to rows whose `length` counts tokens of any kind.
 
-    `costs` maps the permitted lengths to the cost of one sequence. The columns `identity` should tell pieces apart: their
-    hash decides the lot and breaks ties. Sequence ids are unique but have gaps. Pieces whose length is null or below 1 are
-    left out, and one above the longest permitted length is an error. Columns named like a result are replaced.
+    `costs` maps the permitted lengths to the cost of one sequence. The columns `identity` should tell pieces apart:
+    their hash decides the lot and breaks ties. Sequence ids are unique but have gaps. Pieces whose length is null or
+    below 1 are left out, and one above the longest permitted length is an error. Columns named like a result are
+    replaced.
     """
     costs = _checked(costs)
     placement = StructType.fromDDL(_PLACEMENT)
@@ -92,9 +93,9 @@ def pack_pieces(pieces: DataFrame, costs: Mapping[int, float], lots: int, identi
 def pack_texts(documents: DataFrame, costs: Mapping[int, float], lot_bytes: int = 8 << 20) -> DataFrame:
     """`(sequence_id, capacity, offset, doc_id, start, length, text)` for each piece of `(doc_id, text)`, in words.
 
-    Only a document longer than the longest sequence is cut, into full pieces and a rest. `start` is a piece's first word,
-    and a document's pieces concatenate to its text. Texts without words, null included, give no piece. Every row is packed,
-    even if it is repeated or its id is null. Other columns are ignored.
+    Only a document longer than the longest sequence is cut, into full pieces and a rest. `start` is a piece's first
+    word, and a document's pieces concatenate to its text. Texts without words, null included, give no piece. Every row
+    is packed, even if it is repeated or its id is null. Other columns are ignored.
     """
     texts = documents.select(F.col("doc_id").cast("long"), "text", F.xxhash64("doc_id", "text").alias("document"))
     # The allowance per row keeps a lot of very short texts from holding too many pieces.

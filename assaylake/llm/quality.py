@@ -1,8 +1,8 @@
 """A quality classifier that ranks documents by a Bradley-Terry model.
 
-Each labelled good document is preferred to some labelled bad ones. The chance of a preference is the logistic function of
-the difference in merit, and merit is linear in a text's features, so the weights follow from logistic loss on feature
-differences. That fixes an order but no boundary: the boundary is a quantile of the merits of the whole corpus.
+Each labelled good document is preferred to some labelled bad ones. The chance of a preference is the logistic function
+of the difference in merit, and merit is linear in a text's features, so the weights follow from logistic loss on
+feature differences. That fixes an order but no boundary: the boundary is a quantile of the merits of the whole corpus.
 """
 
 import math
@@ -128,10 +128,10 @@ def train(
 ) -> QualityModel:
     """Learn from `(doc_id, features)` of the whole corpus and `(doc_id, quality)` of some of it, 1 being good.
 
-    The weights are fitted on at most `sample_per_label` documents of each label, each in about `opponents` pairs. The cutoff
-    is the quantile `reject_share` of all documents' merits; tied documents stay together and are kept. By default it is the
-    quantile that contradicts the fewest labels. Labels that are null, not 0 or 1, or in conflict are ignored. Without both
-    labels nothing is preferred, and every text with words is accepted.
+    The weights are fitted on at most `sample_per_label` documents of each label, each in about `opponents` pairs. The
+    cutoff is the quantile `reject_share` of all documents' merits; tied documents stay together and are kept. By
+    default it is the quantile that contradicts the fewest labels. Labels that are null, not 0 or 1, or in conflict are
+    ignored. Without both labels nothing is preferred, and every text with words is accepted.
     """
     if reject_share is not None and not 0 <= reject_share <= 1:
         raise ValueError(f"reject_share must be from 0 to 1, got {reject_share}")
@@ -180,8 +180,8 @@ def _choose_quantile(
 def score_documents(documents: DataFrame, labels: DataFrame, **training) -> DataFrame:
     """`(doc_id, score, accepted)` for every row, by a model from `train`. Only `text` enters a score.
 
-    Null, empty and blank texts score 0. Rows with a null or repeated id are scored like any other, and other columns are
-    ignored.
+    Null, empty and blank texts score 0. Rows with a null or repeated id are scored like any other, and other columns
+    are ignored.
     """
     described = _described(documents)
     score = train(described, labels, **training).score(F.col("features"))

@@ -41,7 +41,9 @@ class Resemblance:
             for batch in batches:
                 alike = []
                 for rows, _ in text_chunks(batch["a_text"]):
-                    sides = (shingle_sets(batch[side][rows], self.shingle_words, hasher) for side in ("a_text", "b_text"))
+                    sides = (
+                        shingle_sets(batch[side][rows], self.shingle_words, hasher) for side in ("a_text", "b_text")
+                    )
                     for left, right in zip(*sides):
                         shared = len(np.intersect1d(left, right, assume_unique=True))
                         alike.append(self.reached(shared, len(left) + len(right) - shared))

@@ -53,11 +53,11 @@ def assign_shards(documents: DataFrame, shards: int, group: Column | str | None
     """`(doc_id, size, text_crc32, shard, slot)` for every row of `(doc_id, text)`. No text is shuffled.
 
     `size` is the text's UTF-8 bytes plus one for a separator. Rows with an equal `group`, by default the text, share a
-    shard; a null group is a group too. `slot` numbers a shard's rows from 0 without gaps, group by group. The loads of two
-    shards differ by at most the largest group.
+    shard; a null group is a group too. `slot` numbers a shard's rows from 0 without gaps, group by group. The loads of
+    two shards differ by at most the largest group.
 
-    Null text counts as empty. Repeated rows and rows without an id each get their own slot. Groups of equal size go in the
-    order of their digests, so the partitioning does not matter. Other columns are ignored.
+    Null text counts as empty. Repeated rows and rows without an id each get their own slot. Groups of equal size go in
+    the order of their digests, so the partitioning does not matter. Other columns are ignored.
     """
     return _assigned(documents, shards, group).drop(*KEY)
 
@@ -87,7 +87,9 @@ def _assigned(documents: DataFrame, shards: int, group: Column | str | None) ->
         F.crc32(data).alias("text_crc32"), digest.alias("group"),
     ))
     sized = rows.groupBy("group").agg(F.sum("size").alias("group_size"), F.count("*").alias("members"))
-    ranked, _ = table_running_counts(sized.withColumn("order", -F.col("group_size")), ["order", "group"], {"rank": F.lit(1)})
+    ranked, _ = table_running_counts(
+        sized.withColumn("order", -F.col("group_size")), ["order", "group"], {"rank": F.lit(1)}
+    )
     own_turn = F.filter("turns", lambda turn: turn["stop"] > F.col("rank"))[0]
     groups = salted_join(ranked, _schedule_table(ranked, shards), ["group_size"], ["group"])
     groups = materialize(groups.select("group", "members", own_turn["shard"].alias("shard")))

@@ -216,7 +216,9 @@ def _refine_by_shuffle(pieces: DataFrame, min_bytes: int) -> DataFrame:
     """One refinement step over the whole cluster: two q-grams cover a window, so their identifiers settle it."""
     gram = _anchor_bytes(min_bytes)
     suffixes = pieces.withColumn("offset", F.explode(F.sequence(F.lit(0), F.col("stop") - F.col("start") - 1)))
-    identifiers = [F.xxhash64(F.substring("bytes", F.col("offset") + later + 1, gram)) for later in (0, min_bytes - gram)]
+    identifiers = [
+        F.xxhash64(F.substring("bytes", F.col("offset") + later + 1, gram)) for later in (0, min_bytes - gram)
+    ]
     # In a bucket of one, the minimum of each column is that suffix's own value.
     buckets = suffixes.groupBy(*identifiers).agg(
         F.sum("copies").alias("copies"),

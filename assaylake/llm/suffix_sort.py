@@ -40,5 +40,6 @@ def _refine(pointers: np.ndarray, suffixes: np.ndarray, keys: np.ndarray) -> np.
     order = np.argsort(keys)
     suffixes, begins = suffixes[order], changes(keys[order])
     before, places = pointers[suffixes], np.arange(len(suffixes), dtype=np.uint64)
-    pointers[suffixes] = before + np.maximum.accumulate(places * begins) - np.maximum.accumulate(places * changes(before))
+    new_start, old_start = np.maximum.accumulate(places * begins), np.maximum.accumulate(places * changes(before))
+    pointers[suffixes] = before + new_start - old_start
     return suffixes[~(begins & np.append(begins, True)[1:])]

@@ -1,9 +1,9 @@
 """Token counts that follow edits without encoding the whole text again.
 
-Byte-level BPE never merges across pre-tokens, and no pre-token runs from a visible character into white space. Cutting a
-text at such places therefore leaves its token count unchanged. The segments are the leaves of a tree whose nodes sum
-characters and tokens. An edit descends by characters to the leaves that it touches, those are encoded again, and the sums
-above them are updated.
+Byte-level BPE never merges across pre-tokens, and no pre-token runs from a visible character into white space. Cutting
+a text at such places therefore leaves its token count unchanged. The segments are the leaves of a tree whose nodes sum
+characters and tokens. An edit descends by characters to the leaves that it touches, those are encoded again, and the
+sums above them are updated.
 """
 
 import base64
@@ -71,7 +71,8 @@ class SegmentCounter:
         return sum(len(self._encode_pre_token(piece)) for piece in regex.findall(PRE_TOKEN, segment))
 
     def _encoder(self, pattern: str) -> Callable[[str], list[int]]:
-        return tiktoken.Encoding("given", pat_str=pattern, mergeable_ranks=self._ranks, special_tokens={}).encode_ordinary
+        encoding = tiktoken.Encoding("given", pat_str=pattern, mergeable_ranks=self._ranks, special_tokens={})
+        return encoding.encode_ordinary
 
 
 @dataclass
@@ -130,8 +131,8 @@ class TokenTree:
 def count_tokens(documents: DataFrame, vocabulary: Vocabulary, segment_chars: int = 256) -> DataFrame:
     """Add `n_tokens` for the whole `text`, and the `token_tree` that `apply_edits` needs. Nothing is shuffled.
 
-    Null text becomes empty and has no tokens. Strings of special tokens count as ordinary text. Rows are independent, so
-    ids may be null or repeated. Other columns pass through, unless a result has their name.
+    Null text becomes empty and has no tokens. Strings of special tokens count as ordinary text. Rows are independent,
+    so ids may be null or repeated. Other columns pass through, unless a result has their name.
     """
 
     def count(counter: SegmentCounter, text: str) -> tuple:
@@ -144,9 +145,10 @@ def count_tokens(documents: DataFrame, vocabulary: Vocabulary, segment_chars: in
 def apply_edits(counted: DataFrame, vocabulary: Vocabulary, segment_chars: int = 256) -> DataFrame:
     """Apply each row's `edits` to `text`, `n_tokens` and `token_tree`, and add `encoded_chars`, the work that it took.
 
-    `edits` is an array of `(start, delete, insert)`, in code points from 0, and is consumed. Each edit refers to the text
-    as the ones before it left it. Ranges are clipped to the text. A null list, edit or start changes nothing; a null
-    `delete` or `insert` deletes or inserts nothing. A tree that is null, or not of its text's length, is built anew.
+    `edits` is an array of `(start, delete, insert)`, in code points from 0, and is consumed. Each edit refers to the
+    text as the ones before it left it. Ranges are clipped to the text. A null list, edit or start changes nothing; a
+    null `delete` or `insert` deletes or inserts nothing. A tree that is null, or not of its text's length, is built
+    anew.
     """
 
     def revise(counter: SegmentCounter, text: str, stored: dict | None, edits: list[dict | None] | None) -> tuple:

@@ -113,7 +113,8 @@ def with_fingerprints(documents: DataFrame, gram: int = 25, window: int = 76) ->
 
 def likeness(left: Column, right: Column) -> Column:
     """The share of two fingerprints' distinct hashes that both have, from 0 to 1. Two empty ones are alike."""
-    shared, either = (F.size(combine(left["hashes"], right["hashes"])) for combine in (F.array_intersect, F.array_union))
+    shared = F.size(F.array_intersect(left["hashes"], right["hashes"]))
+    either = F.size(F.array_union(left["hashes"], right["hashes"]))
     return F.coalesce(F.try_divide(shared, either), F.lit(1.0))
 
 
