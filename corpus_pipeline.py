@@ -27,7 +27,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every passage of 200 bytes that occurs twice. A text that loses everything stays, empty, until the mix."""
+    """Cut out every passage of 200 bytes that occurs twice. A document that loses everything stays, empty."""
     return remove_repeats(docs, min_bytes=200).withColumn("n_chars", F.length("text").cast("long"))
 
 
