@@ -40,6 +40,11 @@ class CircularFingerprint:
         """Fingerprints are comparable only if their featurizers have the same name."""
         return f"circular-r{self.radius}-{self.n_bits}"
 
+    @property
+    def origin(self) -> dict[str, str | int]:
+        """Metadata for a column of these fingerprints. Parquet keeps it, and searches check it."""
+        return {"featurizer": self.name, "n_bits": self.n_bits}
+
     def apply(self, molecules: DataFrame) -> DataFrame:
         """Replace `atoms` by `n_features` and `bitstring`. Both are null for an invalid structure."""
         positions = bind(

@@ -16,6 +16,9 @@ from assaylake.sources.workspace import materialize
 
 NO_TOOL = "none"
 
+# Far more than the atom types that SMILES can express, so the vocabulary drops none.
+_EVERY_TYPE = 2**31 - 1
+
 
 def _split(label: str, held_out: Column) -> Column:
     return F.when(F.col(label).isNull(), "unlabelled").when(held_out, "test").otherwise("train").alias("split")
@@ -31,8 +34,8 @@ def predict_logp(records: DataFrame) -> DataFrame:
     train = rows.where("split = 'train'")
     if train.isEmpty():
         return rows.select("record_id", "split", F.lit(None).cast("double").alias("predicted"))
-    counts = CountVectorizer(inputCol="types", outputCol="features", vocabSize=1024)
-    model = Pipeline(stages=[counts, LinearRegression(regParam=1e-3, solver="normal")]).fit(train)
+    counts = CountVectorizer(inputCol="types", outputCol="features", vocabSize=_EVERY_TYPE)
+    model = Pipeline(stages=[counts, LinearRegression(regParam=1e-3)]).fit(train)
     return model.transform(rows).select("record_id", "split", F.round("prediction", 6).alias("predicted"))
 
 

@@ -1,9 +1,12 @@
 """Aromaticity, Morgan identifiers and Wildman-Crippen logP, against textbook cases and widely quoted values."""
 
+import pytest
+
 from assaylake.operators.chemistry import graph
 from assaylake.operators.chemistry.aromaticity import fold_hydrogens, normalize
 from assaylake.operators.chemistry.descriptors import AtomTypes
 from assaylake.operators.chemistry.druglikeness import with_drug_likeness
+from assaylake.operators.chemistry.elements import SYMBOLS, WEIGHTS, isotope_mass_sql
 from assaylake.operators.chemistry.fingerprint import CircularFingerprint
 from assaylake.operators.chemistry.logp import with_atom_typed_logp
 from assaylake.operators.chemistry.morgan import MorganFingerprint
@@ -31,10 +34,28 @@ SPELLINGS = {
     "cyclopentadienide": (5, "[CH-]1C=CC=C1", "[cH-]1cccc1"),
     "benzoquinone": (0, "O=C1C=CC(=O)C=C1", "O=c1ccc(=O)cc1"),
     "cyclohexadiene": (0, "C1C=CC=CC1", "C1ccccC1"),
-    "cyclopentadiene": (0, "C1C=CC=C1"),
-    "cyclooctatetraene": (0, "C1=CC=CC=CC=C1"),
-    "fulvene": (0, "C=C1C=CC=C1"),
-    "thiophene oxide": (0, "O=S1C=CC=C1"),
+    "cyclopentadiene": (0, "C1C=CC=C1", "C1cccc1"),
+    "cyclooctatetraene": (0, "C1=CC=CC=CC=C1", "c1ccccccc1"),
+    "dimethylcyclooctatetraene": (0, "CC1=C(C)C=CC=CC=C1", "CC=1C(C)=CC=CC=CC=1", "c1cccc(C)c(C)cc1", "c1(C)ccccccc1C"),
+    "pentalene": (0, "C1=CC2=CC=CC2=C1", "c1cc2cccc2c1", "c12cccc1ccc2"),
+    "methylpentalene": (0, "CC1=CC=C2C=CC=C12", "CC=1C=CC2=CC=CC=12", "c1cc2c(C)ccc2c1"),
+    "[14]annulene": (14, "C1=C" + "C=C" * 6 + "1", "c1" + "c" * 13 + "1"),
+    "[16]annulene": (0, "C1=C" + "C=C" * 7 + "1", "c1" + "c" * 15 + "1"),
+    "[18]annulene": (18, "C1=C" + "C=C" * 8 + "1", "c1" + "c" * 17 + "1"),
+    "[102]annulene": (102, "C1=C" + "C=C" * 50 + "1", "c1" + "c" * 101 + "1"),
+    "porphine": (
+        20,
+        "C1=CC2=CC3=CC=C(N3)C=C4C=CC(=N4)C=C5C=CC(N5)=CC1=N2",
+        "c1cc2cc3ccc(cc4ccc(cc5ccc(cc1n2)[nH]5)n4)[nH]3",
+        "C1=Cc2cc3ccc(cc4nc(cc5ccc(cc1n2)[nH]5)C=C4)[nH]3",
+    ),
+    "acenaphthylene": (10, "C1=CC2=CC=CC3=CC=CC1=C23", "c1cc2cccc3cccc1c23", "C1=Cc2cccc3cccc1c23"),
+    "isoindene": (6, "C1C=C2C=CC=CC2=C1", "C1cc2ccccc2c1"),
+    "coronene": (
+        24, "C1=CC2=C3C4=C1C=CC5=C4C6=C(C=C5)C=CC7=C6C3=C(C=C2)C=C7", "c1cc2ccc3ccc4ccc5ccc6ccc1c1c2c3c4c5c61"
+    ),
+    "fulvene": (0, "C=C1C=CC=C1", "C=c1cccc1"),
+    "thiophene oxide": (0, "O=S1C=CC=C1", "O=s1cccc1"),
 }
 
 LOGP = {
@@ -68,11 +89,31 @@ def molecules(spark, smiles):
 
 def test_all_spellings_of_a_molecule_get_one_graph(spark):
     perceived = normalize(molecules(spark, (text for _, *texts in SPELLINGS.values() for text in texts)))
-    counted = perceived.selectExpr("*", "size(filter(atoms, a -> a.aromatic)) AS n_aromatic")
+    shape = "sort_array(transform(atoms, a -> to_json(struct(a.symbol, a.n_h, sort_array(a.links.bond_code)))))"
+    counted = perceived.selectExpr("*", "size(filter(atoms, a -> a.aromatic)) AS n_aromatic", f"{shape} AS shape")
     results = {row.smiles: row for row in CircularFingerprint().apply(counted).collect()}
     for name, (n_aromatic, *texts) in SPELLINGS.items():
         assert {results[text].n_aromatic for text in texts} == {n_aromatic}, name
-        assert len({results[text].bitstring for text in texts}) == 1, name
+        assert len({(results[text].bitstring, *results[text].shape) for text in texts}) == 1 < len(texts), name
+
+
+def test_conjugated_rings_that_are_not_aromatic_keep_one_double_bond_per_atom(spark):
+    rings = ["cyclooctatetraene", "pentalene", "[16]annulene"]
+    perceived = normalize(molecules(spark, (text for name in rings for text in SPELLINGS[name][1:])))
+    assert perceived.where("exists(atoms, a -> array_remove(a.links.bond_code, 1) != array(2))").isEmpty()
+
+
+def test_every_isotope_gets_a_fingerprint(spark):
+    labelled = ["C[82Br]", "C[33SH]", "C[75Se]C", "C[99Tc]", "[68Ga+3]", "[177Lu+3]", "[1U]", "[999999999H]"]
+    texts = [*labelled, *(f"[{2 * number + 5}{symbol}]" for number, symbol in enumerate(SYMBOLS)), "CBr", "C[Se]C"]
+    found = dict(MorganFingerprint().apply(molecules(spark, texts)).select("smiles", "bitstring").collect())
+    assert all(found.values()) and found["C[82Br]"] != found["CBr"] and found["C[75Se]C"] != found["C[Se]C"]
+
+
+def test_estimated_isotope_masses_are_near_the_measured_ones(spark):
+    measured = {(16, 33): 32.9715, (31, 68): 67.928, (35, 82): 81.9168, (43, 99): 98.9063, (71, 177): 176.9438}
+    estimated = spark.sql(f"SELECT {', '.join(isotope_mass_sql(*isotope) for isotope in measured)}").first()
+    assert list(estimated) == pytest.approx(list(measured.values()), abs=0.01) and len(WEIGHTS) == len(SYMBOLS)
 
 
 def test_normalizing_twice_equals_normalizing_once(spark):
@@ -96,35 +137,10 @@ def test_morgan_identifiers_of_ethanol_and_benzene(spark):
     }
 
 
-def test_morgan_bits_of_aspirin_and_of_what_cannot_be_encoded(spark):
-    ones = [
-        11,
-        23,
-        33,
-        64,
-        175,
-        356,
-        386,
-        389,
-        423,
-        444,
-        456,
-        592,
-        650,
-        695,
-        705,
-        726,
-        751,
-        807,
-        849,
-        893,
-        909,
-        946,
-        967,
-        1017,
-    ]
-    found = MorganFingerprint().apply(molecules(spark, ["CC(=O)Oc1ccccc1C(=O)O", "C1CC", "C[99Tc]"]))
-    assert_same_rows(found.select("record_id", "bitstring"), [(0, bitstring(ones)), (1, None), (2, None)])
+def test_morgan_bits_of_aspirin_and_of_an_invalid_structure(spark):
+    ones = "11 23 33 64 175 356 386 389 423 444 456 592 650 695 705 726 751 807 849 893 909 946 967 1017"
+    found = MorganFingerprint().apply(molecules(spark, ["CC(=O)Oc1ccccc1C(=O)O", "C1CC"]))
+    assert_same_rows(found.select("record_id", "bitstring"), [(0, bitstring(map(int, ones.split()))), (1, None)])
 
 
 def test_logp_of_common_molecules(spark):
