@@ -10,7 +10,15 @@ from assaylake.operators.catalog.index import SearchIndex
 from assaylake.operators.catalog.setup import setup_and_verify
 from assaylake.operators.chemistry.recipe import Recipe
 from assaylake.settings import SHUFFLE_PARTITIONS
-from assaylake.sources.inputs import read_checked, read_table, read_tables, spread, stream_table, table_path
+from assaylake.sources.inputs import (
+    delivery_tag,
+    read_checked,
+    read_table,
+    read_tables,
+    spread,
+    stream_table,
+    table_path,
+)
 from assaylake.sources.schemas import COMPOUND_COLUMNS, COMPOUND_SCALARS
 from assaylake.sources.tables import Warehouse
 from assaylake.streaming.compounds import sync_index, take_in_structures
@@ -41,7 +49,8 @@ def _merged_catalog(tables: Warehouse, data_dir: str) -> store.Catalog:
     catalog = store.Catalog(tables, COMPOUND_CATALOG)
     if not catalog.exists():
         catalog.replace(spread(read_table(tables.spark, data_dir, "compounds"), "zinc_id"))
-    catalog.merge(read_table(tables.spark, data_dir, "compound_changes"))
+    changes = tables.spark, data_dir, "compound_changes"
+    catalog.merge(read_table(*changes), delivery_tag(*changes))
     return catalog
 
 
@@ -86,8 +95,9 @@ def change_feed(spark: SparkSession, data_dir: str, *, warehouse: str | None = N
     """Store and return the net differences between the catalog before and after its changes."""
     feed = Warehouse(spark, warehouse).table("compound_differences")
     old, new = read_table(spark, data_dir, "compounds"), _changed_compounds(spark, data_dir).select(*COMPOUND_COLUMNS)
-    feed.append(store.change_feed(old, new, "zinc_id"))
-    return feed.read_last_write().select("change_type", *COMPOUND_SCALARS, bits.vector_ones("ecfp").alias("on_bits"))
+    tag = delivery_tag(spark, data_dir, "compounds", "compound_changes")
+    feed.append(store.change_feed(old, new, "zinc_id"), tag)
+    return feed.read_tagged(tag).select("change_type", *COMPOUND_SCALARS, bits.vector_ones("ecfp").alias("on_bits"))
 
 
 def index_build(spark: SparkSession, data_dir: str, *, warehouse: str | None = None) -> DataFrame:

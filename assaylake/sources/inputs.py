@@ -29,6 +29,12 @@ def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFr
     return [read_table(spark, data_dir, table) for table in tables]
 
 
+def delivery_tag(spark: SparkSession, data_dir: str, *tables: str) -> str:
+    """A tag for writes that stays the same as long as the names, sizes and times of the tables' files do."""
+    files = spark.read.load([table_path(data_dir, table) for table in tables], "binaryFile", recursiveFileLookup=True)
+    return f"delivery-{files.selectExpr('hex(bit_xor(xxhash64(path, length, modificationTime)))').first()[0]}"
+
+
 def read_checked(spark: SparkSession, path: str, table: str, file_format: str = "parquet") -> DataFrame:
     """Read files of any format under the schema of `table`, failing if they lack one of its columns.
 

@@ -46,6 +46,12 @@ SCHEMAS = {
         report_id bigint, trial_id bigint, patient_no int, term string, grade int, onset_on date,
         reported_at timestamp_ntz
     """,
+    "drawn_structures": "record_id bigint, smiles string, other_smiles string",
+    "research_questions": """
+        question_id bigint, question string, measure string, cancer_types array<string>, countries array<string>,
+        sexes array<string>, age_bands array<string>, drugs array<string>, phases array<string>, year_from int,
+        year_to int, smiles string, top_n int
+    """,
     "documents": "doc_id bigint, text string, source string",
     "benchmark": "item_id bigint, text string",
     "embeddings": "vec_id bigint, embedding array<float>",

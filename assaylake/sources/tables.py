@@ -2,21 +2,24 @@
 
 Parquet cannot be changed in place, so every write goes to a new folder:
 
-    <warehouse>/<table>/snapshots/<number>_<tag>_<attempt>/   all rows, replacing everything before
-    <warehouse>/<table>/changes/<number>_<tag>_<attempt>/     rows added since
+    <warehouse>/<table>/snapshots/<number>_<first>_<attempt>/   replaces the folders from number <first> on, or all
+    <warehouse>/<table>/changes/<number>_<tag>_<attempt>/       added rows
 
-A folder counts once Spark has left its `_SUCCESS` file there. Readers take the newest snapshot and the changes after
-it, so a job that stops midway leaves the table as it was. Each table expects one writer at a time.
+A folder counts once Spark has left its `_SUCCESS` file there. Readers take the folders that no snapshot has replaced,
+so a job that stops midway leaves the table as it was. Each table expects one writer at a time.
 """
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
+from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
+from pyspark.sql.types import LongType, StringType
 
 from assaylake.operators.scaling.groups import latest
 from assaylake.operators.scaling.joins import match_keys
@@ -25,7 +28,12 @@ from assaylake.settings import PENDING_BATCHES
 from assaylake.sources.files import Folder
 from assaylake.sources.workspace import scratch_folder
 
-SNAPSHOTS, CHANGES = "snapshots", "changes"
+SNAPSHOTS, CHANGES, FEED = "snapshots", "changes", "feed"
+
+# Up to this many keys are handed to the Parquet reader as a filter, so that it skips the files and pages between.
+_MOST_PUSHED_KEYS = 5_000
+
+_listings: ContextVar[dict[str, list["Version"]] | None] = ContextVar("listings", default=None)
 
 
 class TableNotFoundError(LookupError):
@@ -39,6 +47,16 @@ class Version(NamedTuple):
     path: str
 
 
+@contextmanager
+def listing_once() -> Iterator[None]:
+    """Within this block each table's folder is listed only once. That suits the tables' only writer."""
+    token = _listings.set({})
+    try:
+        yield
+    finally:
+        _listings.reset(token)
+
+
 class Warehouse:
     """A folder of named tables."""
 
@@ -63,29 +81,44 @@ class Warehouse:
 
 
 class Table:
-    """A table that is replaced whole or appended to. `auto_compact` suits one that is read after every append."""
+    """A table that is replaced whole or appended to. `auto_compact` suits one that is read after every append.
 
-    def __init__(self, warehouse: Warehouse, name: str, auto_compact: bool = False):
+    Files are sorted by the column `sorted_by`, so that `read_matching` on it skips most of their pages. `retain` picks
+    the rows that a compaction keeps.
+    """
+
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        name: str,
+        auto_compact: bool = False,
+        sorted_by: str | None = None,
+        retain: Callable[[DataFrame], DataFrame] | None = None,
+    ):
         self.spark = warehouse.spark
         self.name = name
         self.auto_compact = auto_compact
+        self.sorted_by = sorted_by
+        self.retain = retain
         self.folder = Folder(self.spark, warehouse.path_of(name))
 
     def versions(self) -> list[Version]:
         """Every finished write, oldest first."""
-        found = []
-        for marker in self.folder.glob(f"{{{SNAPSHOTS},{CHANGES}}}/*/_SUCCESS"):
-            path = marker.removesuffix("/_SUCCESS")
-            kind, label = path.split("/")[-2:]
-            number, tag, _ = label.split("_")
-            found.append(Version(int(number), kind, tag, path))
-        return sorted(found)
+        listings = _listings.get()
+        if listings is None:
+            return self._list()
+        if self.folder.path not in listings:
+            listings[self.folder.path] = self._list()
+        return listings[self.folder.path]
 
     def current_versions(self) -> list[Version]:
-        """The newest snapshot and the changes after it."""
-        versions = self.versions()
-        start = max((i for i, version in enumerate(versions) if version.kind == SNAPSHOTS), default=0)
-        return versions[start:]
+        """The writes that no snapshot has replaced."""
+        current = []
+        for version in self.versions():
+            if version.kind == SNAPSHOTS:
+                current = [older for older in current if older.number < int(version.tag or 0)]
+            current.append(version)
+        return current
 
     def superseded_paths(self) -> list[str]:
         """Folders that a snapshot has absorbed. Expire them once no query or stream can lag that far behind."""
@@ -96,7 +129,10 @@ class Table:
         return bool(self.versions())
 
     def has_tag(self, tag: str | None) -> bool:
-        return tag is not None and any(version.tag == tag for version in self.versions())
+        return tag is not None and any(version.tag == tag for version in self._appends())
+
+    def last_tag(self) -> str | None:
+        return next((version.tag for version in reversed(self._appends())), None)
 
     def read(self) -> DataFrame:
         return self._scan(self._existing_versions())
@@ -104,30 +140,41 @@ class Table:
     def read_matching(self, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
         """The rows whose columns `on` occur in `wanted`, which is usually small. The table is then not shuffled."""
         stored = self._scan(self._existing_versions())
+        first, first_type = F.col(on[0]), wanted.schema[on[0]].dataType
+        if isinstance(first_type, LongType | StringType):
+            values = wanted.select(first).distinct().limit(_MOST_PUSHED_KEYS + 1).toArrow().column(0).to_pylist()
+            if len(values) <= _MOST_PUSHED_KEYS and None not in values:
+                # One SQL text, because building thousands of literals from Python takes seconds.
+                listed = (
+                    f"{value}L" if isinstance(value, int) else f"string(X'{value.encode().hex()}')" for value in values
+                )
+                stored = stored.where(f"`{on[0]}` IN ({', '.join(listed)})" if values else "false")
+                if len(on) == 1:
+                    return stored
+            elif isinstance(first_type, LongType):
+                # Numeric ids tend to grow with time, so their range lets the scan skip most files.
+                stored = stored.where(first.isNull() | first.between(*wanted.agg(F.min(first), F.max(first)).first()))
         keys = side_table(wanted.select(*on).distinct())
-        if keys is None:
-            return stored.limit(0)
-        if isinstance(keys.schema[0].dataType, LongType):
-            # Numeric ids tend to grow with time, so their range lets the scan skip most files.
-            first = F.col(on[0])
-            stored = stored.where(first.isNull() | first.between(*keys.agg(F.min(first), F.max(first)).first()))
-        return match_keys(stored, keys, on)
+        return stored.limit(0) if keys is None else match_keys(stored, keys, on)
 
-    def read_last_write(self) -> DataFrame:
-        return self._scan(self._existing_versions()[-1:])
+    def read_tagged(self, tag: str) -> DataFrame:
+        """The rows that were appended under `tag`."""
+        return self._scan([version for version in self._appends() if version.tag == tag])
 
-    def enable_change_feed(self) -> None:
-        """Create the folder of changes, so that a stream can attach to it before the first one arrives."""
-        self.folder.make(CHANGES)
+    def read_changes(self, schema: str, paths: Sequence[str] | None = None) -> DataFrame:
+        """The rows of all appends, or of those in the folders `paths`, whether or not a snapshot has absorbed them."""
+        found = [version.path for version in self._appends() if paths is None or version.path in paths]
+        return self.spark.read.schema(schema).parquet(*found) if found else self.spark.createDataFrame([], schema)
 
-    def read_changes(self, schema: str) -> DataFrame:
-        """Every row that was ever appended, whether or not a snapshot has absorbed it since."""
-        paths = [version.path for version in self.versions() if version.kind == CHANGES]
-        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+    def enable_change_feed(self) -> None:
+        """From now on, announce each finished append by a small file. Earlier ones are announced at once."""
+        self.folder.make(FEED)
+        self._announce()
 
-    def stream_changes(self, schema: str) -> DataFrame:
-        """The appended rows as a stream. A write that failed while committing may deliver some rows twice."""
-        return self.spark.readStream.schema(schema).parquet(f"{self.folder.path}/{CHANGES}", recursiveFileLookup=True)
+    def stream_appends(self) -> DataFrame:
+        """A stream with the `path` of each append, for `read_changes`. A write that did not finish never shows up."""
+        self.enable_change_feed()
+        return self.spark.readStream.text(f"{self.folder.path}/{FEED}").toDF("path")
 
     def register(self) -> None:
         """Make the table's present rows available to SQL under its name."""
@@ -141,15 +188,56 @@ class Table:
         """Add rows, creating the table if need be. A write under a `tag` that was used before is skipped."""
         if not self.has_tag(tag):
             self._publish(rows, CHANGES, tag)
+        if self.folder.has(FEED):
+            self._announce()
         if self.auto_compact and self.needs_compaction():
-            self.compact()
+            self._fold(self._worth_folding())
 
     def needs_compaction(self) -> bool:
         return len(self.current_versions()) > PENDING_BATCHES.of(self.spark)
 
     def compact(self) -> None:
-        """Fold the appended rows into a new snapshot."""
-        self.replace(self.read())
+        """Fold all writes into one snapshot, if there are several."""
+        if len(versions := self.current_versions()) > 1:
+            self._fold(versions)
+
+    def _worth_folding(self) -> list[Version]:
+        """The newer writes. An old one is spared while it outweighs all after it, so history is seldom rewritten."""
+        versions = self.current_versions()
+        sizes = [Folder(self.spark, version.path).size() for version in versions]
+        spared = 0
+        while spared < PENDING_BATCHES.of(self.spark) // 2 and sizes[spared] > sum(sizes[spared + 1 :]):
+            spared += 1
+        return versions[spared:]
+
+    def _fold(self, versions: list[Version]) -> None:
+        rows = self._resolve(versions)
+        rows = self.retain(rows) if self.retain else rows
+        self._publish(
+            rows.repartitionByRange(self.sorted_by) if self.sorted_by else rows, SNAPSHOTS, str(versions[0].number)
+        )
+
+    def _resolve(self, versions: Sequence[Version]) -> DataFrame:
+        return self._scan(versions)
+
+    def _list(self, pattern: str = f"{{{SNAPSHOTS},{CHANGES}}}/*") -> list[Version]:
+        found = []
+        for marker in self.folder.glob(f"{pattern}/_SUCCESS"):
+            path = marker.removesuffix("/_SUCCESS")
+            kind, label = path.split("/")[-2:]
+            number, tag, _ = label.split("_")
+            found.append(Version(int(number), kind, tag, path))
+        return sorted(found)
+
+    def _appends(self) -> list[Version]:
+        return [version for version in self.versions() if version.kind == CHANGES]
+
+    def _announce(self) -> None:
+        unannounced = takewhile(
+            lambda version: not self.folder.has(f"{FEED}/{version.number}"), reversed(self._appends())
+        )
+        for version in sorted(unannounced):
+            self.folder.write_text(f"{FEED}/{version.number}", version.path)
 
     def _existing_versions(self) -> list[Version]:
         versions = self.current_versions()
@@ -166,8 +254,13 @@ class Table:
     def _publish(self, rows: DataFrame, kind: str, tag: str | None) -> None:
         if tag is not None and not re.fullmatch(r"[A-Za-z0-9-]+", tag):
             raise ValueError(f"a tag holds letters, digits and hyphens only, got {tag!r}")
-        path = f"{self.folder.path}/{kind}/{self._next_number():010d}_{tag or ''}_{uuid.uuid4().hex[:12]}"
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
+        folder = f"{kind}/{self._next_number():010d}_{tag or ''}_{uuid.uuid4().hex[:12]}"
+        writer = (rows.sortWithinPartitions(self.sorted_by) if self.sorted_by else rows).write
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(
+            f"{self.folder.path}/{folder}"
+        )
+        if _listings.get() is not None:
+            self.versions().extend(self._list(folder))
 
 
 class KeyedTable(Table):
@@ -179,7 +272,7 @@ class KeyedTable(Table):
     """
 
     def __init__(self, warehouse: Warehouse, name: str, keys: Sequence[str], order: Sequence[str]):
-        super().__init__(warehouse, name, auto_compact=True)
+        super().__init__(warehouse, name, auto_compact=True, sorted_by=keys[0])
         self.keys = list(keys)
         self.order = list(order)
 
@@ -187,17 +280,20 @@ class KeyedTable(Table):
         """Merge in rows among which a key may occur several times. If none does, `append` saves a shuffle."""
         self.append(latest(rows, self.keys, self.order), tag)
 
-    def compact(self) -> None:
-        """Fold the pending changes into a new snapshot, if there are any."""
-        if len(self.current_versions()) > 1:
-            self.replace(self.winners().sortWithinPartitions(*self.keys))
-
     def read(self) -> DataFrame:
         return self.winners()
 
     def winners(self) -> DataFrame:
-        """The winning row of every key, marked deletes included. Rows that no change touches bypass the aggregation."""
-        first, *later = self._existing_versions()
+        """The winning row of every key, marked deletes included."""
+        return self._resolve(self._existing_versions())
+
+    def read_matching(self, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
+        """The winning rows whose key columns `on` occur in `wanted`. Other rows are dropped before resolving."""
+        return latest(super().read_matching(wanted, on), self.keys, self.order)
+
+    def _resolve(self, versions: Sequence[Version]) -> DataFrame:
+        """Rows that no later write touches bypass the aggregation."""
+        first, *later = versions
         base = self._scan([first])
         if not later:
             return base
@@ -206,10 +302,6 @@ class KeyedTable(Table):
         untouched = match_keys(base, changes, self.keys, "left_anti")
         return untouched.unionByName(latest(contested, self.keys, self.order), allowMissingColumns=True)
 
-    def read_matching(self, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
-        """The winning rows whose key columns `on` occur in `wanted`. Other rows are dropped before resolving."""
-        return latest(super().read_matching(wanted, on), self.keys, self.order)
-
 
 class RevisedTable(KeyedTable):
     """A keyed table in which the last write wins. Rows carry the number of their write as `revision`."""

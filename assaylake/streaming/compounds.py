@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from assaylake.functions import bits
 from assaylake.operators.catalog.index import SearchIndex
+from assaylake.operators.catalog.store import Catalog
 from assaylake.operators.chemistry.recipe import Recipe
 from assaylake.operators.chemistry.screening import invalid_smiles_message
 from assaylake.operators.search.exact import packed_compounds
@@ -17,10 +18,19 @@ from assaylake.streaming.runner import for_each_batch, for_each_stateful_batch
 
 
 def sync_index(changes: DataFrame, index: SearchIndex, checkpoint: str, every: str | None = None) -> StreamingQuery:
-    """Apply a catalog's change feed to an existing index."""
+    """Apply a stream of compound changes to an existing index."""
     return for_each_batch(changes, index.apply, checkpoint, every)
 
 
+def follow_catalog(catalog: Catalog, index: SearchIndex, checkpoint: str, every: str | None = None) -> StreamingQuery:
+    """Apply the changes that a stored catalog has merged to an existing index, each once its merge has finished."""
+
+    def handle(merges: DataFrame, tag: str) -> None:
+        index.apply(catalog.feed([merge.path for merge in merges.collect()]), tag)
+
+    return for_each_batch(catalog.stream_appends(), handle, checkpoint, every)
+
+
 def take_in_structures(
     records: DataFrame, recipe: Recipe, accepted: Table, quarantine: Table, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from assaylake.sources.tables import listing_once
 from assaylake.sources.workspace import materialize
 
 _ADAPTIVE = "spark.sql.adaptive.enabled"
@@ -23,7 +24,8 @@ def for_each_batch(
 
     def tagged(batch: DataFrame, batch_id: int) -> None:
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        handle(batch, f"{query_id}-{batch_id}")
+        with listing_once():
+            handle(batch, f"{query_id}-{batch_id}")
 
     writer = stream.writeStream.foreachBatch(tagged).outputMode(output_mode).option("checkpointLocation", checkpoint)
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()

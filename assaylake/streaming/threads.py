@@ -18,13 +18,16 @@ class ThreadHistory:
     """One stored row per thread and message, always equal to `merge_messages` of all input so far.
 
     A stream-to-stream join would keep every event in state for ever, and all of a runaway request's in one partition.
-    Instead, known requests are a table, and only the events that come before their request wait in another.
+    Instead, known requests are a table, and only the events that come before their request wait in another. A batch
+    looks up just its own requests and messages, in files sorted by request id and by a hash of the message's key.
     """
 
     def __init__(self, warehouse: Warehouse, name: str):
-        self.messages = RevisedTable(warehouse, name, threads.MESSAGE_KEY)
-        self.requests = Table(warehouse, f"{name}_requests", auto_compact=True)
-        self.early_events = Table(warehouse, f"{name}_early_events", auto_compact=True)
+        self.messages = RevisedTable(warehouse, name, ["message_hash", *threads.MESSAGE_KEY])
+        self.requests = Table(warehouse, f"{name}_requests", auto_compact=True, sorted_by="request_id")
+        self.early_events = Table(
+            warehouse, f"{name}_early_events", auto_compact=True, sorted_by="request_id", retain=self._still_waiting
+        )
 
     def follow(
         self, requests: DataFrame, events: DataFrame, checkpoint: str, every: str | None = None
@@ -53,12 +56,20 @@ class ThreadHistory:
             versions = versions.unionByName(threads.received_messages(waiting, new_requests))
         if self.messages.exists():
             versions = materialize(versions)
-            versions = versions.unionByName(self.messages.read_matching(versions, threads.MESSAGE_KEY).drop("revision"))
+            stored = self.messages.read_matching(_with_hash(versions), self.messages.keys)
+            versions = versions.unionByName(stored.drop("message_hash", "revision"))
 
         cut, blocks = cut_by_position(new_events, ["request_id"], "seq")
         early = blocks.join(cut, known, "left").where(F.col("thread").isNull()).select(*threads.EVENT_COLUMNS)
 
         # Each write reads only itself and tables that are written after it, so a replay sees them unchanged.
-        self.messages.put(threads.merge_versions(versions), tag)
+        self.messages.put(_with_hash(threads.merge_versions(versions)), tag)
         self.early_events.append(early, tag)
         self.requests.append(new_requests.select(*_REQUEST_COLUMNS), tag)
+
+    def _still_waiting(self, events: DataFrame) -> DataFrame:
+        return events.join(self.requests.read_matching(events, ["request_id"]), "request_id", "left_anti")
+
+
+def _with_hash(messages: DataFrame) -> DataFrame:
+    return messages.withColumn("message_hash", F.xxhash64(*threads.MESSAGE_KEY))

@@ -70,6 +70,15 @@ def test_the_greatest_version_wins_in_any_order_and_across_compaction(spark, war
     assert len(table.current_versions()) == min(pending, 3)
 
 
+def test_compaction_spares_a_history_that_outweighs_the_new_batches(spark, warehouse):
+    table = RevisedTable(warehouse, "things", ["id"])
+    with configured(spark, {settings.PENDING_BATCHES.key: 2}):
+        for size, value in ((50_000, "old"), (2, "newer"), (1, "newest")):
+            table.put(spark.range(size).selectExpr("id", f"'{value}' AS value"))
+    assert [version.number for version in table.current_versions()] == [1, 4]
+    assert_same_rows(table.read().groupBy("value").count(), [("old", 49_998), ("newer", 1), ("newest", 1)])
+
+
 def test_the_last_put_wins(spark, warehouse):
     table = RevisedTable(warehouse, "things", ["id"])
     table.put(spark.range(2).selectExpr("id", "'z' AS value"))
