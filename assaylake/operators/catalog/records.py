@@ -85,6 +85,4 @@ def _number_valid(screened: DataFrame) -> tuple[DataFrame, int]:
 
 
 def _ecfp(featurizer: CircularFingerprint) -> Column:
-    """`words` as a vector column whose metadata names its featurizer. Parquet keeps that, and an index reads it."""
-    origin = {"featurizer": featurizer.name, "n_bits": featurizer.n_bits}
-    return bits.words_vector("words", featurizer.n_bits).alias("ecfp", metadata=origin)
+    return bits.words_vector("words", featurizer.n_bits).alias("ecfp", metadata=featurizer.origin)

@@ -5,10 +5,12 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from assaylake.functions import bits
 from assaylake.operators.catalog.index import SearchIndex
 from assaylake.operators.catalog.store import Catalog, backfill_fingerprints, setup_action
 from assaylake.operators.chemistry.recipe import Recipe
 from assaylake.sources.tables import Warehouse
+from assaylake.sources.workspace import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -40,6 +42,10 @@ def setup_and_verify(
 
     compounds = catalog.read()
     index = SearchIndex(warehouse, index_name)
+    # The vectors are by far the widest column, so they are read and packed only once for all that follows.
+    origin = compounds.schema["ecfp"].metadata
+    words = bits.vector_words("ecfp", origin.get("n_bits", bits.N_BITS)).alias("words", metadata=origin)
+    compounds = materialize(compounds.select("*", words).drop("ecfp"))
     logger.info("index %s: %s", index_name, "build" if index.create(compounds) else "keep")
     status = index.status(compounds).first()
     if not status.ready:

@@ -26,19 +26,21 @@ def top_k(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k
     return ranked.where(F.col(name) < k).withColumn(name, (F.col(name) + 1).cast("int")).drop("_order")
 
 
-def exact_medians(rows: DataFrame, keys: Sequence[str], values: Mapping[str, Column | str]) -> DataFrame:
+def exact_medians(
+    rows: DataFrame, keys: Sequence[str], values: Mapping[str, Column | str], repeats: str | None = None
+) -> DataFrame:
     """Per group, the exact median of each of `values`, without nulls. A group with no value at all has no row.
 
     Spark's own `median` holds a group's distinct values in one buffer. This counts each distinct value instead, and
-    walks the counts in order up to the middle.
+    walks the counts in order up to the middle. The column `repeats` may say how many rows each row stands for.
     """
     measures = F.explode(F.create_map(*(part for name, value in values.items() for part in (F.lit(name), value))))
     series = [*keys, "_measure"]
     counts = (
-        rows.select(*keys, measures.alias("_measure", "_value"))
+        rows.select(*keys, measures.alias("_measure", "_value"), (F.col(repeats) if repeats else F.lit(1)).alias("_n"))
         .where(F.col("_value").isNotNull())
         .groupingSets([[*series, "_value"], series], *series, "_value")
-        .agg(F.count("*").alias("_n"))
+        .agg(F.sum("_n").alias("_n"))
     )
     # Each series' subtotal row has a null value and sorts first, so the running sum hands its total to the others.
     is_total = F.col("_value").isNull()

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from assaylake.functions import bits
 from assaylake.operators.chemistry.fingerprint import DEFAULT_FINGERPRINT, CircularFingerprint
 from assaylake.operators.chemistry.graph import once_per_structure, with_graph
+from assaylake.operators.chemistry.morgan import MORGAN_FINGERPRINT
 from assaylake.operators.chemistry.screening import invalid_smiles_message
 from assaylake.operators.scaling.joins import salted_join
 from assaylake.operators.search.matching import Matcher
@@ -51,9 +52,7 @@ def structure_queries(
     """One SMILES or a table of them as `(query_id, k, words, error)`, with either `words` or `error` null."""
     fingerprinted = featurizer.apply(with_graph(_asked(spark, queries, "smiles", num_results), "query_id"))
     words = bits.bitstring_words("bitstring", featurizer.n_bits)
-    error = F.when(~F.col("valid"), invalid_smiles_message("smiles")).when(
-        F.col("bitstring").isNull(), F.concat(F.lit(f"Error: {featurizer.name} cannot encode "), "smiles")
-    )
+    error = F.when(~F.col("valid"), invalid_smiles_message("smiles"))
     return materialize(fingerprinted.select("query_id", "k", words.alias("words"), error.alias("error")))
 
 
@@ -67,14 +66,21 @@ def _asked(spark: SparkSession, queries: DataFrame | str, column: str, num_resul
 
 
 def packed_compounds(compounds: DataFrame, *columns: str, n_bits: int = bits.N_BITS) -> DataFrame:
-    """`columns` and the fingerprint as `words`, for the compounds whose `ecfp` is a proper bit vector."""
-    return compounds.select(*columns, bits.vector_words("ecfp", n_bits).alias("words")).where("words IS NOT NULL")
+    """`columns` and the fingerprint as `words`, for the compounds whose `ecfp` is a proper bit vector.
+
+    A table that has `words` already need not have `ecfp`.
+    """
+    words = F.col("words") if "words" in compounds.columns else bits.vector_words("ecfp", n_bits)
+    return compounds.select(*columns, words.alias("words")).where("words IS NOT NULL")
 
 
 def with_structure_words(rows: DataFrame, key: str, featurizer: CircularFingerprint = DEFAULT_FINGERPRINT) -> DataFrame:
     """Add `words`, the packed fingerprint of `smiles`, which is null for an invalid structure."""
     words = bits.bitstring_words("bitstring", featurizer.n_bits).alias("words")
-    return once_per_structure(rows, key, lambda m: featurizer.apply(m).select("smiles", "valid", words)).drop("valid")
+    packed = once_per_structure(
+        rows, key, lambda molecules: featurizer.apply(molecules).select("smiles", "valid", words)
+    )
+    return packed.drop("valid").withMetadata("words", featurizer.origin)
 
 
 def nearest_compounds(
@@ -138,13 +144,37 @@ def pair_similarity(pairs: DataFrame, compounds: DataFrame, key: str, left: str,
     """
     named = pairs.select(F.explode(F.array(left, right)).alias("zinc_id")).distinct()
     fingerprints = materialize(packed_compounds(compounds, "zinc_id").join(named, "zinc_id", "left_semi"))
-    joined = pairs
-    for side, words in ((left, "_left"), (right, "_right")):
-        lookup = fingerprints.select(F.col("zinc_id").alias(side), F.col("words").alias(words))
-        joined = salted_join(joined, lookup, [side], [key], "left")
-    return joined.select(
+    return _with_both_fingerprints(pairs, fingerprints, key, left, right).select(
         *pairs.columns,
         bits.hamming("_left", "_right").alias("hamming"),
         bits.tanimoto("_left", "_right").alias("tanimoto"),
         bits.cosine("_left", "_right").alias("cosine"),
     )
+
+
+def compare_structures(
+    spark: SparkSession, pairs: DataFrame | tuple[str, str], featurizer: CircularFingerprint = MORGAN_FINGERPRINT
+) -> DataFrame:
+    """`(record_id, hamming, tanimoto, error)` for two SMILES, or for rows `(record_id, smiles, other_smiles)`.
+
+    A pair with an invalid structure gets no scores, and an `error` that names the first such.
+    """
+    if isinstance(pairs, tuple):
+        pairs = spark.createDataFrame([(0, *pairs)], "record_id long, smiles string, other_smiles string")
+    structures = pairs.select(F.explode(F.array("smiles", "other_smiles")).alias("smiles")).distinct()
+    words = bits.bitstring_words("bitstring", featurizer.n_bits).alias("words")
+    fingerprints = materialize(featurizer.apply(with_graph(structures, "smiles")).select("smiles", words))
+    error = F.when(F.isnull("_left"), invalid_smiles_message("smiles"))
+    return _with_both_fingerprints(pairs, fingerprints, "record_id", "smiles", "other_smiles").select(
+        "record_id",
+        bits.hamming("_left", "_right", featurizer.n_bits).alias("hamming"),
+        bits.tanimoto("_left", "_right", featurizer.n_bits).alias("tanimoto"),
+        error.when(F.isnull("_right"), invalid_smiles_message("other_smiles")).alias("error"),
+    )
+
+
+def _with_both_fingerprints(pairs: DataFrame, fingerprints: DataFrame, key: str, left: str, right: str) -> DataFrame:
+    """Add `_left` and `_right`: the words that the two-column table `fingerprints` has under each name."""
+    for side, words in ((left, "_left"), (right, "_right")):
+        pairs = salted_join(pairs, fingerprints.toDF(side, words), [side], [key], "left")
+    return pairs

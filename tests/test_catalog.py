@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from assaylake import settings
 from assaylake.operators.catalog import records, store
+from assaylake.operators.catalog.drugs import search_by_drug_name
 from assaylake.operators.catalog.index import FeaturizerMismatchError, SearchIndex
 from assaylake.operators.catalog.setup import ASPIRIN, setup_and_verify
 from assaylake.operators.chemistry.morgan import MorganFingerprint
@@ -117,6 +118,14 @@ def test_replaying_the_feed_on_the_old_version_gives_the_new(spark, small_data):
     assert_same_rows(store.apply_changes(old, changes).select(*COMPOUND_COLUMNS), new)
 
 
+@pytest.mark.parametrize("job", [catalog.catalog_merge_changes, catalog.change_feed])
+def test_a_rerun_on_the_same_delivery_adds_nothing_to_the_feed(spark, small_data, warehouse, job):
+    first = job(spark, small_data, warehouse=warehouse.root)
+    before = files_of(warehouse)
+    assert_same_rows(job(spark, small_data, warehouse=warehouse.root), first)
+    assert files_of(warehouse) == before
+
+
 def test_profile_estimates_are_close(spark, medium_data):
     compounds = stored_rows(medium_data, "compounds")
     profile = catalog.catalog_profile(spark, medium_data).collect()
@@ -175,9 +184,59 @@ class TestSearchIndex:
         with configured(spark, {settings.PENDING_BATCHES.key: 2}):
             index.apply(changes)
         assert len(index.postings.current_versions()) == len(index.entries.current_versions()) == 1
-        assert index.postings.read().where("zinc_id = 'gone'").isEmpty()
+        assert index.holders.read().where("zinc_id = 'gone'").isEmpty()
         assert_same_rows(index.search_bitstrings(queries, 1).select("query_id", "zinc_id", "distance"), expected)
 
+    def test_copies_are_posted_once_and_sparse_fingerprints_by_their_size(self, spark, warehouse):
+        copies = [compound(f"copy {number:03}", []) for number in range(200)]
+        index = SearchIndex(warehouse, "index")
+        index.create(
+            frame(spark, "compounds", copies + [compound(f"{n} ones", range(25 * n, 26 * n)) for n in range(1, 40)])
+        )
+        postings = index.postings.read()
+        assert postings.where("first_holder LIKE 'copy%'").count() == 1
+        assert postings.groupBy("bucket").count().where("count > 2").isEmpty()
+        hits = index.search_bitstrings(bitstring([25]), 3).select("rank", "zinc_id", "distance")
+        assert_same_rows(hits, [(1, "1 ones", 0), (2, "copy 000", 1), (3, "copy 001", 1)])
+
+    def test_a_drug_name_stands_for_its_most_tested_usable_compound(self, spark, warehouse):
+        index = SearchIndex(warehouse, "index")
+        index.create(
+            frame(spark, "compounds", [compound("a", range(50)), compound("b", range(51)), compound("c", None)])
+        )
+        tested = [
+            (" Émab", "b"), ("ÉMAB", "b"), ("émab", "a"), *[("émab", "c")] * 3, ("tied", "b"), ("tied", "a"),
+            ("lost", "z"), (None, "a"),
+        ]
+        trials = frame(spark, "drug string, zinc_id string", tested)
+        columns = ["drug", "rank", "drug_zinc_id", "zinc_id", "distance"]
+        expected = [
+            ("émab", 1, "b", "b", 0), ("émab", 2, "b", "a", 1), ("tied", 1, "a", "a", 0), ("tied", 2, "a", "b", 1)
+        ]
+        assert_same_rows(
+            search_by_drug_name(trials, trials, index).select(*columns), [*expected, ("lost", 0, None, None, None)]
+        )
+        assert_same_rows(search_by_drug_name("Émab ", trials, index).select(*columns), expected[:2])
+
+    def test_recall_for_the_delivered_drug_names(self, spark, medium_data):
+        usable = (
+            c for c in stored_rows(medium_data, "compounds") if len(c["ecfp"] or []) == 1024 and max(c["ecfp"]) < 2
+        )
+        numbers = {c["zinc_id"]: int("".join(str(int(bit)) for bit in c["ecfp"]), 2) for c in usable}
+        hits = search.search_by_drug_name(spark, medium_data).where("rank > 0").select(
+            "drug_zinc_id", "distance", "zinc_id"
+        )
+        found = set(map(tuple, hits.collect()))
+        close = {
+            (own, distance, name)
+            for own, *_ in found
+            for distance, name in sorted(
+                ((numbers[own] ^ number).bit_count(), name) for name, number in numbers.items()
+            )[:5]
+            if distance <= 20
+        }
+        assert len(close - found) <= 0.03 * len(close) and all(distance for _, distance, _ in close - found)
+
     @pytest.mark.parametrize("limits", [{}, NO_BROADCAST])
     def test_recall_of_close_neighbours(self, spark, medium_data, warehouse, limits):
         truth = search.search_by_bitstring(spark, medium_data).where("distance <= 20").collect()

@@ -26,8 +26,11 @@ def test_exact_search_shuffles_only_each_tasks_best_hits(spark, small_data):
     assert re.search(r"(?s)Exchange.*WindowGroupLimit.*Partial.*MapInArrow.*FileScan", plan)
 
 
-def test_indexed_search_hands_its_buckets_to_the_reader(spark, small_data):
-    assert "PushedFilters: [In(bucket" in plan_of(search.indexed_search(spark, small_data))
+def test_indexed_search_hands_the_keys_of_its_winners_to_the_reader(spark, small_data):
+    scans = re.findall("FileScan.*", plan_of(search.indexed_search(spark, small_data)))
+    assert [scan for scan in scans if "zinc_id" in scan] == [
+        scan for scan in scans if "PushedFilters: [In(zinc_id" in scan
+    ] != []
 
 
 def test_tool_jobs_skip_chunks_in_the_scan(spark, small_data):
