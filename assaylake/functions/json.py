@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# In valid JSON, everything from the previous match up to the next number, and that number.
+_UP_TO_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)(-?[0-9][0-9.eE+-]*+)'
+
 
 def is_json(text: Column) -> Column:
     """True if the text is exactly one standard JSON value. Names may repeat. Never null."""
@@ -30,8 +33,19 @@ def is_json_object(text: Column) -> Column:
 
 
 def members(text: Column) -> Column:
-    """A JSON object without repeated names as a map of variants; null for any other text."""
-    return F.when(is_json_object(text), F.from_json(text, "map<string, variant>", STRICT))
+    """A JSON object without repeated names as a map of variants, for `rewritten`; null for any other text.
+
+    A variant would round a long number, so each number travels as a string behind the text's own digest.
+    """
+    sealed = F.regexp_replace(text, F.lit(_UP_TO_NUMBER), F.concat(F.lit('$1"'), F.md5(text), F.lit('$2"')))
+    return F.when(is_json_object(text), F.from_json(sealed, "map<string, variant>", STRICT))
+
+
+def rewritten(fields: Column, text: Column) -> Column:
+    """Some of the `members` of `text` as a JSON object again, with every number as it was written."""
+    # JSON holds no bare control character, so one can stand for the digest in a fixed pattern.
+    marked = F.replace(F.to_json(fields), F.concat(F.lit('"'), F.md5(text)), F.lit("\x01"))
+    return F.regexp_replace(marked, '\x01([^"]*)"', "$1")
 
 
 def member(valid_json: Column, *path: str) -> Column:

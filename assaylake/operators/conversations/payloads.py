@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from assaylake.functions import json
 from assaylake.functions.identity import PLACEHOLDER_PREFIX, replace_placeholders
+from assaylake.functions.time import epoch_seconds
 from assaylake.operators.conversations.events import ordered_events, per_event
 from assaylake.operators.conversations.requests import per_request
 from assaylake.operators.scaling.joins import salted_join
@@ -24,7 +25,7 @@ def _sanitized(blocks: Column) -> Column:
     def written(block: Column, kept: Column) -> Column:
         return F.struct(
             kept["kind"].alias("block_kind"),
-            F.coalesce(F.to_json(kept["fields"]), block).alias("block_json"),
+            F.coalesce(json.rewritten(kept["fields"], block), block).alias("block_json"),
             F.array_join(F.sort_array(F.map_keys(kept["fields"])), ",").alias("field_names"),
         )
 
@@ -75,3 +76,41 @@ def with_real_response_ids(response_events: DataFrame, requests: DataFrame) -> D
         replace_placeholders(F.col(field.name), field.dataType, F.col("_real_id")).alias(field.name)
         for field in response_events.schema
     ))
+
+
+def with_response_objects(response_events: DataFrame, requests: DataFrame) -> DataFrame:
+    """Add the request's `real_id`, and to the events that open or close a turn the response object that clients get.
+
+    That is `response_json`, with its `created_at` and `n_items`. Items keep the ids of their earlier events, and a
+    response without a real id keeps its placeholder.
+    """
+
+    def as_object(**fields: Column | str) -> Column:
+        return F.to_json(
+            F.struct(*(F.lit(value).alias(name) for name, value in fields.items())), {"ignoreNullFields": "false"}
+        )
+
+    def as_item(item: Column) -> Column:
+        common = {"id": item["id"], "type": item["item_type"]}
+        text = F.array(F.struct(F.lit("output_text").alias("type"), item["body"].alias("text")))
+        return F.when(
+            item["item_type"] == "message", as_object(**common, role="assistant", status="completed", content=text)
+        ).otherwise(as_object(**common, call_id=item["call_id"], name=item["name"], arguments=item["body"]))
+
+    real_ids = per_request(requests, F.col("response_id").alias("real_id"))
+    known = salted_join(response_events, real_ids, ["request_id"], ["out_seq"], "left")
+    created_at, output = epoch_seconds("ts"), F.coalesce("output", F.array())
+    head = as_object(
+        id=F.coalesce("real_id", "response_id"),
+        created_at=created_at,
+        object="response",
+        status=F.lit(None).cast("string"),
+    )
+    items = F.array_join(F.transform(output, as_item), ",")
+    response = F.concat(F.left(head, F.length(head) - 1), F.lit(',"output":['), items, F.lit("]}"))
+    carried = {"created_at": created_at, "n_items": F.size(output).cast("long"), "response_json": response}
+    return known.withColumns({name: F.when(bounds_turn(), value) for name, value in carried.items()})
+
+
+def bounds_turn() -> Column:
+    return F.col("event_type").isin("response.created", "response.completed")

@@ -110,6 +110,7 @@ def response_events(events: DataFrame) -> DataFrame:
         "request_id",
         (F.col("n_before") + F.col("offset")).alias("out_seq"),
         "seq",
+        "ts",
         F.concat(F.lit("response."), event).alias("event_type"),
         F.concat(F.lit(PLACEHOLDER_PREFIX), F.lpad(F.hex("request_id"), 16, "0")).alias("response_id"),
         "turn",
@@ -128,7 +129,7 @@ def response_events(events: DataFrame) -> DataFrame:
 
 def _causes(events: DataFrame) -> DataFrame:
     """Each logged event or call with the response events that it `emits`, and how many were emitted before."""
-    steps, blocks = ordered_events(events, ~step_is(OTHER) | F.col("ends_update"), "ends_update", *PAYLOAD)
+    steps, blocks = ordered_events(events, ~step_is(OTHER) | F.col("ends_update"), "ts", "ends_update", *PAYLOAD)
     items = _with_output_index(with_turns(steps, blocks), blocks)
     position, opens_text = F.col("position"), F.col("opens_text")
     rules = {
@@ -160,7 +161,7 @@ def _causes(events: DataFrame) -> DataFrame:
     )
     call_pending = ~step_is(CALL_FINAL) & F.coalesce(streaming_epoch, "streaming_epoch").eqNullSafe(F.col("epoch"))
     return items.where(F.size("emits") > 0).select(
-        "request_id", "seq", "step", "turn", "emits", "n_before",
+        "request_id", "seq", "ts", "step", "turn", "emits", "n_before",
         F.when(~step_is(TOOL_RESULT), F.col("output_index")).alias("output_index"),
         F.when(step_is(CALL_CHUNK), F.col("call.args")).when(step_is(TEXT_CHUNK), F.col("content")).alias("delta"),
         F.struct(identifier.alias("id"), *_item_fields()).alias("item"),

@@ -67,6 +67,14 @@ def collect_response(spark: SparkSession, data_dir: str) -> DataFrame:
     return responses.collect_responses(_requests(spark, data_dir), _events(spark, data_dir))
 
 
+def deliver_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each turn's opening and closing response object, with the real response id, its time and its finished items."""
+    emitted = responses.response_events(_events(spark, data_dir)).where(payloads.bounds_turn())
+    return payloads.with_response_objects(emitted, _requests(spark, data_dir)).selectExpr(
+        "request_id", "turn", "event_type", "seq", "real_id AS response_id", "created_at", "n_items", "response_json"
+    )
+
+
 def pair_tool_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tool result next to the call that it answers."""
     return tools.pair_tool_results(_events(spark, data_dir))

@@ -1,66 +1,117 @@
 """The log of response events, kept from the stream of model and tool events."""
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from assaylake.operators.conversations.events import PAYLOAD
 from assaylake.operators.conversations.responses import response_events
-from assaylake.operators.scaling.joins import match_keys
 from assaylake.operators.scaling.sizing import side_table
 from assaylake.sources.tables import RevisedTable, Table, Warehouse
-from assaylake.sources.workspace import materialize
 from assaylake.streaming.runner import for_each_batch
 
-_EVENT_COLUMNS = ["request_id", "seq", "kind", "ends_update", *PAYLOAD]
+_EVENT_COLUMNS = ["request_id", "seq", "ts", "kind", "ends_update", *PAYLOAD]
+_NO_START = "cast(NULL AS struct<seq: bigint, n_events: bigint, n_turns: bigint, n_items: bigint>) AS start"
 _AFTER_START = "start IS NULL OR seq > start.seq"
+_NOT_LOGGED = "logged_to IS NULL OR seq >= logged_to"
 
 
 class ResponseLog:
-    """Response events by `(request_id, out_seq)`, always equal to `response_events` of all input so far.
+    """An append-only log of response events, in which each `(request_id, out_seq)` is written once.
+
+    An event is logged as soon as its request has no gap in `seq` before it, since nothing can displace it then. Rows
+    behind a gap wait in the inbox until it fills or the request is closed. `read` adds the events that they stand for
+    so far, and so always equals `response_events` of all input.
 
-    Lost rows leave gaps in `seq` that never fill, so nothing is held back to wait for one. Each batch extends its
-    requests from their last completed turn, and writes only events that the log does not hold yet. If a row arrives
-    after later ones of its request were logged, the events that it displaces are written again under a higher
-    `revision`. Should that leave fewer events than before, rows without an `event_type` withdraw the rest.
+    A request's cursor holds `logged_to`, the first `seq` that is not logged, and `start`, its last cleanly completed
+    turn. A batch resumes its own requests from there, and the inbox sheds the rows before it.
     """
 
     def __init__(self, warehouse: Warehouse, name: str):
-        self.log = RevisedTable(warehouse, name, ["request_id", "out_seq"])
-        self.inbox = Table(warehouse, f"{name}_inbox", auto_compact=True)
+        self.log = Table(warehouse, name, auto_compact=True)
+        self.cursors = RevisedTable(warehouse, f"{name}_cursors", ["request_id"])
+        self.inbox = Table(
+            warehouse, f"{name}_inbox", auto_compact=True, sorted_by="request_id", retain=self._still_needed
+        )
 
     def follow(self, events: DataFrame, checkpoint: str, every: str | None = None) -> StreamingQuery:
         return for_each_batch(events.select(*_EVENT_COLUMNS), self._extend, checkpoint, every)
 
     def read(self) -> DataFrame:
-        return self.log.read().where("event_type IS NOT NULL")
+        return self.log.read().unionByName(self.pending())
+
+    def pending(self) -> DataFrame:
+        """The events behind a gap, numbered as they would be if it never filled."""
+        newest = self.inbox.read().groupBy("request_id").agg(F.max("seq").alias("seq"))
+        behind = newest.join(self.cursors.read(), "request_id", "left").where(_NOT_LOGGED)
+        waiting = side_table(behind.drop("seq", "revision"))
+        if waiting is None:
+            return self.log.read().limit(0)
+        return self._unlogged_events(self.inbox.read().join(waiting, "request_id"), waiting)
+
+    def close(self, requests: DataFrame) -> None:
+        """Stop waiting for the missing rows of the given `request_id`s, and log their pending events.
+
+        A row that still arrives for such a gap is dropped. Call this while the stream is not running.
+        """
+        self._catch_up()
+        self._log(self._cursors_of(requests), uuid.uuid4().hex, closing=True)
 
     def _extend(self, batch: DataFrame, tag: str) -> None:
-        self.inbox.append(batch, tag)
-        if not self.log.exists():
-            self.log.put(response_events(self.inbox.read()), tag)
-            return
-        touched = side_table(batch.groupBy("request_id").agg(F.min("seq").alias("first_new")))
-        if touched is None or self.log.has_tag(tag):
+        self._catch_up()
+        if not self.log.has_tag(tag):
+            cursors = self._cursors_of(batch)
+            self.inbox.append(batch.join(cursors, "request_id").where(_NOT_LOGGED).select(*_EVENT_COLUMNS), tag)
+            self._log(cursors, tag, closing=False)
+
+    def _log(self, cursors: DataFrame, tag: str, closing: bool) -> None:
+        received = self.inbox.read_matching(cursors, ["request_id"]).join(cursors, "request_id")
+        if not closing:
+            gaps = _first_gaps(received)
+            received = received.join(side_table(gaps) or gaps, "request_id").where("seq < gap")
+        self.log.append(self._unlogged_events(received, cursors), tag)
+        self._catch_up()
+
+    def _catch_up(self) -> None:
+        """Move the cursors past the log's last write. They follow from it, so a stop between the two loses nothing."""
+        tag = self.log.last_tag()
+        if tag is None or self.cursors.has_tag(tag):
             return
-        logged = self.log.read_matching(touched, ["request_id"]).where("event_type IS NOT NULL")
-        starts = side_table(_resume_points(touched, logged))
+        start = "struct(seq, out_seq + 1 AS n_events, turn + 1 AS n_turns, resume_index AS n_items)"
+        moved = self.log.read_tagged(tag).selectExpr(
+            "request_id", "seq + 1 AS logged_to", f"if(resume_index IS NOT NULL, {start}, NULL) AS start"
+        )
+        self.cursors.put(self._furthest(moved), tag)
+
+    def _cursors_of(self, requests: DataFrame) -> DataFrame:
+        cursors = self._furthest(requests.selectExpr("request_id", "bigint(NULL) AS logged_to", _NO_START))
+        return side_table(cursors) or cursors
+
+    def _furthest(self, cursors: DataFrame) -> DataFrame:
+        """For each request among `cursors`, the furthest of those and of its stored one."""
+        if self.cursors.exists():
+            cursors = cursors.unionByName(self.cursors.read_matching(cursors, ["request_id"]).drop("revision"))
+        return cursors.groupBy("request_id").agg(F.max("logged_to").alias("logged_to"), F.max("start").alias("start"))
 
-        received = self.inbox.read_matching(touched, ["request_id"]).join(starts, "request_id")
+    def _still_needed(self, received: DataFrame) -> DataFrame:
+        return received.join(self._cursors_of(received), "request_id").where(_AFTER_START).select(*_EVENT_COLUMNS)
+
+    @staticmethod
+    def _unlogged_events(received: DataFrame, cursors: DataFrame) -> DataFrame:
         tail = response_events(received.where(_AFTER_START))
         shifts = {"out_seq": "n_events", "turn": "n_turns", "output_index": "n_items", "resume_index": "n_items"}
-        shifted = tail.join(starts, "request_id").withColumns(
+        shifted = tail.join(cursors, "request_id").where(_NOT_LOGGED).withColumns(
             {name: F.col(name) + F.coalesce(F.col("start")[count], F.lit(0)) for name, count in shifts.items()}
         )
-        old_tail = materialize(logged.join(starts, "request_id").where(_AFTER_START))
-        changed = match_keys(shifted.drop("start"), old_tail, tail.columns, "left_anti")
-        withdrawn = old_tail.join(shifted, self.log.keys, "left_anti").select(*self.log.keys)
-        self.log.put(changed.unionByName(withdrawn, allowMissingColumns=True), tag)
-
-
-def _resume_points(touched: DataFrame, logged: DataFrame) -> DataFrame:
-    """Per touched request, as `start`, the last cleanly completed turn before its new rows; null if there is none."""
-    clean = logged.where("resume_index IS NOT NULL").join(touched, "request_id").where("seq < first_new")
-    start = "struct(seq, out_seq + 1 AS n_events, turn + 1 AS n_turns, resume_index AS n_items) AS start"
-    candidates = clean.selectExpr("request_id", start).union(touched.selectExpr("request_id", "NULL"))
-    return candidates.groupBy("request_id").agg(F.max("start").alias("start"))
+        return shifted.select(*tail.columns)
+
+
+def _first_gaps(received: DataFrame) -> DataFrame:
+    """Per request, as `gap`, the first `seq` from its cursor on that has not arrived."""
+    places = received.where(_NOT_LOGGED).selectExpr(
+        "request_id", "stack(3, seq, true, seq + 1, false, coalesce(logged_to, 0L), false) AS (place, arrived)"
+    )
+    missing = places.groupBy("request_id", "place").agg(F.bool_or("arrived").alias("arrived")).where("NOT arrived")
+    return missing.groupBy("request_id").agg(F.min("place").alias("gap"))
