@@ -1,16 +1,14 @@
 """Approximate nearest neighbours for every row of a table, by fingerprint or by float vector."""
 
+import logging
 import math
 from collections.abc import Callable
+from itertools import count
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType
 
 from assaylake.functions import bits
-from assaylake.functions.arrays import flat_values, from_matrix, to_matrix
 from assaylake.operators.scaling.groups import top_k
 from assaylake.operators.scaling.joins import salted_join
 from assaylake.operators.scaling.sizing import deal, oversized_groups
@@ -18,31 +16,43 @@ from assaylake.operators.search.matching import Matcher
 from assaylake.operators.search.metrics import SquaredDistance, Tanimoto
 from assaylake.operators.search.minhash import MinHash
 from assaylake.operators.search.sketch import as_side, may_reach, scored_pairs, with_sketch
-from assaylake.settings import BROADCAST_BYTES, BUCKET_ROWS
+from assaylake.settings import BUCKET_ROWS
 from assaylake.sources.workspace import materialize
 
 # Takes distinct points `(id, point)` and a number k. Gives each point's k nearest, itself among them, as
 # `(id, other, cost)`, where a lower cost is closer.
 Search = Callable[[DataFrame, int], DataFrame]
 
-_MOST_CELLS = 16_384
-_REFINEMENTS = 2
-_CALIBRATION_QUERIES = 256
+logger = logging.getLogger(__name__)
+
+# A cell of a pivot tree is split while it holds more than three times the points meant for a leaf, into at most so
+# many.
+_LEAF_POINTS = 64
+_MOST_PIVOTS = 256
+
+# The trees of the first pass. Each further pass doubles their number.
+_FIRST_TREES = 16
 
 
 def fingerprint_neighbours(
-    fingerprints: DataFrame, k: int = 5, threshold: float = 0.6, recall: float = 0.95, n_bits: int = bits.N_BITS
+    fingerprints: DataFrame,
+    k: int = 5,
+    threshold: float = 0.6,
+    recall: float = 0.95,
+    n_bits: int = bits.N_BITS,
+    layout: MinHash | None = None,
 ) -> DataFrame:
     """For rows `(id, words)`, up to `k` others of Tanimoto score at least `threshold`, best first.
 
-    A pair right at the threshold is found with probability `recall`, and closer pairs almost surely.
+    A pair right at the threshold is found with probability `recall`, and closer pairs almost surely. Which
+    pairs are missed depends on `layout`. By default it is the cheapest that keeps this promise for the table's size.
     """
 
     def search(points: DataFrame, wanted: int) -> DataFrame:
         spark = points.sparkSession
-        layout = MinHash.for_self_join(points.count(), threshold, recall, n_bits)
+        hashing = layout or MinHash.for_self_join(points.count(), threshold, recall, n_bits)
         dealt = deal(points.toDF("id", "words"), "id")
-        hashed = materialize(with_sketch(dealt, n_bits).withColumn("buckets", layout.buckets("words")))
+        hashed = materialize(with_sketch(dealt, n_bits).withColumn("buckets", hashing.buckets("words")))
         members = hashed.withColumn("bucket", F.explode("buckets"))
         crowded = oversized_groups(members, ["bucket"], BUCKET_ROWS.of(spark), "_parts")
 
@@ -64,36 +74,40 @@ def fingerprint_neighbours(
     return found.select("id", "neighbour_id", "rank", (-F.col("cost")).alias("tanimoto"))
 
 
-def vector_neighbours(vectors: DataFrame, dimensions: int, k: int = 5, recall: float = 0.92) -> DataFrame:
+def vector_neighbours(vectors: DataFrame, dimensions: int, k: int = 5, recall: float = 0.9) -> DataFrame:
     """For rows `(id, vector)`, `k` near others by squared Euclidean `distance`, nearest first.
 
-    Vectors are divided among k-means cells, and each is compared with the members of its nearest cells only. How many
-    cells that takes to reach `recall` is measured first, by exact searches for a sample. Rows whose vector is not
-    `dimensions` finite values take no part.
+    Each of several trees sends every vector to its nearest random pivot, again and again, until the cells are small.
+    Only vectors in one cell are compared. The trees are doubled until the lists have settled: if the later half of the
+    trees adds the share `m / (1 + m)` of the entries, the earlier half missed `m`, and all together miss about `m **
+    2`, which is held to `1 - recall`. Rows whose vector is not `dimensions` finite values take no part.
     """
+    missed_by_half = math.sqrt(1 - recall)
 
     def search(points: DataFrame, wanted: int) -> DataFrame:
-        n_points = points.count()
-        queries, items = points.toDF("id", "query"), points.toDF("other", "item")
-        exact = Matcher(SquaredDistance(), "id", "other")
-        if n_points <= _CALIBRATION_QUERIES:
-            return exact.best(queries, items, wanted).selectExpr("id", "other", "score AS cost")
-
-        nearest_cells = _cell_finder(points, n_points, dimensions)
-        items = materialize(items.withColumn("cell", nearest_cells("item", 1)[0]))
-        sample = queries.orderBy(F.xxhash64("id", F.lit(1))).limit(_CALIBRATION_QUERIES)
-        truth = exact.best(sample.withColumn("point", F.col("query")), items, wanted).where("id != other")
-        needed = truth.select(F.array_position(nearest_cells("point", _MOST_CELLS), F.col("cell"))).toArrow()
-        n_probes = math.ceil(np.quantile(needed.column(0).to_numpy(), recall))
-
-        probes = materialize(queries.withColumn("cells", nearest_cells("query", n_probes)))
-        probes = probes.select("id", "query", F.explode("cells").alias("cell"))
-        within_cells = Matcher(SquaredDistance(), "id", "other", ["cell"])
-        found = materialize(within_cells.best(probes, items, wanted).drop("cell"))
+        found, trees = None, range(_FIRST_TREES)
+        while True:
+            leaves = _pivot_leaves(points, trees)
+            queries, items = leaves.toDF("cell", "tree", "id", "query"), leaves.drop("tree").toDF(
+                "cell", "other", "item"
+            )
+            hits = Matcher(SquaredDistance(), "id", "other", ["cell"]).shortlist(queries, items, wanted).drop("cell")
+            merged = (hits if found is None else hits.unionByName(found)).groupBy("id", "other").agg(
+                F.min("score").alias("score"), F.min("tree").alias("tree")
+            )
+            found = materialize(top_k(merged, ["id"], ["score", "other"], wanted).drop("rank"))
+            (late,) = found.where("id != other").agg(F.avg((F.col("tree") >= trees.stop // 2).cast("int"))).first()
+            logger.info("%d pivot trees, of which the later half found a share of %s", trees.stop, late)
+            if (late or 0) <= missed_by_half / (1 + missed_by_half):
+                break
+            trees = range(trees.stop, 2 * trees.stop)
+
         # An outlier's cells may hold too few points. Those few queries are answered exactly.
-        short = materialize(found.groupBy("id").count().where(F.col("count") < min(wanted, n_points)))
+        short = materialize(found.groupBy("id").count().where(F.col("count") < min(wanted, points.count())))
+        found = found.drop("tree")
         if not short.isEmpty():
-            redone = exact.best(queries.join(short, "id", "left_semi"), items.drop("cell"), wanted)
+            queries, items = points.join(short, "id", "left_semi").toDF("id", "query"), points.toDF("other", "item")
+            redone = Matcher(SquaredDistance(), "id", "other").best(queries, items, wanted).drop("rank")
             found = found.join(short, "id", "left_anti").unionByName(redone)
         return found.selectExpr("id", "other", "score AS cost")
 
@@ -122,33 +136,21 @@ def _neighbours_of_all(rows: DataFrame, k: int, search: Search) -> DataFrame:
     return listed.select("id", "entry.neighbour_id", (F.col("place") + 1).alias("rank"), "entry.cost")
 
 
-def _cell_finder(points: DataFrame, n_points: int, dimensions: int) -> Callable[[str, int], Column]:
-    """Fit k-means centres, and return a function that lists a vector column's `n` nearest cells."""
-    spark = points.sparkSession
-    n_cells = max(1, min(math.isqrt(n_points), _MOST_CELLS, BROADCAST_BYTES.of(spark) // (8 * dimensions)))
-    seeds = points.orderBy(F.xxhash64("id")).limit(n_cells).toArrow()
-    centres = to_matrix(seeds["point"]).astype(np.float64)
-    for _ in range(_REFINEMENTS):
-        assigned = points.select(_nearest_centres(points, centres)("point", 1)[0].alias("cell"), "point")
-        mean = F.expr(f"array({', '.join(f'avg(point[{i}])' for i in range(dimensions))})")
-        means = assigned.groupBy("cell").agg(mean.cast("array<float>").alias("centre")).toArrow()
-        centres = to_matrix(means.sort_by("cell")["centre"]).astype(np.float64)
-    return _nearest_centres(points, centres)
-
-
-def _nearest_centres(points: DataFrame, centres: np.ndarray) -> Callable[[str, int], Column]:
-    shared = points.sparkSession.sparkContext.broadcast(centres)
-
-    def nearest_cells(column: str, n: int) -> Column:
-        def nearest(vectors: pa.Array) -> pa.Array:
-            known = shared.value
-            matrix = flat_values(vectors).reshape(-1, known.shape[1])
-            cells = np.empty((len(matrix), min(n, len(known))), np.int32)
-            for start in range(0, len(matrix), 256):
-                costs = np.square(known).sum(axis=1) - 2 * matrix[start : start + 256] @ known.T
-                cells[start : start + 256] = costs.argmin(axis=1)[:, None] if n == 1 else costs.argsort(axis=1)[:, :n]
-            return from_matrix(cells)
-
-        return F.arrow_udf(nearest, ArrayType(IntegerType()))(column)
-
-    return nearest_cells
+def _pivot_leaves(points: DataFrame, trees: range) -> DataFrame:
+    """`(cell, tree, id, point)`: every point in its leaf of each of the trees."""
+    planted = points.withColumn("tree", F.explode(F.sequence(F.lit(trees.start), F.lit(trees.stop - 1))))
+    cells = planted.select(F.xxhash64("tree").alias("cell"), "tree", "id", "point")
+    for level in count():
+        crowded = oversized_groups(cells, ["cell"], 3 * _LEAF_POINTS, "parts")
+        if crowded is None:
+            return cells
+        members = cells.join(crowded, "cell")
+        drawn = top_k(
+            members, ["cell"], [F.xxhash64("cell", "id", F.lit(level))], _MOST_PIVOTS
+        ).where("rank <= 3 * parts")
+        queries = members.selectExpr("cell", "tree", "id", "point", "point AS query", "struct(tree, id) AS slot")
+        nearest = Matcher(SquaredDistance(), "slot", "pivot", ["cell"]).best(
+            queries, materialize(drawn.selectExpr("cell", "id AS pivot", "point AS item")), 1
+        )
+        split = nearest.select(F.xxhash64("cell", "pivot").alias("cell"), "tree", "id", "point")
+        cells = materialize(cells.join(crowded, "cell", "left_anti").unionByName(split))

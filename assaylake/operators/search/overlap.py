@@ -3,13 +3,16 @@
 This is prefix filtering (Bayardo, Ma and Srikant, 2007) with prefixes that grow where needed (Wang, Li and Feng,
 2012). A fingerprint's bits are listed from rarest to most common. A close partner lacks only a few of them, the
 *slack*, so the first bit that the two share lies near the front of both lists, and only fingerprints in the bucket of
-that bit need comparing. A crowded bucket is split by the second shared bit, then the third. No pair is ever lost.
+that bit need comparing. A crowded bucket is split by the second shared bit, then the third, for as long as that
+helps. A crowd that no further bit parts is scored in tiles, which pass on only its close pairs. No pair is ever lost.
 """
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 from fractions import Fraction
 from functools import reduce
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -18,17 +21,13 @@ from pyspark.sql import functions as F
 
 from assaylake.functions import bits
 from assaylake.functions.arrays import flat_values, unpack_rows
-from assaylake.operators.scaling.joins import salted_join
-from assaylake.operators.scaling.sizing import deal, oversized_groups, side_table
+from assaylake.operators.scaling.sizing import deal, side_table
+from assaylake.operators.search.matching import Matcher
+from assaylake.operators.search.metrics import Metric, Scorer, Tanimoto
 from assaylake.operators.search.sketch import SKETCH, as_side, may_reach, scored_pairs, with_sketch
 from assaylake.settings import BUCKET_ROWS
 from assaylake.sources.workspace import materialize
 
-# Splitting stops before one fingerprint could be copied to more buckets than this, or after this many shared bits.
-# Buckets that are still crowded then are compared in full, spread over tasks.
-_MOST_COPIES = 4_000
-_MOST_SHARED_BITS = 4
-
 
 def close_pairs(
     fingerprints: DataFrame, threshold: float, across: str | None = None, n_bits: int = bits.N_BITS
@@ -40,8 +39,9 @@ def close_pairs(
     """
     listed = _rarest_bits_first(fingerprints, n_bits)
     roomy, crowded = _split_crowded_buckets(_entries(listed, threshold, across, n_bits))
-    candidates = _candidates(roomy, [] if crowded is None else [(crowded, crowded)], threshold)
-    pairs = scored_pairs(candidates, listed, threshold, n_bits)
+    pairs = scored_pairs(_candidates(roomy, threshold), listed, threshold, n_bits)
+    if crowded is not None:
+        pairs = pairs.union(_scored_in_tiles(crowded, crowded, listed, threshold, n_bits))
     if across:
         pairs = pairs.join(listed.select(F.col("id").alias("b_id"), across), "b_id")
     swap = across or "b_id < a_id"
@@ -56,15 +56,16 @@ def connecting_pairs(fingerprints: DataFrame, threshold: float, n_bits: int = bi
     """
     listed = _rarest_bits_first(fingerprints, n_bits)
     roomy, crowded = _split_crowded_buckets(_entries(listed, threshold, None, n_bits))
+    pairs = scored_pairs(_candidates(roomy, threshold), listed, threshold, n_bits)
     if crowded is None:
-        return scored_pairs(_candidates(roomy, [], threshold), listed, threshold, n_bits)
+        return pairs
     crowded = crowded.join(side_table(crowded.groupBy("bucket").agg(F.min("id").alias("hub"))), "bucket")
     to_hubs = crowded.selectExpr("hub AS a_id", "id AS b_id").distinct()
     spokes = materialize(scored_pairs(to_hubs, listed, threshold, n_bits))
     crowded = materialize(crowded.join(spokes.toDF("hub", "id", "to_hub"), ["hub", "id"], "left"))
     near, far = crowded.where("to_hub IS NOT NULL"), crowded.where("to_hub IS NULL")
-    candidates = _candidates(roomy, [(far, crowded), (near, far)], threshold)
-    return scored_pairs(candidates, listed, threshold, n_bits).union(spokes)
+    in_crowds = (_scored_in_tiles(*sides, listed, threshold, n_bits) for sides in ((far, crowded), (near, far)))
+    return reduce(DataFrame.union, in_crowds, pairs.union(spokes))
 
 
 def _rarest_bits_first(fingerprints: DataFrame, n_bits: int) -> DataFrame:
@@ -73,41 +74,81 @@ def _rarest_bits_first(fingerprints: DataFrame, n_bits: int) -> DataFrame:
     return materialize(with_sketch(deal(fingerprints, "id"), n_bits).withColumn("ones", ones))
 
 
-def _candidates(roomy: DataFrame, crowded: list[tuple[DataFrame, DataFrame]], threshold: float) -> DataFrame:
-    """The pairs that meet in a bucket and may be close. `crowded` lists where to take the larger and smaller from."""
-
-    def larger(entries: DataFrame) -> DataFrame:
-        return as_side(entries.where("NOT smaller"), "b", "skipped")
-
-    def smaller(entries: DataFrame) -> DataFrame:
-        return as_side(entries.where("smaller"), "a", "skipped")
-
-    met = larger(roomy).join(smaller(roomy).hint("merge"), "bucket")
-    for one, other in crowded:
-        met = met.unionByName(salted_join(larger(one), smaller(other), ["bucket"], ["b_id"], "inner", BUCKET_ROWS))
+def _candidates(entries: DataFrame, threshold: float) -> DataFrame:
+    """The pairs that meet in a bucket and may be close."""
+    larger, smaller = as_side(entries.where("NOT smaller"), "b", "skipped"), as_side(
+        entries.where("smaller"), "a", "skipped"
+    )
     in_role = F.expr("a_size < b_size OR a_size = b_size AND a_id < b_id")
     # A close pair meets in many buckets, but in only one did neither skip a bit that they share.
     first_meeting = ~F.arrays_overlap("a_skipped", "b_skipped")
-    return met.where(may_reach(threshold) & in_role & first_meeting).select("a_id", "b_id").distinct()
+    met = larger.join(smaller.hint("merge"), "bucket")
+    return met.where(may_reach(threshold) & in_role & first_meeting).select("a_id", "b_id")
+
+
+def _scored_in_tiles(
+    larger: DataFrame, smaller: DataFrame, listed: DataFrame, threshold: float, n_bits: int
+) -> DataFrame:
+    """The close pairs of crowded buckets, with the larger fingerprint from one table and the smaller from the other."""
+
+    def side(entries: DataFrame, name: str, role: str) -> DataFrame:
+        whole = entries.join(listed.select("id", "words"), "id")
+        return whole.selectExpr(
+            "bucket", f"id AS {name}_id", f"size AS {name}_size", f"struct(words, skipped) AS {role}"
+        )
+
+    matcher = Matcher(_AtFirstMeeting(Tanimoto(n_bits, threshold)), "a_id", "b_id", ["bucket"])
+    close = matcher.all(side(smaller.where("smaller"), "a", "query"), side(larger.where("NOT smaller"), "b", "item"))
+    return close.where("a_size < b_size OR a_size = b_size AND a_id < b_id").selectExpr(
+        "a_id", "b_id", "score AS tanimoto"
+    )
+
+
+@dataclass(frozen=True)
+class _AtFirstMeeting(Metric):
+    """Lets entries `(words, skipped)` match only if they skipped no bit in common."""
+
+    inner: Tanimoto
+
+    def against(self, items: pa.Array) -> Scorer:
+        score_words = self.inner.against(items.field("words"))
+        item_skips = self._incidence(items)
+        used = item_skips.any(axis=0)
+        item_skips = item_skips[:, used].T.astype(np.float32)
+
+        def score(queries: pa.Array) -> np.ndarray:
+            in_common = self._incidence(queries)[:, used].astype(np.float32) @ item_skips
+            return np.where(in_common == 0, score_words(queries.field("words")), np.nan)
+
+        return score
+
+    def _incidence(self, entries: pa.Array) -> np.ndarray:
+        skipped, matrix = entries.field("skipped"), np.zeros((len(entries), self.inner.n_bits), bool)
+        matrix[skipped.value_parent_indices().to_numpy(), flat_values(skipped)] = True
+        return matrix
 
 
 def _split_crowded_buckets(entries: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     """The entries that end up in small buckets, and those in crowded ones that are not worth splitting further."""
     most = BUCKET_ROWS.of(entries.sparkSession)
     roomy, crowded = [], []
-    for shared in range(1, _MOST_SHARED_BITS + 1):
+    for shared in count(1):
         entries = _take_next_bit(entries)
-        oversized = oversized_groups(entries, ["bucket"], most, "parts")
+        sizes = entries.groupBy("bucket").agg(F.count("*").alias("members"), F.avg(F.col("slack") + 1).alias("copies"))
+        oversized = side_table(sizes.where(F.col("members") > most))
         if oversized is None:
             roomy.append(entries)
             break
         roomy.append(entries.join(oversized, "bucket", "left_anti"))
-        # A bucket that the last split did not even halve holds close analogs, and no further bit would part them.
-        promising = F.expr(f"most_shared > {shared} AND coalesce(2 * parts <= parent_parts, true)")
-        sized = entries.join(oversized, "bucket")
-        crowded.append(sized.where(~promising))
-        entries = sized.where(promising).withColumn("parent_parts", F.col("parts")).drop("parts")
-    remaining = materialize(reduce(DataFrame.unionByName, crowded)) if crowded else None
+        # A bucket that the last split did not even halve holds close analogs, and no further bit would part them. Nor
+        # does it pay to split if the copies would outnumber the pairs.
+        promising = F.expr(
+            f"most_shared > {shared} AND members > copies * copies AND coalesce(2 * members <= parent, true)"
+        )
+        sized = materialize(entries.join(oversized, "bucket").withColumn("promising", promising))
+        crowded.append(sized.where("NOT promising"))
+        entries = sized.where("promising").withColumn("parent", F.col("members")).drop("members", "copies", "promising")
+    remaining = reduce(DataFrame.unionByName, crowded) if crowded else None
     return reduce(DataFrame.unionByName, roomy), None if remaining is None or remaining.isEmpty() else remaining
 
 
@@ -127,25 +168,22 @@ def _entries(listed: DataFrame, threshold: float, across: str | None, n_bits: in
         array(struct(true AS smaller, length(bin(size)) - 1 AS size_class, slack_if_smaller AS slack)),
         transform(sequence(length(bin(size - slack_if_larger)) - 1, length(bin(size)) - 1),
                   c -> struct(false AS smaller, c AS size_class, slack_if_larger AS slack)))"""
-    limits = ", ".join(str(_most_shared_bits(size_class, ratio)) for size_class in range(n_bits.bit_length()))
+    # A size class may be bucketed by no more bits than its close pairs are sure to share.
+    limits = ", ".join(
+        str(math.ceil(2 * ratio / (1 + ratio) * 2**size_class)) for size_class in range(n_bits.bit_length())
+    )
+    # Every split but the last has to halve its bucket, which bounds the bits that an entry can come to need.
+    deepest = (2 * listed.count() // BUCKET_ROWS.of(listed.sparkSession)).bit_length() + 1
     return sized.selectExpr("*", f"inline({roles})").selectExpr(
         "id", *SKETCH, "smaller", "slack",
-        f"slice(ones, 1, slack + {_MOST_SHARED_BITS}) AS ones",
+        f"slice(ones, 1, slack + {deepest}) AS ones",
         "array_repeat(0, 0) AS skipped",
-        "int(NULL) AS parent_parts",
+        "bigint(NULL) AS parent",
         f"xxhash64(size_class, {f'{across} = smaller' if across else 'true'}) AS bucket",
         f"array({limits})[size_class] AS most_shared",
     )
 
 
-def _most_shared_bits(size_class: int, ratio: Fraction) -> int:
-    """By how many shared bits a size class may be bucketed: no more than its close pairs are sure to share."""
-    sure = math.ceil(2 * ratio / (1 + ratio) * 2**size_class)
-    slack = math.floor(2 ** (size_class + 1) * (1 - ratio) / ratio)
-    affordable = [n for n in range(1, _MOST_SHARED_BITS + 1) if math.comb(slack + n, n) <= _MOST_COPIES]
-    return min(sure, max(affordable, default=1))
-
-
 def _take_next_bit(entries: DataFrame) -> DataFrame:
     """Copy each entry to the sub-bucket of every bit that could be the next shared one."""
     return entries.selectExpr("*", "posexplode(slice(ones, 1, slack + 1)) AS (n_skipped, bit)").withColumns({
@@ -160,13 +198,13 @@ def _bit_counts(fingerprints: DataFrame, n_bits: int) -> np.ndarray:
     """In how many fingerprints each bit is set."""
     width = bits.n_words(n_bits)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(n_bits, np.int64)
         for batch in batches:
             totals += unpack_rows(flat_values(batch["words"]).reshape(-1, width)).sum(axis=0, dtype=np.int64)
         yield pa.record_batch({"bit": np.arange(n_bits), "n": totals})
 
     counts = np.zeros(n_bits, np.int64)
-    for bit, n in fingerprints.select("words").mapInArrow(count, "bit long, n long").groupBy("bit").sum("n").collect():
+    for bit, n in fingerprints.select("words").mapInArrow(tally, "bit long, n long").groupBy("bit").sum("n").collect():
         counts[bit] = n
     return counts

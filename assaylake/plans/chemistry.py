@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assaylake.functions import models
-from assaylake.operators.chemistry import aromaticity, graph, screening
+from assaylake.operators.chemistry import aromaticity, graph, identity, screening
 from assaylake.operators.chemistry.descriptors import AtomTypes, with_descriptors
 from assaylake.operators.chemistry.druglikeness import RULE_OF_FIVE, with_drug_likeness
 from assaylake.operators.chemistry.fingerprint import CircularFingerprint
@@ -85,6 +85,15 @@ def drug_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
     return rated.select("record_id", *RULE_OF_FIVE, "n_violations", "drug_like", "fraction_csp3")
 
 
+def identify_molecules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which supplied and drawn structures are one molecule, and under which id the catalog already holds it."""
+    supplied, drawn = (
+        read_table(spark, data_dir, table).select(F.lit(table).alias("source_table"), "record_id", "smiles")
+        for table in ("raw_structures", "drawn_structures")
+    )
+    return identity.identify_molecules(supplied.union(drawn), read_table(spark, data_dir, "compounds")).drop("smiles")
+
+
 def character_counts(smiles: str | None) -> list[float] | None:
     """A minimal featurizer: a text's length, its letters C and its branches."""
     if smiles is None or smiles.count("(") != smiles.count(")"):

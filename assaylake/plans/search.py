@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from assaylake.operators.catalog import drugs
+from assaylake.operators.catalog.structures import StructureCatalog
 from assaylake.operators.search import analogs, exact, neighbours, passages
 from assaylake.plans.catalog import compound_index
 from assaylake.sources.inputs import read_table, read_tables, spread, stream_table
@@ -16,6 +18,26 @@ def search_by_structure(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact.search_by_structure(*read_tables(spark, data_dir, "search_queries", "compounds"))
 
 
+def search_any_spelling(spark: SparkSession, data_dir: str, *, warehouse: str | None = None) -> DataFrame:
+    """The nearest compounds for each question about analogs, however either structure is spelled."""
+    catalog = StructureCatalog(Warehouse(spark, warehouse), "structures")
+    catalog.create(read_table(spark, data_dir, "compounds"))
+    asked = read_table(spark, data_dir, "research_questions").where("measure = 'analogs'")
+    queries = asked.selectExpr("question_id AS query_id", "coalesce(smiles, '') AS smiles", "top_n AS num_results")
+    return catalog.search(queries).withColumnRenamed("query_id", "question_id")
+
+
+def search_by_drug_name(spark: SparkSession, data_dir: str, *, warehouse: str | None = None) -> DataFrame:
+    """The close neighbours of every drug that trials name: from name to compound to neighbours."""
+    trials = read_table(spark, data_dir, "trials")
+    return drugs.search_by_drug_name(trials, trials, compound_index(Warehouse(spark, warehouse), data_dir))
+
+
+def compare_structures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How alike the two structures of each drawn pair are."""
+    return exact.compare_structures(spark, read_table(spark, data_dir, "drawn_structures"))
+
+
 def search_by_bitstring(spark: SparkSession, data_dir: str) -> DataFrame:
     """The compounds with the fewest differing bits for each query fingerprint."""
     return exact.search_by_bitstring(*read_tables(spark, data_dir, "search_queries", "compounds"))
@@ -76,10 +98,16 @@ def similarity_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return neighbours.vector_neighbours(vectors, EMBEDDING_DIMENSIONS).withColumnRenamed("id", "vec_id")
 
 
-def passage_search(spark: SparkSession, data_dir: str) -> DataFrame:
+def passage_index(tables: Warehouse, data_dir: str) -> passages.PassageIndex:
+    """The index of the delivered documents, built on first use."""
+    index = passages.PassageIndex(tables, "passages")
+    index.create(spread(read_table(tables.spark, data_dir, "documents"), "doc_id"))
+    return index
+
+
+def passage_search(spark: SparkSession, data_dir: str, *, warehouse: str | None = None) -> DataFrame:
     """The five most relevant documents, with their source, for each literature question."""
-    documents = spread(read_table(spark, data_dir, "documents"), "doc_id")
-    return passages.passage_search(read_table(spark, data_dir, "benchmark"), documents)
+    return passage_index(Warehouse(spark, warehouse), data_dir).search(read_table(spark, data_dir, "benchmark"))
 
 
 def stream_similarity_watch(spark: SparkSession, data_dir: str, *, warehouse: str | None = None) -> DataFrame:

@@ -9,6 +9,7 @@ from assaylake.operators.chemistry.fingerprint import CircularFingerprint
 from assaylake.operators.chemistry.graph import with_graph
 from assaylake.operators.search import analogs, exact
 from assaylake.operators.search.neighbours import vector_neighbours
+from assaylake.operators.search.passages import PassageIndex
 from assaylake.plans import search
 from tests.comparison import assert_same_rows, stored_rows
 from tests.conftest import NO_BROADCAST, SPLIT_GROUPS, configured
@@ -197,3 +198,12 @@ def test_neighbours_among_clusters_copies_and_outliers(spark, n_points):
     unusable = [None, [], [1.0] * 3, [0.0, 0.0, 0.0, float("nan")], [0.0, 0.0, 0.0, None], [float("-inf")] * 4]
     rows = frame(spark, "id bigint, vector array<float>", enumerate(points + unusable))
     assert_near_vectors(vector_neighbours(rows, 4).collect(), dict(enumerate(points)), 0.9)
+
+
+def test_a_common_term_alone_gets_no_document_scored(spark, warehouse):
+    texts = [f"the {'rare' if number < 8 else 'other'} word" for number in range(500)]
+    index = PassageIndex(warehouse, "passages")
+    assert index.create(frame(spark, "documents", [(number, text, None) for number, text in enumerate(texts)]))
+    assert not index.create(frame(spark, "documents", []))
+    scored = index.contenders(frame(spark, "query long, terms array<string>", [(1, ["the", "rare", "word"])]), 5)
+    assert_same_rows(scored.select("doc_id"), [(number,) for number in range(8)])
