@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from assaylake.operators.clinical import incidence, safety, survival, trials
+from assaylake.operators.clinical import incidence, questions, safety, survival, trials
 from assaylake.operators.memory.writes import final_memories
 from assaylake.plans.search import search_by_bitstring
 from assaylake.sources.inputs import read_table, stream_table
@@ -42,6 +42,20 @@ def top_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     return incidence.top_countries(*_cases_and_people(spark, data_dir))
 
 
+def answer_incidence_questions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The countries ranked for each incidence or mortality question, under that question's own conditions."""
+    asked = read_table(spark, data_dir, "research_questions")
+    return questions.answer_incidence_questions(asked, *_cases_and_people(spark, data_dir))
+
+
+def answer_trial_questions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest trials that match each trial question, with efficacy and safety totals of all its matches."""
+    asked = read_table(spark, data_dir, "research_questions").where("measure = 'trials'")
+    return questions.answer_trial_questions(
+        asked, _trials(spark, data_dir), read_table(spark, data_dir, "adverse_events")
+    )
+
+
 def age_standardized_incidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Countries' incidence, free of their different age structures."""
     return incidence.age_standardized_incidence(*_cases_and_people(spark, data_dir))

@@ -22,6 +22,11 @@ def validate_memory_writes(spark: SparkSession, data_dir: str) -> DataFrame:
     return writes.checked_writes(_ops(spark, data_dir)).select("op_id", "op", "status").distinct()
 
 
+def memory_write_replies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tool's reply to each save and delete."""
+    return writes.write_replies(_ops(spark, data_dir))
+
+
 def memory_namespace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's memory namespace, and how many users share it."""
     return writes.user_namespaces(_ops(spark, data_dir))
