@@ -96,7 +96,7 @@ def test_texts_of_the_delivered_pages(spark, medium_data):
 def test_the_suffix_array_alone_keeps_every_article_and_removes_every_footer_that_its_host_repeats(spark, medium_data):
     articles = delivered_articles(medium_data)
     footers = {
-        page["page_id"]: html.unescape(re.search("<footer>(.*)</footer>", page["html"])[1])
+        page["page_id"]: " ".join(html.unescape(re.search("(?s)<footer>(.*)</footer>", page["html"])[1]).split())
         for page in stored_rows(medium_data, "pages")
     }
     # A footer names its host.

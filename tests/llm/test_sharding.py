@@ -4,7 +4,7 @@ from collections import Counter, defaultdict
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from assaylake.llm.queries import balanced_shards
+from assaylake.llm.__main__ import main
 from assaylake.llm.sharding import assign_shards, schedule, write_shards
 from tests.comparison import assert_same_rows, stored_rows
 from tests.llm.texts import documents, prose
@@ -40,9 +40,10 @@ def assert_scheduled(assigned: list, rows: list[tuple], shards: int) -> None:
     assert len(homes) == len(groups) and loads == loads_one_by_one(list(groups.values()), shards)
 
 
-def test_delivered_documents(spark, medium_data):
+def test_delivered_documents_from_the_command_line(spark, medium_data, tmp_path):
+    main(["balanced_shards", "--data", medium_data, "--output", str(tmp_path / "shards")])
     rows = [(row["doc_id"], row["text"]) for row in stored_rows(medium_data, "documents")]
-    assert_scheduled(balanced_shards(spark, medium_data).collect(), rows, 16)
+    assert_scheduled(spark.read.parquet(str(tmp_path / "shards")).collect(), rows, 16)
 
 
 def test_odd_rows_a_hot_group_and_any_partitioning(spark):
