@@ -13,6 +13,9 @@ RECOMMENDED = {
     "spark.checkpoint.compress": "true",
     # One job generates more classes than the default cache holds, and each evicted class has to warm up again.
     "spark.sql.codegen.cache.maxEntries": "4000",
+    # Recording each expression's call site, and laying out each adaptive plan as text, take longer than small jobs do.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     # Streams accept rows however late they are, so their state must not be limited by the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

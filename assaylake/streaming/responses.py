@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from assaylake.operators.conversations.events import PAYLOAD
+from assaylake.operators.conversations.payloads import with_response_objects
 from assaylake.operators.conversations.responses import response_events
 from assaylake.operators.scaling.sizing import side_table
 from assaylake.sources.tables import RevisedTable, Table, Warehouse
@@ -42,6 +43,10 @@ class ResponseLog:
     def read(self) -> DataFrame:
         return self.log.read().unionByName(self.pending())
 
+    def deliver(self, requests: DataFrame) -> DataFrame:
+        """The events as clients get them: those that open or close a turn carry the response object."""
+        return with_response_objects(self.read(), requests)
+
     def pending(self) -> DataFrame:
         """The events behind a gap, numbered as they would be if it never filled."""
         newest = self.inbox.read().groupBy("request_id").agg(F.max("seq").alias("seq"))
