@@ -34,6 +34,9 @@ _TAG_CHARS = 8
 # How much more the text in an `article` or `main` element weighs when the page's main container is chosen.
 _DECLARED_WEIGHT = 5
 
+# Fewer pages than this may well share a paragraph by chance.
+_TELLING_PAGES = 5
+
 
 def extract_main_text(pages: DataFrame, min_chars: int = 32, use_markup: bool = True) -> DataFrame:
     """`(page_id, url, text, repeated_chars, marked_chars)` for each row of `(page_id, url, html)`.
@@ -181,7 +184,10 @@ def _main_text(packed: bytes, repeats: list[dict] | None, host_pages: int, use_m
     covered = list(zip(blocks, coverage[1:]))
 
     def in_template(block: Block, pages: int) -> bool:
-        return pages >= (max(5, 0.9 * host_pages) if block.article else max(2, 0.5 * host_pages))
+        """Whether so many pages have the block that it is no quotation. In a declared article that takes more."""
+        if block.article:
+            return pages >= max(_TELLING_PAGES, 0.9 * host_pages)
+        return pages >= max(2, min(_TELLING_PAGES, host_pages), 0.5 * host_pages)
 
     prose, own_prose = Counter(), Counter()
     for block, pages in covered:
