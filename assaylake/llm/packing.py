@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from assaylake.llm.buffers import ranges, text_chunks
 from assaylake.llm.words import find_words
+from assaylake.settings import SHUFFLE_PARTITIONS
 
 _PLACEMENT = "sequence_id long, capacity int, offset int"
 
@@ -69,7 +70,7 @@ def pack_pieces(pieces: DataFrame, costs: Mapping[int, float], lots: int, identi
     pieces = pieces.drop(*placement.names)
     draw = F.xxhash64(*identity)
     dealt = pieces.where("length > 0").select(
-        F.pmod(draw, F.lit(lots)).alias("lot"), "length", draw.alias("draw"), F.struct("*").alias("piece")
+        F.pmod(draw, F.lit(lots)).cast("int").alias("lot"), "length", draw.alias("draw"), F.struct("*").alias("piece")
     )
 
     def pack(lot: pa.Table) -> pa.Table:
@@ -86,6 +87,8 @@ def pack_pieces(pieces: DataFrame, costs: Mapping[int, float], lots: int, identi
             "piece": lot["piece"].take(order[placed]),
         })
 
+    # Lots go round the partitions in turn. Hashing them would hand some tasks several and others none.
+    dealt = dealt.repartitionById(min(lots, SHUFFLE_PARTITIONS.of(pieces.sparkSession)), "lot")
     packed = dealt.groupBy("lot").applyInArrow(pack, StructType([*placement, dealt.schema["piece"]]))
     return packed.select(*placement.names, "piece.*")
 

@@ -8,7 +8,7 @@ from pyspark.errors import PythonException
 
 from assaylake.llm.packing import assemble_sequences, best_fit, pack_pieces, pack_texts, sequence_costs
 from assaylake.llm.queries import SEQUENCE_LENGTHS, packed_sequences
-from tests.comparison import assert_same_rows, stored_rows
+from tests.comparison import assert_same_rows, plan_of, stored_rows
 from tests.llm.texts import documents, prose, words
 from tests.rows import frame
 
@@ -72,7 +72,7 @@ def test_odd_rows_in_many_lots(spark):
 def test_pieces_of_any_kind_are_packed_alike_in_any_partitioning(spark):
     pieces = frame(spark, "id int, length int, capacity string", [(n, n % 9 or None, "extra") for n in range(90)])
     packed = pack_pieces(pieces, {8: 1}, 3, ["id"])
-    assert packed.count() == 80
+    assert plan_of(packed).count("Exchange") == 1 and packed.count() == 80
     assert_same_rows(pack_pieces(pieces.repartition(7), {8: 1}, 3, ["id"]), packed)
     with pytest.raises(PythonException, match="fits no permitted"):
         pack_pieces(pieces, {7: 1}, 1, ["id"]).collect()
