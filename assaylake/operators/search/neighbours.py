@@ -30,8 +30,8 @@ logger = logging.getLogger(__name__)
 _LEAF_POINTS = 64
 _MOST_PIVOTS = 256
 
-# The trees of the first pass. Each further pass doubles their number.
-_FIRST_TREES = 16
+# The trees of the first pass. A further pass at most doubles their number.
+_FIRST_TREES = 20
 
 
 def fingerprint_neighbours(
@@ -78,11 +78,12 @@ def vector_neighbours(vectors: DataFrame, dimensions: int, k: int = 5, recall: f
     """For rows `(id, vector)`, `k` near others by squared Euclidean `distance`, nearest first.
 
     Each of several trees sends every vector to its nearest random pivot, again and again, until the cells are small.
-    Only vectors in one cell are compared. The trees are doubled until the lists have settled: if the later half of the
+    Only vectors in one cell are compared. Trees are added until the lists have settled: if the later half of the
     trees adds the share `m / (1 + m)` of the entries, the earlier half missed `m`, and all together miss about `m **
     2`, which is held to `1 - recall`. Rows whose vector is not `dimensions` finite values take no part.
     """
-    missed_by_half = math.sqrt(1 - recall)
+    if not 0 < recall < 1:
+        raise ValueError(f"recall must lie between 0 and 1, got {recall}")
 
     def search(points: DataFrame, wanted: int) -> DataFrame:
         found, trees = None, range(_FIRST_TREES)
@@ -98,9 +99,11 @@ def vector_neighbours(vectors: DataFrame, dimensions: int, k: int = 5, recall: f
             found = materialize(top_k(merged, ["id"], ["score", "other"], wanted).drop("rank"))
             (late,) = found.where("id != other").agg(F.avg((F.col("tree") >= trees.stop // 2).cast("int"))).first()
             logger.info("%d pivot trees, of which the later half found a share of %s", trees.stop, late)
-            if (late or 0) <= missed_by_half / (1 + missed_by_half):
+            needed = _trees_needed(trees.stop, late or 0, recall)
+            if needed <= trees.stop:
                 break
-            trees = range(trees.stop, 2 * trees.stop)
+            # A tenth to spare usually saves another pass.
+            trees = range(trees.stop, math.ceil(min(1.1 * needed, 2 * trees.stop)))
 
         # An outlier's cells may hold too few points. Those few queries are answered exactly.
         short = materialize(found.groupBy("id").count().where(F.col("count") < min(wanted, points.count())))
@@ -136,6 +139,12 @@ def _neighbours_of_all(rows: DataFrame, k: int, search: Search) -> DataFrame:
     return listed.select("id", "entry.neighbour_id", (F.col("place") + 1).alias("rank"), "entry.cost")
 
 
+def _trees_needed(trees: int, late_share: float, recall: float) -> float:
+    if not 0 < late_share < 0.5:
+        return math.inf if late_share else 0
+    return trees / 2 * math.log(1 - recall) / math.log(late_share / (1 - late_share))
+
+
 def _pivot_leaves(points: DataFrame, trees: range) -> DataFrame:
     """`(cell, tree, id, point)`: every point in its leaf of each of the trees."""
     planted = points.withColumn("tree", F.explode(F.sequence(F.lit(trees.start), F.lit(trees.stop - 1))))
