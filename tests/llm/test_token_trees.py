@@ -31,7 +31,7 @@ def tiny_segments(vocabulary) -> SegmentCounter:
 
 
 @given(text=FRAGMENTS, edits=st.lists(st.tuples(st.integers(0, 40), st.integers(0, 12), FRAGMENTS), max_size=6))
-@settings(deadline=None, max_examples=400)
+@settings(max_examples=400)
 def test_the_root_equals_a_fresh_count_after_every_edit(tiny_segments, count_whole, text, edits):
     tree = TokenTree.over(*tiny_segments.segments(text))
     assert tree.tokens[1] == count_whole(text)
