@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assaylake.settings import BLOCK_ROWS
-from assaylake.sources.workspace import materialize
+from assaylake.sources.workspace import materialize, materialize_with_totals
 
 
 def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
@@ -21,11 +21,12 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     map-side combine alone finishes it.
     """
     most = BLOCK_ROWS.of(edges.sparkSession)
-    edges = materialize(edges.select(F.col(left).alias("a"), F.col(right).alias("b")))
+    edges = edges.select(F.col(left).alias("a"), F.col(right).alias("b"))
     renamings = []
     for seed in count():
         hashes = {f"{end}_hash": F.xxhash64(end, F.lit(seed)) for end in "ab"}
-        if edges.count() <= most:
+        edges, (n_edges,) = materialize_with_totals(edges, F.count("*"))
+        if n_edges <= most:
             break
         edges = materialize(edges.withColumns(hashes).mapInArrow(_as_stars, edges.schema))
         ends = edges.withColumns(hashes).withColumn("node", F.explode(F.array("a", "b")))
@@ -33,7 +34,7 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
         names = materialize(ends.groupBy("node").agg(F.min(lower_end)["name"].alias("name")))
         renamings.append(names)
         renamed = edges.join(names.toDF("a", "x"), "a").join(names.toDF("b", "y"), "b").where("x != y")
-        edges = materialize(renamed.selectExpr("least(x, y) AS a", "greatest(x, y) AS b").distinct())
+        edges = renamed.selectExpr("least(x, y) AS a", "greatest(x, y) AS b").distinct()
 
     final = edges.withColumns(hashes).coalesce(1).mapInArrow(_as_final_stars, edges.schema).toDF("node", "name")
     for names in reversed(renamings):

@@ -7,9 +7,8 @@ from operator import and_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from assaylake.operators.scaling.sizing import may_broadcast, oversized_groups
+from assaylake.operators.scaling.sizing import measured, oversized_groups
 from assaylake.settings import BLOCK_ROWS, Limit
-from assaylake.sources.workspace import materialize
 
 
 def salted_join(
@@ -45,8 +44,8 @@ def lookup_join(
     facts: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """`salted_join` for a `lookup` that is often small. It is computed once, and broadcast if it measures so."""
-    lookup = materialize(lookup)
-    if may_broadcast(lookup):
+    lookup, _, fits = measured(lookup)
+    if fits:
         return facts.join(F.broadcast(lookup), list(on), how)
     return salted_join(facts, lookup, on, spread_by, how)
 

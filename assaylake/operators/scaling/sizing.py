@@ -1,20 +1,29 @@
 """Size checks that stand in front of every broadcast, and task counts that follow the size of the data."""
 
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from assaylake.settings import BROADCAST_BYTES, BROADCAST_ROWS, SHUFFLE_PARTITIONS
-from assaylake.sources.workspace import materialize
+from assaylake.sources.workspace import materialize_with_totals
 
 # Input bytes that are worth a task of heavy work while cores are idle, and once all are busy.
 _BYTES_PER_IDLE_CORE = 4 * 1024
 _BYTES_PER_TASK = 1024 * 1024
 
 
+class Measured(NamedTuple):
+    """Materialized rows, their number, and whether they are within the broadcast limits."""
+
+    rows: DataFrame
+    n_rows: int
+    fits: bool
+
+
 def task_count(rows: DataFrame) -> int:
     """How many tasks should do heavy work on `rows`, by Spark's estimate of their size."""
     spark = rows.sparkSession
@@ -31,23 +40,23 @@ def deal(rows: DataFrame, *keys: str, sized_like: DataFrame | None = None) -> Da
     return rows.repartition(task_count(rows if sized_like is None else sized_like), *keys)
 
 
+def measured(rows: DataFrame) -> Measured:
+    """Materialize `rows` and measure them in the same pass."""
+    stored, (n_rows, n_bytes) = materialize_with_totals(rows, *_size())
+    return Measured(stored, n_rows, _within_limits(rows.sparkSession, n_rows, n_bytes))
+
+
 def side_table(rows: DataFrame) -> DataFrame | None:
     """Compute a usually small join side once: None if empty, marked for broadcast if it measures small enough.
 
     A larger one comes back unmarked and is joined by shuffle, where adaptive execution splits skewed partitions.
     """
-    rows = materialize(rows)
-    n_rows, fits = _measure(rows)
+    rows, n_rows, fits = measured(rows)
     if n_rows == 0:
         return None
     return F.broadcast(rows) if fits else rows
 
 
-def may_broadcast(rows: DataFrame) -> bool:
-    """Measure `rows`, which should be materialized, against the broadcast limits."""
-    return _measure(rows)[1]
-
-
 def fetch_if_small(rows: DataFrame, column_bytes: Mapping[str, int | None] | None = None) -> pa.Table | None:
     """`rows` as an Arrow table if they may be broadcast, else None.
 
@@ -56,8 +65,8 @@ def fetch_if_small(rows: DataFrame, column_bytes: Mapping[str, int | None] | Non
     known = column_bytes or {}
     sizes = [8 if isinstance(field.dataType, NumericType) else known.get(field.name) for field in rows.schema]
     if None in sizes:
-        _, fits = _measure(rows)
-        return rows.toArrow() if fits else None
+        n_rows, n_bytes = rows.agg(*_size()).first()
+        return rows.toArrow() if _within_limits(rows.sparkSession, n_rows, n_bytes or 0) else None
     most = min(BROADCAST_ROWS.of(rows.sparkSession), BROADCAST_BYTES.of(rows.sparkSession) // sum(sizes))
     fetched = rows.limit(most + 1).toArrow()
     return fetched if fetched.num_rows <= most else None
@@ -69,8 +78,10 @@ def oversized_groups(rows: DataFrame, keys: Sequence[str], most: int, name: str)
     return side_table(sizes.where(F.col(name) > 1))
 
 
-def _measure(rows: DataFrame) -> tuple[int, bool]:
-    """The number of rows, and whether they are within the broadcast limits."""
-    spark = rows.sparkSession
-    n_rows, n_bytes = rows.agg(F.count("*"), F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
-    return n_rows, n_rows <= BROADCAST_ROWS.of(spark) and (n_bytes or 0) <= BROADCAST_BYTES.of(spark)
+def _size() -> tuple[Column, Column]:
+    """Aggregates for the number of rows and their bytes."""
+    return F.count("*"), F.sum(F.octet_length(F.to_json(F.struct("*"))))
+
+
+def _within_limits(spark: SparkSession, n_rows: int, n_bytes: int) -> bool:
+    return n_rows <= BROADCAST_ROWS.of(spark) and n_bytes <= BROADCAST_BYTES.of(spark)

@@ -6,7 +6,7 @@ import tempfile
 import uuid
 from urllib.parse import urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from assaylake.sources.files import Folder
 
@@ -15,6 +15,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # Stored bytes that are worth a task of their own once all cores are busy.
 _LEAST_TASK_BYTES = 4 * 1024 * 1024
 
+_TOTALS = "assaylake_totals"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may fall back on a temporary one."""
@@ -51,3 +53,13 @@ def materialize(rows: DataFrame) -> DataFrame:
         return stored
     worthwhile = max(cores, Folder(spark, files.getCheckpointFile().get()).size() // _LEAST_TASK_BYTES)
     return stored.coalesce(worthwhile) if worthwhile < files.getNumPartitions() else stored
+
+
+def materialize_with_totals(rows: DataFrame, *totals: Column) -> tuple[DataFrame, list[int]]:
+    """`materialize`, and the whole-number aggregates `totals`, taken as the rows are written. Null comes back as 0."""
+    observed = rows.observe(_TOTALS, *(total.alias(f"total_{place}") for place, total in enumerate(totals)))
+    stored = materialize(observed)
+    # An `Observation` would wait for an event that a busy application may drop, so the finished plan is asked instead.
+    found = observed._jdf.queryExecution().observedMetrics().get(_TOTALS)
+    values = map(found.get().get, range(len(totals))) if found.isDefined() else stored.agg(*totals).first()
+    return stored, [value or 0 for value in values]

@@ -1,4 +1,5 @@
 import os
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -65,6 +66,19 @@ def configured(spark: SparkSession, values: dict) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def recorded_jobs(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that, after the block, holds the ids of the Spark jobs that it ran."""
+    context, group, jobs = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield jobs
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs += context.statusTracker().getJobIdsForGroup(group)
+
+
 @pytest.fixture(params=["whole groups", "split groups"])
 def either_limits(request, spark) -> Iterator[None]:
     """Run a test twice. Limits decide how work is divided and must not change any result."""

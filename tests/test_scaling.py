@@ -11,9 +11,9 @@ from assaylake.operators.scaling.blocks import BLOCK, cut_by_position, cut_by_ra
 from assaylake.operators.scaling.components import connected_components
 from assaylake.operators.scaling.groups import exact_medians, top_k
 from assaylake.operators.scaling.joins import grid, salted_join
-from assaylake.operators.scaling.sizing import fetch_if_small, side_table
+from assaylake.operators.scaling.sizing import fetch_if_small, measured, side_table
 from tests.comparison import assert_same_rows
-from tests.conftest import NO_BROADCAST, SPLIT_GROUPS, configured
+from tests.conftest import NO_BROADCAST, SPLIT_GROUPS, configured, recorded_jobs
 from tests.rows import frame
 
 
@@ -127,3 +127,22 @@ def test_components_of_a_long_chain_a_star_and_a_clique(spark, batch):
         set(range(401)), set(range(1000, 1300)), set(range(2000, 2012)), {5000}
     ]
     assert all(name in nodes for name, nodes in members.items())
+
+
+@pytest.mark.parametrize(("most_bytes", "fits"), [(80, True), (79, False)])
+def test_rows_are_measured_by_the_job_that_stores_them(spark, most_bytes, fits):
+    with configured(spark, {settings.BROADCAST_BYTES.key: most_bytes}), recorded_jobs(spark) as jobs:
+        side = measured(spark.range(0, 10, numPartitions=7))
+    assert (len(jobs), side.n_rows, side.fits) == (1, 10, fits)
+    assert_same_rows(side.rows, spark.range(10))
+
+
+def test_sampling_for_a_sort_does_not_count_rows_twice(skewed):
+    once = measured(skewed.repartitionByRange(3, "position"))
+    assert once.n_rows == measured(once.rows.orderBy("value")).n_rows == 500
+
+
+@pytest.mark.parametrize("condition", ["false", "id < 0"])
+def test_no_rows_make_no_side_table(spark, condition):
+    nothing = spark.range(10).where(condition)
+    assert side_table(nothing) is None and side_table(nothing.distinct().join(spark.range(5), "id")) is None
