@@ -19,7 +19,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType
+from pyspark.sql.types import LongType, StringType, StructType
 
 from assaylake.operators.scaling.groups import latest
 from assaylake.operators.scaling.joins import match_keys
@@ -46,6 +46,11 @@ class Version(NamedTuple):
     tag: str
     path: str
 
+    @property
+    def folder(self) -> str:
+        """The path within the table's folder."""
+        return "/".join(self.path.split("/")[-2:])
+
 
 @contextmanager
 def listing_once() -> Iterator[None]:
@@ -101,6 +106,7 @@ class Table:
         self.sorted_by = sorted_by
         self.retain = retain
         self.folder = Folder(self.spark, warehouse.path_of(name))
+        self._schemas: dict[str, StructType] = {}
 
     def versions(self) -> list[Version]:
         """Every finished write, oldest first."""
@@ -246,7 +252,13 @@ class Table:
         return versions
 
     def _scan(self, versions: Sequence[Version]) -> DataFrame:
-        return self.spark.read.parquet(*(version.path for version in versions))
+        """Inferring a schema takes a job. A published folder never changes, so its schema is remembered."""
+        first, paths = min(version.folder for version in versions), [version.path for version in versions]
+        if (schema := self._schemas.get(first)) is not None:
+            return self.spark.read.schema(schema).parquet(*paths)
+        rows = self.spark.read.parquet(*paths)
+        self._schemas[first] = rows.schema
+        return rows
 
     def _next_number(self) -> int:
         return max((version.number for version in self.versions()), default=0) + 1
@@ -259,6 +271,9 @@ class Table:
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(
             f"{self.folder.path}/{folder}"
         )
+        if kind == SNAPSHOTS:
+            self._schemas.clear()
+        self._schemas[folder] = rows.schema
         if _listings.get() is not None:
             self.versions().extend(self._list(folder))
 

@@ -2,13 +2,14 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from assaylake import settings
 from assaylake.sources import workspace
 from assaylake.sources.inputs import CSV_OPTIONS, MissingColumnsError, read_checked, read_table
 from assaylake.sources.tables import KeyedTable, RevisedTable, TableNotFoundError, Warehouse
 from tests.comparison import assert_same_rows
-from tests.conftest import configured
+from tests.conftest import configured, recorded_jobs
 from tests.rows import frame
 
 
@@ -39,6 +40,17 @@ def test_replacing_changes_rows_and_schema(spark, warehouse):
     assert len(table.superseded_paths()) == 1
 
 
+def test_a_schema_is_inferred_at_most_once_and_follows_other_writers(spark, warehouse):
+    writer, reader = warehouse.table("things"), warehouse.table("things")
+    writer.replace(spark.range(3).withColumn("pair", F.array("id", "id")).withMetadata("id", {"unit": "mg"}))
+    inferred = reader.read().schema
+    with recorded_jobs(spark) as jobs:
+        assert writer.read().schema == reader.read().schema == inferred
+    assert not jobs
+    writer.replace(spark.range(1).selectExpr("string(id) AS text"))
+    assert_same_rows(reader.read(), [("0",)])
+
+
 def test_a_write_that_stops_midway_leaves_the_table_as_it_was(spark, warehouse):
     table = warehouse.table("things")
     failing = spark.range(0, 100, numPartitions=4).selectExpr("if(id = 99, raise_error('lost'), id) AS id")
