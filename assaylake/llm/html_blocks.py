@@ -17,6 +17,9 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 
+# Python refuses to read thousands of digits as a number. Eight significant ones are already beyond every code point.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+
 # Elements that lay out a page, and elements that only structure the prose within one. Both end a block.
 _LAYOUT = frozenset("article aside body center dialog div footer form header html main menu nav section td".split())
 _PROSE = frozenset(
@@ -28,13 +31,17 @@ _VOID = frozenset("area base br col embed hr img input link meta source track wb
 _CLOSED_BY_SIBLING = frozenset("dd dt li td th tr".split())
 
 # Elements, and words in a class, id or role, by which authors mark what is not the article.
-_FURNITURE_ELEMENTS = frozenset("aside button dialog footer form menu nav select svg".split())
+_FURNITURE_ELEMENTS = frozenset("aside button dialog footer menu nav select svg".split())
 _FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent "
     "contentinfo cookie cookies footer masthead menu nav navbar navigation newsletter notice popup promo related "
     "replies share sidebar social sponsor sponsored subscribe".split()
 )
 
+# Classes that begin like this tell what an element holds, or what an article is about, and not what it is.
+_CONTENT_PREFIXES = ("has-", "no-", "with-")
+_TOPIC_PREFIXES = ("category-", "tag-", "topic-")
+
 
 class Block(NamedTuple):
     """`container` numbers the layout element around the text; siblings of equal tag and class count as one.
@@ -51,10 +58,13 @@ class Block(NamedTuple):
 
 
 class _Element(NamedTuple):
+    """`sidelined` is furniture for another reason than a form, which some sites wrap around the whole page."""
+
     tag: str
     container: int = 0
     article: int = 0
     furniture: bool = False
+    sidelined: bool = False
     muted: bool = False
 
 
@@ -86,7 +96,7 @@ class _Reader:
 
     def add_text(self, text: str) -> None:
         if not self._stack[-1].muted:
-            self._texts.append(unescape(text))
+            self._texts.append(unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text)
             self._link_chars += self._in_link * len(self._texts[-1])
             self._after_break = self._after_break and text.isspace()
 
@@ -110,18 +120,20 @@ class _Reader:
         if tag in _VOID or not is_block and attributes.endswith("/"):
             return
 
-        _, container, article, furniture, muted = self._stack[-1]
+        _, container, article, furniture, sidelined, muted = self._stack[-1]
         values = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}
         marked = self._use_markup and self._is_furniture(tag, values)
         if is_block:
-            declares = self._use_markup and (tag in ("article", "main") or values.get("role") == "main")
+            is_main = "main" in (tag, values.get("role"))
+            declares = self._use_markup and (is_main or tag == "article")
             if tag in _LAYOUT or marked or declares:
                 identity = (container, tag, values.get("class") or values.get("id"), declares and len(self._containers))
                 container = self._containers.setdefault(identity, len(self._containers) + 1)
-            furniture = marked or furniture and tag != "main"
-            self._push(_Element(tag, container, container if declares else article, furniture, muted))
+            sidelined = marked or sidelined and not is_main
+            furniture = sidelined or self._use_markup and tag == "form" or furniture and not declares
+            self._push(_Element(tag, container, container if declares else article, furniture, sidelined, muted))
         elif marked or self._open[tag]:
-            self._push(_Element(tag, container, article, furniture, True))
+            self._push(_Element(tag, container, article, furniture, sidelined, True))
 
     def close(self, tag: str) -> None:
         self._in_link &= tag != "a"
@@ -139,11 +151,10 @@ class _Reader:
         if "hidden" in values or "display:none" in values.get("style", "").replace(" ", ""):
             return True
         names = " ".join([values[name] for name in ("class", "id", "role") if name in values]).split()
-        if not names or tag in ("html", "body", "main"):
+        if not names or tag in ("html", "body", "main") or values.get("role") == "main":
             return False
-        words = {
-            word for name in names if not name.startswith(("has-", "no-", "with-")) for word in re.split("[-_]", name)
-        }
+        ignored = _CONTENT_PREFIXES + (_TOPIC_PREFIXES if tag == "article" else ())
+        words = {word for name in names if not name.startswith(ignored) for word in re.split("[-_]", name)}
         return not words.isdisjoint(_FURNITURE_WORDS) or "header" in words and outside_article
 
     def _push(self, element: _Element) -> None:

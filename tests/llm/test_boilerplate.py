@@ -25,11 +25,23 @@ PAGES = "page_id bigint, url string, html string"
     ("<p>see <span class=ad><span>buy</span> now</span>this<button>click</button><a href='cut off", ["see this"]),
     ("<ul><li>a<li>b</ul><table><tr><td>c<td>d</table>", ["a", "b", "c", "d"]),
     ("<div>" * 5000 + "deep", ["deep"]),
-], ids=range(8))
+    (f"&#{'9' * 5000};&#{'0' * 5000}65;&#{'0' * 5000}", ["\ufffdA\ufffd"]),
+], ids=range(9))
 def test_blocks(markup, texts):
     assert [block.text for block in page_blocks(markup)] == texts
 
 
+@pytest.mark.parametrize("markup", [
+    "<form id=page><nav>Menu</nav><article><p>Story<form>Search</form></article>Log in</form>",
+    "<article>Story</article><form class=comments><article>Reply</article></form>",
+    "<article>Story</article><aside><form><article>Teaser</article></form></aside>",
+    "<article class='post category-social tag-cookies'>Story<div class=category-menu>Menu</div></article>",
+    "<div class=sidebar-right><div role=main class=beside-sidebar>Story</div>Side</div>",
+], ids=range(5))
+def test_an_article_is_no_furniture_for_its_wrapper_or_its_topic(markup):
+    assert [block.text for block in page_blocks(markup) if not block.furniture] == ["Story"]
+
+
 def unmarked_page(number: int, paragraphs: list[str]) -> str:
     """A layout whose element names and classes say nothing."""
     menu = "".join(f"<li>Section {name}</li>" for name in "ABC")
