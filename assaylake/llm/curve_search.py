@@ -22,8 +22,9 @@ from assaylake.sources.workspace import materialize
 
 _HITS = "query_id long, vec_id long, score double"
 
-# Most distances that are held in memory at once.
+# Distances are worked out about this many at a time, but for enough queries to make a pass over the items worthwhile.
 _MATRIX_ENTRIES = 1 << 17
+_LEAST_QUERIES = 32
 
 
 def nearest_neighbours(
@@ -136,20 +137,25 @@ def _tiles(places: DataFrame, points: DataFrame, n_items: int, reach: int, cell_
 
 
 def _nearest(queries: pa.Table, items: pa.Table, k: int, width: int) -> pa.Table:
-    """Shortlist by a matrix product, allowing for its rounding, and measure the shortlist directly."""
+    """Shortlist by a matrix product, allowing for its rounding, and measure the shortlist directly.
+
+    A query's own norm does not change its order and is left out. One more than `k` are listed, as one may be itself.
+    """
     query_ids, item_ids = queries["vec_id"].to_numpy(), items["vec_id"].to_numpy()
     asked, offered = matrix_from_arrow(queries["vector"], width), matrix_from_arrow(items["vector"], width)
     asked_norms, offered_norms = np.square(asked).sum(axis=1), np.square(offered).sum(axis=1)
+    rounding, last = 8 * (width + 2) * np.finfo(float).eps, min(k, len(offered) - 1)
     hits = [(query_ids[:0], item_ids[:0], np.empty(0))]
-    step = max(1, _MATRIX_ENTRIES // max(1, len(offered)))
+    step = max(_LEAST_QUERIES, _MATRIX_ENTRIES // max(1, len(offered)))
     for first in range(0, len(asked) if len(offered) else 0, step):
         rows = slice(first, first + step)
-        norms = asked_norms[rows, None] + offered_norms
-        rough, error = norms - 2 * asked[rows] @ offered.T, norms * (4 * (width + 2) * np.finfo(float).eps)
-        others = query_ids[rows, None] != item_ids
-        last = min(k, len(offered)) - 1
-        bound = np.partition(np.where(others, rough + error, np.inf), last, axis=1)[:, last, None]
-        query, item = np.nonzero(others & ~(rough - error > bound))
+        rough = -2 * asked[rows] @ offered.T
+        rough += (1 + rounding / 2) * offered_norms
+        bound = np.partition(rough, last, axis=1)[:, last] + rounding * asked_norms[rows]
+        rough -= rounding * offered_norms
+        query, item = np.divmod(np.flatnonzero(~(rough > bound[:, None])), len(offered))
+        others = query_ids[rows][query] != item_ids[item]
+        query, item = query[others], item[others]
         score = np.sqrt(np.square(asked[rows][query] - offered[item]).sum(axis=1))
         order = np.lexsort((item_ids[item], score, query))[np.arange(len(query)) - np.searchsorted(query, query) < k]
         hits.append((query_ids[rows][query[order]], item_ids[item[order]], score[order]))
