@@ -16,7 +16,7 @@ from assaylake.llm.buffers import matrix_from_arrow, matrix_to_arrow
 from assaylake.llm.hilbert import Curves
 from assaylake.operators.scaling.blocks import table_running_counts
 from assaylake.operators.scaling.groups import top_k
-from assaylake.operators.scaling.sizing import oversized_groups
+from assaylake.operators.scaling.joins import lookup_join
 from assaylake.settings import TILE_ROWS
 from assaylake.sources.workspace import materialize
 
@@ -26,6 +26,10 @@ _HITS = "query_id long, vec_id long, score double"
 _MATRIX_ENTRIES = 1 << 17
 _LEAST_QUERIES = 32
 
+# A query is copied to each cell of its windows, so cells grow with the reach until they hold this many numbers.
+_CELLS_PER_REACH = 4
+_CELL_ENTRIES = 1 << 21
+
 
 def nearest_neighbours(
     queries: DataFrame,
@@ -44,7 +48,8 @@ def nearest_neighbours(
     Both tables are `(vec_id, embedding)`. Ties go to the smaller id, and an item with the query's own id is no
     candidate. The curves are fitted on at most `sample_items` items. Unless `reach` is given, it is the least at which
     the windows of at most `sample_queries` queries hold the share `recall` of their true neighbours, found by brute
-    force. On vectors without any structure that is a large part of the table.
+    force. On vectors without any structure that is a large part of the table. Windows are widened to whole cells of
+    at least `cell_rows` items.
 
     Rows take no part if their id is null, or their vector is null, zero, holds a null or non-finite value, or has not
     the items' commonest length. Of rows that share an id, the smallest vector counts. Other columns are ignored.
@@ -71,6 +76,7 @@ def nearest_neighbours(
         asks = tile["asks"].to_numpy()
         return _nearest(tile.filter(asks), tile.filter(~asks), k, width)
 
+    cell_rows = max(cell_rows, min(reach // _CELLS_PER_REACH, _CELL_ENTRIES // width))
     tiles = _tiles(places, points, n_items, max(reach, k + 1), cell_rows)
     return _best(tiles.groupBy("curve", "cell", "part").applyInArrow(score, _HITS), k)
 
@@ -121,19 +127,17 @@ def _reach_for(recall: float, truth: DataFrame, places: DataFrame) -> int:
 
 
 def _tiles(places: DataFrame, points: DataFrame, n_items: int, reach: int, cell_rows: int) -> DataFrame:
-    """Every point once per cell that it belongs to or searches. A cell with too many queries is copied into parts."""
+    """The items and queries of every cell that a window touches. A cell with too many queries is copied into parts."""
     margin = F.when(F.col("asks"), reach).otherwise(0)
     first, last = F.greatest(F.col("place") - margin, F.lit(0)), F.least(F.col("place") + margin, F.lit(n_items - 1))
     cell = F.explode(F.sequence(F.floor(first / cell_rows), F.floor(last / cell_rows))).alias("cell")
-    visits = places.where("asks").select("curve", cell)
-    busy = oversized_groups(visits, ["curve", "cell"], TILE_ROWS.of(places.sparkSession), "parts")
-    tiles = places.join(points.hint("merge"), ["vec_id", "asks"]).select("curve", cell, "asks", "vec_id", "vector")
-    if busy is None:
-        return tiles.withColumn("part", F.lit(0))
-    parts = F.coalesce("parts", F.lit(1))
-    one, every = F.array(F.pmod(F.hash("vec_id"), parts)), F.sequence(F.lit(0), parts - 1)
-    part = F.explode(F.when(F.col("asks"), one).otherwise(every))
-    return tiles.join(busy, ["curve", "cell"], "left").withColumn("part", part)
+    members = places.select("vec_id", "asks", "curve", cell)
+    parts = F.ceil(F.count("*") / TILE_ROWS.of(places.sparkSession)).cast("int")
+    searched = members.where("asks").groupBy("curve", "cell").agg(parts.alias("parts"))
+    tiles = lookup_join(members, searched, ["curve", "cell"], ["vec_id"]).join(points.hint("merge"), ["vec_id", "asks"])
+    one, every = F.array(F.pmod(F.hash("vec_id"), "parts")), F.sequence(F.lit(0), F.col("parts") - 1)
+    part = F.explode(F.when(F.col("asks"), one).otherwise(every)).alias("part")
+    return tiles.select("curve", "cell", part, "asks", "vec_id", "vector")
 
 
 def _nearest(queries: pa.Table, items: pa.Table, k: int, width: int) -> pa.Table:

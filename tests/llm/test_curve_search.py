@@ -60,6 +60,13 @@ def test_the_reach_from_a_sample_carries_over_to_the_other_queries(spark):
     assert recall(found.collect(), brute_force(vectors, list(range(200)))) >= 0.9
 
 
+def test_windows_over_everything_are_exact_even_far_from_the_origin(spark):
+    vectors = dict(enumerate((np.random.default_rng(2).normal(size=(400, 8)) + [1e9, *[0] * 7]).tolist()))
+    rows = documents(spark, vectors.items(), VECTORS)
+    found = nearest_neighbours(rows.where("vec_id < 20"), rows, curves=2, reach=400, cell_rows=1)
+    assert_same_rows(found, brute_force(vectors, list(range(20))))
+
+
 @pytest.mark.parametrize("limits", [{}, CRAMPED])
 def test_ties_copies_and_unusable_rows(spark, limits):
     vectors = {
