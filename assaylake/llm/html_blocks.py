@@ -3,7 +3,7 @@
 import re
 from collections import Counter
 from html import unescape
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 # Elements whose content is never page text.
 _UNSEEN = "script|style|title|textarea|noscript|template|iframe"
@@ -69,24 +69,23 @@ class _Element(NamedTuple):
 
 
 def page_blocks(html: str, use_markup: bool = True) -> list[Block]:
-    """The non-empty blocks in page order, with references decoded and white space collapsed."""
-    reader = _Reader(use_markup)
-    parts = iter([*_MARKUP.split(html), None, None, None, None])
-    for text, _, closing, tag, attributes in zip(parts, parts, parts, parts, parts):
-        if text:
-            reader.add_text(text)
-        if closing:
-            reader.close(tag.lower())
-        elif tag:
-            reader.open(tag.lower(), attributes)
-    reader.end_block()
+    """The non-empty blocks in page order, with references decoded and white space collapsed.
+
+    A page that seems all furniture because of what is wrapped around it is read again with those wrappers excused.
+    """
+    reader = _Reader(use_markup).read(html)
+    if all(block.furniture for block in reader.blocks) and (wrappers := reader.wrappers()):
+        reader = _Reader(use_markup, wrappers).read(html)
     return reader.blocks
 
 
 class _Reader:
-    def __init__(self, use_markup: bool):
+    def __init__(self, use_markup: bool, excused: frozenset[tuple[str, int]] = frozenset()):
         self.blocks: list[Block] = []
         self._use_markup = use_markup
+        self._excused = excused
+        self._around_title: dict[bool, list[_Element]] = {}
+        self._form_holds_furniture = False
         self._stack = [_Element("")]
         self._open = Counter()
         self._containers = {}
@@ -94,6 +93,27 @@ class _Reader:
         self._link_chars = 0
         self._in_link = self._after_break = False
 
+    def read(self, html: str) -> Self:
+        parts = iter([*_MARKUP.split(html), None, None, None, None])
+        for text, _, closing, tag, attributes in zip(parts, parts, parts, parts, parts):
+            if text:
+                self.add_text(text)
+            if closing:
+                self.close(tag.lower())
+            elif tag:
+                self.open(tag.lower(), attributes)
+        self.end_block()
+        return self
+
+    def wrappers(self) -> frozenset[tuple[str, int]]:
+        """Tag and container of the divisions around a titled article, or of a form around a title and furniture."""
+        if around := self._around_title.get(True):
+            found = [element for element in around if element.tag in ("div", "section") and not element.article]
+        else:
+            forms = [element for element in self._around_title.get(False, ()) if element.tag == "form"]
+            found = forms[:1] if self._form_holds_furniture else []
+        return frozenset((element.tag, element.container) for element in found)
+
     def add_text(self, text: str) -> None:
         if not self._stack[-1].muted:
             self._texts.append(unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text)
@@ -129,8 +149,12 @@ class _Reader:
             if tag in _LAYOUT or marked or declares:
                 identity = (container, tag, values.get("class") or values.get("id"), declares and len(self._containers))
                 container = self._containers.setdefault(identity, len(self._containers) + 1)
-            sidelined = marked or sidelined and not is_main
-            furniture = sidelined or self._use_markup and tag == "form" or furniture and not declares
+            if (tag, container) not in self._excused:
+                sidelined = marked or sidelined and not is_main
+                furniture = sidelined or self._use_markup and tag == "form" or furniture and not declares
+            if tag == "h1" and bool(article) not in self._around_title:
+                self._around_title[bool(article)] = self._stack.copy()
+            self._form_holds_furniture |= marked and self._open["form"] > 0
             self._push(_Element(tag, container, container if declares else article, furniture, sidelined, muted))
         elif marked or self._open[tag]:
             self._push(_Element(tag, container, article, furniture, sidelined, True))

@@ -42,6 +42,22 @@ def test_an_article_is_no_furniture_for_its_wrapper_or_its_topic(markup):
     assert [block.text for block in page_blocks(markup) if not block.furniture] == ["Story"]
 
 
+@pytest.mark.parametrize(("markup", "texts"), [
+    ("<form><nav>Menu</nav><div><h1>Title</h1><p>Story<form>Search</form></div><footer>Us", ["Title", "Story"]),
+    (
+        "<header><h1>Site</h1></header><div class=content-sidebar-wrap><article><h1>Title</h1>Story"
+        "<div class=share>Share</div></article><div class=sidebar>Side</div></div>",
+        ["Title", "Story"],
+    ),
+    ("<nav>Menu</nav><form><h1>Log in</h1><p>Your name<button>Go</button></form>", []),
+    ("<div class=header><h1>Site</h1><div class=menu>Menu</div></div>", []),
+    ("<aside><article><h1>Teaser</h1></article></aside>", []),
+    ("<p>Story</p><div class=related><article><h1>Teaser</h1></article></div>", ["Story"]),
+], ids=range(6))
+def test_only_a_wrapper_of_the_whole_page_is_excused(markup, texts):
+    assert [block.text for block in page_blocks(markup) if not block.furniture] == texts
+
+
 def unmarked_page(number: int, paragraphs: list[str]) -> str:
     """A layout whose element names and classes say nothing."""
     menu = "".join(f"<li>Section {name}</li>" for name in "ABC")
