@@ -14,7 +14,7 @@ import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
-from itertools import takewhile
+from itertools import batched, takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,9 +30,15 @@ from assaylake.sources.workspace import scratch_folder
 
 SNAPSHOTS, CHANGES, FEED = "snapshots", "changes", "feed"
 
-# Up to this many keys are handed to the Parquet reader as a filter, so that it skips the files and pages between.
+# Up to this many keys are handed to the Parquet reader as a filter.
 _MOST_PUSHED_KEYS = 5_000
 
+# Given a list longer than this setting, the reader skips only the pages before its least and after its greatest key.
+_SHORT_LIST_SETTING = "spark.sql.parquet.pushdown.inFilterThreshold"
+
+# So keys are repeated in short lists, for which it skips the pages between them too, if this many lists suffice.
+_MOST_SHORT_LISTS = 24
+
 _listings: ContextVar[dict[str, list["Version"]] | None] = ContextVar("listings", default=None)
 
 
@@ -62,6 +68,25 @@ def listing_once() -> Iterator[None]:
         _listings.reset(token)
 
 
+def _distinct_values(rows: DataFrame, column: str, most: int) -> list:
+    """Up to `most` distinct values of a column. Rows that the session holds itself are read without a job."""
+    if rows.isLocal():
+        return list(dict.fromkeys(value for value, in rows.select(column).collect()))[:most]
+    return rows.select(column).distinct().limit(most).toArrow().column(0).to_pylist()
+
+
+def _key_filter(column: str, values: Sequence[int | str], short: int) -> str:
+    """One SQL text, because building thousands of literals from Python takes seconds."""
+
+    def among(listed: Sequence[str]) -> str:
+        return f"`{column}` IN ({', '.join(listed)})"
+
+    literals = [f"{value}L" if isinstance(value, int) else f"string(X'{value.encode().hex()}')" for value in values]
+    if short < len(literals) <= short * _MOST_SHORT_LISTS:
+        return f"{among(literals)} AND ({' OR '.join(map(among, batched(literals, short)))})"
+    return among(literals) if literals else "false"
+
+
 class Warehouse:
     """A folder of named tables."""
 
@@ -148,13 +173,9 @@ class Table:
         stored = self._scan(self._existing_versions())
         first, first_type = F.col(on[0]), wanted.schema[on[0]].dataType
         if isinstance(first_type, LongType | StringType):
-            values = wanted.select(first).distinct().limit(_MOST_PUSHED_KEYS + 1).toArrow().column(0).to_pylist()
+            values = _distinct_values(wanted, on[0], _MOST_PUSHED_KEYS + 1)
             if len(values) <= _MOST_PUSHED_KEYS and None not in values:
-                # One SQL text, because building thousands of literals from Python takes seconds.
-                listed = (
-                    f"{value}L" if isinstance(value, int) else f"string(X'{value.encode().hex()}')" for value in values
-                )
-                stored = stored.where(f"`{on[0]}` IN ({', '.join(listed)})" if values else "false")
+                stored = stored.where(_key_filter(on[0], values, int(self.spark.conf.get(_SHORT_LIST_SETTING))))
                 if len(on) == 1:
                     return stored
             elif isinstance(first_type, LongType):

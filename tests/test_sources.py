@@ -120,3 +120,20 @@ def test_intermediate_results_go_to_the_configured_shared_folder(spark):
 def test_a_cluster_never_gets_a_temporary_folder(master):
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         workspace._temporary_folder(master)
+
+
+def scanned_rows(rows) -> int:
+    """How many rows the Parquet reader hands on when `rows` are collected."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()
+
+
+@pytest.mark.parametrize("key", ["id", "format_string('key%07d', id)"])
+def test_a_lookup_skips_the_pages_between_its_keys(spark, warehouse, key):
+    n_rows, table = 400_000, warehouse.table("sorted")
+    numbers = spark.range(0, n_rows, numPartitions=1)
+    table.replace(numbers.selectExpr(f"{key} AS key", "id"))
+    at_both_ends = [*range(12), *range(n_rows - 12, n_rows)]
+    found = table.read_matching(numbers.where(numbers.id.isin(at_both_ends)).selectExpr(f"{key} AS key"), ["key"])
+    assert scanned_rows(found) < n_rows / 5
+    assert sorted(row.id for row in found.collect()) == at_both_ends
