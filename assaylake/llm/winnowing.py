@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from assaylake.llm.buffers import Ragged, bounds_of, changes, text_chunks
 from assaylake.llm.hashing import SLAB, RollingHash
 
+DEFAULT_GRAM, DEFAULT_WINDOW = 12, 16
+
 # Hashes are compared by their upper 44 bits. The lower bits of a comparison key hold the place in the slab.
 _PLACE_BITS = 20
 _PLACE_MASK = (1 << _PLACE_BITS) - 1
@@ -58,6 +60,12 @@ class Winnower:
         columns = text, position - origin, hashes, first - origin, stop - origin
         return Selections(*(column[first < stop] for column in columns))
 
+    def select_one(self, values: np.ndarray) -> tuple[int, int]:
+        """Position and hash of the rightmost minimum, for a text that holds a k-gram but no whole window."""
+        hashes = self._hasher.grams(values, self.gram)
+        position = len(hashes) - 1 - int(np.argmin(hashes[::-1] >> _PLACE_BITS))
+        return position, int(hashes[position])
+
     def _select_in_slab(self, values: np.ndarray, base: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         hashes = self._hasher.grams(values[base : base + SLAB + self.span - 1], self.gram)
         keys = hashes & ~np.uint64(_PLACE_MASK)
@@ -72,11 +80,12 @@ class Winnower:
         return first + base, position + base, hashes[position]
 
 
-def fingerprint(text: Column | str, gram: int = 25, window: int = 76) -> Column:
+def fingerprint(text: Column | str, gram: int = DEFAULT_GRAM, window: int = DEFAULT_WINDOW) -> Column:
     """A struct of the selected `hashes` and their `positions`, in code points from 0 and in text order.
 
-    By default every shared passage of 100 characters is caught, and none below 25 counts. A text too short for one
-    window gets a single hash of all of it. Null and empty texts get none.
+    By default every shared passage of 27 characters is caught, and none below 12 counts. A text too short for one
+    window selects among the k-grams that it has, and one too short for a k-gram gets a single hash of all of it. Null
+    and empty texts get none.
     """
     # Bad parameters should fail here and not in a task.
     Winnower(gram, window)
@@ -92,18 +101,28 @@ def fingerprint(text: Column | str, gram: int = 25, window: int = 76) -> Column:
 
 def _fingerprints(texts: list[str], winnower: Winnower) -> pa.StructArray:
     lengths = np.array([len(text) for text in texts])
-    selected = winnower.select(Ragged(np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32), bounds_of(lengths)))
+    selected = winnower.select(Ragged(_code_points("".join(texts)), bounds_of(lengths)))
     short = np.flatnonzero((lengths > 0) & (lengths < winnower.span))
     places = np.searchsorted(selected.text, short)
-    whole = np.array([xxhash.xxh3_64_intdigest(texts[row].encode()) for row in short], np.uint64)
-    hashes = (np.insert(selected.hash, places, whole) >> _PLACE_BITS).astype(np.int64)
-    positions = np.insert(selected.position, places, 0).astype(np.int32)
+    single = np.array([_single_selection(texts[row], winnower) for row in short], np.uint64).reshape(-1, 2)
+    hashes = (np.insert(selected.hash, places, single[:, 1]) >> _PLACE_BITS).astype(np.int64)
+    positions = np.insert(selected.position, places, single[:, 0]).astype(np.int32)
     bounds = np.searchsorted(np.insert(selected.text, places, short), np.arange(len(texts) + 1))
     lists = [Ragged(values, bounds).to_arrow() for values in (hashes, positions)]
     return pa.StructArray.from_arrays(lists, ["hashes", "positions"])
 
 
-def with_fingerprints(documents: DataFrame, gram: int = 25, window: int = 76) -> DataFrame:
+def _single_selection(text: str, winnower: Winnower) -> tuple[int, int]:
+    if len(text) < winnower.gram:
+        return 0, xxhash.xxh3_64_intdigest(text.encode())
+    return winnower.select_one(_code_points(text))
+
+
+def _code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), np.uint32)
+
+
+def with_fingerprints(documents: DataFrame, gram: int = DEFAULT_GRAM, window: int = DEFAULT_WINDOW) -> DataFrame:
     """Add the `fingerprint` of each row's whole `text`, replacing a column of that name. Nothing is shuffled.
 
     Rows are independent: ids and other columns may hold anything, and repeated rows stay repeated.

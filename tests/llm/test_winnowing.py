@@ -37,23 +37,32 @@ def test_a_text_of_several_slabs_is_winnowed_whole():
     assert len(text) > 2 * SLAB and selected([text], 7, 12) == [selected_window_by_window(text, 7, 12)]
 
 
-def test_a_shared_passage_of_the_guaranteed_length_is_found_at_its_positions(spark):
-    passages = [prose(seed, 40)[:100] for seed in range(40)]
+@pytest.mark.parametrize(("gram", "window"), [(12, 16), (25, 76)])
+def test_a_shared_passage_of_the_guaranteed_length_is_found_at_its_positions(spark, gram, window):
+    passages = [prose(seed, 40)[: gram + window - 1] for seed in range(40)]
     pairs = [
         (f"{prose(100 + i, 30)}🙂{passage}#", f"{'é' * i}{passage}{prose(200 + i, 30)}")
         for i, passage in enumerate(passages)
     ]
     rows = frame(spark, "a string, b string", pairs)
-    for a, b, matches in rows.select("*", matching_positions(fingerprint("a"), fingerprint("b"))).collect():
-        assert matches and all(a[left : left + 25] == b[right : right + 25] for left, right in matches)
+    prints = (fingerprint(column, gram, window) for column in "ab")
+    for a, b, matches in rows.select("*", matching_positions(*prints)).collect():
+        assert matches and all(a[left : left + gram] == b[right : right + gram] for left, right in matches)
 
 
 def test_likeness_follows_the_shared_share(spark):
     text, other = prose(1, 2000), prose(2, 2000)
     pairs = [(text, text), (text, text[: len(text) // 2]), (text, other), (None, ""), ("", "a"), ("short", "shore")]
-    scores = frame(spark, "a string, b string", pairs).select(likeness(fingerprint("a"), fingerprint("b")))
+    rows = frame(spark, "a string, b string", pairs)
+    scores = rows.select(likeness(fingerprint("a", 25, 76), fingerprint("b", 25, 76)))
     assert [row[0] for row in scores.collect()] == [1, pytest.approx(0.5, abs=0.06), 0, 1, 0, 0]
 
+    # With so few syllables, unrelated texts do share some grams of the default length.
+    ours, theirs = ({whole[at : at + 12] for at in range(len(whole) - 11)} for whole in (text, other))
+    by_chance = pytest.approx(len(ours & theirs) / len(ours | theirs), abs=0.002)
+    scores = rows.select(likeness(fingerprint("a"), fingerprint("b")))
+    assert [row[0] for row in scores.collect()] == [1, pytest.approx(0.5, abs=0.06), by_chance, 1, 0, 0]
+
 
 def test_odd_rows_get_defined_fingerprints_without_a_shuffle(spark):
     long = prose(3, 60_000)
@@ -62,6 +71,29 @@ def test_odd_rows_get_defined_fingerprints_without_a_shuffle(spark):
     assert "Exchange" not in plan_of(printed) and printed.columns == rows.columns
     null, empty, short, again, first, second, ties = (row.fingerprint for row in printed.collect())
     assert null == empty == ([], []) and short == again and short.positions == [0]
-    assert first == second and first.positions[-1] >= len(long) - 100
-    assert ties.positions == list(range(75, 81))
+    assert first == second and first.positions[-1] >= len(long) - 27
+    assert ties.positions == list(range(15, 94))
+    assert with_fingerprints(rows.where("doc_id = 5"), 25, 76).first().fingerprint.positions == list(range(75, 81))
     assert with_fingerprints(rows.where(F.lit(False))).isEmpty()
+
+
+def test_short_texts_resemble_their_near_copies(spark):
+    pairs = []
+    for length in range(54, 200):
+        text, other, half = prose(length, 60)[:length], prose(1000 + length, 60).upper(), length // 2
+        pairs += [(text, text[:half] + other[: length - half]), (text, f"{other}{text}{other}")]
+        pairs.append((text, f"{text[:half]}#{text[half + 1 :]}"))
+    rows = frame(spark, "a string, b string", pairs)
+    scores = [score for score, in rows.select(likeness(fingerprint("a"), fingerprint("b"))).collect()]
+    assert min(scores) > 0 and max(scores[0::3] + scores[1::3]) < 1
+
+
+@pytest.mark.parametrize(("gram", "window"), [(12, 16), (25, 76)])
+def test_a_text_shorter_than_a_window_selects_its_rightmost_minimum(spark, gram, window):
+    source = prose(4, 60).encode("ascii", "ignore").decode()
+    texts = [whole[:length] for whole in (source, "a" * 100) for length in range(gram, gram + window)]
+    expected = [selected_window_by_window(text.encode(), gram, len(text) - gram + 1) for text in texts]
+    rows = frame(spark, "a string, b string", [(text, text[at : at + gram]) for text, (at,) in zip(texts, expected)])
+    prints = rows.select(fingerprint("a", gram, window), fingerprint("b", gram, window)).collect()
+    assert [own.positions for own, _ in prints] == expected
+    assert all(own.hashes == of_gram.hashes for own, of_gram in prints)
