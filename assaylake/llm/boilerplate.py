@@ -3,24 +3,25 @@
 A page is a stream of tokens, one for each block of text with its tag. The suffixes of all of a host's streams are
 sorted by Spark, so a large host spreads over as many tasks as it needs. Neighbours in that order that come from
 distinct pages and agree on at least `min_chars` characters are a long repeat. What such repeats cover is boilerplate,
-unless it stands among the page's unique runs, as a quotation does.
+unless it stands among the page's unique runs, as a quotation does. Even there it is boilerplate if most pages of the
+host have it, or most of the host's pages with the same template.
 """
 
 import json
 import zlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from assaylake.llm.buffers import bounds_of, run_bounds, text_chunks
-from assaylake.llm.html_blocks import Block, page_blocks
+from assaylake.llm.buffers import bounds_of, changes, run_bounds, text_chunks
+from assaylake.llm.html_blocks import Block, Template, blocks_and_template, page_blocks
 from assaylake.llm.keys import KEY, row_key
 from assaylake.operators.scaling.joins import salted_join
 from assaylake.operators.scaling.sizing import side_table
@@ -37,6 +38,13 @@ _DECLARED_WEIGHT = 5
 # Fewer pages than this may well share a paragraph by chance.
 _TELLING_PAGES = 5
 
+# The share of pages from which a repeat is no quotation, in a declared article and elsewhere.
+_ARTICLE_SHARE, _OTHER_SHARE = 0.9, 0.5
+
+# Pages are counted in ever smaller groups: the host, its pages with one frame, and those with one layout too.
+_TEMPLATE = Template._fields
+_COUNTS = ("pages", "frame_pages", "layout_pages")
+
 
 def extract_main_text(pages: DataFrame, min_chars: int = 32, use_markup: bool = True) -> DataFrame:
     """`(page_id, url, text, repeated_chars, marked_chars)` for each row of `(page_id, url, html)`.
@@ -54,28 +62,38 @@ def extract_main_text(pages: DataFrame, min_chars: int = 32, use_markup: bool =
     host = F.xxhash64(F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), _HOST, 1)))
     streams = rows.select(*KEY, host.alias("host"), "html").mapInArrow(
         partial(_token_streams, min_chars=min_chars, use_markup=use_markup),
-        "key_id long, key_tag int, host long, tokens binary, depths array<int>",
+        "key_id long, key_tag int, host long, frame long, layout long, tokens binary, depths array<int>",
     )
     streams = materialize(streams.dropDuplicates(KEY))
-    hosts = streams.groupBy("host").agg(F.count("*").alias("host_pages"))
-    host_sizes = salted_join(streams.select(*KEY, "host"), hosts, ["host"], KEY).drop("host")
-    repeats = _repeats(streams).groupBy(*KEY).agg(F.collect_list(F.struct("start", "depth", "pages")).alias("repeats"))
+    group = ["host", *_TEMPLATE]
+    sizes = salted_join(streams.select(*KEY, *group), _page_counts(streams, "host", F.count("*")), group, KEY)
+    sizes = sizes.select(*KEY, F.struct(*_COUNTS).alias("sizes"))
+    repeats = _repeats(streams).groupBy(*KEY).agg(F.collect_list(F.struct("start", "depth", *_COUNTS)).alias("repeats"))
 
     # Reading the pages again costs less than storing their blocks, which are compressed for their one shuffle.
     packed = rows.mapInArrow(
         partial(_packed_blocks, use_markup=use_markup),
         "key_id long, key_tag int, page_id long, url string, blocks binary",
     )
-    return packed.join(host_sizes.hint("merge"), KEY).join(repeats.hint("merge"), KEY, "left").mapInArrow(
+    return packed.join(sizes.hint("merge"), KEY).join(repeats.hint("merge"), KEY, "left").mapInArrow(
         partial(_main_texts, use_markup=use_markup),
         "page_id long, url string, text string, repeated_chars long, marked_chars long",
     )
 
 
-def _parsed(batches: Iterator[pa.RecordBatch], use_markup: bool) -> Iterator[tuple[pa.RecordBatch, list[list[Block]]]]:
+def _page_counts(rows: DataFrame, key: str, count: Column) -> DataFrame:
+    """The `_COUNTS` for each `key` and template."""
+    layouts = rows.groupBy(key, *_TEMPLATE).agg(count.alias("layout_pages"))
+    return layouts.withColumns({
+        "pages": F.sum("layout_pages").over(Window.partitionBy(key)),
+        "frame_pages": F.sum("layout_pages").over(Window.partitionBy(key, "frame")),
+    })
+
+
+def _parsed(batches: Iterator[pa.RecordBatch], parse: Callable) -> Iterator[tuple[pa.RecordBatch, list]]:
     for batch in batches:
         for rows, _ in text_chunks(batch["html"]):
-            pages = [page_blocks(html, use_markup) for html in batch["html"][rows].to_pylist()]
+            pages = [parse(html) for html in batch["html"][rows].to_pylist()]
             yield batch[rows].drop_columns("html"), pages
 
 
@@ -85,9 +103,11 @@ def _token_streams(batches: Iterator[pa.RecordBatch], min_chars: int, use_markup
     A separator stands at either end of a page. It is nearly long by itself, so a short first or last block can repeat.
     """
     separator, separator_chars = bytes(8), min_chars - 1
-    for batch, pages in _parsed(batches, use_markup):
+    for batch, pages in _parsed(batches, partial(blocks_and_template, use_markup=use_markup)):
+        for name in _TEMPLATE:
+            batch = batch.append_column(name, pa.array([getattr(template, name) for _, template in pages], pa.int64()))
         tokens, depths = [], []
-        for blocks in pages:
+        for blocks, _ in pages:
             hashes = (xxhash.xxh3_64_digest(f"{block.tag}>{block.text}".encode()) for block in blocks)
             tokens.append(b"".join([separator, *hashes, separator]))
             chars = bounds_of([separator_chars, *(len(block.text) + _TAG_CHARS for block in blocks), separator_chars])
@@ -98,20 +118,23 @@ def _token_streams(batches: Iterator[pa.RecordBatch], min_chars: int, use_markup
 
 
 def _repeats(streams: DataFrame) -> DataFrame:
-    """The suffixes that begin with a long repeat, with the number of distinct `pages` that it is on."""
+    """The suffixes that begin with a long repeat, with the `_COUNTS` of the distinct pages that it is on."""
     suffixes = streams.mapInArrow(
-        _suffixes, "key_id long, key_tag int, host long, prefix binary, start int, new boolean"
+        _suffixes, "key_id long, key_tag int, host long, frame long, layout long, prefix binary, start int, new boolean"
     )
-    order = ["host", "prefix", *KEY, "start"]
+    order = ["host", "prefix", *_TEMPLATE, *KEY, "start"]
     suffix_array = suffixes.repartitionByRange(*order).sortWithinPartitions(*order)
     intervals = materialize(suffix_array.mapInArrow(
-        _intervals, "key_id long, key_tag int, start int, depth int, pages long, seam long, new boolean"
+        _intervals,
+        "key_id long, key_tag int, start int, depth int, pages long, frame_pages long, layout_pages long, "
+        "seam struct<seam_id: long, frame: long, layout: long, new: boolean>",
     ))
-    at_seams = intervals.where("seam IS NOT NULL")
-    totals = side_table(at_seams.groupBy("seam").agg(F.count_if("new").alias("pages")))
+    whole = intervals.where("seam IS NULL").drop("seam")
+    at_seams = intervals.where("seam IS NOT NULL").select(*KEY, "start", "depth", "seam.*")
+    totals = side_table(_page_counts(at_seams, "seam_id", F.count_if("new")))
     if totals is None:
-        return intervals
-    return intervals.where("seam IS NULL").unionByName(at_seams.drop("pages").join(totals, "seam")).where("pages > 1")
+        return whole
+    return whole.union(at_seams.join(totals, ["seam_id", *_TEMPLATE]).select(whole.columns)).where("pages > 1")
 
 
 def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,7 +149,7 @@ def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             owners += [row] * len(depths)
             starts += range(len(depths))
         yield pa.record_batch({
-            **{name: batch[name].take(pa.array(owners, pa.int32())) for name in (*KEY, "host")},
+            **{name: batch[name].take(pa.array(owners, pa.int32())) for name in (*KEY, "host", *_TEMPLATE)},
             "prefix": pa.array(prefixes, pa.binary()),
             "start": pa.array(starts, pa.int32()),
             "new": pa.array(new, pa.bool_()),
@@ -141,8 +164,10 @@ def _intervals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         host, prefix = batch["host"], batch["prefix"]
         differs = pc.or_(pc.not_equal(host[1:], host[:-1]), pc.not_equal(prefix[1:], prefix[:-1]))
-        bounds = run_bounds(np.append(True, differs.to_numpy(zero_copy_only=False)))
-        pages = np.repeat(np.diff(bounds_of(batch["new"].to_numpy(zero_copy_only=False))[bounds]), np.diff(bounds))
+        begins = np.append(True, differs.to_numpy(zero_copy_only=False))
+        bounds, seen = run_bounds(begins), bounds_of(batch["new"].to_numpy(zero_copy_only=False))
+        groups = np.logical_or.accumulate([begins, *(changes(batch[name].to_numpy()) for name in _TEMPLATE)])
+        counts = [np.repeat(np.diff(seen[edges]), np.diff(edges)) for edges in map(run_bounds, groups)]
         seam, at_seam = np.zeros(len(batch), np.uint64), np.zeros(len(batch), bool)
         for first, stop in (bounds[:2], bounds[-2:]):
             seam[first:stop] = xxhash.xxh3_64_intdigest(prefix[first].as_py(), host[first].as_py() % 2**64)
@@ -150,14 +175,17 @@ def _intervals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({
             **{name: batch[name] for name in (*KEY, "start")},
             "depth": (pc.binary_length(prefix).to_numpy() // 8).astype(np.int32),
-            "pages": pages,
-            "seam": pa.array(seam.view(np.int64), mask=~at_seam),
-            "new": batch["new"],
-        }).filter(at_seam | (pages > 1))
+            **dict(zip(_COUNTS, counts)),
+            "seam": pa.StructArray.from_arrays(
+                [seam.view(np.int64), *(batch[name] for name in (*_TEMPLATE, "new"))],
+                ["seam_id", *_TEMPLATE, "new"],
+                mask=pa.array(~at_seam),
+            ),
+        }).filter(at_seam | (counts[0] > 1))
 
 
 def _packed_blocks(batches: Iterator[pa.RecordBatch], use_markup: bool) -> Iterator[pa.RecordBatch]:
-    for batch, pages in _parsed(batches, use_markup):
+    for batch, pages in _parsed(batches, partial(page_blocks, use_markup=use_markup)):
         packed = [zlib.compress(json.dumps(blocks, ensure_ascii=False).encode()) for blocks in pages]
         yield batch.append_column("blocks", pa.array(packed, pa.binary()))
 
@@ -165,7 +193,7 @@ def _packed_blocks(batches: Iterator[pa.RecordBatch], use_markup: bool) -> Itera
 def _main_texts(batches: Iterator[pa.RecordBatch], use_markup: bool) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows, _ in text_chunks(batch["blocks"]):
-            pages = zip(*(batch[name][rows].to_pylist() for name in ("blocks", "repeats", "host_pages")))
+            pages = zip(*(batch[name][rows].to_pylist() for name in ("blocks", "repeats", "sizes")))
             texts, repeated, marked = zip(*(_main_text(*page, use_markup) for page in pages))
             yield pa.record_batch({
                 **{name: batch[name][rows] for name in ("page_id", "url")},
@@ -175,40 +203,58 @@ def _main_texts(batches: Iterator[pa.RecordBatch], use_markup: bool) -> Iterator
             })
 
 
-def _main_text(packed: bytes, repeats: list[dict] | None, host_pages: int, use_markup: bool) -> tuple[str, int, int]:
+def _main_text(packed: bytes, repeats: list[dict] | None, sizes: dict, use_markup: bool) -> tuple[str, int, int]:
     blocks = [Block(*fields) for fields in json.loads(zlib.decompress(packed))]
-    coverage = [1] * (len(blocks) + 2)
-    for repeat in repeats or ():
-        for token in range(repeat["start"], repeat["start"] + repeat["depth"]):
-            coverage[token] = max(coverage[token], repeat["pages"])
-    covered = list(zip(blocks, coverage[1:]))
-
-    def in_template(block: Block, pages: int) -> bool:
-        """Whether so many pages have the block that it is no quotation. In a declared article that takes more."""
-        if block.article:
-            return pages >= max(_TELLING_PAGES, 0.9 * host_pages)
-        return pages >= max(2, min(_TELLING_PAGES, host_pages), 0.5 * host_pages)
+    coverage = {count: _coverage(len(blocks), repeats or [], count) for count in _COUNTS}
+    covered = list(zip(blocks, coverage["pages"], _in_template(blocks, coverage, sizes)))
 
     prose, own_prose = Counter(), Counter()
-    for block, pages in covered:
+    for block, _, in_template in covered:
         if not block.furniture:
             chars = (len(block.text) - block.link_chars) * (_DECLARED_WEIGHT if block.article else 1)
             prose[block.container, block.article] += chars
-            own_prose[block.container, block.article] += 0 if in_template(block, pages) else chars
+            own_prose[block.container, block.article] += 0 if in_template else chars
     main, article = max(prose, key=lambda place: (own_prose[place], prose[place]), default=(None, 0))
 
     # An article that is on several pages is still unique if nothing but those pages has it.
-    copies = min((pages for block, pages in covered if block.container == main), default=1)
-    with_unique_run = {block.container for block, pages in covered if pages <= copies}
+    copies = min((pages for block, pages, _ in covered if block.container == main), default=1)
+    with_unique_run = {block.container for block, pages, _ in covered if pages <= copies}
     uncovered = [
-        block for block, pages in covered
-        if pages <= copies or block.container in with_unique_run and not in_template(block, pages)
+        block for block, pages, in_template in covered
+        if pages <= copies or block.container in with_unique_run and not in_template
     ]
     kept = [block.text for block in (_within_article(uncovered, main, article) if use_markup else uncovered)]
     all_chars, uncovered_chars = (sum(len(block.text) for block in part) for part in (blocks, uncovered))
     return "\n\n".join(kept), all_chars - uncovered_chars, uncovered_chars - sum(map(len, kept))
 
 
+def _coverage(n_blocks: int, repeats: list[dict], count: str) -> list[int]:
+    """For each block, the greatest `count` of a repeat that covers it."""
+    coverage = [1] * (n_blocks + 2)
+    for repeat in repeats:
+        for token in range(repeat["start"], repeat["start"] + repeat["depth"]):
+            coverage[token] = max(coverage[token], repeat[count])
+    return coverage[1:-1]
+
+
+def _in_template(blocks: list[Block], coverage: dict[str, list[int]], sizes: dict[str, int]) -> list[bool]:
+    """For each block, whether so many pages of its host or of its template have it that it is no quotation."""
+    of_host, of_either, chars = [], [], Counter()
+    for block, pages, frame_pages, layout_pages in zip(blocks, *(coverage[count] for count in _COUNTS)):
+        share = _ARTICLE_SHARE if block.article else _OTHER_SHARE
+        fewest = _TELLING_PAGES if block.article else max(2, min(_TELLING_PAGES, sizes["pages"]))
+        of_host.append(pages >= max(fewest, share * sizes["pages"]))
+        of_either.append(
+            of_host[-1]
+            or frame_pages >= max(_TELLING_PAGES, share * sizes["frame_pages"])
+            or layout_pages >= max(_TELLING_PAGES, share * sizes["layout_pages"])
+        )
+        if not block.furniture and not of_host[-1]:
+            chars[of_either[-1]] += (len(block.text) - block.link_chars) * (_DECLARED_WEIGHT if block.article else 1)
+    # Pages that share most of their prose are versions of one article, even if they have a template to themselves.
+    return of_host if chars[True] > chars[False] else of_either
+
+
 def _within_article(blocks: list[Block], main: int | None, article: int) -> list[Block]:
     """The check of the markup. An article that no element declares runs from its title to the end of `main`."""
     blocks = [block for block in blocks if not block.furniture]

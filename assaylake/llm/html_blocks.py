@@ -1,6 +1,7 @@
 """One page's markup as a stream of text blocks. Unclosed, stray and misnested tags are tolerated."""
 
 import re
+import zlib
 from collections import Counter
 from html import unescape
 from typing import NamedTuple, Self
@@ -57,6 +58,13 @@ class Block(NamedTuple):
     link_chars: int
 
 
+class Template(NamedTuple):
+    """Hashes of the layout elements around a page's prose (`frame`), and of those beside them as well (`layout`)."""
+
+    frame: int
+    layout: int
+
+
 class _Element(NamedTuple):
     """`sidelined` is furniture for another reason than a form, which some sites wrap around the whole page."""
 
@@ -73,10 +81,25 @@ def page_blocks(html: str, use_markup: bool = True) -> list[Block]:
 
     A page that seems all furniture because of what is wrapped around it is read again with those wrappers excused.
     """
+    return _read(html, use_markup).blocks
+
+
+def blocks_and_template(html: str, use_markup: bool = True) -> tuple[list[Block], Template]:
+    """`page_blocks` and the page's template. Numbers and topics in class names make no template of their own."""
+    reader = _read(html, use_markup)
+    return reader.blocks, reader.template()
+
+
+def _read(html: str, use_markup: bool) -> "_Reader":
     reader = _Reader(use_markup).read(html)
     if all(block.furniture for block in reader.blocks) and (wrappers := reader.wrappers()):
         reader = _Reader(use_markup, wrappers).read(html)
-    return reader.blocks
+    return reader
+
+
+def _label(tag: str, names: str | None) -> str:
+    lasting = {name for name in (names or "").split() if not name.startswith(_CONTENT_PREFIXES + _TOPIC_PREFIXES)}
+    return " ".join([tag, *sorted({re.sub("[0-9]+", "", name) for name in lasting})])
 
 
 class _Reader:
@@ -114,6 +137,20 @@ class _Reader:
             found = forms[:1] if self._form_holds_furniture else []
         return frozenset((element.tag, element.container) for element in found)
 
+    def template(self) -> Template:
+        """Judged from the longest declared article, or else the container with most prose, and not by what is in it."""
+        prose = Counter()
+        for block in self.blocks:
+            if not block.furniture:
+                prose[bool(block.article), block.article or block.container] += len(block.text) - block.link_chars
+        _, container = max(prose, key=lambda place: (place[0], prose[place]), default=(False, 0))
+        identities, around = list(self._containers), {}
+        while container:
+            container, tag, names, _ = identities[container - 1]
+            around[container] = _label(tag, names)
+        beside = {_label(tag, names) for parent, tag, names, _ in identities if parent in around}
+        return Template(*(zlib.crc32(">".join(labels).encode()) for labels in (around.values(), sorted(beside))))
+
     def add_text(self, text: str) -> None:
         if not self._stack[-1].muted:
             self._texts.append(unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text)

@@ -85,6 +85,44 @@ def test_repetition_alone_tells_boilerplate_from_articles(spark, limits):
         )
 
 
+SECTIONS = {
+    "frames": [
+        "<div class=news><article class='post-{n} tag-{topic}'>{body}</article></div><aside class={topic}>Ad</aside>",
+        "<div class=sport><main>{body}</main></div>",
+        "<div class=blog><div id=entry-{n}>{body}</div></div>",
+    ],
+    "neighbours": [f"<nav class={name}>Menu</nav><article>{{body}}</article>" for name in ("news", "sport", "blog")],
+}
+
+
+@pytest.mark.parametrize(("differing", "limits"), [("frames", {}), ("frames", CRAMPED), ("neighbours", CRAMPED)])
+def test_each_template_of_a_large_host_loses_its_notice_and_keeps_quotations(spark, differing, limits):
+    notices = [f"Sign up for our {name} letter, which is sent every single week." for name in ("news", "sport", "blog")]
+    rows, expected = [], []
+    for n in range(300):
+        article = [prose(10 * n + part + 10, 25) for part in range(3)]
+        if n % 10 == 0:
+            article.insert(1, prose(1, 20))
+        if n % 50 == 1:
+            article.insert(1, notices[(n + 1) % 3])
+        body = "".join(f"<p>{paragraph}</p>" for paragraph in (*article, notices[n % 3]))
+        page = SECTIONS[differing][n % 3].format(n=n, topic="x" * (n + 1), body=body)
+        rows.append((n, f"https://large.example/{n}", page))
+        expected.append((n, "\n\n".join(article)))
+    with configured(spark, limits):
+        assert_same_rows(extract_main_text(documents(spark, rows, PAGES)).select("page_id", "text"), expected)
+
+
+def test_versions_of_an_article_with_a_template_to_themselves_are_kept_whole(spark):
+    articles = [[prose(1, 40), prose(2, 40)] * (n < 6) + [prose(10 + n, 25)] for n in range(30)]
+    rows = [
+        (n, f"https://a.example/{n}", f"<article class={'live' if n < 6 else 'news'}><p>{'<p>'.join(text)}</article>")
+        for n, text in enumerate(articles)
+    ]
+    expected = [(n, "\n\n".join(text)) for n, text in enumerate(articles)]
+    assert_same_rows(extract_main_text(documents(spark, rows, PAGES)).select("page_id", "text"), expected)
+
+
 def test_markup_settles_what_a_single_page_cannot_show(spark):
     page = f"""<body class="has-sidebar"><header><h1>Site</h1></header><div id="cookie-notice">We use cookies.</div>
         <main><article><header><h1>Title</h1></header><p>First.<aside>Read also</aside><blockquote>Quoted.</blockquote>
