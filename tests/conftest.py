@@ -11,7 +11,9 @@ from assaylake.session import get_session
 from assaylake.sources.tables import Warehouse
 
 # Limits so low that the test data takes the paths meant for huge groups and unbroadcastable tables.
-SPLIT_GROUPS = {settings.BLOCK_ROWS.key: 7, settings.TILE_ROWS.key: 16, settings.BUCKET_ROWS.key: 6}
+SPLIT_GROUPS = {
+    settings.BLOCK_ROWS.key: 7, settings.TILE_ROWS.key: 16, settings.BUCKET_ROWS.key: 6, settings.CELL_ROWS.key: 16
+}
 NO_BROADCAST = {settings.BROADCAST_ROWS.key: 1, "spark.sql.autoBroadcastJoinThreshold": -1}
 
 
