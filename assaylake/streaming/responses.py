@@ -9,8 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 from assaylake.operators.conversations.events import PAYLOAD
 from assaylake.operators.conversations.payloads import with_response_objects
 from assaylake.operators.conversations.responses import response_events
-from assaylake.operators.scaling.sizing import side_table
-from assaylake.sources.tables import RevisedTable, Table, Warehouse
+from assaylake.operators.scaling.joins import measured_join
+from assaylake.operators.scaling.sizing import Measured, measured
+from assaylake.sources.tables import RevisedTable, Table, Warehouse, within_range_of
 from assaylake.streaming.runner import for_each_batch
 
 _EVENT_COLUMNS = ["request_id", "seq", "ts", "kind", "ends_update", *PAYLOAD]
@@ -51,10 +52,10 @@ class ResponseLog:
         """The events behind a gap, numbered as they would be if it never filled."""
         newest = self.inbox.read().groupBy("request_id").agg(F.max("seq").alias("seq"))
         behind = newest.join(self.cursors.read(), "request_id", "left").where(_NOT_LOGGED)
-        waiting = side_table(behind.drop("seq", "revision"))
-        if waiting is None:
+        waiting = measured(behind.drop("seq", "revision"))
+        if not waiting.n_rows:
             return self.log.read().limit(0)
-        return self._unlogged_events(self.inbox.read().join(waiting, "request_id"), waiting)
+        return self._unlogged_events(_attach(self.inbox.read(), waiting), waiting)
 
     def close(self, requests: DataFrame) -> None:
         """Stop waiting for the missing rows of the given `request_id`s, and log their pending events.
@@ -68,14 +69,18 @@ class ResponseLog:
         self._catch_up()
         if not self.log.has_tag(tag):
             cursors = self._cursors_of(batch)
-            self.inbox.append(batch.join(cursors, "request_id").where(_NOT_LOGGED).select(*_EVENT_COLUMNS), tag)
+            self.inbox.append(_attach(batch, cursors).where(_NOT_LOGGED).select(*_EVENT_COLUMNS), tag)
             self._log(cursors, tag, closing=False)
 
-    def _log(self, cursors: DataFrame, tag: str, closing: bool) -> None:
-        received = self.inbox.read_matching(cursors, ["request_id"]).join(cursors, "request_id")
+    def _log(self, cursors: Measured, tag: str, closing: bool) -> None:
+        if cursors.fits:
+            inbox = self.inbox.read_matching(cursors.rows, ["request_id"])
+        else:
+            inbox = self.inbox.read().where(within_range_of(cursors.rows, "request_id"))
+        received = _attach(inbox, cursors)
         if not closing:
-            gaps = _first_gaps(received)
-            received = received.join(side_table(gaps) or gaps, "request_id").where("seq < gap")
+            gaps = measured(_first_gaps(received).join(cursors.rows, "request_id"))
+            received = _attach(inbox, gaps).where("seq < gap")
         self.log.append(self._unlogged_events(received, cursors), tag)
         self._catch_up()
 
@@ -90,9 +95,8 @@ class ResponseLog:
         )
         self.cursors.put(self._furthest(moved), tag)
 
-    def _cursors_of(self, requests: DataFrame) -> DataFrame:
-        cursors = self._furthest(requests.selectExpr("request_id", "bigint(NULL) AS logged_to", _NO_START))
-        return side_table(cursors) or cursors
+    def _cursors_of(self, requests: DataFrame) -> Measured:
+        return measured(self._furthest(requests.selectExpr("request_id", "bigint(NULL) AS logged_to", _NO_START)))
 
     def _furthest(self, cursors: DataFrame) -> DataFrame:
         """For each request among `cursors`, the furthest of those and of its stored one."""
@@ -101,18 +105,23 @@ class ResponseLog:
         return cursors.groupBy("request_id").agg(F.max("logged_to").alias("logged_to"), F.max("start").alias("start"))
 
     def _still_needed(self, received: DataFrame) -> DataFrame:
-        return received.join(self._cursors_of(received), "request_id").where(_AFTER_START).select(*_EVENT_COLUMNS)
+        return _attach(received, self._cursors_of(received)).where(_AFTER_START).select(*_EVENT_COLUMNS)
 
     @staticmethod
-    def _unlogged_events(received: DataFrame, cursors: DataFrame) -> DataFrame:
+    def _unlogged_events(received: DataFrame, cursors: Measured) -> DataFrame:
         tail = response_events(received.where(_AFTER_START))
         shifts = {"out_seq": "n_events", "turn": "n_turns", "output_index": "n_items", "resume_index": "n_items"}
-        shifted = tail.join(cursors, "request_id").where(_NOT_LOGGED).withColumns(
+        shifted = _attach(tail, cursors).where(_NOT_LOGGED).withColumns(
             {name: F.col(name) + F.coalesce(F.col("start")[count], F.lit(0)) for name, count in shifts.items()}
         )
         return shifted.select(*tail.columns)
 
 
+def _attach(events: DataFrame, per_request: Measured) -> DataFrame:
+    """The events of the given requests, each with its request's row. A runaway request stays spread over tasks."""
+    return measured_join(events, per_request, ["request_id"], ["seq"])
+
+
 def _first_gaps(received: DataFrame) -> DataFrame:
     """Per request, as `gap`, the first `seq` from its cursor on that has not arrived."""
     places = received.where(_NOT_LOGGED).selectExpr(
