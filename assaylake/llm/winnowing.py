@@ -5,7 +5,6 @@ if several are equal. Two texts that share `gram + window - 1` characters share
 whose positions say where the match is.
 """
 
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -35,7 +34,7 @@ class Selections(NamedTuple):
 
 
 class Winnower:
-    """Selects from many texts at once. Make one per task."""
+    """Selects from many texts at once. Make one per batch."""
 
     def __init__(self, gram: int, window: int):
         if min(gram, window) < 1 or gram + window > _PLACE_MASK - SLAB:
@@ -90,11 +89,11 @@ def fingerprint(text: Column | str, gram: int = DEFAULT_GRAM, window: int = DEFA
     # Bad parameters should fail here and not in a task.
     Winnower(gram, window)
 
+    # Spark runs a projection's plain functions in one Python process, but starts one for each that takes an iterator.
     @F.arrow_udf("hashes array<bigint>, positions array<int>")
-    def winnow(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def winnow(texts: pa.Array) -> pa.Array:
         winnower = Winnower(gram, window)
-        for texts in batches:
-            yield pa.concat_arrays([_fingerprints(texts[rows].to_pylist(), winnower) for rows, _ in text_chunks(texts)])
+        return pa.concat_arrays([_fingerprints(texts[rows].to_pylist(), winnower) for rows, _ in text_chunks(texts)])
 
     return winnow(F.make_valid_utf8(F.coalesce(text, F.lit(""))))
 

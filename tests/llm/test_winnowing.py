@@ -97,3 +97,11 @@ def test_a_text_shorter_than_a_window_selects_its_rightmost_minimum(spark, gram,
     prints = rows.select(fingerprint("a", gram, window), fingerprint("b", gram, window)).collect()
     assert [own.positions for own, _ in prints] == expected
     assert all(own.hashes == of_gram.hashes for own, of_gram in prints)
+
+
+def test_several_fingerprints_of_a_row_share_one_python_process(spark):
+    rows = frame(spark, "a string, b string, c string", [(prose(1, 40), prose(1, 40), None)])
+    printed = rows.select(*(fingerprint(name).alias(name) for name in rows.columns))
+    assert plan_of(printed).count("ArrowEvalPython") == 1
+    a, b, c = printed.first()
+    assert a == b and a.hashes and not c.hashes
