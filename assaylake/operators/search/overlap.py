@@ -3,16 +3,15 @@
 This is prefix filtering (Bayardo, Ma and Srikant, 2007) with prefixes that grow where needed (Wang, Li and Feng,
 2012). A fingerprint's bits are listed from rarest to most common. A close partner lacks only a few of them, the
 *slack*, so the first bit that the two share lies near the front of both lists, and only fingerprints in the bucket of
-that bit need comparing. A crowded bucket is split by the second shared bit, then the third, for as long as that
-helps. A crowd that no further bit parts is scored in tiles, which pass on only its close pairs. No pair is ever lost.
+that bit need comparing. Fingerprints are shuffled once, to those buckets. Inside its task, a crowded bucket is split
+by the second shared bit, then the third, for as long as that helps. Only close pairs leave a task, and none is lost.
 """
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
 from fractions import Fraction
-from functools import reduce
-from itertools import count
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,13 +19,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assaylake.functions import bits
-from assaylake.functions.arrays import flat_values, unpack_rows
-from assaylake.operators.scaling.sizing import deal, side_table
-from assaylake.operators.search.matching import Matcher
-from assaylake.operators.search.metrics import Metric, Scorer, Tanimoto
-from assaylake.operators.search.sketch import SKETCH, as_side, may_reach, scored_pairs, with_sketch
-from assaylake.settings import BUCKET_ROWS
-from assaylake.sources.workspace import materialize
+from assaylake.functions.arrays import flat_values, pack_rows, to_matrix, unpack_rows
+from assaylake.operators.scaling.cells import copies, in_cells, pairs_by_key
+from assaylake.operators.scaling.sizing import deal
+from assaylake.operators.search.folds import Folds
+
+# Splitting a bucket costs each member about as much as this many comparisons.
+_SPLIT_COST = 16
+
+# Entries that a task works on at a time, and the most that splitting one bucket may make.
+_ENTRIES_AT_ONCE, _MOST_ENTRIES = 1 << 17, 1 << 21
+
+# Fingerprints that are unpacked at a time.
+_UNPACKED_AT_ONCE = 4_096
 
 
 def close_pairs(
@@ -35,17 +40,9 @@ def close_pairs(
     """All pairs `(left_id, right_id, tanimoto)` among rows `(id, words)`, each once and with `left_id < right_id`.
 
     If `across` names a boolean column, only pairs of a true row, on the left, and a false row are sought. Collapse
-    equal fingerprints beforehand, and materialize the input: it is read twice.
+    equal fingerprints beforehand, and materialize the input: it is read several times.
     """
-    listed = _rarest_bits_first(fingerprints, n_bits)
-    roomy, crowded = _split_crowded_buckets(_entries(listed, threshold, across, n_bits))
-    pairs = scored_pairs(_candidates(roomy, threshold), listed, threshold, n_bits)
-    if crowded is not None:
-        pairs = pairs.union(_scored_in_tiles(crowded, crowded, listed, threshold, n_bits))
-    if across:
-        pairs = pairs.join(listed.select(F.col("id").alias("b_id"), across), "b_id")
-    swap = across or "b_id < a_id"
-    return pairs.selectExpr(f"if({swap}, b_id, a_id) AS left_id", f"if({swap}, a_id, b_id) AS right_id", "tanimoto")
+    return _pairs(fingerprints, threshold, across, n_bits, via_hubs=False)
 
 
 def connecting_pairs(fingerprints: DataFrame, threshold: float, n_bits: int = bits.N_BITS) -> DataFrame:
@@ -54,144 +51,158 @@ def connecting_pairs(fingerprints: DataFrame, threshold: float, n_bits: int = bi
     A crowd of analogs has a huge number of pairs. So its members are first compared with one of them, the hub, and
     those that are close to it need not be compared with each other.
     """
-    listed = _rarest_bits_first(fingerprints, n_bits)
-    roomy, crowded = _split_crowded_buckets(_entries(listed, threshold, None, n_bits))
-    pairs = scored_pairs(_candidates(roomy, threshold), listed, threshold, n_bits)
-    if crowded is None:
-        return pairs
-    crowded = crowded.join(side_table(crowded.groupBy("bucket").agg(F.min("id").alias("hub"))), "bucket")
-    to_hubs = crowded.selectExpr("hub AS a_id", "id AS b_id").distinct()
-    spokes = materialize(scored_pairs(to_hubs, listed, threshold, n_bits))
-    crowded = materialize(crowded.join(spokes.toDF("hub", "id", "to_hub"), ["hub", "id"], "left"))
-    near, far = crowded.where("to_hub IS NOT NULL"), crowded.where("to_hub IS NULL")
-    in_crowds = (_scored_in_tiles(*sides, listed, threshold, n_bits) for sides in ((far, crowded), (near, far)))
-    return reduce(DataFrame.union, in_crowds, pairs.union(spokes))
-
-
-def _rarest_bits_first(fingerprints: DataFrame, n_bits: int) -> DataFrame:
-    """Add the sketch and `ones`, the set bits named by their place in the order from rarest to most common."""
-    ones = bits.set_bits("words", n_bits, np.argsort(_bit_counts(fingerprints, n_bits), kind="stable"))
-    return materialize(with_sketch(deal(fingerprints, "id"), n_bits).withColumn("ones", ones))
-
-
-def _candidates(entries: DataFrame, threshold: float) -> DataFrame:
-    """The pairs that meet in a bucket and may be close."""
-    larger, smaller = as_side(entries.where("NOT smaller"), "b", "skipped"), as_side(
-        entries.where("smaller"), "a", "skipped"
-    )
-    in_role = F.expr("a_size < b_size OR a_size = b_size AND a_id < b_id")
-    # A close pair meets in many buckets, but in only one did neither skip a bit that they share.
-    first_meeting = ~F.arrays_overlap("a_skipped", "b_skipped")
-    met = larger.join(smaller.hint("merge"), "bucket")
-    return met.where(may_reach(threshold) & in_role & first_meeting).select("a_id", "b_id")
-
-
-def _scored_in_tiles(
-    larger: DataFrame, smaller: DataFrame, listed: DataFrame, threshold: float, n_bits: int
-) -> DataFrame:
-    """The close pairs of crowded buckets, with the larger fingerprint from one table and the smaller from the other."""
-
-    def side(entries: DataFrame, name: str, role: str) -> DataFrame:
-        whole = entries.join(listed.select("id", "words"), "id")
-        return whole.selectExpr(
-            "bucket", f"id AS {name}_id", f"size AS {name}_size", f"struct(words, skipped) AS {role}"
-        )
-
-    matcher = Matcher(_AtFirstMeeting(Tanimoto(n_bits, threshold)), "a_id", "b_id", ["bucket"])
-    close = matcher.all(side(smaller.where("smaller"), "a", "query"), side(larger.where("NOT smaller"), "b", "item"))
-    return close.where("a_size < b_size OR a_size = b_size AND a_id < b_id").selectExpr(
-        "a_id", "b_id", "score AS tanimoto"
-    )
-
-
-@dataclass(frozen=True)
-class _AtFirstMeeting(Metric):
-    """Lets entries `(words, skipped)` match only if they skipped no bit in common."""
-
-    inner: Tanimoto
+    return _pairs(fingerprints, threshold, None, n_bits, via_hubs=True).toDF("a_id", "b_id", "tanimoto")
 
-    def against(self, items: pa.Array) -> Scorer:
-        score_words = self.inner.against(items.field("words"))
-        item_skips = self._incidence(items)
-        used = item_skips.any(axis=0)
-        item_skips = item_skips[:, used].T.astype(np.float32)
 
-        def score(queries: pa.Array) -> np.ndarray:
-            in_common = self._incidence(queries)[:, used].astype(np.float32) @ item_skips
-            return np.where(in_common == 0, score_words(queries.field("words")), np.nan)
-
-        return score
-
-    def _incidence(self, entries: pa.Array) -> np.ndarray:
-        skipped, matrix = entries.field("skipped"), np.zeros((len(entries), self.inner.n_bits), bool)
-        matrix[skipped.value_parent_indices().to_numpy(), flat_values(skipped)] = True
-        return matrix
+def _pairs(fingerprints: DataFrame, threshold: float, across: str | None, n_bits: int, via_hubs: bool) -> DataFrame:
+    if not 0 < threshold <= 1:
+        raise ValueError(f"the threshold must lie above 0 and not above 1, got {threshold}")
+    counts = _bit_counts(fingerprints, n_bits)
+    order = np.argsort(counts, kind="stable")
+    named = fingerprints.select("id", "words", *([F.col(across).alias("on_left")] if across else [])).dropna()
+    members = _members(deal(named, "id"), threshold, order)
 
+    def match(cell: pa.Table) -> Iterator[pa.Table]:
+        return _CellJoin(cell, threshold, order, via_hubs).pairs()
 
-def _split_crowded_buckets(entries: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-    """The entries that end up in small buckets, and those in crowded ones that are not worth splitting further."""
-    most = BUCKET_ROWS.of(entries.sparkSession)
-    roomy, crowded = [], []
-    for shared in count(1):
-        entries = _take_next_bit(entries)
-        sizes = entries.groupBy("bucket").agg(F.count("*").alias("members"), F.avg(F.col("slack") + 1).alias("copies"))
-        oversized = side_table(sizes.where(F.col("members") > most))
-        if oversized is None:
-            roomy.append(entries)
-            break
-        roomy.append(entries.join(oversized, "bucket", "left_anti"))
-        # A bucket that the last split did not even halve holds close analogs, and no further bit would part them. Nor
-        # does it pay to split if the copies would outnumber the pairs.
-        promising = F.expr(
-            f"most_shared > {shared} AND members > copies * copies AND coalesce(2 * members <= parent, true)"
-        )
-        sized = materialize(entries.join(oversized, "bucket").withColumn("promising", promising))
-        crowded.append(sized.where("NOT promising"))
-        entries = sized.where("promising").withColumn("parent", F.col("members")).drop("members", "copies", "promising")
-    remaining = reduce(DataFrame.unionByName, crowded) if crowded else None
-    return reduce(DataFrame.unionByName, roomy), None if remaining is None or remaining.isEmpty() else remaining
+    n_members = fingerprints.count() + int(counts.sum() * (1 - threshold))
+    schema = named.selectExpr("id AS left_id", "id AS right_id", "0D AS tanimoto").schema
+    return in_cells(members, n_members, ["id"], match, schema)
 
 
-def _entries(listed: DataFrame, threshold: float, across: str | None, n_bits: int) -> DataFrame:
-    """Each fingerprint in its role as the smaller of a pair, and as the larger for every size class it can pair with.
+def _members(fingerprints: DataFrame, threshold: float, order: np.ndarray) -> DataFrame:
+    """Each fingerprint in the bucket of every bit that could be the first shared one, per size class it can pair with.
 
-    A size class is the floor of the binary logarithm of the smaller fingerprint's number of ones.
+    A size class is the floor of the binary logarithm of the smaller fingerprint's number of ones. A member `asks` as
+    the smaller of a pair and `answers` as the larger.
     """
-    if not 0 < threshold <= 1:
-        raise ValueError(f"the threshold must lie above 0 and not above 1, got {threshold}")
+    n_bits = len(order)
     ratio = Fraction(math.floor(threshold * 1_000_000), 1_000_000)
     p, q = ratio.numerator, ratio.denominator
-    sized = listed.where("size > 0").selectExpr(
-        "*", f"int(size * {q - p}L div {q + p}) AS slack_if_smaller", f"int(size * {q - p}L div {q}) AS slack_if_larger"
-    )
-    roles = """concat(
-        array(struct(true AS smaller, length(bin(size)) - 1 AS size_class, slack_if_smaller AS slack)),
-        transform(sequence(length(bin(size - slack_if_larger)) - 1, length(bin(size)) - 1),
-                  c -> struct(false AS smaller, c AS size_class, slack_if_larger AS slack)))"""
+    sized = fingerprints.withColumn("size", bits.popcount("words", n_bits)).where("size > 0").withColumns({
+        "ones": bits.set_bits("words", n_bits, order),
+        "slack_if_smaller": F.expr(f"int(size * {q - p}L div {q + p})"),
+        "slack_if_larger": F.expr(f"int(size * {q - p}L div {q})"),
+    })
     # A size class may be bucketed by no more bits than its close pairs are sure to share.
     limits = ", ".join(
         str(math.ceil(2 * ratio / (1 + ratio) * 2**size_class)) for size_class in range(n_bits.bit_length())
     )
-    # Every split but the last has to halve its bucket, which bounds the bits that an entry can come to need.
-    deepest = (2 * listed.count() // BUCKET_ROWS.of(listed.sparkSession)).bit_length() + 1
-    return sized.selectExpr("*", f"inline({roles})").selectExpr(
-        "id", *SKETCH, "smaller", "slack",
-        f"slice(ones, 1, slack + {deepest}) AS ones",
-        "array_repeat(0, 0) AS skipped",
-        "bigint(NULL) AS parent",
-        f"xxhash64(size_class, {f'{across} = smaller' if across else 'true'}) AS bucket",
+    classed = sized.selectExpr(
+        "*", "explode(sequence(length(bin(size - slack_if_larger)) - 1, length(bin(size)) - 1)) AS size_class"
+    )
+    return classed.selectExpr("*", "posexplode(slice(ones, 1, slack_if_larger + 1)) AS (n_skipped, bit)").selectExpr(
+        *fingerprints.columns, "n_skipped", "slack_if_smaller", "slack_if_larger",
+        f"size_class * {n_bits}L + bit AS bucket",
         f"array({limits})[size_class] AS most_shared",
+        "size_class = length(bin(size)) - 1 AND n_skipped <= slack_if_smaller AS asks",
+        "true AS answers",
     )
 
 
-def _take_next_bit(entries: DataFrame) -> DataFrame:
-    """Copy each entry to the sub-bucket of every bit that could be the next shared one."""
-    return entries.selectExpr("*", "posexplode(slice(ones, 1, slack + 1)) AS (n_skipped, bit)").withColumns({
-        "bucket": F.xxhash64("bucket", "bit"),
-        "slack": F.expr("slack - n_skipped"),
-        "skipped": F.expr("concat(skipped, slice(ones, 1, n_skipped))"),
-        "ones": F.expr("slice(ones, n_skipped + 2, size(ones))"),
-    }).drop("n_skipped", "bit")
+class _Entries(NamedTuple):
+    """Rows of a cell in one role each. `at` locates the last bit of the `bucket`, which was split from `parent` rows."""
+
+    row: np.ndarray
+    smaller: np.ndarray
+    bucket: np.ndarray
+    at: np.ndarray
+    slack: np.ndarray
+    parent: np.ndarray
+
+    def take(self, places: np.ndarray | slice) -> "_Entries":
+        return _Entries(*(column[places] for column in self))
+
+
+class _CellJoin:
+    """Finds the close pairs in the buckets of one cell."""
+
+    def __init__(self, cell: pa.Table, threshold: float, order: np.ndarray, via_hubs: bool):
+        self.cell, self.threshold, self.via_hubs, self.n_bits = cell.sort_by("id"), threshold, via_hubs, len(order)
+        self.on_left = self.cell["on_left"].to_numpy() if "on_left" in cell.column_names else None
+        self.most_shared = self.cell["most_shared"].to_numpy()
+        self.words = to_matrix(self.cell["words"]).view(np.uint64)
+        self.sizes = np.bitwise_count(self.words).sum(axis=1, dtype=np.int64)
+        self.stops = self.sizes.cumsum()
+        self.folds = Folds(self.words, threshold)
+        ranks = np.argsort(order)
+        self.bits_up_to = pack_rows(ranks <= np.arange(self.n_bits)[:, None]).view(np.uint64)
+        ones = []
+        for start in range(0, cell.num_rows, _UNPACKED_AT_ONCE):
+            places = np.flatnonzero(unpack_rows(self.words[start : start + _UNPACKED_AT_ONCE]).view(bool))
+            rows, positions = np.divmod(places, self.n_bits)
+            ones.append((np.sort(rows * self.n_bits + ranks[positions]) - rows * self.n_bits).astype(np.int32))
+        self.ones = np.concatenate(ones)
+
+    def pairs(self) -> Iterator[pa.Table]:
+        role, row = np.nonzero([self.cell["answers"].to_numpy(), self.cell["asks"].to_numpy()])
+        smaller = role == 1
+        bucket, n_skipped, if_smaller, if_larger = (
+            self.cell[name].to_numpy()[row] for name in ("bucket", "n_skipped", "slack_if_smaller", "slack_if_larger")
+        )
+        if self.on_left is not None:
+            bucket = 2 * bucket + (self.on_left[row] == smaller)
+        at, slack = (self.stops - self.sizes)[row] + n_skipped, np.where(smaller, if_smaller, if_larger) - n_skipped
+        return self._search(_Entries(row, smaller, bucket, at, slack, np.full(len(row), 2 * len(row))), 1)
+
+    def _search(self, entries: _Entries, shared: int) -> Iterator[pa.Table]:
+        """Compare or split buckets that are named by `shared` bits."""
+        entries = entries.take(np.argsort(entries.bucket))
+        bucket = np.cumsum(np.diff(entries.bucket, prepend=-1) != 0) - 1
+        members, n_smaller = np.bincount(bucket), np.bincount(bucket, entries.smaller)
+        n_pairs, n_copies = n_smaller * (members - n_smaller), np.bincount(bucket, entries.slack + 1)
+        crowded = n_pairs > _SPLIT_COST * members
+        # A bucket that the last split did not even halve holds close analogs, and no further bit would part them. Nor
+        # does it pay to split if the copies would outnumber the pairs.
+        promising = (crowded & (n_copies < np.minimum(n_pairs, _MOST_ENTRIES)))[bucket]
+        promising &= (2 * members[bucket] <= entries.parent) & (self.most_shared[entries.row] > shared)
+        entries = entries._replace(bucket=bucket, parent=members[bucket])
+        settled = ~promising & (n_pairs > 0)[bucket]
+        yield from self._compare(entries.take(settled), crowded[bucket[settled]], shared)
+
+        entries = entries.take(promising)
+        copies_so_far = np.bincount(entries.bucket, entries.slack + 1).cumsum()
+        cuts = np.flatnonzero(np.diff((copies_so_far // _ENTRIES_AT_ONCE)[entries.bucket], prepend=-1))
+        for start, stop in pairwise([*cuts, len(entries.row)]):
+            yield from self._search(self._take_next_bit(entries.take(slice(start, stop))), shared + 1)
+
+    def _take_next_bit(self, entries: _Entries) -> _Entries:
+        """Copy each entry to the sub-bucket of every bit that could be the next shared one."""
+        places, n_skipped = copies(np.minimum(entries.slack + 1, self.stops[entries.row] - entries.at - 1))
+        entries = entries.take(places)
+        at = entries.at + 1 + n_skipped
+        bucket = entries.bucket * self.n_bits + self.ones[at]
+        return entries._replace(bucket=bucket, at=at, slack=entries.slack - n_skipped)
+
+    def _compare(self, entries: _Entries, crowded: np.ndarray, shared: int) -> Iterator[pa.Table]:
+        near = np.zeros(len(entries.row), bool)
+        if self.via_hubs and crowded.any():
+            hubs, rows = entries.row[np.searchsorted(entries.bucket, entries.bucket[crowded])], entries.row[crowded]
+            scores = self._tanimoto(hubs, rows)
+            near[crowded] = scores >= self.threshold
+            yield from self._close(hubs, rows, scores)
+        smaller, larger = entries.smaller, ~entries.smaller
+        for lefts, rights in ((smaller & ~near, larger), (smaller & near, larger & ~near)):
+            for left, right in pairs_by_key(entries.bucket, lefts, rights):
+                hopeful = self.folds.may_reach(entries.row[left], entries.row[right])
+                a, b, at = entries.row[left[hopeful]], entries.row[right[hopeful]], entries.at[left[hopeful]]
+                in_role = (self.sizes[a] < self.sizes[b]) | (self.sizes[a] == self.sizes[b]) & (a < b)
+                a, b, at = a[in_role], b[in_role], at[in_role]
+                # A close pair meets in many buckets, but in only one did neither skip a bit that they share.
+                so_far = self.words[a] & self.words[b] & self.bits_up_to[self.ones[at]]
+                first = np.bitwise_count(so_far).sum(axis=1) == shared
+                yield from self._close(a[first], b[first], self._tanimoto(a[first], b[first]))
+
+    def _tanimoto(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        both = np.bitwise_count(self.words[a] & self.words[b]).sum(axis=1, dtype=np.int64)
+        return both / (self.sizes[a] + self.sizes[b] - both)
+
+    def _close(self, a: np.ndarray, b: np.ndarray, scores: np.ndarray) -> Iterator[pa.Table]:
+        if (close := (scores >= self.threshold) & (a != b)).any():
+            a, b, ids = a[close], b[close], self.cell["id"]
+            swap = b < a if self.on_left is None else self.on_left[b]
+            lefts, rights = ids.take(np.where(swap, b, a)), ids.take(np.where(swap, a, b))
+            yield pa.table({"left_id": lefts, "right_id": rights, "tanimoto": scores[close]})
 
 
 def _bit_counts(fingerprints: DataFrame, n_bits: int) -> np.ndarray:
