@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from assaylake.functions import bits
 from assaylake.operators.catalog.index import IndexSettings
+from assaylake.operators.chemistry.aromaticity import with_perception
 from assaylake.operators.chemistry.fingerprint import CircularFingerprint
 from assaylake.operators.chemistry.graph import once_per_structure
 from assaylake.operators.chemistry.logp import with_atom_typed_logp
@@ -37,6 +38,6 @@ class StructureCatalog(Table):
         return exact.with_rejects(exact.nearest_compounds(asked, catalog, score, self.featurizer.n_bits), asked)
 
     def _describe(self, molecules: DataFrame) -> DataFrame:
-        rated = with_atom_typed_logp(molecules).selectExpr("smiles", "valid", "atoms", "logp AS published_logp")
+        rated = with_atom_typed_logp(with_perception(molecules)).withColumnRenamed("logp", "published_logp")
         words = bits.bitstring_words("bitstring", self.featurizer.n_bits).alias("words")
         return self.featurizer.apply(rated).select("smiles", "valid", "published_logp", words)

@@ -8,7 +8,7 @@ An atom's surroundings are summed up as a short text, `around`: for each heavy n
 from pyspark.sql import DataFrame
 
 from assaylake.functions.binding import bind
-from assaylake.operators.chemistry.aromaticity import fold_hydrogens, normalize
+from assaylake.operators.chemistry.aromaticity import perceive
 from assaylake.operators.chemistry.elements import SYMBOLS
 
 # The published contribution of each atom type to logP.
@@ -115,7 +115,7 @@ def with_atom_typed_logp(molecules: DataFrame) -> DataFrame:
     Aromaticity is perceived first, so spelling does not matter. An element without a published type adds nothing.
     """
     letters = bind(
-        normalize(fold_hydrogens(molecules.selectExpr("*", "atoms AS _as_written"), keep_isotopes=False)),
+        perceive(molecules.selectExpr("*", "atoms AS _as_written"), keep_isotopes=False),
         _letters="""transform(atoms, a -> CASE
             WHEN a.aromatic THEN CASE a.symbol WHEN 'C' THEN 'c' WHEN 'N' THEN 'n' WHEN 'S' THEN 's' ELSE 'a' END
             WHEN a.symbol IN ('C', 'N', 'O', 'P', 'S', 'F', 'I') THEN a.symbol
