@@ -3,8 +3,9 @@
 This is prefix filtering (Bayardo, Ma and Srikant, 2007) with prefixes that grow where needed (Wang, Li and Feng,
 2012). A fingerprint's bits are listed from rarest to most common. A close partner lacks only a few of them, the
 *slack*, so the first bit that the two share lies near the front of both lists, and only fingerprints in the bucket of
-that bit need comparing. Fingerprints are shuffled once, to those buckets. Inside its task, a crowded bucket is split
-by the second shared bit, then the third, for as long as that helps. Only close pairs leave a task, and none is lost.
+that bit need comparing. Fingerprints are shuffled once, to those buckets, at about a byte per set bit. Inside its task,
+a bucket is split by size and, if crowded, by the second shared bit, then the third, for as long as that helps. Only
+close pairs leave a task, and none is lost.
 """
 
 import math
@@ -19,9 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assaylake.functions import bits
-from assaylake.functions.arrays import flat_values, pack_rows, to_matrix, unpack_rows
+from assaylake.functions.arrays import flat_values, pack_rows, unpack_rows
+from assaylake.functions.gaps import from_gaps, to_gaps
 from assaylake.operators.scaling.cells import copies, in_cells, pairs_by_key
-from assaylake.operators.scaling.sizing import deal
 from assaylake.operators.search.folds import Folds
 
 # Splitting a bucket costs each member about as much as this many comparisons.
@@ -60,42 +61,38 @@ def _pairs(fingerprints: DataFrame, threshold: float, across: str | None, n_bits
     counts = _bit_counts(fingerprints, n_bits)
     order = np.argsort(counts, kind="stable")
     named = fingerprints.select("id", "words", *([F.col(across).alias("on_left")] if across else [])).dropna()
-    members = _members(deal(named, "id"), threshold, order)
+    members = _members(named, threshold, order)
 
     def match(cell: pa.Table) -> Iterator[pa.Table]:
-        return _CellJoin(cell, threshold, order, via_hubs).pairs()
+        return _CellJoin(cell, threshold, n_bits, via_hubs).pairs()
 
     n_members = fingerprints.count() + int(counts.sum() * (1 - threshold))
     schema = named.selectExpr("id AS left_id", "id AS right_id", "0D AS tanimoto").schema
-    return in_cells(members, n_members, ["id"], match, schema)
+    return in_cells(members, n_members, ["id"], match, schema, numbered=True)
+
+
+def _ratio(threshold: float) -> tuple[int, int]:
+    """Numerator and denominator of a fraction that is at most the threshold, for exact sums in whole numbers."""
+    return Fraction(math.floor(threshold * 1_000_000), 1_000_000).as_integer_ratio()
 
 
 def _members(fingerprints: DataFrame, threshold: float, order: np.ndarray) -> DataFrame:
-    """Each fingerprint in the bucket of every bit that could be the first shared one, per size class it can pair with.
+    """Each fingerprint, as the `gaps` of its bits in `order`, in the bucket of every bit that could be shared first.
 
-    A size class is the floor of the binary logarithm of the smaller fingerprint's number of ones. A member `asks` as
-    the smaller of a pair and `answers` as the larger.
+    A member `asks` as the smaller of a pair and `answers` as the larger.
     """
-    n_bits = len(order)
-    ratio = Fraction(math.floor(threshold * 1_000_000), 1_000_000)
-    p, q = ratio.numerator, ratio.denominator
-    sized = fingerprints.withColumn("size", bits.popcount("words", n_bits)).where("size > 0").withColumns({
-        "ones": bits.set_bits("words", n_bits, order),
-        "slack_if_smaller": F.expr(f"int(size * {q - p}L div {q + p})"),
-        "slack_if_larger": F.expr(f"int(size * {q - p}L div {q})"),
-    })
-    # A size class may be bucketed by no more bits than its close pairs are sure to share.
-    limits = ", ".join(
-        str(math.ceil(2 * ratio / (1 + ratio) * 2**size_class)) for size_class in range(n_bits.bit_length())
-    )
-    classed = sized.selectExpr(
-        "*", "explode(sequence(length(bin(size - slack_if_larger)) - 1, length(bin(size)) - 1)) AS size_class"
-    )
-    return classed.selectExpr("*", "posexplode(slice(ones, 1, slack_if_larger + 1)) AS (n_skipped, bit)").selectExpr(
-        *fingerprints.columns, "n_skipped", "slack_if_smaller", "slack_if_larger",
-        f"size_class * {n_bits}L + bit AS bucket",
-        f"array({limits})[size_class] AS most_shared",
-        "size_class = length(bin(size)) - 1 AND n_skipped <= slack_if_smaller AS asks",
+    n_bits, (p, q) = len(order), _ratio(threshold)
+
+    @F.arrow_udf("binary")
+    def gaps(words: pa.Array) -> pa.Array:
+        return to_gaps(unpack_rows(flat_values(words).reshape(-1, bits.n_words(n_bits))).view(bool).take(order, axis=1))
+
+    sized = fingerprints.withColumn("size", bits.popcount("words", n_bits)).where("size > 0")
+    listed = sized.withColumns({"ones": bits.set_bits("words", n_bits, order), "gaps": gaps("words")})
+    front = f"slice(ones, 1, int(size * {q - p}L div {q}) + 1)"
+    return listed.selectExpr("*", f"posexplode({front}) AS (n_skipped, bucket)").selectExpr(
+        *fingerprints.drop("words").columns, "gaps", "bucket",
+        f"n_skipped <= size * {q - p}L div {q + p} AS asks",
         "true AS answers",
     )
 
@@ -117,35 +114,40 @@ class _Entries(NamedTuple):
 class _CellJoin:
     """Finds the close pairs in the buckets of one cell."""
 
-    def __init__(self, cell: pa.Table, threshold: float, order: np.ndarray, via_hubs: bool):
-        self.cell, self.threshold, self.via_hubs, self.n_bits = cell.sort_by("id"), threshold, via_hubs, len(order)
+    def __init__(self, cell: pa.Table, threshold: float, n_bits: int, via_hubs: bool):
+        self.cell, self.threshold, self.via_hubs, self.n_bits = cell.sort_by("id"), threshold, via_hubs, n_bits
         self.on_left = self.cell["on_left"].to_numpy() if "on_left" in cell.column_names else None
-        self.most_shared = self.cell["most_shared"].to_numpy()
-        self.words = to_matrix(self.cell["words"]).view(np.uint64)
+        gaps, words, ones = self.cell["gaps"].combine_chunks(), [], []
+        for start in range(0, cell.num_rows, _UNPACKED_AT_ONCE):
+            unpacked = from_gaps(gaps[start : start + _UNPACKED_AT_ONCE], n_bits)
+            words.append(pack_rows(unpacked).view(np.uint64))
+            ones.append((np.flatnonzero(unpacked) % n_bits).astype(np.int32))
+        self.words, self.ones = np.concatenate(words), np.concatenate(ones)
         self.sizes = np.bitwise_count(self.words).sum(axis=1, dtype=np.int64)
         self.stops = self.sizes.cumsum()
         self.folds = Folds(self.words, threshold)
-        ranks = np.argsort(order)
-        self.bits_up_to = pack_rows(ranks <= np.arange(self.n_bits)[:, None]).view(np.uint64)
-        ones = []
-        for start in range(0, cell.num_rows, _UNPACKED_AT_ONCE):
-            places = np.flatnonzero(unpack_rows(self.words[start : start + _UNPACKED_AT_ONCE]).view(bool))
-            rows, positions = np.divmod(places, self.n_bits)
-            ones.append((np.sort(rows * self.n_bits + ranks[positions]) - rows * self.n_bits).astype(np.int32))
-        self.ones = np.concatenate(ones)
+        self.bits_up_to = pack_rows(np.tri(n_bits, dtype=bool)).view(np.uint64)
 
     def pairs(self) -> Iterator[pa.Table]:
-        role, row = np.nonzero([self.cell["answers"].to_numpy(), self.cell["asks"].to_numpy()])
-        smaller = role == 1
-        bucket, n_skipped, if_smaller, if_larger = (
-            self.cell[name].to_numpy()[row] for name in ("bucket", "n_skipped", "slack_if_smaller", "slack_if_larger")
-        )
-        if self.on_left is not None:
-            bucket = 2 * bucket + (self.on_left[row] == smaller)
-        at, slack = (self.stops - self.sizes)[row] + n_skipped, np.where(smaller, if_smaller, if_larger) - n_skipped
-        return self._search(_Entries(row, smaller, bucket, at, slack, np.full(len(row), 2 * len(row))), 1)
-
-    def _search(self, entries: _Entries, shared: int) -> Iterator[pa.Table]:
+        """Search by size class: the smaller of a pair has from `least` to just under twice as many ones."""
+        (p, q), sizes, bit = _ratio(self.threshold), self.sizes, self.cell["bucket"].to_numpy()
+        n_skipped = np.bitwise_count(self.words & self.bits_up_to[bit]).sum(axis=1, dtype=np.int64) - 1
+        if_smaller, if_larger = sizes * (q - p) // (q + p), sizes * (q - p) // q
+        as_smaller, as_larger = self.cell["asks"].to_numpy(), self.cell["answers"].to_numpy()
+        for least in (1 << power for power in range(self.n_bits.bit_length())):
+            in_class = (sizes >= least) & (np.array([sizes - if_larger, sizes]) < 2 * least)
+            role, row = np.nonzero(in_class & [as_larger, as_smaller])
+            if not (smaller := role == 1).any():
+                continue
+            bucket = bit[row] if self.on_left is None else 2 * bit[row] + (self.on_left[row] == smaller)
+            at = (self.stops - sizes + n_skipped)[row]
+            slack = np.where(smaller, if_smaller[row], if_larger[row]) - n_skipped[row]
+            # A size class may be bucketed by no more bits than its close pairs are sure to share.
+            most_shared = math.ceil(Fraction(2 * p * least, p + q))
+            entries = _Entries(row, smaller, bucket, at, slack, np.full(len(row), 2 * len(row)))
+            yield from self._search(entries, 1, most_shared)
+
+    def _search(self, entries: _Entries, shared: int, most_shared: int) -> Iterator[pa.Table]:
         """Compare or split buckets that are named by `shared` bits."""
         entries = entries.take(np.argsort(entries.bucket))
         bucket = np.cumsum(np.diff(entries.bucket, prepend=-1) != 0) - 1
@@ -155,7 +157,7 @@ class _CellJoin:
         # A bucket that the last split did not even halve holds close analogs, and no further bit would part them. Nor
         # does it pay to split if the copies would outnumber the pairs.
         promising = (crowded & (n_copies < np.minimum(n_pairs, _MOST_ENTRIES)))[bucket]
-        promising &= (2 * members[bucket] <= entries.parent) & (self.most_shared[entries.row] > shared)
+        promising &= (2 * members[bucket] <= entries.parent) & (most_shared > shared)
         entries = entries._replace(bucket=bucket, parent=members[bucket])
         settled = ~promising & (n_pairs > 0)[bucket]
         yield from self._compare(entries.take(settled), crowded[bucket[settled]], shared)
@@ -164,7 +166,7 @@ class _CellJoin:
         copies_so_far = np.bincount(entries.bucket, entries.slack + 1).cumsum()
         cuts = np.flatnonzero(np.diff((copies_so_far // _ENTRIES_AT_ONCE)[entries.bucket], prepend=-1))
         for start, stop in pairwise([*cuts, len(entries.row)]):
-            yield from self._search(self._take_next_bit(entries.take(slice(start, stop))), shared + 1)
+            yield from self._search(self._take_next_bit(entries.take(slice(start, stop))), shared + 1, most_shared)
 
     def _take_next_bit(self, entries: _Entries) -> _Entries:
         """Copy each entry to the sub-bucket of every bit that could be the next shared one."""

@@ -1,8 +1,20 @@
+from assaylake import settings
 from assaylake.operators.search import analogs
 from tests.comparison import assert_same_rows
-from tests.growth.crowds import CLOSE, run_with_few_copies
+from tests.conftest import configured
+from tests.growth.crowds import CLOSE, COMPOUNDS, run_with_few_copies
+from tests.growth.measuring import rows_and_shuffled_bytes
+from tests.rows import frame
 
 
 def test_crowded_buckets_are_not_shuffled_again_to_list_each_pair_once(spark):
     rows = run_with_few_copies(spark, analogs.similar_pairs)
     assert_same_rows(rows, [(first, second, 1, 1, score) for first, second, score in CLOSE])
+
+
+def test_buckets_that_nearly_fill_a_cell_are_shuffled_in_few_bytes(spark):
+    catalog = frame(spark, "compounds", COMPOUNDS)
+    with configured(spark, {settings.CELL_ROWS.key: 640}):
+        rows, n_bytes = rows_and_shuffled_bytes(spark, lambda: analogs.similar_pairs(catalog))
+    assert n_bytes < 600 * len(COMPOUNDS)
+    assert_same_rows(rows, [(first, second, 1, 1, score) for first, second, score in CLOSE])
