@@ -62,8 +62,9 @@ def purchasable_analogs(compounds: DataFrame, threshold: float = CLOSE_ANALOG) -
     groups = _distinct_fingerprints(packed, "withdrawn")
     pairs = close_pairs(groups, threshold, across="withdrawn").toDF("id", "analog_id", "tanimoto")
     best = materialize(top_k(pairs, ["id"], [-F.col("tanimoto"), "analog_id"], 1))
-    structures = packed.selectExpr("zinc_id AS analog_id", "smiles AS analog_smiles")
-    per_fingerprint = salted_join(best, structures, ["analog_id"], ["id"]).join(groups.select("id", "words"), "id")
+    structures = packed.where("NOT withdrawn").selectExpr("zinc_id AS analog_id", "smiles AS analog_smiles")
+    sought = groups.where("withdrawn").select("id", "words")
+    per_fingerprint = salted_join(best, structures, ["analog_id"], ["id"]).join(sought, "id")
     withdrawn = packed.where("withdrawn").select("zinc_id", "words")
     found = salted_join(withdrawn, per_fingerprint, ["words"], ["zinc_id"], "left")
     return found.select("zinc_id", "analog_id", "analog_smiles", "tanimoto")

@@ -79,7 +79,8 @@ def _ratio(threshold: float) -> tuple[int, int]:
 def _members(fingerprints: DataFrame, threshold: float, order: np.ndarray) -> DataFrame:
     """Each fingerprint, as the `gaps` of its bits in `order`, in the bucket of every bit that could be shared first.
 
-    A member `asks` as the smaller of a pair and `answers` as the larger.
+    A member `asks` as the smaller of a pair and `answers` as the larger. Across two sides the left one asks and the
+    right one answers, so that an oversized bucket makes no copies for members of one side to meet.
     """
     n_bits, (p, q) = len(order), _ratio(threshold)
 
@@ -90,10 +91,12 @@ def _members(fingerprints: DataFrame, threshold: float, order: np.ndarray) -> Da
     sized = fingerprints.withColumn("size", bits.popcount("words", n_bits)).where("size > 0")
     listed = sized.withColumns({"ones": bits.set_bits("words", n_bits, order), "gaps": gaps("words")})
     front = f"slice(ones, 1, int(size * {q - p}L div {q}) + 1)"
+    if "on_left" in fingerprints.columns:
+        asks, answers = "on_left", "NOT on_left"
+    else:
+        asks, answers = f"n_skipped <= size * {q - p}L div {q + p}", "true"
     return listed.selectExpr("*", f"posexplode({front}) AS (n_skipped, bucket)").selectExpr(
-        *fingerprints.drop("words").columns, "gaps", "bucket",
-        f"n_skipped <= size * {q - p}L div {q + p} AS asks",
-        "true AS answers",
+        *fingerprints.drop("words").columns, "gaps", "bucket", f"{asks} AS asks", f"{answers} AS answers"
     )
 
 
@@ -133,7 +136,10 @@ class _CellJoin:
         (p, q), sizes, bit = _ratio(self.threshold), self.sizes, self.cell["bucket"].to_numpy()
         n_skipped = np.bitwise_count(self.words & self.bits_up_to[bit]).sum(axis=1, dtype=np.int64) - 1
         if_smaller, if_larger = sizes * (q - p) // (q + p), sizes * (q - p) // q
-        as_smaller, as_larger = self.cell["asks"].to_numpy(), self.cell["answers"].to_numpy()
+        if self.on_left is None:
+            as_smaller, as_larger = self.cell["asks"].to_numpy(), self.cell["answers"].to_numpy()
+        else:
+            as_smaller, as_larger = n_skipped <= if_smaller, n_skipped <= if_larger
         for least in (1 << power for power in range(self.n_bits.bit_length())):
             in_class = (sizes >= least) & (np.array([sizes - if_larger, sizes]) < 2 * least)
             role, row = np.nonzero(in_class & [as_larger, as_smaller])

@@ -1,8 +1,21 @@
+from assaylake import settings
 from assaylake.operators.search import analogs
 from tests.comparison import assert_same_rows
-from tests.growth.crowds import CLOSE, run_with_few_copies
+from tests.conftest import configured
+from tests.growth.crowds import CLOSE, COMPOUNDS, run_with_few_copies
+from tests.growth.measuring import rows_and_shuffled_bytes
+from tests.rows import frame
 
 
 def test_crowded_buckets_are_not_shuffled_again_to_find_substitutes(spark):
     rows = run_with_few_copies(spark, analogs.purchasable_analogs)
     assert_same_rows(rows, [(withdrawn, for_sale, None, score) for withdrawn, for_sale, score in CLOSE])
+
+
+def test_offers_in_oversized_buckets_are_not_copied_to_meet_each_other(spark):
+    kept = [row for row in COMPOUNDS if row["purchasable"] == "for-sale" or row["zinc_id"] < "c0020"]
+    catalog = frame(spark, "compounds", kept)
+    with configured(spark, {settings.CELL_ROWS.key: 64, "spark.sql.autoBroadcastJoinThreshold": -1}):
+        rows, n_bytes = rows_and_shuffled_bytes(spark, lambda: analogs.purchasable_analogs(catalog))
+    assert n_bytes < 650 * len(kept)
+    assert_same_rows(rows, [(withdrawn, for_sale, None, score) for withdrawn, for_sale, score in CLOSE[:20]])
