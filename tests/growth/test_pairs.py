@@ -16,5 +16,5 @@ def test_buckets_that_nearly_fill_a_cell_are_shuffled_in_few_bytes(spark):
     catalog = frame(spark, "compounds", COMPOUNDS)
     with configured(spark, {settings.CELL_ROWS.key: 640}):
         rows, n_bytes = rows_and_shuffled_bytes(spark, lambda: analogs.similar_pairs(catalog))
-    assert n_bytes < 600 * len(COMPOUNDS)
+    assert n_bytes < 350 * len(COMPOUNDS)
     assert_same_rows(rows, [(first, second, 1, 1, score) for first, second, score in CLOSE])
