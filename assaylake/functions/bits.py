@@ -53,6 +53,14 @@ def bitstring_words_sql(text: str, n_bits: int = N_BITS) -> str:
     return f"CASE WHEN {is_bitstring_sql(text, n_bits)} THEN {words} END"
 
 
+def words_vector_sql(words: str, n_bits: int = N_BITS) -> str:
+    """Looks up eight values at a time, so the wide vectors never pass through Python."""
+    values = ",".join(f"[{','.join(f'{byte:08b}')}]" for byte in range(256))
+    byte = f"int(shiftright({words}[shiftright(_bit, 6)], 56 - (_bit & 63)) & 255)"
+    starts = f"sequence(0, {n_words(n_bits) * WORD_BITS - 8}, 8)"
+    return f"flatten(transform({starts}, _bit -> from_json('[{values}]', 'array<array<float>>')[{byte}]))"
+
+
 def _ones(word: str, n_bits: int) -> str:
     """The number of ones in `word`, a template over the word number `{i}`, summed over all words."""
     return "(" + " + ".join(f"bit_count({word.format(i=i)})" for i in range(n_words(n_bits))) + ")"
@@ -133,13 +141,7 @@ def vector_words(vector: str, n_bits: int = N_BITS) -> Column:
 
 def words_vector(words: str, n_bits: int = N_BITS) -> Column:
     """Words as a bit vector."""
-    width = n_words(n_bits)
-
-    def unpack(packed: pa.Array) -> pa.Array:
-        values = unpack_rows(flat_values(packed).reshape(-1, width)).astype(np.float32)
-        return from_matrix(values, packed.is_valid().to_numpy(zero_copy_only=False))
-
-    return F.arrow_udf(unpack, ArrayType(FloatType()))(words)
+    return F.expr(words_vector_sql(words, n_bits))
 
 
 def set_bits(words: str, n_bits: int = N_BITS, order: np.ndarray | None = None) -> Column:

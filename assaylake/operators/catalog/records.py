@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assaylake.functions import bits, json
+from assaylake.functions.binding import bind
 from assaylake.functions.identity import compound_id
 from assaylake.functions.text import has_text
 from assaylake.operators.chemistry.fingerprint import DEFAULT_FINGERPRINT, CircularFingerprint
@@ -43,22 +44,23 @@ def ingest_records(records: DataFrame, table: Table, quarantine: Table) -> None:
 def with_ecfp(rows: DataFrame, key: str, featurizer: CircularFingerprint = DEFAULT_FINGERPRINT) -> DataFrame:
     """Add `ecfp`, the fingerprint of `smiles` as floats, which is null for an invalid structure."""
     packed = with_structure_words(rows, key, featurizer)
-    return deal(packed, key, sized_like=rows).select(*rows.columns, _ecfp(featurizer))
+    return _unpacked(deal(packed, key, sized_like=rows), featurizer).select(*rows.columns, "ecfp")
 
 
 def catalog_rows(records: DataFrame, recipe: Recipe) -> DataFrame:
     """A compound for every record with a valid structure: id, tranche, descriptors, properties and fingerprint."""
     typed = with_properties(records).select("record_id", "smiles", "sps", "fraction_csp3")
-    words = bits.bitstring_words("bitstring", recipe.featurizer.n_bits)
-    described = materialize(recipe.describe(typed, "record_id").withColumn("words", words).drop("bitstring"))
+    described = materialize(recipe.describe(typed, "record_id", packed=True))
     numbered, _ = _number_valid(described.select("record_id", "valid"))
-    return deal(described, "record_id", sized_like=records).join(numbered.hint("merge"), "record_id").select(
+    compounds = deal(described, "record_id", sized_like=records).join(numbered.hint("merge"), "record_id").select(
         "*",
         compound_id(F.col("number") + 1).alias("zinc_id"),
         F.lit("clean").alias("reactive"),
         F.lit("for-sale").alias("purchasable"),
-        _ecfp(recipe.featurizer),
-    ).select("record_id", *COMPOUND_COLUMNS)
+    )
+    # The catalog's files are sorted by id. Sorting while fingerprints are packed spares the write a sort of wide rows.
+    in_order = compounds.sortWithinPartitions("zinc_id")
+    return _unpacked(in_order, recipe.featurizer).select("record_id", *COMPOUND_COLUMNS)
 
 
 def expand_catalog(records: DataFrame, size: int | Callable[[int], int]) -> DataFrame:
@@ -84,5 +86,5 @@ def _number_valid(screened: DataFrame) -> tuple[DataFrame, int]:
     return counted.where("valid").withColumn("tranche_name", tranche).drop("valid", "place"), totals["number"]
 
 
-def _ecfp(featurizer: CircularFingerprint) -> Column:
-    return bits.words_vector("words", featurizer.n_bits).alias("ecfp", metadata=featurizer.origin)
+def _unpacked(packed: DataFrame, featurizer: CircularFingerprint) -> DataFrame:
+    return bind(packed, ecfp=bits.words_vector_sql("words", featurizer.n_bits)).withMetadata("ecfp", featurizer.origin)

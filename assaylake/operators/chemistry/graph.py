@@ -86,7 +86,7 @@ def _tokens(rows: DataFrame, key: str, smiles: str) -> DataFrame:
     """One row per token. Text that breaks the grammar gets one row without a token."""
     text = F.col(smiles)
     balanced = F.length(F.replace(text, F.lit("("))) == F.length(F.replace(text, F.lit(")")))
-    dealt = deal(rows.withColumn("_shard", F.xxhash64(key)), "_shard")
+    dealt = deal(rows.withColumn("_shard", F.xxhash64(key)), "_shard", whole_waves=True)
     # The molecule number never leaves its task, so it need not be the same when a task is retried.
     numbered = dealt.select(
         F.monotonically_increasing_id().alias("molecule"),

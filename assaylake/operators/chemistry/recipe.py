@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from assaylake.functions import bits
 from assaylake.operators.chemistry.descriptors import AtomTypes, with_descriptors
 from assaylake.operators.chemistry.fingerprint import DEFAULT_FINGERPRINT, CircularFingerprint
 from assaylake.operators.chemistry.graph import once_per_structure
@@ -18,12 +19,19 @@ class Recipe:
     featurizer: CircularFingerprint = DEFAULT_FINGERPRINT
     published_logp: bool = False
 
-    def describe(self, rows: DataFrame, key: str) -> DataFrame:
-        """Add `valid`, `mwt`, `logp`, `ring_count`, `n_features` and `bitstring` to rows with `smiles`."""
-        return once_per_structure(rows, key, self._describe_molecules)
+    def describe(self, rows: DataFrame, key: str, packed: bool = False) -> DataFrame:
+        """Add `valid`, `mwt`, `logp`, `ring_count`, `n_features` and `bitstring` to rows with `smiles`.
 
-    def _describe_molecules(self, molecules: DataFrame) -> DataFrame:
+        If `packed`, the fingerprint comes as `words` instead of `bitstring`.
+        """
+        return once_per_structure(rows, key, lambda molecules: self._describe_molecules(molecules, packed))
+
+    def _describe_molecules(self, molecules: DataFrame, packed: bool) -> DataFrame:
         molecules = with_descriptors(molecules, AtomTypes.load(self.atom_types))
         if self.published_logp:
             molecules = with_atom_typed_logp(molecules).drop("atom_types")
-        return self.featurizer.apply(molecules)
+        described = self.featurizer.apply(molecules)
+        if not packed:
+            return described
+        words = bits.bitstring_words("bitstring", self.featurizer.n_bits)
+        return described.withColumn("words", words).drop("bitstring")
