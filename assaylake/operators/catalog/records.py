@@ -50,8 +50,7 @@ def with_ecfp(rows: DataFrame, key: str, featurizer: CircularFingerprint = DEFAU
 def catalog_rows(records: DataFrame, recipe: Recipe) -> DataFrame:
     """A compound for every record with a valid structure: id, tranche, descriptors, properties and fingerprint."""
     typed = with_properties(records).select("record_id", "smiles", "sps", "fraction_csp3")
-    words = bits.bitstring_words("bitstring", recipe.featurizer.n_bits)
-    described = materialize(recipe.describe(typed, "record_id").withColumn("words", words).drop("bitstring"))
+    described = materialize(recipe.describe(typed, "record_id", packed=True).drop("n_features"))
     numbered, _ = _number_valid(described.select("record_id", "valid"))
     compounds = deal(described, "record_id", sized_like=records).join(numbered.hint("merge"), "record_id").select(
         "*",

@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from assaylake.functions import bits
 from assaylake.operators.chemistry.descriptors import AtomTypes, with_descriptors
 from assaylake.operators.chemistry.fingerprint import DEFAULT_FINGERPRINT, CircularFingerprint
 from assaylake.operators.chemistry.graph import once_per_structure
@@ -18,9 +19,16 @@ class Recipe:
     featurizer: CircularFingerprint = DEFAULT_FINGERPRINT
     published_logp: bool = False
 
-    def describe(self, rows: DataFrame, key: str) -> DataFrame:
-        """Add `valid`, `mwt`, `logp`, `ring_count`, `n_features` and `bitstring` to rows with `smiles`."""
-        return once_per_structure(rows, key, self._describe_molecules)
+    def describe(self, rows: DataFrame, key: str, packed: bool = False) -> DataFrame:
+        """Add `valid`, `mwt`, `logp`, `ring_count`, `n_features` and `bitstring` to rows with `smiles`.
+
+        If `packed`, `words` take the place of `bitstring` before the fingerprints are shuffled to their rows.
+        """
+        return once_per_structure(rows, key, self._describe_packed if packed else self._describe_molecules)
+
+    def _describe_packed(self, molecules: DataFrame) -> DataFrame:
+        words = bits.bitstring_words("bitstring", self.featurizer.n_bits)
+        return self._describe_molecules(molecules).withColumn("words", words).drop("bitstring")
 
     def _describe_molecules(self, molecules: DataFrame) -> DataFrame:
         molecules = with_descriptors(molecules, AtomTypes.load(self.atom_types))

@@ -1,7 +1,9 @@
+from assaylake.functions import bits
 from assaylake.operators.catalog.records import catalog_rows
 from assaylake.operators.chemistry.graph import with_graph
 from assaylake.operators.chemistry.recipe import Recipe
 from assaylake.operators.scaling import sizing
+from tests.comparison import assert_same_rows, plan_of
 from tests.rows import frame, structures
 
 
@@ -17,3 +19,13 @@ def test_structures_are_read_in_whole_waves_of_tasks(spark, monkeypatch):
     cores = spark.sparkContext.defaultParallelism
     monkeypatch.setattr(sizing, "task_count", lambda rows: cores + 1)
     assert with_graph(structures(spark, ["C", "CC"]), "record_id").rdd.getNumPartitions() == 2 * cores
+
+
+def test_fingerprints_are_packed_before_they_are_shuffled_to_their_records(spark):
+    records = structures(spark, ["CCO", "CCO", "c1ccccc1", "C(", "", None])
+    recipe = Recipe(frame(spark, "atom_types", []))
+    packed = recipe.describe(records.union(records), "record_id", packed=True)
+    joined_side = plan_of(packed).split("AS words")[1]
+    assert "SortMergeJoin" not in joined_side and joined_side.index("posexplode(tokens") < joined_side.index("Exchange")
+    unpacked = packed.withColumn("bitstring", bits.words_bitstring("words")).drop("words")
+    assert_same_rows(unpacked, recipe.describe(records.union(records), "record_id"))
