identify_molecules: stop shuffling every molecule's graph

Symptom: Matching 250,000 records against 150,000 compounds (22 MB) wrote and read 383 MB of shuffle.
Evidence: 214 MB were the graphs of all structures, sent through a join that keeps the 9% that share an outline; most of the rest was the same texts, joined again and again to their keys and totals.
Fix: Shuffle only texts with their totals and outlines. Just the structures that share an outline are parsed again, put in canonical order and regrouped, and catalog-only spellings skip the last join. Nothing more is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2724 -> 2549 s, shuffle 3.88 -> 1.13 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.21 GB, longest task 45 -> 21 s, peak JVM execution memory of a task 570 -> 302 MB; at 6 GB of input CPU 14137 -> 12630 s, shuffle 23.15 -> 6.81 GB, spill 34.99 -> 35.50 GB, read 1.71 -> 1.23 GB, longest task 71 -> 61 s, peak JVM execution memory of a task 1141 -> 1174 MB; with hot keys, at 1 GB of input CPU 2690 -> 2656 s, shuffle 3.88 -> 1.13 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.21 GB, longest task 46 -> 25 s, peak JVM execution memory of a task 570 -> 302 MB.

@@ -1,6 +1,6 @@
 """Which structures are one molecule, however they are spelled."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assaylake.functions.binding import bind
@@ -14,43 +14,54 @@ from assaylake.sources.workspace import materialize
 _OUTLINE_RADIUS = 3
 
 
-def molecule_keys(structures: DataFrame) -> DataFrame:
+def molecule_keys(structures: DataFrame, *totals: Column) -> DataFrame:
     """`(smiles, molecule)` for each distinct valid text, where `molecule` is equal for spellings of one molecule.
 
     Those are structures whose atoms can be paired, keeping element, charge, isotope, hydrogens and which atoms are
     bonded. Only structures that share their outline with another are put in canonical order, so keys hold within one
-    call.
+    call; for the others, `molecule.form` is null. `totals` are aggregates to add, over the rows that have each text.
     """
-    molecules = fold_hydrogens(with_graph(structures.select("smiles").distinct(), "smiles"))
-    labelled = bind(molecules, kinds=ATOM_KINDS_SQL).withColumn("labels", F.col("kinds"))
+    spellings = structures.groupBy("smiles").agg(*totals) if totals else structures.select("smiles").distinct()
+    labelled = _with_kinds(spellings).withColumn("labels", F.col("kinds"))
     for _ in range(_OUTLINE_RADIUS):
         labelled = bind(labelled, labels=widened_sql("labels"))
-    graphs = materialize(labelled.where("valid").selectExpr(
-        "smiles",
-        "xxhash64(sort_array(labels)) AS outline",
-        "kinds",
-        "transform(atoms, a -> a.links.other) AS neighbours",
-    ))
-    contested = graphs.groupBy("outline").count().where("count > 1")
-    forms = salted_join(graphs, contested, ["outline"], ["smiles"]).select(
-        "smiles", canonical_form("kinds", "neighbours").alias("form")
-    )
-    return graphs.join(forms.hint("merge"), "smiles", "left").select(
-        "smiles", F.struct("outline", "form").alias("molecule")
+    outline = F.xxhash64(F.sort_array("labels")).alias("outline")
+    outlined = materialize(labelled.where("valid").select(*spellings.columns, outline))
+    shared = outlined.groupBy("outline").agg(F.count("*").alias("_sharers")).where("_sharers > 1")
+    counted = materialize(salted_join(outlined, shared, ["outline"], ["smiles"], "left"))
+
+    # A graph is many times the size of its text, so the contested ones are read again instead of shuffling them all.
+    contested = _with_kinds(counted.where("_sharers IS NOT NULL"))
+    formed = contested.withColumn("neighbours", F.expr("transform(atoms, a -> a.links.other)")).select(
+        *counted.columns, canonical_form("kinds", "neighbours").alias("form")
     )
+    keyed = formed.unionByName(counted.where("_sharers IS NULL"), allowMissingColumns=True)
+    return keyed.select(*spellings.columns, F.struct("outline", "form").alias("molecule"))
 
 
 def identify_molecules(records: DataFrame, compounds: DataFrame) -> DataFrame:
     """The records with a valid `smiles`, and their molecule's `first_record_id`, `n_records` and smallest `zinc_id`."""
-    keys = materialize(molecule_keys(records.select("smiles").union(compounds.select("smiles"))))
-    mentions = records.select("smiles", "record_id").unionByName(
+    mentions = records.select("smiles", "record_id", F.lit(True).alias("submitted")).unionByName(
         compounds.select("smiles", "zinc_id"), allowMissingColumns=True
     )
-    per_spelling = mentions.groupBy("smiles").agg(
-        F.min("record_id").alias("record_id"), F.count("record_id").alias("n"), F.min("zinc_id").alias("zinc_id")
-    )
-    per_molecule = per_spelling.join(keys.hint("merge"), "smiles").groupBy("molecule").agg(
-        F.min("record_id").alias("first_record_id"), F.sum("n").alias("n_records"), F.min("zinc_id").alias("zinc_id")
+    least_id = F.min("zinc_id").alias("zinc_id")
+    spellings = materialize(molecule_keys(
+        mentions,
+        F.bool_or("submitted").alias("submitted"),
+        F.min("record_id").alias("first_record_id"),
+        F.count("record_id").alias("n_records"),
+        least_id,
+    ))
+    # A text with an outline of its own is its molecule's only spelling, so its totals are final.
+    sole, contested = spellings.where("molecule.form IS NULL"), spellings.where("molecule.form IS NOT NULL")
+    per_molecule = contested.groupBy("molecule").agg(
+        F.min("first_record_id").alias("first_record_id"), F.sum("n_records").alias("n_records"), least_id
     )
-    answers = salted_join(keys, per_molecule, ["molecule"], ["smiles"]).drop("molecule")
+    pooled = salted_join(contested.select("smiles", "submitted", "molecule"), per_molecule, ["molecule"], ["smiles"])
+    answers = pooled.unionByName(sole).where("submitted").drop("molecule", "submitted")
     return salted_join(records, answers, ["smiles"], ["record_id"])
+
+
+def _with_kinds(spellings: DataFrame) -> DataFrame:
+    """Add `valid`, the `atoms` with their hydrogens folded in, and the `kinds` of those atoms."""
+    return bind(fold_hydrogens(with_graph(spellings, "smiles")), kinds=ATOM_KINDS_SQL)
