@@ -2,9 +2,11 @@
 
 An atom's surroundings are summed up as a short text, `around`: for each heavy neighbour the bond (`-`, `=`, `#` or
 `:`) and a letter. Aromatic neighbours are `c`, `n`, `s` or else `a`. The others are `C`, `N`, `O`, `P`, `S`, `F`,
-`L` for chlorine, `R` for bromine, `I` or else `X`. For a terminal atom, `beyond` is its neighbour's `around`.
+`L` for chlorine, `R` for bromine, `I` or else `X`. For a terminal atom, `_BEYOND` is its neighbour's `around`.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 
 from assaylake.functions.binding import bind
@@ -30,61 +32,64 @@ _ALKALI_METALS = ("Li", "Na", "K", "Rb", "Cs")
 _OTHER_MAIN_GROUP = tuple("Be B Mg Al Si Ca Ga Ge As Se Sr In Sn Sb Te Ba Tl Pb Bi Po".split())
 _TRANSITION_METALS = tuple(SYMBOLS[20:30] + SYMBOLS[38:48] + SYMBOLS[71:80])
 
-_SATURATED_CARBON = """CASE
-    WHEN a.around RLIKE '^(-C)*$' THEN if(a.n_h >= 2, 'C1', 'C2')
-    WHEN a.n_h = 3 AND a.around = '-c' THEN 'C8'
-    WHEN a.by_aromatic THEN elt(a.n_h + 1, 'C12', 'C11', 'C10', 'C9')
-    WHEN a.around RLIKE '[NOPSFLRI]' THEN if(a.n_h >= 2, 'C3', 'C4')
+_BY_AROMATIC = "around RLIKE '[a-z]'"
+_BEYOND = "_around[a.links[0].other]"
+
+_SATURATED_CARBON = f"""CASE
+    WHEN around RLIKE '^(-C)*$' THEN if(a.n_h >= 2, 'C1', 'C2')
+    WHEN a.n_h = 3 AND around = '-c' THEN 'C8'
+    WHEN {_BY_AROMATIC} THEN elt(a.n_h + 1, 'C12', 'C11', 'C10', 'C9')
+    WHEN around RLIKE '[NOPSFLRI]' THEN if(a.n_h >= 2, 'C3', 'C4')
     ELSE 'C27' END"""
 
-_UNSATURATED_CARBON = """CASE
-    WHEN a.around RLIKE '=[NOPSFLRIX]' THEN 'C5'
-    WHEN contains(a.around, '=C') AND NOT a.by_aromatic THEN 'C6'
-    WHEN contains(a.around, '#') AND a.degree + a.n_h = 2 THEN 'C7'
-    WHEN a.around RLIKE '=[Cc]' THEN 'C26'
+_UNSATURATED_CARBON = f"""CASE
+    WHEN around RLIKE '=[NOPSFLRIX]' THEN 'C5'
+    WHEN contains(around, '=C') AND NOT {_BY_AROMATIC} THEN 'C6'
+    WHEN contains(around, '#') AND size(a.links) + a.n_h = 2 THEN 'C7'
+    WHEN around RLIKE '=[Cc]' THEN 'C26'
     ELSE 'CS' END"""
 
 _AROMATIC_CARBON = """CASE
     WHEN a.n_h = 1 THEN 'C18'
-    WHEN a.degree < 3 THEN 'CS'
-    ELSE CASE regexp_replace(a.around, ':.', '')
+    WHEN size(a.links) < 3 THEN 'CS'
+    ELSE CASE regexp_replace(around, ':.', '')
         WHEN '-F' THEN 'C14' WHEN '-L' THEN 'C15' WHEN '-R' THEN 'C16' WHEN '-I' THEN 'C17' WHEN '' THEN 'C19'
         WHEN '-C' THEN 'C21' WHEN '-N' THEN 'C22' WHEN '-O' THEN 'C23' WHEN '-S' THEN 'C24'
-        ELSE CASE WHEN a.around RLIKE '-[PX]' THEN 'C13' WHEN contains(a.around, '-') THEN 'C20'
-                  WHEN a.around RLIKE '=[CNO]' THEN 'C25' ELSE 'CS' END
+        ELSE CASE WHEN around RLIKE '-[PX]' THEN 'C13' WHEN contains(around, '-') THEN 'C20'
+                  WHEN around RLIKE '=[CNO]' THEN 'C25' ELSE 'CS' END
     END END"""
 
-_NITROGEN = """CASE
+_NITROGEN = f"""CASE
     WHEN a.aromatic THEN CASE WHEN a.charge = 0 THEN 'N11' WHEN a.charge > 0 THEN 'N12' ELSE 'NS' END
     WHEN a.charge > 0 AND a.n_h BETWEEN 1 AND 3 THEN 'N10'
-    WHEN a.charge > 0 AND (a.degree = 4 AND NOT a.by_aromatic OR a.around IN ('=C=N', '=N=C')
-                           OR a.degree = 3 AND a.around RLIKE '=[A-Z]' AND a.around RLIKE '-[A-Z]') THEN 'N13'
-    WHEN a.charge < 0 OR a.charge > 0 AND (contains(a.around, '#') OR a.around = '=N=N') THEN 'N14'
-    WHEN a.charge > 0 OR a.degree = 0 THEN 'NS'
-    WHEN contains(a.around, '#') THEN 'N9'
-    WHEN contains(a.around, '=') THEN if(a.n_h = 1, 'N5', 'N6')
-    WHEN a.degree + a.n_h != 3 THEN 'NS'
-    WHEN a.by_aromatic THEN elt(a.degree, 'N3', 'N4', 'N8')
-    ELSE elt(a.degree, 'N1', 'N2', 'N7') END"""
-
-_OXYGEN = """CASE
+    WHEN a.charge > 0 AND (size(a.links) = 4 AND NOT {_BY_AROMATIC} OR around IN ('=C=N', '=N=C')
+                           OR size(a.links) = 3 AND around RLIKE '=[A-Z]' AND around RLIKE '-[A-Z]') THEN 'N13'
+    WHEN a.charge < 0 OR a.charge > 0 AND (contains(around, '#') OR around = '=N=N') THEN 'N14'
+    WHEN a.charge > 0 OR size(a.links) = 0 THEN 'NS'
+    WHEN contains(around, '#') THEN 'N9'
+    WHEN contains(around, '=') THEN if(a.n_h = 1, 'N5', 'N6')
+    WHEN size(a.links) + a.n_h != 3 THEN 'NS'
+    WHEN {_BY_AROMATIC} THEN elt(size(a.links), 'N3', 'N4', 'N8')
+    ELSE elt(size(a.links), 'N1', 'N2', 'N7') END"""
+
+_OXYGEN = f"""CASE
     WHEN a.aromatic THEN 'O1'
     WHEN a.n_h IN (1, 2) THEN 'O2'
-    WHEN a.around RLIKE '-[A-Z].*-[A-Z]' THEN 'O3'
-    WHEN a.around RLIKE '-.*-' THEN 'O4'
-    WHEN a.around RLIKE '=[NnO]' OR a.charge < 0 AND a.around IN ('-N', '-n') THEN 'O5'
-    WHEN a.around IN ('=S', '=s') OR a.charge < 0 AND a.around IN ('-S', '-s') THEN 'O6'
-    WHEN a.charge < 0 AND a.degree = 1 THEN if(a.around = '-C' AND contains(a.beyond, '=O'), 'O12', 'O7')
-    WHEN a.around = '=c' THEN 'O8'
-    WHEN a.around != '=C' THEN 'OS'
-    WHEN a.beyond RLIKE '-[Cc]' THEN if(a.beyond RLIKE '[a-z]', 'O10', 'O9')
-    WHEN replace(a.beyond, '=O') IN ('', '-N', '-O') THEN 'O9'
-    WHEN a.beyond RLIKE '-.*-' THEN 'O11'
+    WHEN around RLIKE '-[A-Z].*-[A-Z]' THEN 'O3'
+    WHEN around RLIKE '-.*-' THEN 'O4'
+    WHEN around RLIKE '=[NnO]' OR a.charge < 0 AND around IN ('-N', '-n') THEN 'O5'
+    WHEN around IN ('=S', '=s') OR a.charge < 0 AND around IN ('-S', '-s') THEN 'O6'
+    WHEN a.charge < 0 AND size(a.links) = 1 THEN if(around = '-C' AND contains({_BEYOND}, '=O'), 'O12', 'O7')
+    WHEN around = '=c' THEN 'O8'
+    WHEN around != '=C' THEN 'OS'
+    WHEN {_BEYOND} RLIKE '-[Cc]' THEN if({_BEYOND} RLIKE '[a-z]', 'O10', 'O9')
+    WHEN replace({_BEYOND}, '=O') IN ('', '-N', '-O') THEN 'O9'
+    WHEN {_BEYOND} RLIKE '-.*-' THEN 'O11'
     ELSE 'OS' END"""
 
 _ATOM_TYPE = f"""CASE
     WHEN a.symbol = 'C' THEN CASE
-        WHEN a.aromatic THEN {_AROMATIC_CARBON} WHEN a.degree + a.n_h = 4 THEN {_SATURATED_CARBON}
+        WHEN a.aromatic THEN {_AROMATIC_CARBON} WHEN size(a.links) + a.n_h = 4 THEN {_SATURATED_CARBON}
         ELSE {_UNSATURATED_CARBON} END
     WHEN a.symbol = 'N' THEN {_NITROGEN}
     WHEN a.symbol = 'O' THEN {_OXYGEN}
@@ -92,20 +97,20 @@ _ATOM_TYPE = f"""CASE
         WHEN a.charge = 0 THEN a.symbol WHEN a.charge < 0 OR a.symbol = 'I' THEN 'Hal' END
     WHEN a.symbol = 'P' THEN 'P'
     WHEN a.symbol = 'S' THEN CASE
-        WHEN a.aromatic THEN 'S3' WHEN a.charge != 0 OR a.around RLIKE '=[NOPS]' THEN 'S2' ELSE 'S1' END
-    WHEN a.symbol = 'H' THEN if(a.degree + a.n_h > 0, 'H1', 'HS')
+        WHEN a.aromatic THEN 'S3' WHEN a.charge != 0 OR around RLIKE '=[NOPS]' THEN 'S2' ELSE 'S1' END
+    WHEN a.symbol = 'H' THEN if(size(a.links) + a.n_h > 0, 'H1', 'HS')
     WHEN a.symbol IN {_ALKALI_METALS} THEN if(a.charge = 1, 'Hal', 'Me1')
     WHEN a.symbol IN {_OTHER_MAIN_GROUP} THEN 'Me1'
     WHEN a.symbol IN {_TRANSITION_METALS} THEN 'Me2' END"""
 
-_HYDROGEN_TYPE = """CASE
+_HYDROGEN_TYPE = f"""CASE
     WHEN a.n_h = 0 THEN NULL
-    WHEN a.symbol IN ('C', 'H') THEN 'H1'
+    WHEN a.symbol = 'C' OR a.symbol = 'H' THEN 'H1'
     WHEN a.symbol = 'N' THEN 'H3'
     WHEN a.symbol != 'O' THEN 'H2'
-    WHEN a.around RLIKE '[Nn]' THEN 'H3'
-    WHEN a.around RLIKE '[OS]' OR a.around = '-C' AND a.beyond RLIKE '=[CcNnOS]' THEN 'H4'
-    WHEN a.around = '-C' AND a.beyond RLIKE '[=#]' OR a.degree + a.n_h = 1 THEN 'HS'
+    WHEN around RLIKE '[Nn]' THEN 'H3'
+    WHEN around RLIKE '[OS]' OR around = '-C' AND {_BEYOND} RLIKE '=[CcNnOS]' THEN 'H4'
+    WHEN around = '-C' AND {_BEYOND} RLIKE '[=#]' OR size(a.links) + a.n_h = 1 THEN 'HS'
     ELSE 'H2' END"""
 
 
@@ -116,24 +121,31 @@ def with_atom_typed_logp(molecules: DataFrame) -> DataFrame:
     """
     letters = bind(
         perceive(molecules.selectExpr("*", "atoms AS _as_written"), keep_isotopes=False),
-        _letters="""transform(atoms, a -> CASE
-            WHEN a.aromatic THEN CASE a.symbol WHEN 'C' THEN 'c' WHEN 'N' THEN 'n' WHEN 'S' THEN 's' ELSE 'a' END
-            WHEN a.symbol IN ('C', 'N', 'O', 'P', 'S', 'F', 'I') THEN a.symbol
-            ELSE CASE a.symbol WHEN 'Cl' THEN 'L' WHEN 'Br' THEN 'R' ELSE 'X' END END)""",
+        _letters="""transform(atoms, a -> if(a.aromatic,
+            CASE a.symbol WHEN 'C' THEN 'c' WHEN 'N' THEN 'n' WHEN 'S' THEN 's' ELSE 'a' END,
+            CASE a.symbol WHEN 'C' THEN 'C' WHEN 'O' THEN 'O' WHEN 'N' THEN 'N' WHEN 'F' THEN 'F' WHEN 'S' THEN 'S'
+                WHEN 'Cl' THEN 'L' WHEN 'Br' THEN 'R' WHEN 'P' THEN 'P' WHEN 'I' THEN 'I' ELSE 'X' END))""",
     )
+    # No rule looks at the surroundings of an aromatic CH or of an aromatic nitrogen.
     surroundings = bind(
         letters,
-        _around="""transform(atoms, a -> array_join(
-            transform(a.links, link -> elt(link.bond_code, '-', '=', '#', ':') || _letters[link.other]), ''))""",
+        _around="""transform(atoms, a -> if(a.aromatic AND (a.n_h = 1 AND a.symbol = 'C' OR a.symbol = 'N'), NULL,
+            aggregate(a.links, '', (text, link) ->
+                concat(text, elt(link.bond_code, '-', '=', '#', ':'), _letters[link.other]))))""",
     )
-    described = """zip_with(atoms, _around, (a, around) -> struct(
-        a.symbol AS symbol, a.aromatic AS aromatic, a.charge AS charge, a.n_h AS n_h, size(a.links) AS degree,
-        around AS around, exists(a.links, link -> atoms[link.other].aromatic) AS by_aromatic,
-        if(size(a.links) = 1, _around[a.links[0].other], '') AS beyond))"""
     types = f"struct({_ATOM_TYPE} AS type, {_HYDROGEN_TYPE} AS h_type, a.n_h AS n_h)"
-    typed = bind(surroundings, atom_types=f"transform({described}, a -> {types})")
-    # Summed in whole hundred-thousandths, so the order of the atoms cannot matter.
-    table = "map(" + ", ".join(f"'{name}', {round(value * 100_000)}L" for name, value in CONTRIBUTIONS.items()) + ")"
-    term = f"coalesce({table}[t.type], 0) + t.n_h * coalesce({table}[t.h_type], 0)"
-    summed = bind(typed, logp=f"aggregate(atom_types, 0L, (total, t) -> total + {term}) / 100000")
+    of_hydrogens = _share_sql(_HYDROGEN_TYPE, ("H1", "H2", "H3", "H4", "HS"))
+    share = f"{_share_sql(_ATOM_TYPE, CONTRIBUTIONS)} + a.n_h * {of_hydrogens}"
+    # The sum does not go through `atom_types`, so that list is built only for callers that read it.
+    summed = bind(
+        surroundings,
+        atom_types=f"zip_with(atoms, _around, (a, around) -> {types})",
+        logp=f"aggregate(zip_with(atoms, _around, (a, around) -> {share}), 0L, (total, own) -> total + own) / 100000",
+    )
     return summed.withColumn("atoms", summed["_as_written"]).drop("_as_written", "_letters", "_around")
+
+
+def _share_sql(atom_type: str, among: Iterable[str]) -> str:
+    """A type's contribution in whole hundred-thousandths, so the order in which atoms are summed cannot matter."""
+    table = ", ".join(f"'{name}', {round(CONTRIBUTIONS[name] * 100_000)}L" for name in among)
+    return f"coalesce(map({table})[{atom_type}], 0)"
